@@ -19,6 +19,8 @@ from starsift.storage import checkpoint
 BROADCAST_SETTING = "spark.starsift.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
 _FIELD_BYTES = 8
+# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+_SALTS_PER_PARTITION = 8
 
 
 def table_bytes(table: DataFrame) -> int:
@@ -63,7 +65,7 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     A table row is repeated only for the salts that ask for it, so rare keys cost nothing extra.
     The salt is a hash of the row, which keeps it the same when a task is retried.
     """
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(n_salts)))
     wanted = salted.select(key, "_salt").distinct().join(table, key)
     return salted.join(wanted.hint("merge"), [key, "_salt"], how).drop("_salt")

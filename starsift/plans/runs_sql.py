@@ -117,9 +117,10 @@ LEFT JOIN sound AS earlier ON earlier.run_id = e.run_id AND earlier.epoch = e.ep
 LR_SCHEDULE = f"""
 WITH {LATEST_EPOCHS},
 watched AS (
-    SELECT *, nullif(CASE WHEN loss_type = 'loss' THEN loss ELSE val_loss END, 'nan'::DOUBLE) AS x
+    SELECT *, CASE WHEN loss_type = 'loss' THEN loss ELSE val_loss END AS x
     FROM epochs JOIN training_runs USING (run_id)
 ),
+sound AS (SELECT * FROM watched WHERE NOT isnan(x)),
 flagged AS (
     SELECT e.*,
         e.epoch > e.lookback_epochs AND coalesce(
@@ -128,8 +129,8 @@ flagged AS (
             false) AS decayed,
         e.epoch > e.lookback_epochs AND coalesce(e.epoch IN e.spike_epochs, false) AS spiked
     FROM watched AS e
-    LEFT JOIN watched AS recent ON recent.run_id = e.run_id AND recent.epoch = e.epoch - 1
-    LEFT JOIN watched AS earlier
+    LEFT JOIN sound AS recent ON recent.run_id = e.run_id AND recent.epoch = e.epoch - 1
+    LEFT JOIN sound AS earlier
         ON earlier.run_id = e.run_id AND earlier.epoch = e.epoch - e.lookback_epochs
 )
 SELECT run_id, epoch, decayed, spiked,
