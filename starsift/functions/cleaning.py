@@ -6,12 +6,15 @@ one table lookup, but a union of ranges with a chain of calls that is ten times
 
 import re
 from collections.abc import Sequence
+from itertools import groupby
 from string import ascii_letters, digits
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starsift.functions.expressions import constant
+
 
 class Rewrite(NamedTuple):
     """One case-sensitive, left-to-right pass that replaces ``old`` by ``new``."""
@@ -71,12 +74,22 @@ def _rewrites(stages: Sequence[str]) -> list[Rewrite]:
 
 def clean(text: Column, stages: Sequence[str] = ALL_STAGES) -> Column:
     """Run the given stages in the given order. All of them leave only letters and spaces."""
-    for old, new, is_regex in _rewrites(stages):
-        replace = F.regexp_replace if is_regex else F.replace
-        text = replace(text, F.lit(old), F.lit(new))
+    for is_regex, run in groupby(_rewrites(stages), lambda rewrite: rewrite.is_regex):
+        if is_regex:
+            for rewrite in run:
+                text = F.regexp_replace(text, rewrite.old, rewrite.new)
+        else:
+            pairs = constant([[rewrite.old, rewrite.new] for rewrite in run], "array<array<string>>")
+            text = F.aggregate(pairs, text, _replace_if_present)
     return text
 
 
+def _replace_if_present(text: Column, pair: Column) -> Column:
+    """Most rules find nothing in most texts, and ``contains`` sees that twice as fast."""
+    old = pair[0]
+    return F.when(text.contains(old), F.replace(text, old, pair[1])).otherwise(text)
+
+
 def clean_words(text: Column) -> Column:
     """The same words as ``clean``, in fewer passes, with any number of spaces between them."""
     return F.regexp_replace(clean(text, _WORD_FORMING_STAGES), f"[^{ascii_letters} ]", " ")

@@ -21,34 +21,36 @@ FUSED_WORDS = (
 CLITICS = ("n't", "'s", "'m", "'d", "'ll", "'re", "'ve")
 # Short forms whose period does not end a sentence.
 ABBREVIATIONS = ("Mr", "Mrs", "Ms", "Dr", "St", "Mt", "vs", "approx")
+# The same convention's ASCII spellings of typographic marks.
+ASCII_MARKS = {"[“«]": " `` ", "[”»]": " '' ", "[‘’]": "'", "…": "...", "—": "--"}
 
-_FUSED_FIRST_HALF = "(?i:{})".format("|".join(rf"{a}(?={b}\b)" for a, b in FUSED_WORDS))
-_CLITIC = r"(?i:{})\b".format("|".join(CLITICS).replace("'", "['’]"))
+_FUSED_FIRST_HALF = "(?i:(?=[{}])(?:{}))".format(
+    "".join(first[0] for first, _ in FUSED_WORDS),
+    "|".join(rf"{first}(?={second}\b)" for first, second in FUSED_WORDS),
+)
+_CLITIC = r"(?i:{})\b".format("|".join(CLITICS))
 _BLANKS = r" \t\n\x0B\f\r\x00\xA0"
-_MARKS = r"""\-.,:;!?@#$%&*()\[\]{}<>"'`«»“”‘’…—"""
+_MARKS = r"""\-.,:;!?@#$%&*()\[\]{}<>"'`"""
 
 
 def words(cleaned: Column) -> Column:
     """The words of text that holds only letters and spaces, with fused words cut in two."""
-    initials = "".join(sorted({first[0] for first, _ in FUSED_WORDS}))
-    pattern = f" (?=[{initials}{initials.upper()}]){_FUSED_FIRST_HALF}"
-    separated = F.regexp_replace(F.concat(F.lit(" "), cleaned), pattern, "$0 ")
+    separated = F.regexp_replace(F.concat(F.lit(" "), cleaned), f" {_FUSED_FIRST_HALF}", "$0 ")
     return F.array_remove(F.split(separated, " "), "")
 
 
 def treebank_tokens(text: Column) -> Column:
     """Treebank-style tokens of uncleaned text.
 
-    Punctuation and clitics become tokens of their own, and double quotes are spelt as two
-    backticks when they open and two apostrophes when they close. Numbers such as ``1,200.50``,
-    hyphenated words, initials and common abbreviations stay whole.
+    Punctuation, in its ASCII spelling, and clitics become tokens of their own. Double quotes are
+    two backticks when they open and two apostrophes when they close. Numbers such as
+    ``1,200.50``, hyphenated words, initials and common abbreviations stay whole.
     """
     piece = f"[^{_BLANKS}{_MARKS}]++"
-    link = r"(?:['’\-]|\.(?=[a-z0-9])|(?<=[0-9])[,:](?=[0-9]))"
+    link = r"(?:['\-]|\.(?=[a-z]|[0-9])|[,:](?<=[0-9].)(?=[0-9]))"
     token = "|".join(
         (
-            r"(?:\p{L}\.){2,}+(?!\p{Ll})",
-            rf"(?:{'|'.join(ABBREVIATIONS)})\.",
+            rf"(?={piece}\.)(?:(?:\p{{L}}\.){{2,}}+(?!\p{{Ll}})|(?:{'|'.join(ABBREVIATIONS)})\.)",
             _FUSED_FIRST_HALF,
             f"{piece}(?:{link}{piece})*+",
             _CLITIC,
@@ -56,9 +58,13 @@ def treebank_tokens(text: Column) -> Column:
             f"[{_MARKS}]",
         )
     )
-    text = F.regexp_replace(text, rf"""[“«]|"(?<![^{_BLANKS}(\[{{<]")""", " `` ")
-    text = F.regexp_replace(text, '["”»]', " '' ")
-    text = F.regexp_replace(text, rf"(?=[nN'’])(?<=[\p{{L}}\p{{N}}]){_CLITIC}", " $0")
+    respelt = text
+    for mark, spelling in ASCII_MARKS.items():
+        respelt = F.regexp_replace(respelt, mark, spelling)
+    text = F.when(F.octet_length(text) == F.length(text), text).otherwise(respelt)
+    text = F.regexp_replace(text, rf'"(?<![^{_BLANKS}(\[{{<]")', " `` ")
+    text = F.replace(text, F.lit('"'), F.lit(" '' "))
+    text = F.regexp_replace(text, rf"(?=[nN]?')(?<=[^{_BLANKS}{_MARKS}]){_CLITIC}", " $0")
     return F.regexp_extract_all(text, F.lit(f"(?=[^{_BLANKS}])(?:{token})"), 0)
 
 

@@ -11,6 +11,8 @@ LEARNING_RATE = 0.001
 RATE_DECAY_PER_STEP = 0.001
 BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-8
 
+_ROWS_PER_BLOCK = 512
+
 
 class RowGradient(NamedTuple):
     """The gradient of a few distinct rows of a large table; the other rows are left alone."""
@@ -40,11 +42,17 @@ class Adam:
         self.steps += 1
         rate *= (1 - BETA_2**self.steps) ** 0.5 / (1 - BETA_1**self.steps)
         for name, gradient in gradients.items():
-            rows, values = gradient if isinstance(gradient, RowGradient) else (..., gradient)
-            mean = BETA_1 * self.mean[name][rows] + (1 - BETA_1) * values
-            square = BETA_2 * self.square[name][rows] + (1 - BETA_2) * values**2
-            self.mean[name][rows], self.square[name][rows] = mean, square
-            self.weights[name][rows] -= rate * mean / (np.sqrt(square) + EPSILON)
+            rows, values = gradient if isinstance(gradient, RowGradient) else (None, gradient)
+            # Blocks of rows keep the temporaries of a large matrix in the processor's cache.
+            for start in range(0, len(values), _ROWS_PER_BLOCK):
+                block = slice(start, start + _ROWS_PER_BLOCK)
+                self._move(name, block if rows is None else rows[block], values[block], rate)
+
+    def _move(self, name: str, rows: slice | np.ndarray, gradient: np.ndarray, rate: float) -> None:
+        mean = BETA_1 * self.mean[name][rows] + (1 - BETA_1) * gradient
+        square = BETA_2 * self.square[name][rows] + (1 - BETA_2) * gradient**2
+        self.mean[name][rows], self.square[name][rows] = mean, square
+        self.weights[name][rows] -= rate * mean / (np.sqrt(square) + EPSILON)
 
 
 def decayed_rate(rate: float, steps_done: int, decay: float = RATE_DECAY_PER_STEP) -> float:

@@ -1,16 +1,19 @@
 """Data-parallel training with Adam, one Spark job per pass over the examples.
 
-Examples are rows with an ``inputs`` array of one length, a ``rating``, a ``class_weight`` and,
-for ``train_in_batches``, a ``split``. They stay on the executors; only weights are exchanged.
+Examples are rows with an ``inputs`` array of one length, a ``rating``, a ``class_weight`` and a
+``split``. They stay on the executors; only weights are exchanged.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,11 @@ from starsift.storage import checkpoint
 
 EPOCHS = 20
 BATCH_SIZE = 32
+EXAMPLE_COLUMNS = ("inputs", "rating", "class_weight", "split")
+NO_TOTALS = np.zeros((2, 3))
+
+# Bounds the work that is repeated when an executor is lost.
+_ROWS_PER_SHARD = 500_000
 
 
 class Network(Protocol):
@@ -49,6 +57,11 @@ class EpochResult(NamedTuple):
     val_loss: float
     val_acc: float
 
+    @classmethod
+    def from_totals(cls, epoch: int, rate: float, totals: np.ndarray) -> "EpochResult":
+        means = [total / n if n else math.nan for *pair, n in totals.tolist() for total in pair]
+        return cls(epoch, rate, *means)
+
 
 @dataclass(frozen=True)
 class PlateauSchedule:
@@ -83,20 +96,32 @@ class TrainingSettings:
 
 def history_table(spark: SparkSession, history: Sequence[EpochResult]) -> DataFrame:
     schema = ", ".join(["epoch int", *(f"{name} double" for name in EpochResult._fields[1:])])
-    return spark.createDataFrame(pa.Table.from_pylist([row._asdict() for row in history]), schema)
+    rows = pa.Table.from_pylist([result._asdict() for result in history])
+    return spark.createDataFrame(rows, schema).coalesce(1)
+
+
+def unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The inputs, 0-based classes and weights of a batch of examples."""
+    classes = batch["rating"].to_numpy() - 1
+    return to_matrix(batch["inputs"]), classes, batch["class_weight"].to_numpy()
 
 
-def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """The inputs, 0-based classes and weights of each batch of examples."""
-    for batch in filter(len, batches):
-        classes = batch["rating"].to_numpy() - 1
-        yield to_matrix(batch["inputs"]), classes, batch["class_weight"].to_numpy()
+def is_training_row(batch: pa.RecordBatch) -> np.ndarray:
+    return np.asarray(pc.equal(batch["split"], TRAIN))
 
 
 def row_losses(scores: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return -log_softmax(scores)[np.arange(len(classes)), classes]
 
 
+def split_totals(batch: pa.RecordBatch, scores: np.ndarray) -> np.ndarray:
+    """The summed loss, hits and rows of each split. Only the training loss is class-weighted."""
+    (_, classes, row_weights), is_train = unpack(batch), is_training_row(batch)
+    losses = row_losses(scores, classes) * np.where(is_train, row_weights, 1)
+    measures = np.stack([losses, scores.argmax(axis=1) == classes, np.ones(len(losses))])
+    return np.stack([measures[:, rows].sum(axis=1) for rows in (is_train, ~is_train)])
+
+
 def train_in_batches(
     examples: DataFrame, network: Network, weights: Tensors, settings: TrainingSettings
 ) -> tuple[Tensors, list[EpochResult]]:
@@ -106,60 +131,59 @@ def train_in_batches(
     from the shared weights with fresh moments, and Spark averages the changes by row count.
     Both splits are then evaluated, which sets the rate of the next epoch.
     """
-    shards = _shuffled(examples, settings.seed)
-    n_train = shards.where("is_train").count()
+    context = examples.sparkSession.sparkContext
+    n_train = examples.where(F.col("split") == TRAIN).count()
     if not n_train:
         raise ValueError("there are no validly rated reviews to train on")
-    steps_per_epoch = -(-n_train // (shards.rdd.getNumPartitions() * settings.batch_size))
+    n_shards = max(context.defaultParallelism, math.ceil(n_train / _ROWS_PER_SHARD))
+    shards = _deal_out(examples, n_shards, settings.seed)
+    steps_per_epoch = math.ceil(n_train / (n_shards * settings.batch_size))
 
-    def local_changes(batches: Iterator[pa.RecordBatch], shared: tuple) -> Tensors:
-        start, epoch, rate = shared
+    def weighted_changes(batches, start: Broadcast, epoch: int, rate: float) -> Tensors:
         rng = np.random.default_rng([settings.seed, epoch, TaskContext.get().partitionId()])
-        adam, n_rows = Adam({name: tensor.copy() for name, tensor in start.items()}), 0
-        for inputs, classes, row_weights in unpack(b.filter(b["is_train"]) for b in batches):
+        adam, n_rows = Adam({name: tensor.copy() for name, tensor in start.value.items()}), 0
+        for inputs, classes, row_weights in _mini_batches(batches, settings.batch_size, rng):
+            shares, steps_done = row_weights / len(inputs), epoch * steps_per_epoch + adam.steps
+            gradients = network.gradients(adam.weights, inputs, classes, shares, rng)
+            adam.step(gradients, decayed_rate(rate, steps_done, settings.rate_decay_per_step))
             n_rows += len(inputs)
-            order = rng.permutation(len(inputs))
-            for at in np.split(order, range(settings.batch_size, len(order), settings.batch_size)):
-                shares = row_weights[at] / len(at)
-                gradients = network.gradients(adam.weights, inputs[at], classes[at], shares, rng)
-                steps_done = epoch * steps_per_epoch + adam.steps
-                adam.step(gradients, decayed_rate(rate, steps_done, settings.rate_decay_per_step))
         for name, tensor in adam.weights.items():
-            tensor -= start[name]
+            tensor -= start.value[name]
             tensor *= n_rows / n_train
         return adam.weights
 
-    history: list[EpochResult] = []
+    def evaluate(batches, current: Broadcast) -> Tensors:
+        parts = (split_totals(b, network.scores(current.value, unpack(b)[0])) for b in batches)
+        return {"totals": sum(parts, NO_TOTALS)}
+
+    history, shared = [], context.broadcast(weights)
     for epoch in range(settings.epochs):
         rate = settings.schedule.next_rate(history)
-        changes = sum_over_partitions(shards, local_changes, (weights, epoch, rate), like=weights)
+        train = partial(weighted_changes, start=shared, epoch=epoch, rate=rate)
+        changes = sum_over_partitions(shards, train, like=weights)
         weights = {name: tensor + changes[name] for name, tensor in weights.items()}
-        history.append(EpochResult(epoch, rate, *_evaluate(shards, network, weights)))
+        shared.destroy()
+        shared = context.broadcast(weights)
+        sums = sum_over_partitions(shards, partial(evaluate, current=shared), {"totals": NO_TOTALS})
+        history.append(EpochResult.from_totals(epoch, rate, sums["totals"]))
+    shared.destroy()
     return weights, history
 
 
-def _shuffled(examples: DataFrame, seed: int) -> DataFrame:
-    """Deal the examples out at random, in an order that depends only on their ids."""
-    n_shards = examples.sparkSession.sparkContext.defaultParallelism
+def _deal_out(examples: DataFrame, n_shards: int, seed: int) -> DataFrame:
+    """Shuffle the examples into an order that depends only on their ids."""
     draw = F.xxhash64(F.lit("shard"), F.lit(seed), "review_id")
     dealt = examples.repartition(n_shards, draw).sortWithinPartitions(draw, "review_id")
-    is_train = (F.col("split") == TRAIN).alias("is_train")
-    return checkpoint(dealt.select("inputs", "rating", "class_weight", is_train))
-
-
-def _evaluate(shards: DataFrame, network: Network, weights: Tensors) -> list[float]:
-    """Weighted loss and accuracy on training rows, then plain loss and accuracy on the others."""
-
-    def totals(batches: Iterator[pa.RecordBatch], shared: Tensors) -> Tensors:
-        sums = np.zeros((2, 3))
-        for batch in batches:
-            for inputs, classes, row_weights in unpack([batch]):
-                is_train = batch["is_train"].to_numpy(zero_copy_only=False)
-                scores = network.scores(shared, inputs)
-                losses = row_losses(scores, classes) * np.where(is_train, row_weights, 1)
-                measures = np.stack([losses, scores.argmax(axis=1) == classes, np.ones(len(losses))])
-                sums += [measures[:, rows].sum(axis=1) for rows in (is_train, ~is_train)]
-        return {"sums": sums}
-
-    sums = sum_over_partitions(shards, totals, weights, like={"sums": np.zeros((2, 3))})["sums"]
-    return [total / n if n else float("nan") for *pair, n in sums.tolist() for total in pair]
+    return checkpoint(dealt.select(*EXAMPLE_COLUMNS))
+
+
+def _mini_batches(
+    batches: Iterator[pa.RecordBatch], size: int, rng: np.random.Generator
+) -> Iterator[list[np.ndarray]]:
+    """The training rows in random mini-batches, each of sequences of similar length."""
+    for batch in batches:
+        columns = unpack(batch)
+        order = rng.permutation(np.flatnonzero(is_training_row(batch)))
+        order = order[np.count_nonzero(columns[0], axis=1)[order].argsort(kind="stable")]
+        for start in rng.permutation(range(0, len(order), size)):
+            yield [column[order[start : start + size]] for column in columns]

@@ -4,7 +4,7 @@ import numpy as np
 
 from starsift.functions.ratings import RATINGS
 from starsift.matrices import mean_rows
-from starsift.models.adam import Gradients, RowGradient
+from starsift.models.adam import Gradients
 from starsift.models.tensors import Tensors
 
 KERNEL, BIAS, EMBEDDING = "linear_kernel", "linear_bias", "embedding"
@@ -42,24 +42,9 @@ class FixedFeatures:
         return {KERNEL: features.T @ errors, BIAS: errors.sum(axis=0, keepdims=True)}
 
 
-class PooledEmbeddings:
-    """Trains the embedding table too. Its inputs are zero-padded lines of table rows."""
-
-    def scores(self, weights: Tensors, rows: np.ndarray) -> np.ndarray:
-        # The layer is linear, so five scores per word can be averaged instead of whole vectors.
-        return mean_rows(weights[EMBEDDING] @ weights[KERNEL], rows) + weights[BIAS]
-
-    def gradients(self, weights, rows, classes, row_weights, rng=None) -> Gradients:
-        review, position = np.nonzero(rows)
-        used, word = np.unique(rows[review, position], return_inverse=True)
-        vectors = weights[EMBEDDING][used]
-        shares = np.zeros((len(rows), len(used)), vectors.dtype)
-        np.add.at(shares, (review, word), 1)
-        shares /= shares.sum(axis=1, keepdims=True)
-        features = shares @ vectors
-        errors = score_gradient(features @ weights[KERNEL] + weights[BIAS], classes, row_weights)
-        return {
-            KERNEL: features.T @ errors,
-            BIAS: errors.sum(axis=0, keepdims=True),
-            EMBEDDING: RowGradient(used, shares.T @ errors @ weights[KERNEL].T),
-        }
+def pooled_scores(weights: Tensors, rows: np.ndarray) -> np.ndarray:
+    """The scores of zero-padded lines of embedding rows.
+
+    The layer is linear, so five scores per word can be averaged instead of whole vectors.
+    """
+    return mean_rows(weights[EMBEDDING] @ weights[KERNEL], rows) + weights[BIAS]

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.ratings import likeliest_rating
-from starsift.models.linear import EMBEDDING, PooledEmbeddings, linear_shapes, softmax
-from starsift.models.recurrent import RecurrentNetwork, recurrent_shapes
+from starsift.models.linear import EMBEDDING, linear_shapes, pooled_scores, softmax
+from starsift.models.recurrent import SKIPS_PADDING, RecurrentNetwork, recurrent_shapes
 from starsift.models.tensors import Tensors, check_shapes, tensors_from_table, tensors_to_table
-from starsift.operators.embeddings import Embeddings, SequenceFunction
+from starsift.operators.embeddings import SequenceFunction
 from starsift.operators.text import TextRules
-from starsift.operators.vocabulary import PAD, Vocabulary
+from starsift.operators.vocabulary import Vocabulary
 from starsift.sources.tables import SCHEMAS, read_table, table_path
 from starsift.storage import publishing
 
@@ -28,7 +28,7 @@ class Architecture(Enum):
     """The kinds of classifier, each with a pattern for the names of its matrices."""
 
     LINEAR = "^linear_"
-    RECURRENT = "^(lstm[12]|dense)_"
+    RECURRENT = "^(lstm|dense)"
 
 
 @dataclass(frozen=True, eq=False)
@@ -83,10 +83,6 @@ class RatingModel:
             for name, table in tables.items():
                 table.write.parquet(table_path(draft, name))
 
-    @cached_property
-    def embeddings(self) -> Embeddings:
-        return Embeddings(self.vocabulary.table, "embedding", self.vocabulary.special_ids[PAD])
-
     def rate_text(self, reviews: DataFrame) -> DataFrame:
         """Add ``probs`` and ``predicted_rating`` to the rows that have a ``review_text``."""
         with_text = reviews.where(F.col("review_text").isNotNull())
@@ -96,17 +92,18 @@ class RatingModel:
         return self.rate_sequences(self.vocabulary.encode(corpus))
 
     def rate_sequences(self, encoded: DataFrame) -> DataFrame:
-        scored = self.embeddings.apply(encoded, self._probabilities, "probs")
+        scored = self.vocabulary.embeddings.apply(encoded, self._probabilities, "probs")
         return scored.withColumn("predicted_rating", likeliest_rating(F.col("probs")))
 
     @cached_property
     def _probabilities(self) -> SequenceFunction:
-        is_linear = self.architecture is Architecture.LINEAR
-        network = PooledEmbeddings() if is_linear else RecurrentNetwork()
+        scores = pooled_scores
+        if self.architecture is Architecture.RECURRENT:
+            scores = RecurrentNetwork(skip_padding=SKIPS_PADDING in self.weights).scores
         doubles = {name: tensor.astype(np.float64) for name, tensor in self.weights.items()}
         shared = self.vocabulary.table.sparkSession.sparkContext.broadcast(doubles)
 
         def probabilities(vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
-            return softmax(network.scores({**shared.value, EMBEDDING: vectors}, rows))
+            return softmax(scores({**shared.value, EMBEDDING: vectors}, rows))
 
         return probabilities

@@ -1,12 +1,11 @@
 """Two bidirectional LSTM layers and a softmax: the arithmetic for one batch of rows.
 
-Gates come in the order input, forget, candidate, output and use the hard sigmoid. Padding is
-not masked. Arrays are laid out as (step, direction, feature, review), so both directions
-advance in one matrix product and each gate is a contiguous block. Step t of the backward
-direction reads position T - 1 - t.
+Gates come in the order input, forget, candidate, output and use the hard sigmoid. Arrays are
+laid out as (step, direction, feature, review), so both directions advance in one matrix product
+and each gate is a contiguous block. The backward direction starts at a review's last position;
+whatever either direction computes after its last step is never used.
 """
 
-from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -19,13 +18,14 @@ from starsift.models.adam import Gradients, RowGradient
 from starsift.models.linear import EMBEDDING, score_gradient
 from starsift.models.tensors import Tensors
 
-FULL_UNITS = 1024
 DROPOUT = 0.4
 DIRECTIONS = ("forward", "backward")
 GATE_SLOPE = 0.2
+# A saved network that skips padding has a 1 by 1 matrix of this name.
+SKIPS_PADDING = "lstm_skips_padding"
 
 _SCORING_BYTES = 256 << 20
-_SCORING_ROWS = 512
+_SCORING_ROWS = 256
 # Added to fading gradients, which would otherwise become denormal numbers and slow every step.
 _FLOOR = 1e-20
 
@@ -74,79 +74,112 @@ class _Layer(NamedTuple):
         }
 
 
+class _Reading(NamedTuple):
+    """A batch of id lines, and the last position that is read of each."""
+
+    rows: np.ndarray
+    last: np.ndarray
+
+    @property
+    def opposite(self) -> np.ndarray:
+        """Per step and review, the step at which the other direction reads the same position."""
+        steps = np.arange(self.rows.shape[1])[:, None]
+        return np.where(steps <= self.last, self.last - steps, steps)
+
+    def mirror(self, by_step: np.ndarray) -> np.ndarray:
+        if self.last.min() == len(by_step) - 1:
+            return by_step[::-1]
+        return np.moveaxis(by_step[self.opposite, ..., np.arange(len(self.rows))], 1, -1)
+
+    def both_ways(self, by_position: np.ndarray) -> np.ndarray:
+        return np.stack([by_position, self.mirror(by_position)], axis=1)
+
+
 @dataclass(frozen=True)
 class RecurrentNetwork:
-    """Its inputs are zero-padded lines of embedding rows, which it pads on to ``length``."""
+    """Its inputs are zero-padded lines of embedding rows.
+
+    It reads ``length`` positions of each, padding included, unless it is to ``skip_padding``.
+    """
 
     length: int = SEQUENCE_LENGTH
     dropout: float = DROPOUT
+    skip_padding: bool = False
 
     def scores(self, weights: Tensors, rows: np.ndarray) -> np.ndarray:
         first, second = _Layer.named(weights, "lstm1"), _Layer.named(weights, "lstm2")
         units, dtype = first.recurrent.shape[2], first.kernel.dtype
         vectors = weights[EMBEDDING].astype(dtype, copy=False)
         row_bytes = self.length * 2 * units * dtype.itemsize
-        step = max(1, min(_SCORING_ROWS, _SCORING_BYTES // row_bytes))
-        scores = []
-        for start in range(0, len(rows), step):
-            steps = _both_ways(self._padded(rows[start : start + step]).T)
-            hidden = np.empty((self.length, 2 * units, steps.shape[2]), dtype)
+        size = max(1, min(_SCORING_ROWS, _SCORING_BYTES // row_bytes))
+        features = np.empty((len(rows), 2 * units), dtype)
+        by_length = np.count_nonzero(rows, axis=1).argsort()
+        for block in np.split(by_length, range(size, len(rows), size)):
+            reading = self._reading(rows[block])
+            steps = reading.both_ways(reading.rows.T)
+            lower = np.empty((len(steps), 2, units, len(block)), dtype)
             inputs = (first.kernel @ vectors.take(at, axis=0).mT + first.bias for at in steps)
             for t, (_, output) in enumerate(_advance(inputs, first.recurrent)):
-                hidden[t, :units], hidden[~t, units:] = output
-            inputs = (second.kernel @ hidden[[t, ~t]] + second.bias for t in range(self.length))
-            _, output = deque(_advance(inputs, second.recurrent), maxlen=1).pop()
-            scores.append(np.concatenate(output).T @ weights["dense_kernel"])
-        return np.concatenate(scores) + weights["dense_bias"]
+                lower[t] = output
+            hidden = map(_side_by_side, lower, reading.mirror(lower))
+            inputs = (second.kernel @ both + second.bias for both in hidden)
+            for t, (_, output) in enumerate(_advance(inputs, second.recurrent)):
+                if (ends := reading.last == t).any():
+                    features[block[ends]] = np.concatenate(output).T[ends]
+        return features @ weights["dense_kernel"] + weights["dense_bias"]
 
     def gradients(self, weights, rows, classes, row_weights, rng) -> Gradients:
         """Back-propagation through time. A review keeps its dropout masks over all steps."""
         first, second = _Layer.named(weights, "lstm1"), _Layer.named(weights, "lstm2")
-        n_reviews, (_, _, width), units = len(rows), first.kernel.shape, first.recurrent.shape[2]
+        n_reviews, width, units = len(rows), first.kernel.shape[2], first.recurrent.shape[2]
+        reading = self._reading(rows)
 
         def mask(size: int) -> np.ndarray:
             kept = rng.random((2, size, n_reviews)) >= self.dropout
             return (kept / (1 - self.dropout)).astype(first.kernel.dtype)
 
-        # A run of equal ids, above all the padding, is looked up and projected only once.
-        rows = self._padded(rows)
-        opens_run = np.diff(rows, axis=1, prepend=-1) != 0
-        run_at = opens_run.cumsum().reshape(rows.shape).T - 1
-        word_mask = mask(width).mT[:, np.nonzero(opens_run)[0]]
-        words = weights[EMBEDDING][rows[opens_run]] * word_mask
-        projected = words @ first.kernel.mT + first.bias.mT
-        inputs = np.stack([projected[0][run_at], projected[1][run_at[::-1]]], axis=1)
-        lower = _Pass(np.ascontiguousarray(inputs.mT), first.recurrent, mask(units))
+        # Words are laid out as (direction, step, review, value), to project them all at once.
+        ids = reading.both_ways(reading.rows.T).swapaxes(0, 1)
+        words, word_mask = weights[EMBEDDING].take(ids, axis=0), mask(width).mT[:, None].copy()
+        words = np.multiply(words, word_mask, out=words).reshape(2, -1, width)
+        projected = (words @ first.kernel.mT).reshape(*ids.shape, -1).transpose(1, 0, 3, 2)
+        lower = _Pass(np.ascontiguousarray(projected) + first.bias, first.recurrent, mask(units))
 
         hidden_mask = mask(2 * units)
-        hidden = _both_ways(np.concatenate(_by_position(lower.outputs), axis=1)) * hidden_mask
+        hidden = _side_by_side(lower.outputs, reading.mirror(lower.outputs)) * hidden_mask
         upper = _Pass(second.kernel @ hidden + second.bias, second.recurrent, mask(units))
-        features = np.concatenate(upper.outputs[-1]).T
+        at_last_step = np.s_[reading.last, :, :, np.arange(n_reviews)]
+        features = upper.outputs[at_last_step].reshape(n_reviews, -1)
         scores = features @ weights["dense_kernel"] + weights["dense_bias"]
         errors = score_gradient(scores, classes, row_weights)
 
         d_outputs = np.zeros_like(upper.outputs)
-        d_outputs[-1] = (weights["dense_kernel"] @ errors.T).reshape(2, units, n_reviews)
+        d_outputs[at_last_step] = (errors @ weights["dense_kernel"].T).reshape(n_reviews, 2, units)
         d_gates, d_recurrent, d_bias = upper.backward(d_outputs)
         d_second = _Layer(_summed_products(d_gates, hidden), d_recurrent, d_bias)
 
-        d_hidden = sum(_by_position(second.kernel.mT @ d_gates * hidden_mask))
-        d_outputs = np.stack([d_hidden[:, :units], d_hidden[::-1, units:]], axis=1)
+        d_hidden = (second.kernel.mT @ d_gates * hidden_mask).reshape(-1, 4, units, n_reviews)
+        d_outputs = d_hidden[:, [0, 3]] + reading.mirror(d_hidden[:, [2, 1]])
         d_gates, d_recurrent, d_bias = lower.backward(d_outputs)
-        d_positions = np.stack(_by_position(d_gates)).transpose(0, 2, 3, 1).reshape(2, 4 * units, -1)
-        d_projected = np.add.reduceat(d_positions, np.flatnonzero(opens_run), axis=2)
-        d_first = _Layer(d_projected @ words, d_recurrent, d_bias)
-        d_words = (d_projected.mT @ first.kernel * word_mask).sum(axis=0)
+        d_projected = d_gates.transpose(1, 0, 3, 2).reshape(2, -1, 4 * units)
+        d_first = _Layer(d_projected.mT @ words, d_recurrent, d_bias)
+        d_words = (d_projected @ first.kernel).reshape(*ids.shape, width)
+        d_words *= word_mask
+        d_positions = d_words[0] + d_words[1, reading.opposite, np.arange(n_reviews)]
         return {
-            EMBEDDING: _sum_by_row(rows[opens_run], d_words),
+            EMBEDDING: _sum_by_row(ids[0].ravel(), d_positions.reshape(-1, width)),
             **d_first.by_name("lstm1"),
             **d_second.by_name("lstm2"),
             "dense_kernel": features.T @ errors,
             "dense_bias": errors.sum(axis=0, keepdims=True),
         }
 
-    def _padded(self, rows: np.ndarray) -> np.ndarray:
-        return np.pad(rows, ((0, 0), (0, self.length - rows.shape[1])))
+    def _reading(self, rows: np.ndarray) -> _Reading:
+        if self.skip_padding:
+            lengths = np.count_nonzero(rows, axis=1)
+            return _Reading(rows[:, : lengths.max()], lengths - 1)
+        padded = np.pad(rows, ((0, 0), (0, self.length - rows.shape[1])))
+        return _Reading(padded, np.full(len(rows), self.length - 1))
 
 
 def _advance(
@@ -204,12 +237,11 @@ class _Pass:
         return d_gates, d_recurrent, d_gates.sum(axis=0).sum(axis=2, keepdims=True)
 
 
-def _both_ways(by_position: np.ndarray) -> np.ndarray:
-    return np.stack([by_position, by_position[::-1]], axis=1)
-
-
-def _by_position(by_step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return by_step[:, 0], by_step[::-1, 1]
+def _side_by_side(outputs: np.ndarray, mirrored: np.ndarray) -> np.ndarray:
+    """What each direction of the next layer reads: the forward, then the backward output."""
+    forward, backward = np.s_[..., 0, :, :], np.s_[..., 1, :, :]
+    parts = outputs[forward], mirrored[backward], mirrored[forward], outputs[backward]
+    return np.stack(parts, axis=-3).reshape(*outputs.shape[:-2], -1, outputs.shape[-1])
 
 
 def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -219,8 +251,7 @@ def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _sum_by_row(rows: np.ndarray, values: np.ndarray) -> RowGradient:
-    used, slot = np.unique(rows, return_inverse=True)
-    width = values.shape[1]
-    cells = (slot[:, None] * width + np.arange(width)).ravel()
-    totals = np.bincount(cells, values.ravel()).reshape(len(used), width)
-    return RowGradient(used, totals.astype(values.dtype))
+    used, first, counts = np.unique(rows, return_index=True, return_counts=True)
+    totals, repeated = values[first], counts > 1
+    totals[repeated] = (used[repeated, None] == rows).astype(values.dtype) @ values
+    return RowGradient(used, totals)

@@ -1,7 +1,6 @@
 """Named weight matrices, their table form and sums of them over the partitions of a table."""
 
 from collections.abc import Callable, Iterator, Mapping
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -58,23 +57,19 @@ def check_shapes(tensors: Tensors, expected: Mapping[str, tuple[int, int]]) -> N
 
 
 def sum_over_partitions(
-    df: DataFrame,
-    summarize: Callable[[Iterator[pa.RecordBatch], Any], Tensors],
-    shared: Any,
-    like: Tensors,
+    df: DataFrame, summarize: Callable[[Iterator[pa.RecordBatch]], Tensors], like: Tensors
 ) -> Tensors:
-    """Add up ``summarize(batches, shared)`` over the partitions of a checkpointed table.
+    """Add up ``summarize(batches)`` over the partitions of a checkpointed table.
 
     ``like`` gives the names, shapes and types of the result. Summaries are cut into pieces and
     added by a tree of shuffles, 64 pieces to a group, until what is left is small or single.
     So neither a task nor the caller ever receives one summary per partition of a large table.
     """
-    broadcast = df.sparkSession.sparkContext.broadcast(shared)
     types = {name: tensor.dtype for name, tensor in like.items()}
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source = TaskContext.get().partitionId()
-        for name, tensor in summarize(batches, broadcast.value).items():
+        for name, tensor in summarize(batches).items():
             values = tensor.astype(types[name], copy=False).ravel()
             for start in range(0, len(values), _PIECE_VALUES):
                 yield _piece(name, start, source, values[start : start + _PIECE_VALUES])
@@ -91,15 +86,11 @@ def sum_over_partitions(
         grouped = pieces.withColumn("parent", F.floor(F.col("source") / _FAN_IN))
         pieces = grouped.groupBy("name", "start", "parent").applyInArrow(add, _PIECE_SCHEMA)
         n_sources = -(-n_sources // _FAN_IN)
-    try:
-        collected = pieces.toArrow().sort_by("source")
-    finally:
-        broadcast.destroy()
 
     totals = {name: np.zeros(tensor.shape, tensor.dtype) for name, tensor in like.items()}
-    for piece in collected.to_pylist():
-        values = np.frombuffer(piece["data"], types[piece["name"]])
-        totals[piece["name"]].reshape(-1)[piece["start"] : piece["start"] + len(values)] += values
+    for name, start, _, data in zip(*pieces.toArrow().columns):
+        values = np.frombuffer(data.as_buffer(), types[name.as_py()])
+        totals[name.as_py()].reshape(-1)[start.as_py() :][: len(values)] += values
     return totals
 
 

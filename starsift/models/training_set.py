@@ -1,20 +1,22 @@
 """The labelled, encoded and split reviews from which every classifier learns."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from starsift.functions.arrays import one_hot, padded
 from starsift.functions.ratings import RATINGS, STANDARD_MU
-from starsift.matrices import to_lists, to_matrix
+from starsift.matrices import to_matrix
 from starsift.models.tensors import MAX_WEIGHTS
-from starsift.operators.embeddings import starting_embeddings
 from starsift.operators.holdout import assign_split
 from starsift.operators.labels import rated, rating_weights
+from starsift.operators.pretrained import starting_embeddings
 from starsift.operators.text import TextRules
 from starsift.operators.vocabulary import Vocabulary
 from starsift.storage import checkpoint
@@ -64,7 +66,8 @@ class TrainingSet:
         """Fit the vocabulary on a whole stored corpus, then label and split its rated reviews."""
         vocabulary = Vocabulary.fit(corpus)
         examples = vocabulary.encode(label_examples(corpus)).drop("tokens", "word_ids")
-        return cls.from_parts(examples, rules, starting_embeddings(vocabulary, vectors))
+        matrix = starting_embeddings(vocabulary, vectors, precision="float")
+        return cls.from_parts(checkpoint(examples), rules, matrix)
 
     @classmethod
     def from_parts(cls, examples: DataFrame, rules: TextRules, matrix: DataFrame) -> "TrainingSet":
@@ -80,13 +83,16 @@ class TrainingSet:
             raise ValueError(f"{n_weights:,} embedding weights are too many; cap the vocabulary")
         return to_matrix(table.toArrow().sort_by("token_id")["embedding"])
 
-    def vocabulary_with(self, embedding_weights: np.ndarray) -> Vocabulary:
-        """The vocabulary with trained embeddings in place of the starting ones."""
-        table = self.vocabulary.table
-        shared = table.sparkSession.sparkContext.broadcast(embedding_weights)
+    def vocabulary_with(self, **trained: pa.Array) -> Vocabulary:
+        """The vocabulary's ids and words with new columns, each given in the order of the ids."""
+        words = self.vocabulary.table.select("token_id", "word")
+        columns = pa.record_batch(trained)
+        schema = StructType([*words.schema, *from_arrow_schema(columns.schema)])
+        shared = words.sparkSession.sparkContext.broadcast(columns)
 
-        @F.arrow_udf("array<float>")
-        def trained(token_ids: pa.Array) -> pa.Array:
-            return to_lists(shared.value[token_ids.to_numpy()])
+        def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                own = shared.value.take(batch["token_id"])
+                yield pa.record_batch(batch.columns + own.columns, schema.names)
 
-        return Vocabulary(checkpoint(table.withColumn("embedding", trained("token_id"))))
+        return Vocabulary(checkpoint(words.mapInArrow(attach, schema)))

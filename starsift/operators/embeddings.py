@@ -1,4 +1,4 @@
-"""Give vocabulary ids their vectors, and compute over the vectors of id sequences."""
+"""Compute over the vectors of id sequences."""
 
 from collections.abc import Callable
 from functools import cached_property
@@ -7,61 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.matrices import mean_rows, pad_rows, to_lists, to_matrix
 from starsift.operators.lookup import ArrayLookup, fits_broadcast
-from starsift.operators.vocabulary import EOS, PAD, UNK, Vocabulary
-
-VECTOR_WIDTH = 300
-
-# The value that fills the starting vector of each special word. UNK has its own only when rare
-# words are replaced by it; otherwise it never occurs and stays zero.
-PAD_VALUE, EOS_VALUE, UNK_VALUE = 0.001, 0.999, 0.555
 
 SequenceFunction = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def vectors_of(words: DataFrame, vectors: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
-    """The ``vectors`` rows of the given words that have ``width`` values, cut to that many."""
-    wanted = words.select("word")
-    wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
-    return (
-        vectors.where(F.size("vector") >= width)
-        .join(wanted, "word", "left_semi")
-        .withColumn("vector", F.slice("vector", 1, width))
-    )
-
-
-def default_vector(word: Column, width: int = VECTOR_WIDTH, unk_in_use: bool = False) -> Column:
-    """The starting vector of a special word, and zeros for any other."""
-    value = (
-        F.when(word == PAD, PAD_VALUE)
-        .when(word == EOS, EOS_VALUE)
-        .when(word == UNK, UNK_VALUE if unk_in_use else 0.0)
-        .otherwise(0.0)
-    )
-    return F.array_repeat(value, width)
-
-
-def starting_embeddings(
-    vocabulary: Vocabulary, vectors: DataFrame, width: int = VECTOR_WIDTH, unk_in_use: bool = False
-) -> DataFrame:
-    """One ``vector`` of doubles per id: the word's pretrained one, or its ``default_vector``."""
-    pretrained = F.col("vector").cast("array<double>")
-    tasks = vectors.sparkSession.sparkContext.defaultParallelism
-    return (
-        vocabulary.table.repartition(tasks, "word")
-        .join(vectors_of(vocabulary.words, vectors, width).hint("merge"), "word", "left")
-        .select(
-            "token_id",
-            "word",
-            F.coalesce(pretrained, default_vector(F.col("word"), width, unk_in_use)).alias("vector"),
-        )
-    )
-
-
 class Embeddings:
     """A stored or checkpointed table of ``token_id`` and equally long vectors.
 
@@ -114,5 +68,5 @@ class Embeddings:
             rows = np.arange(1, len(vectors))
             return to_lists(function(vectors, pad_rows(rows, sequences.value_lengths().to_numpy())))
 
-        joined = ArrayLookup(self._table, "token_id", "vector").translate(df, "sequence", target)
+        joined = ArrayLookup(self._table).translate(df, "sequence", target, "token_id", "vector")
         return joined.withColumn(target, over_vectors(target))

@@ -72,24 +72,25 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
 
 
 class ArrayLookup:
-    """Replaces each element of an array column by its ``value`` in a table keyed by ``key``."""
+    """Translates the elements of array columns through a table, which is shared at most once."""
 
-    def __init__(self, table: DataFrame, key: str, value: str):
-        self._table = table.select(F.col(key).alias("_key"), F.col(value).alias("_value"))
-        self._result_type = ArrayType(table.schema[value].dataType)
+    def __init__(self, table: DataFrame, id_column: str = "review_id"):
+        self._table, self._id_column = table, id_column
 
-    def translate(
-        self, df: DataFrame, source: str, target: str, id_column: str = "review_id"
-    ) -> DataFrame:
-        """Add ``target``: as long as ``source``, with null for elements that the table lacks."""
+    def translate(self, df: DataFrame, source: str, target: str, key: str, value: str) -> DataFrame:
+        """Add ``target``: for each element of ``source``, the ``value`` at that ``key`` or null."""
+        result_type = ArrayType(self._table.schema[value].dataType)
         if self._shared is None:
-            return self._translate_by_join(df, source, target, id_column)
+            pairs = self._table.select(F.col(key).alias("_key"), F.col(value).alias("_value"))
+            when_empty = F.when(F.col(source).isNotNull(), F.array().cast(result_type))
+            joined = self._join_values(checkpoint(df), source, pairs)
+            return joined.withColumn(target, F.coalesce("_values", when_empty)).drop("_values")
         shared = self._shared
 
         # Spark searches a map column entry by entry; Arrow hashes, and keeps the arrays intact.
-        @F.arrow_udf(self._result_type)
+        @F.arrow_udf(result_type)
         def translate_elements(lists: pa.Array) -> pa.Array:
-            keys, values = shared.value
+            keys, values = shared.value[key], shared.value[value]
             found = values.take(pc.index_in(lists.values, value_set=keys))
             return pa.ListArray.from_arrays(lists.offsets, found, mask=lists.is_null())
 
@@ -99,23 +100,16 @@ class ArrayLookup:
     def _shared(self) -> Broadcast | None:
         if not fits_broadcast(self._table):
             return None
-        columns = [column.combine_chunks() for column in self._table.toArrow().columns]
+        table = self._table.toArrow()
+        columns = {name: table[name].combine_chunks() for name in table.column_names}
         return self._table.sparkSession.sparkContext.broadcast(columns)
 
-    def _translate_by_join(
-        self, df: DataFrame, source: str, target: str, id_column: str
-    ) -> DataFrame:
-        df = checkpoint(df)
-        elements = df.select(id_column, F.posexplode(source).alias("_pos", "_key"))
+    def _join_values(self, df: DataFrame, source: str, pairs: DataFrame) -> DataFrame:
+        elements = df.select(self._id_column, F.posexplode(source).alias("_pos", "_key"))
         in_order = F.sort_array(F.collect_list(F.struct("_pos", "_value")))
         regrouped = (
-            salted_join(elements, self._table, "_key", "left")
-            .groupBy(id_column)
+            salted_join(elements, pairs, "_key", "left")
+            .groupBy(self._id_column)
             .agg(in_order["_value"].alias("_values"))
         )
-        when_empty = F.when(F.col(source).isNotNull(), F.array().cast(self._result_type))
-        return (
-            df.join(regrouped, id_column, "left")
-            .withColumn(target, F.coalesce("_values", when_empty))
-            .drop("_values")
-        )
+        return df.join(regrouped, self._id_column, "left")

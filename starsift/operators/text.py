@@ -111,7 +111,7 @@ def stem_tokens(
     known = common.repartition(df.sparkSession.sparkContext.defaultParallelism).withColumn(
         "stem", F.when(F.expr(in_list_sql("word", unchanged)), word).otherwise(stem(word))
     )
-    looked_up = ArrayLookup(checkpoint(known), "word", "stem").translate(df, "tokens", "stems")
+    looked_up = ArrayLookup(checkpoint(known)).translate(df, "tokens", "stems", "word", "stem")
     kept = constant(list(unchanged), "array<string>")
     return looked_up.withColumn(
         "stems",

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import SEQUENCE_LENGTH, end_marked
+from starsift.operators.embeddings import Embeddings
 from starsift.operators.lookup import ArrayLookup
 from starsift.operators.ordering import number_rows
 from starsift.operators.text import token_rows
@@ -22,19 +23,15 @@ RARE_COUNT = 10
 
 _MAX_TOP_K = 100_000
 _POSITIONS_PER_REVIEW = 1 << 31
+_STARTS = ("long_start", "decimal_start")
 
 
 def count_words(corpus: DataFrame) -> DataFrame:
-    """One row per ``word``, with its number of occurrences ``n`` and its ``first_seen`` place.
-
-    ``first_seen`` packs review id and position into one number: the minimum of a number is a
-    hash aggregate, whereas the minimum of a struct would sort every token.
-    """
-    start = F.col("review_id").cast("decimal(29, 0)") * _POSITIONS_PER_REVIEW
+    """One row per ``word``, with its number of occurrences ``n`` and its ``first_seen`` place."""
     return (
-        token_rows(corpus.withColumn("start", start), "start")
+        token_rows(_with_starts(corpus), *_STARTS)
         .groupBy("word")
-        .agg(F.count("*").alias("n"), F.min(F.col("start") + F.col("pos")).alias("first_seen"))
+        .agg(F.count("*").alias("n"), _first_seen())
     )
 
 
@@ -44,25 +41,39 @@ def count_words_and_reviews(corpus: DataFrame, **per_review_means: str) -> DataF
     Each review's distinct words are listed ahead of its tokens, so a single aggregate yields
     both counts and no pairs of word and review are shuffled.
     """
-    listed = corpus.withColumn("distinct", F.array_distinct("tokens")).select(
-        *per_review_means.values(),
-        (F.col("review_id").cast("decimal(29, 0)") * _POSITIONS_PER_REVIEW).alias("start"),
-        F.size("distinct").alias("n_distinct"),
-        F.concat("distinct", "tokens").alias("tokens"),
+    distinct = _with_starts(corpus).withColumn("distinct", F.array_distinct("tokens"))
+    listed = distinct.withColumns(
+        {"n_distinct": F.size("distinct"), "tokens": F.concat("distinct", "tokens")}
     )
     once = F.col("pos") < F.col("n_distinct")
     return (
-        token_rows(listed, "start", "n_distinct", *per_review_means.values())
+        token_rows(listed, *_STARTS, "n_distinct", *per_review_means.values())
         .groupBy("word")
         .agg(
             F.count_if(~once).alias("n"),
             F.count_if(once).alias("n_reviews"),
-            F.min(F.when(once, F.col("start") + F.col("pos"))).alias("first_seen"),
+            _first_seen(),
             *[F.avg(F.when(once, F.col(c))).alias(name) for name, c in per_review_means.items()],
         )
     )
 
 
+def _with_starts(corpus: DataFrame) -> DataFrame:
+    """Number the places of all tokens: a token's place is its review's start plus its position.
+
+    The least of a number is a hash aggregate, whereas the least of a struct would sort every
+    token. A start that does not fit a long goes into a decimal, which is slower.
+    """
+    review_id, limit = F.col("review_id"), (1 << 63) // _POSITIONS_PER_REVIEW
+    fits = review_id.between(-limit, limit - 1)
+    ids = F.when(fits, review_id.cast("long")), F.when(~fits, review_id.cast("decimal(29, 0)"))
+    return corpus.withColumns({name: n * _POSITIONS_PER_REVIEW for name, n in zip(_STARTS, ids)})
+
+
+def _first_seen() -> Column:
+    return F.least(*[F.min(F.col(name) + F.col("pos")) for name in _STARTS]).alias("first_seen")
+
+
 def _rank_order() -> list[Column]:
     return [F.desc("n"), F.asc("first_seen")]
 
@@ -129,8 +140,13 @@ class Vocabulary:
         return ids
 
     @cached_property
-    def _ids_by_word(self) -> ArrayLookup:
-        return ArrayLookup(self.table, "word", "token_id")
+    def _lookup(self) -> ArrayLookup:
+        return ArrayLookup(self.table.drop("n", "embedding"))
+
+    @cached_property
+    def embeddings(self) -> Embeddings:
+        """The vectors of a table that has an ``embedding`` for every word."""
+        return Embeddings(self.table, "embedding", self.special_ids[PAD])
 
     def encode(self, corpus: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
         """Add ``word_ids`` for all known tokens, and the ``sequence`` that a model reads.
@@ -139,19 +155,19 @@ class Vocabulary:
         """
         ids = F.col("word_ids")
         return (
-            self._ids_by_word.translate(corpus, "tokens", "word_ids")
+            self._lookup.translate(corpus, "tokens", "word_ids", key="word", value="token_id")
             .withColumn("word_ids", F.array_compact(ids))
             .withColumn("sequence", end_marked(ids, self.special_ids[EOS], length))
         )
 
-    def hide_rare(self, encoded: DataFrame) -> DataFrame:
-        """Replace the ids of rare words in ``sequence`` by UNK; needs a fitted vocabulary."""
-        is_rare = F.col("shown_word") == UNK
-        shown_id = F.when(is_rare, self.special_ids[UNK]).otherwise(F.col("token_id"))
-        lookup = ArrayLookup(self.table.withColumn("shown_id", shown_id), "token_id", "shown_id")
-        return lookup.translate(encoded, "sequence", "sequence")
-
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add ``shown_words`` for the ids in ``sequence``; needs a fitted vocabulary."""
-        lookup = ArrayLookup(self.table, "token_id", "shown_word")
-        return lookup.translate(encoded, "sequence", "shown_words")
+        return self._lookup.translate(encoded, "sequence", "shown_words", "token_id", "shown_word")
+
+    def hide_rare(self, encoded: DataFrame) -> DataFrame:
+        """Replace the ids of rare words in ``sequence`` by UNK; needs a fitted vocabulary."""
+        unk_id = self.special_ids[UNK]
+        hidden = F.zip_with(
+            "sequence", "shown_words", lambda own, word: F.when(word == UNK, unk_id).otherwise(own)
+        )
+        return self.decode(encoded).withColumn("sequence", hidden).drop("shown_words")

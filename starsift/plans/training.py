@@ -9,25 +9,19 @@ from pyspark.sql import functions as F
 
 from starsift.functions.arrays import padded
 from starsift.functions.ratings import MILD_MU, RATINGS, STANDARD_MU
+from starsift.matrices import to_lists
 from starsift.models.adam import RATE_DECAY_PER_STEP
-from starsift.models.epochs import (
-    EPOCHS,
-    Network,
-    PlateauSchedule,
-    TrainingSettings,
-    history_table,
-    train_in_batches,
-)
-from starsift.models.linear import EMBEDDING, FixedFeatures, PooledEmbeddings, linear_shapes
+from starsift.models.epochs import EPOCHS, TrainingSettings, history_table, train_in_batches
+from starsift.models.linear import EMBEDDING, FixedFeatures, linear_shapes
 from starsift.models.logistic import LogisticTrainer, centred_features
 from starsift.models.rating_model import Architecture, RatingModel
-from starsift.models.recurrent import DROPOUT, RecurrentNetwork, starting_weights
+from starsift.models.recurrent import DROPOUT, SKIPS_PADDING, RecurrentNetwork, starting_weights
 from starsift.models.refit import LinearObjective, fresh_state, load_last_state, save_state
-from starsift.models.tensors import Tensors
 from starsift.models.training_set import TrainingSet, collect_class_weights
-from starsift.operators.embeddings import VECTOR_WIDTH
+from starsift.models.tuning import tune_embeddings
 from starsift.operators.holdout import SEED, VALID
 from starsift.operators.labels import unrated
+from starsift.operators.pretrained import VECTOR_WIDTH
 from starsift.plans import inputs
 from starsift.sources.tables import read_spread, read_table
 from starsift.storage import checkpoint, exists, output_folder, store
@@ -118,52 +112,29 @@ def training_history(spark: SparkSession, data_dir: str, epochs: int = EPOCHS) -
     return history_table(spark, history)
 
 
-def _train_with_embeddings(
-    training: TrainingSet,
-    architecture: Architecture,
-    network: Network,
-    weights: Tensors,
-    settings: TrainingSettings,
-    folder: str,
-) -> tuple[RatingModel, DataFrame]:
-    """Train a network together with its embeddings, and store the model and its history."""
-    examples = training.examples.withColumn("inputs", padded(F.col("sequence")))
-    weights = {**weights, EMBEDDING: training.embedding_weights()}
-    weights, history = train_in_batches(examples, network, weights, settings)
-    vocabulary = training.vocabulary_with(weights.pop(EMBEDDING))
-    model = RatingModel(architecture, training.rules, vocabulary, weights)
-    model.save(f"{folder}/model")
-    return model, store(history_table(examples.sparkSession, history), f"{folder}/history")
-
-
 def fine_tune_embeddings(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    epochs: int = 5,
-    learning_rate: float = 0.001,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_epochs: int = EPOCHS
 ) -> DataFrame:
     """Fit the linear classifier, then train it on together with its embeddings, and save both.
 
     The result is the tuned table. ``pretrained`` is false for vectors that started as zeros, and
-    ``shift`` is the distance that a vector moved.
+    ``shift`` is the distance that a vector moved. The loss curve is stored as ``history``.
     """
     training = inputs.training_set(spark, data_dir)
     head = {n: t.astype(np.float32) for n, t in LogisticTrainer(training).fit().weights.items()}
-    settings = TrainingSettings(epochs, schedule=PlateauSchedule(learning_rate))
-    folder = output_folder(spark, output_dir, "fine_tune_embeddings")
-    model, _ = _train_with_embeddings(
-        training, Architecture.LINEAR, PooledEmbeddings(), head, settings, folder
-    )
-    start = training.vocabulary.table.select("token_id", F.col("embedding").alias("start"))
-    squares = F.zip_with("embedding", "start", lambda new, old: F.pow(new - old, 2))
-    return model.vocabulary.table.join(start, "token_id").select(
-        "token_id",
-        "word",
-        F.exists("start", lambda value: value != 0).alias("pretrained"),
-        F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)).alias("shift"),
-        F.col("embedding").alias("vector"),
+    start = training.embedding_weights()
+    weights, history = tune_embeddings(_padded(training), {**head, EMBEDDING: start}, max_epochs)
+    tuned = weights.pop(EMBEDDING)
+    vocabulary = training.vocabulary_with(
+        embedding=to_lists(tuned),
+        pretrained=pa.array(start.any(axis=1)),
+        shift=pa.array(np.linalg.norm(tuned - start, axis=1), pa.float64()),
     )
+    folder = output_folder(spark, output_dir, "fine_tune_embeddings")
+    RatingModel(Architecture.LINEAR, training.rules, vocabulary, weights).save(f"{folder}/model")
+    store(history_table(spark, history), f"{folder}/history")
+    vector = F.col("embedding").alias("vector")
+    return vocabulary.table.select("token_id", "word", "pretrained", "shift", vector)
 
 
 def train_recurrent_classifier(
@@ -173,21 +144,32 @@ def train_recurrent_classifier(
     units: int = COMPACT_UNITS,
     epochs: int = EPOCHS,
     dropout: float = DROPOUT,
+    skip_padding: bool = True,
 ) -> DataFrame:
     """Train and save the recurrent network, and report both splits after every epoch.
 
     It has trainable 300-wide embeddings and two bidirectional LSTM layers with dropout, and
     learns under class weights with rate decay on stalls. Pass ``units=1024`` for the full size.
+    Padding fills most of a sequence, so by default the network stops at the end mark.
     """
-    _, history = _train_with_embeddings(
-        inputs.training_set(spark, data_dir),
-        Architecture.RECURRENT,
-        RecurrentNetwork(dropout=dropout),
-        starting_weights(VECTOR_WIDTH, units, np.random.default_rng(SEED)),
+    training = inputs.training_set(spark, data_dir)
+    weights = starting_weights(VECTOR_WIDTH, units, np.random.default_rng(SEED))
+    weights, history = train_in_batches(
+        _padded(training),
+        RecurrentNetwork(dropout=dropout, skip_padding=skip_padding),
+        {**weights, EMBEDDING: training.embedding_weights()},
         TrainingSettings(epochs, rate_decay_per_step=RATE_DECAY_PER_STEP),
-        output_folder(spark, output_dir, "train_recurrent_classifier"),
     )
-    return history
+    if skip_padding:
+        weights[SKIPS_PADDING] = np.ones((1, 1))
+    vocabulary = training.vocabulary_with(embedding=to_lists(weights.pop(EMBEDDING)))
+    folder = output_folder(spark, output_dir, "train_recurrent_classifier")
+    RatingModel(Architecture.RECURRENT, training.rules, vocabulary, weights).save(f"{folder}/model")
+    return store(history_table(spark, history), f"{folder}/history")
+
+
+def _padded(training: TrainingSet) -> DataFrame:
+    return training.examples.withColumn("inputs", padded(F.col("sequence")))
 
 
 def _objective(spark: SparkSession, data_dir: str, model: RatingModel) -> LinearObjective:

@@ -5,14 +5,14 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.operators.embeddings import (
+from starsift.operators.embeddings import Embeddings
+from starsift.operators.lookup import lookup_join
+from starsift.operators.pretrained import (
     VECTOR_WIDTH,
-    Embeddings,
     default_vector,
     starting_embeddings,
     vectors_of,
 )
-from starsift.operators.lookup import lookup_join
 from starsift.operators.vocabulary import SPECIAL_WORDS, Vocabulary
 from starsift.plans import inputs
 from starsift.sources.tables import read_spread, read_table

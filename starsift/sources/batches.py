@@ -1,30 +1,37 @@
-"""Turn the records that a task decodes into Arrow batches of bounded size."""
+"""Run a decoder over the rows of a table, with bounded memory on both sides."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _BATCH_BYTES = 16 << 20
 _RECORD_BYTES = 512
 
 
-def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    """The input rows one at a time, so that only one file's content is copied at once."""
-    for batch in batches:
-        for index in range(len(batch)):
-            yield batch.slice(index, 1).to_pylist()[0]
-
-
-def bounded_batches(
-    sized_records: Iterable[tuple[dict, int]], schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    """Pack pairs of a record and its approximate size in bytes."""
-    pending, size = [], 0
-    for record, n_bytes in sized_records:
-        pending.append(record)
-        size += n_bytes + _RECORD_BYTES
-        if size >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(pending, schema)
-            pending, size = [], 0
-    if pending:
-        yield pa.RecordBatch.from_pylist(pending, schema)
+def decode_rows(
+    df: DataFrame, decoder: Callable[[dict], Iterable[tuple[dict, int]]], schema: StructType | str
+) -> DataFrame:
+    """The records that ``decoder`` yields for each row, each with its approximate size in bytes.
+
+    Only one input row is copied into Python at a time, and the output leaves in small batches.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
+        pending, size = [], 0
+        for row in rows:
+            for record, n_bytes in decoder(row):
+                pending.append(record)
+                size += n_bytes + _RECORD_BYTES
+                if size >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+                    pending, size = [], 0
+        if pending:
+            yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+
+    return df.mapInArrow(decode, schema)

@@ -9,10 +9,9 @@ from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starsift.sources.batches import bounded_batches, rows_of
+from starsift.sources.batches import decode_rows
 
 FLOAT = np.dtype("<f4")
 
@@ -39,13 +38,7 @@ def read_vector_files(files: DataFrame) -> DataFrame:
     columns of ``files`` are carried along.
     """
     schema = StructType([*files.drop("content").schema, *StructType.fromDDL(_RECORD_SCHEMA)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def decode(batches):
-        records = (record for file in rows_of(batches) for record in _records(file))
-        return bounded_batches(records, arrow_schema)
-
-    return files.mapInArrow(decode, schema)
+    return decode_rows(files, _records, schema)
 
 
 def _records(file: dict) -> Iterator[tuple[dict, int]]:

@@ -3,15 +3,22 @@
 import numpy as np
 import pytest
 
-from starsift.models import tensors
+from starsift.models import tensors, tuning
 from starsift.models.adam import Adam, RowGradient
 from starsift.models.epochs import EpochResult, PlateauSchedule, row_losses
-from starsift.models.linear import EMBEDDING, FixedFeatures, PooledEmbeddings, linear_shapes
+from starsift.models.linear import (
+    EMBEDDING,
+    FixedFeatures,
+    linear_shapes,
+    pooled_scores,
+    score_gradient,
+)
 from starsift.models.recurrent import RecurrentNetwork, recurrent_shapes, starting_weights
 from tests import plain
 
 ROWS = np.array([[1, 1, 2, 5, 0], [5, 0, 0, 0, 0], [3, 4, 3, 2, 5]])
 CLASSES, ROW_WEIGHTS = np.array([0, 4, 2]), np.array([2.0, 1.0, 0.5])
+SMALL_RECURRENT = {**recurrent_shapes(3, 2), EMBEDDING: (7, 3)}
 
 
 def random_weights(shapes: dict) -> dict:
@@ -37,8 +44,8 @@ def assert_gradients_match_differences(gradients: dict, weights: dict, loss) ->
     ("network", "shapes", "inputs"),
     [
         (FixedFeatures(), linear_shapes(5), ROWS / 5),
-        (PooledEmbeddings(), {**linear_shapes(3), EMBEDDING: (7, 3)}, ROWS),
-        (RecurrentNetwork(7, dropout=0), {**recurrent_shapes(3, 2), EMBEDDING: (7, 3)}, ROWS),
+        (RecurrentNetwork(7, dropout=0), SMALL_RECURRENT, ROWS),
+        (RecurrentNetwork(7, dropout=0, skip_padding=True), SMALL_RECURRENT, ROWS),
     ],
 )
 def test_gradients(network, shapes, inputs):
@@ -49,6 +56,15 @@ def test_gradients(network, shapes, inputs):
     )
 
 
+def test_gradients_through_word_scores():
+    weights = random_weights({**linear_shapes(3), EMBEDDING: (7, 3)})
+    errors = score_gradient(pooled_scores(weights, ROWS), CLASSES, ROW_WEIGHTS)
+    gradients = tuning.gradients(weights, tuning.errors_by_word(ROWS, errors, 7))
+    assert_gradients_match_differences(
+        gradients, weights, lambda w: ROW_WEIGHTS @ row_losses(pooled_scores(w, ROWS), CLASSES)
+    )
+
+
 def test_gradients_under_dropout():
     network = RecurrentNetwork(6, dropout=0.4)
     weights = random_weights({**recurrent_shapes(3, 3), EMBEDDING: (7, 3)})
@@ -73,6 +89,13 @@ def test_recurrent_scores_do_not_depend_on_the_batch():
     np.testing.assert_allclose(found, expected, rtol=1e-12)
 
 
+def test_skipping_the_padding_equals_reading_each_review_alone():
+    weights = random_weights(SMALL_RECURRENT)
+    alone = [plain.recurrent_probs(weights[EMBEDDING][None, row[row > 0]], weights) for row in ROWS]
+    found = plain.softmax(RecurrentNetwork(skip_padding=True).scores(weights, np.tile(ROWS, (99, 1))))
+    np.testing.assert_allclose(found, np.vstack(alone * 99), rtol=1e-12)
+
+
 def test_full_size_network_has_43_million_weights():
     sizes = [rows * columns for rows, columns in recurrent_shapes(300, 1024).values()]
     assert sum(sizes) + 23_413 * 300 == 43_062_561
@@ -107,12 +130,12 @@ def test_sum_over_partitions(spark, monkeypatch, through_tree):
         monkeypatch.setattr(tensors, "_FAN_IN", 3)
         monkeypatch.setattr(tensors, "_PIECE_VALUES", 4)
 
-    def summarize(batches, pattern):
+    def summarize(batches):
         total = sum(batch["id"].to_numpy().sum() for batch in batches)
         return {"scaled": pattern * total, "rows": np.array([float(total)])}
 
     pattern = np.arange(15, dtype=np.float32).reshape(3, 5)
     like = {"scaled": pattern, "rows": np.zeros(1)}
-    sums = tensors.sum_over_partitions(spark.range(0, 8, 1, 11), summarize, pattern, like)
+    sums = tensors.sum_over_partitions(spark.range(0, 8, 1, 11), summarize, like)
     assert sums["rows"].tolist() == [28]
     np.testing.assert_array_equal(sums["scaled"], pattern * 28)

@@ -9,11 +9,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.operators.embeddings import starting_embeddings
 from starsift.operators.grouped import apply_to_groups, apply_to_slices
 from starsift.operators.holdout import assign_split
 from starsift.operators.lookup import ArrayLookup, salted_join, table_bytes
 from starsift.operators.ordering import number_rows, running_totals
+from starsift.operators.pretrained import starting_embeddings
 from starsift.operators.vocabulary import Vocabulary
 from starsift.plans import rows_sql
 from starsift.plans.rows import grouped_apply, train_valid_split
@@ -70,7 +70,7 @@ def test_array_lookup_keeps_order_gaps_and_nulls(spark, request, shared):
     table = frame(spark, [("a", 1), ("b", 2)], "word string, number int")
     lists = [(1, ["b", "x", "a", "b"]), (2, []), (3, None), (4, [None, "a"])]
     df = frame(spark, lists, "review_id int, words array<string>")
-    found = ArrayLookup(table, "word", "number").translate(df, "words", "words")
+    found = ArrayLookup(table).translate(df, "words", "words", key="word", value="number")
     assert_same_rows(found, [(1, [2, None, 1, 2]), (2, []), (3, None), (4, [None, 1])])
 
 

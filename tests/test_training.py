@@ -173,7 +173,7 @@ def test_fine_tuning_gives_vectors_to_words_without_one(spark, medium_dir, tmp_p
             assert any(vector) == (word in seen or word in pretrained)
     history = sorted(tuples(spark.read.parquet(str(tmp_path / "history"))))
     assert history[-1][2] < history[0][2]
-    assert_beats_commonest_rating(held_out.values(), history[-1][-1])
+    assert_beats_commonest_rating(held_out.values(), min(history, key=lambda row: row[4])[-1])
 
 
 def test_recurrent_network_learns(spark, medium_dir, held_out):
@@ -183,8 +183,11 @@ def test_recurrent_network_learns(spark, medium_dir, held_out):
     assert_beats_commonest_rating(held_out.values(), history[-1][-1])
 
 
-def test_saved_recurrent_network_has_the_reported_loss(spark, odd_dir, tmp_path):
-    history = training.train_recurrent_classifier(spark, odd_dir, str(tmp_path), units=3, epochs=2)
+@pytest.mark.parametrize("skip_padding", [True, False])
+def test_saved_recurrent_network_has_the_reported_loss(spark, odd_dir, tmp_path, skip_padding):
+    history = training.train_recurrent_classifier(
+        spark, odd_dir, str(tmp_path), units=3, epochs=2, skip_padding=skip_padding
+    )
     scored = scoring.score_sequences(spark, odd_dir, model_dir=str(tmp_path / "model"))
     valid = train_valid_split(spark, odd_dir).where("split = 'valid'").join(scored, "review_id")
     losses = [-math.log(p[rating - 1]) for rating, p in tuples(valid.select("rating", "probs"))]
