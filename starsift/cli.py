@@ -70,7 +70,7 @@ def _run(options: argparse.Namespace) -> None:
 
 def _import(options: argparse.Namespace) -> None:
     spark = build_session()
-    lists = {kind: getattr(options, kind) for kind in importing.LIST_KINDS if getattr(options, kind)}
+    lists = {kind: path for kind in importing.LIST_KINDS if (path := getattr(options, kind))}
     importing.import_lists(spark, lists, options.data_dir)
     if options.workbooks:
         importing.import_workbooks(spark, options.workbooks, options.data_dir)

@@ -12,7 +12,7 @@ The text is read twice, so pass a column rather than a long expression.
 import re
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import groupby
+from itertools import chain, groupby
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from starsift.functions.expressions import constant, let
 
 _SPACES_PER_REPLACEMENT = 2
+_INITIALS_PER_GUARD = 5
 
 
 class SplitRule(NamedTuple):
@@ -97,11 +98,22 @@ def _candidate_rules(text: Column, rules: Sequence[SplitRule]) -> Column:
 def _search(forms: list[str]) -> str:
     """A pattern that captures the longest form at every position, overlaps included.
 
-    Its first lookahead turns most positions away with a letter or two.
+    Java tries alternatives one by one. Guards turn most positions away after a letter or two,
+    and lead the others to just a few of the initials.
     """
-    leading = (re.escape("".join(sorted(set(letters)))) for letters in zip(*forms))
-    guard = "".join(f"[{letters}]" for letters in leading)
-    return f"(?={guard})(?=({_alternation(forms)}))"
+    by_initial = _by_initial(forms)
+    shelves = [
+        list(chain(*by_initial[start : start + _INITIALS_PER_GUARD]))
+        for start in range(0, len(by_initial), _INITIALS_PER_GUARD)
+    ]
+    choices = "|".join(_guard(shelf) + _alternation(shelf) for shelf in shelves)
+    return f"{_guard(forms)}(?=({choices}))"
+
+
+def _guard(forms: list[str]) -> str:
+    """A lookahead for the letters that the forms have in their first few places."""
+    places = (re.escape("".join(sorted(set(letters)))) for letters in zip(*forms))
+    return "(?={})".format("".join(f"[{letters}]" for letters in places))
 
 
 def _alternation(forms: list[str]) -> str:
@@ -110,5 +122,9 @@ def _alternation(forms: list[str]) -> str:
     tails = [form[len(prefix) :] for form in forms if form != prefix]
     if not tails:
         return re.escape(prefix)
-    branches = "|".join(_alternation(list(same)) for _, same in groupby(tails, lambda t: t[0]))
-    return f"{re.escape(prefix)}(?:{branches}){'?' if prefix in forms else ''}"
+    branches = "|".join(map(_alternation, _by_initial(tails)))
+    return f"{re.escape(prefix)}(?:{branches}{'|' if prefix in forms else ''})"
+
+
+def _by_initial(forms: list[str]) -> list[list[str]]:
+    return [list(same) for _, same in groupby(forms, lambda form: form[0])]

@@ -80,9 +80,10 @@ class PlateauSchedule:
         if epoch <= self.lookback:
             return self.base_rate
         earlier, recent = (getattr(history[epoch - k], self.watched) for k in (self.lookback, 1))
-        stalled = earlier - recent <= abs(recent) * (self.threshold * self.lookback)
-        spiked = epoch in self.spike_epochs
-        return history[-1].learning_rate * self.decay_multiple**stalled * self.spike_multiple**spiked
+        rate = history[-1].learning_rate
+        if earlier - recent <= abs(recent) * (self.threshold * self.lookback):
+            rate *= self.decay_multiple
+        return rate * self.spike_multiple if epoch in self.spike_epochs else rate
 
 
 @dataclass(frozen=True)
@@ -122,22 +123,29 @@ def split_totals(batch: pa.RecordBatch, scores: np.ndarray) -> np.ndarray:
     return np.stack([measures[:, rows].sum(axis=1) for rows in (is_train, ~is_train)])
 
 
+def deal_out(examples: DataFrame, seed: int = SEED) -> DataFrame:
+    """Shuffle stored examples into even partitions, in an order that depends only on their ids."""
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(cores, math.ceil(examples.count() / _ROWS_PER_SHARD))
+    draw = F.xxhash64(F.lit("shard"), F.lit(seed), "review_id")
+    return examples.repartition(n_shards, draw).sortWithinPartitions(draw, "review_id")
+
+
 def train_in_batches(
     examples: DataFrame, network: Network, weights: Tensors, settings: TrainingSettings
 ) -> tuple[Tensors, list[EpochResult]]:
-    """Train by iterative parameter mixing (McDonald, Hall and Mann, 2010).
+    """Train on dealt-out examples by iterative parameter mixing (McDonald, Hall and Mann, 2010).
 
     In each epoch every partition makes mini-batch steps over its own training rows, starting
     from the shared weights with fresh moments, and Spark averages the changes by row count.
     Both splits are then evaluated, which sets the rate of the next epoch.
     """
     context = examples.sparkSession.sparkContext
-    n_train = examples.where(F.col("split") == TRAIN).count()
+    shards = checkpoint(examples.select(*EXAMPLE_COLUMNS))
+    n_train = shards.where(F.col("split") == TRAIN).count()
     if not n_train:
         raise ValueError("there are no validly rated reviews to train on")
-    n_shards = max(context.defaultParallelism, math.ceil(n_train / _ROWS_PER_SHARD))
-    shards = _deal_out(examples, n_shards, settings.seed)
-    steps_per_epoch = math.ceil(n_train / (n_shards * settings.batch_size))
+    steps_per_epoch = math.ceil(n_train / (shards.rdd.getNumPartitions() * settings.batch_size))
 
     def weighted_changes(batches, start: Broadcast, epoch: int, rate: float) -> Tensors:
         rng = np.random.default_rng([settings.seed, epoch, TaskContext.get().partitionId()])
@@ -170,13 +178,6 @@ def train_in_batches(
     return weights, history
 
 
-def _deal_out(examples: DataFrame, n_shards: int, seed: int) -> DataFrame:
-    """Shuffle the examples into an order that depends only on their ids."""
-    draw = F.xxhash64(F.lit("shard"), F.lit(seed), "review_id")
-    dealt = examples.repartition(n_shards, draw).sortWithinPartitions(draw, "review_id")
-    return checkpoint(dealt.select(*EXAMPLE_COLUMNS))
-
-
 def _mini_batches(
     batches: Iterator[pa.RecordBatch], size: int, rng: np.random.Generator
 ) -> Iterator[list[np.ndarray]]:

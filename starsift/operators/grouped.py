@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.lookup import lookup_join
 from starsift.operators.ordering import number_rows
+from starsift.session import shuffle_partitions
 from starsift.storage import checkpoint
 
 MAX_GROUP_ROWS = 200_000
@@ -72,7 +73,7 @@ def apply_to_slices(
 
     def whole_groups(rows: DataFrame) -> DataFrame:
         # A fixed count keeps Spark from merging partitions that are small but slow in Python.
-        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(df.sparkSession)
         return rows.repartition(tasks, *by).groupBy(*by).applyInPandas(on_group, schema)
 
     oversized = checkpoint(_oversized_groups(df, by, max_rows))

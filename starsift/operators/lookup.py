@@ -14,19 +14,20 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from starsift.session import shuffle_partitions
 from starsift.storage import checkpoint
 
 BROADCAST_SETTING = "spark.starsift.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
-_FIELD_BYTES = 8
+_ROW_BYTES, _FIELD_BYTES = 32, 8
 # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
 _SALTS_PER_PARTITION = 8
 
 
 def table_bytes(table: DataFrame) -> int:
-    """The uncompressed size of a table of scalars, strings and arrays of numbers."""
+    """The size in memory of a table of scalars, strings and arrays of numbers."""
     row_bytes = sum(_value_bytes(table[field.name], field.dataType) for field in table.schema)
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    return table.agg(F.sum(_ROW_BYTES + row_bytes)).first()[0] or 0
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column:
@@ -44,6 +45,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table_bytes(table) <= int(limit)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """One side of a join whose keys are not skewed; a large one is left to be shuffled."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def collect_settings(table: DataFrame, max_rows: int, what: str) -> list[Row]:
     """All rows of a hand-kept table such as a word list; more than ``max_rows`` is an error."""
     rows = table.limit(max_rows + 1).collect()
@@ -65,7 +71,7 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     A table row is repeated only for the salts that ask for it, so rare keys cost nothing extra.
     The salt is a hash of the row, which keeps it the same when a task is retried.
     """
-    n_salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(n_salts)))
     wanted = salted.select(key, "_salt").distinct().join(table, key)
     return salted.join(wanted.hint("merge"), [key, "_salt"], how).drop("_salt")

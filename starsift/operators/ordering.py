@@ -42,11 +42,9 @@ def running_totals(
     keys = [*by, "_block"]
     earlier = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    carried = (
-        rows.groupBy(*keys)
-        .agg(*[F.sum(name).alias(name) for name in amounts])
-        .select(*keys, F.struct(*[F.sum(n).over(earlier).alias(n) for n in amounts]).alias("_carry"))
-    )
+    block_sums = rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in amounts])
+    carry = F.struct(*[F.sum(name).over(earlier).alias(name) for name in amounts])
+    carried = block_sums.select(*keys, carry.alias("_carry"))
     totals = {n: F.sum(n).over(so_far) + F.zeroifnull(F.col("_carry")[n]) for n in amounts}
     return rows.join(carried, keys).withColumns(totals).drop("_block", "_carry")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.lookup import fits_broadcast
+from starsift.operators.lookup import broadcast_if_small
 from starsift.operators.vocabulary import EOS, PAD, UNK, Vocabulary
 
 VECTOR_WIDTH = 300
@@ -18,8 +18,7 @@ def vectors_of(words: DataFrame, vectors: DataFrame, width: int = VECTOR_WIDTH)
 
     Unless the words are too many to broadcast, no other vector is shuffled.
     """
-    wanted, size = words.select("word"), F.size("vector")
-    wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
+    wanted, size = broadcast_if_small(words.select("word")), F.size("vector")
     cut = F.when(size > width, F.slice("vector", 1, width)).otherwise(F.col("vector"))
     return vectors.where(size >= width).join(wanted, "word", "left_semi").withColumn("vector", cut)
 

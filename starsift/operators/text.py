@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.cleaning import clean, clean_words
-from starsift.functions.expressions import constant, in_list_sql
+from starsift.functions.expressions import constant
 from starsift.functions.stemming import stem
 from starsift.functions.tokens import without_words, words
 from starsift.functions.word_splitting import SplitRule, apply_split_rules
@@ -17,7 +17,8 @@ from starsift.storage import checkpoint
 # Lists and rules are kept by hand and become constants of the plan, so their size is checked.
 MAX_LIST_WORDS = 200_000
 MAX_SPLIT_RULES = 20_000
-SHARED_STEMS = 500_000
+
+SHARED_STEMS = 1_000_000
 
 
 def stop_word_table(word_lists: DataFrame, allowed_wins: bool = False) -> DataFrame:
@@ -102,24 +103,19 @@ def stem_tokens(
 ) -> DataFrame:
     """Add ``stems``: the stem of each of the ``tokens``, except for words in ``unchanged``.
 
-    The commonest ``shared_stems`` words are stemmed once and looked up. All other words are
-    stemmed where they stand, so neither the long tail of the vocabulary nor the text is moved.
+    Words with more than one in ``shared_stems`` of all tokens, so fewer than that many, are
+    stemmed once and looked up. The long tail is stemmed where it stands; no text is shuffled.
     """
-    df = checkpoint(df)
-    common = token_rows(df).groupBy("word").count().orderBy(F.desc("count")).limit(shared_stems)
-    word = F.col("word")
-    known = common.repartition(df.sparkSession.sparkContext.defaultParallelism).withColumn(
-        "stem", F.when(F.expr(in_list_sql("word", unchanged)), word).otherwise(stem(word))
-    )
-    looked_up = ArrayLookup(checkpoint(known)).translate(df, "tokens", "stems", "word", "stem")
     kept = constant(list(unchanged), "array<string>")
-    return looked_up.withColumn(
-        "stems",
-        F.zip_with(
-            "tokens",
-            "stems",
-            lambda token, found: F.coalesce(
-                found, F.when(F.array_contains(kept, token), token), stem(token)
-            ),
-        ),
-    )
+
+    def stem_or_keep(word: Column) -> Column:
+        return F.when(F.array_contains(kept, word), word).otherwise(stem(word))
+
+    df = checkpoint(df)
+    n_tokens = df.select(F.sum(F.array_size("tokens"))).scalar()
+    common = token_rows(df).groupBy("word").count().where(F.col("count") > n_tokens / shared_stems)
+    spread = common.repartition(df.sparkSession.sparkContext.defaultParallelism, "word")
+    known = checkpoint(spread.select("word", stem_or_keep(F.col("word")).alias("stem")))
+    looked_up = ArrayLookup(known).translate(df, "tokens", "stems", key="word", value="stem")
+    stems = F.zip_with("tokens", "stems", lambda word, found: F.coalesce(found, stem_or_keep(word)))
+    return looked_up.withColumn("stems", stems)

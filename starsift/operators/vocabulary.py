@@ -14,6 +14,7 @@ from starsift.operators.embeddings import Embeddings
 from starsift.operators.lookup import ArrayLookup
 from starsift.operators.ordering import number_rows
 from starsift.operators.text import token_rows
+from starsift.session import shuffle_partitions
 from starsift.storage import checkpoint
 
 PAD, EOS, UNK = "PAD", "EOS", "UNK"
@@ -21,7 +22,7 @@ SPECIAL_WORDS = (PAD, EOS, UNK)
 MAX_WORDS = 23_412
 RARE_COUNT = 10
 
-_MAX_TOP_K = 100_000
+_MAX_MERGED_ROWS = 5_000_000
 _POSITIONS_PER_REVIEW = 1 << 31
 _STARTS = ("long_start", "decimal_start")
 
@@ -84,8 +85,12 @@ def rank_words(counts: DataFrame, first_id: int = 1) -> DataFrame:
 
 
 def top_words(counts: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
-    """The first ``max_words`` rows of ``rank_words``. A small cap avoids the full sort."""
-    if max_words > _MAX_TOP_K:
+    """The first ``max_words`` rows of ``rank_words``.
+
+    A limit spares the full sort, but merges the leaders of all partitions in one task. It is
+    used only while those are few.
+    """
+    if max_words * shuffle_partitions(counts.sparkSession) > _MAX_MERGED_ROWS:
         ranked = rank_words(counts).where(F.col("token_id") <= max_words)
         return ranked.withColumn("token_id", F.col("token_id").cast("int"))
     top = counts.orderBy(*_rank_order()).limit(max_words)

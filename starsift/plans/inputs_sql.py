@@ -29,8 +29,12 @@ FOLD_ABBREVIATIONS = """
     .replace(' e g ', ' eg ').replace(' b g ', ' bg ').replace(' u s ', ' american ')
     .replace(' 9 11 ', '911').replace('e - mail', 'email').replace('j k', 'jk')"""
 STRIP_NON_LETTERS = ".regexp_replace('[^A-Za-z0-9]+', ' ', 'g').regexp_replace('[0-9]+', ' ', 'g')"
-FORM_WORDS = "".join(
-    (KEEP_ALLOWED_CHARS, EXPAND_CONTRACTIONS, SPACE_PUNCTUATION, EXPAND_THOUSANDS, FOLD_ABBREVIATIONS)
+FORM_WORDS = (
+    KEEP_ALLOWED_CHARS
+    + EXPAND_CONTRACTIONS
+    + SPACE_PUNCTUATION
+    + EXPAND_THOUSANDS
+    + FOLD_ABBREVIATIONS
 )
 TO_WORDS = """
     .regexp_extract_all('[A-Za-z]+')

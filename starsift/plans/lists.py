@@ -1,5 +1,7 @@
 """Jobs that read, combine and tune the word lists and split rules."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from starsift.functions.tokens import only_words
 from starsift.functions.word_splitting import rule_hits
 from starsift.operators.lookup import lookup_join
 from starsift.operators.ordering import number_rows
-from starsift.operators.text import TextRules, collect_split_rules, stop_word_table
+from starsift.operators.text import collect_split_rules, stop_word_table
 from starsift.operators.vocabulary import RARE_COUNT, count_words, count_words_and_reviews
 from starsift.plans import inputs
 from starsift.sources.list_files import malformed_rule_lines, read_list_entries, read_split_rules
@@ -40,7 +42,7 @@ def stopword_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def stopword_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many tokens each stop word removes, and the mean rating of reviews that use it."""
     rules = inputs.text_rules(spark, data_dir)
-    reviews = TextRules(split_rules=rules.split_rules).tokenize(inputs.kept_reviews(spark, data_dir))
+    reviews = replace(rules, stop_words=()).tokenize(inputs.kept_reviews(spark, data_dir))
     removed = reviews.withColumns(
         {"tokens": only_words("tokens", rules.stop_words), "rating": rating_number(F.col("rating"))}
     )

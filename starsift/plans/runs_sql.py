@@ -91,7 +91,8 @@ FROM (SELECT *, count(*) OVER (PARTITION BY true_rating) / count(*) OVER () AS s
 
 WORST_PREDICTIONS = f"""
 WITH {USABLE_SCORES}
-SELECT run_id, (row_number() OVER (PARTITION BY run_id ORDER BY true_prob, review_id))::INT AS place,
+SELECT run_id,
+    (row_number() OVER (PARTITION BY run_id ORDER BY true_prob, review_id))::INT AS place,
     review_id, true_rating, predicted_rating, true_prob, review_text
 FROM usable LEFT JOIN reviews USING (review_id)
 WHERE true_rating <> predicted_rating

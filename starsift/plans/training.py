@@ -4,20 +4,26 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import padded
 from starsift.functions.ratings import MILD_MU, RATINGS, STANDARD_MU
 from starsift.matrices import to_lists
 from starsift.models.adam import RATE_DECAY_PER_STEP
-from starsift.models.epochs import EPOCHS, TrainingSettings, history_table, train_in_batches
+from starsift.models.epochs import (
+    EPOCHS,
+    TrainingSettings,
+    deal_out,
+    history_table,
+    train_in_batches,
+)
 from starsift.models.linear import EMBEDDING, FixedFeatures, linear_shapes
-from starsift.models.logistic import LogisticTrainer, centred_features
+from starsift.models.logistic import centred_features, fit_logistic
 from starsift.models.rating_model import Architecture, RatingModel
 from starsift.models.recurrent import DROPOUT, SKIPS_PADDING, RecurrentNetwork, starting_weights
 from starsift.models.refit import LinearObjective, fresh_state, load_last_state, save_state
-from starsift.models.training_set import TrainingSet, collect_class_weights
+from starsift.models.training_set import collect_class_weights
 from starsift.models.tuning import tune_embeddings
 from starsift.operators.holdout import SEED, VALID
 from starsift.operators.labels import unrated
@@ -36,7 +42,7 @@ def train_classifier(
 ) -> DataFrame:
     """Fit and save the class-weighted linear classifier, and score both splits with it."""
     training = inputs.training_set(spark, data_dir)
-    model = LogisticTrainer(training).fit()
+    model = fit_logistic(training)
     model.save(f"{output_folder(spark, output_dir, 'train_classifier')}/model")
     scored = model.rate_sequences(training.examples)
     return scored.select("review_id", "split", "rating", "probs", "predicted_rating")
@@ -45,11 +51,11 @@ def train_classifier(
 def model_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Prove a saved model complete: reloaded, it rates the held-out raw texts as it did before."""
     training = inputs.training_set(spark, data_dir)
-    model = LogisticTrainer(training).fit()
+    model = fit_logistic(training)
     model_dir = f"{output_folder(spark, output_dir, 'model_roundtrip')}/model"
     model.save(model_dir)
-    held_out = model.rate_sequences(training.examples.where(F.col("split") == VALID))
-    before = checkpoint(held_out.select("review_id", "rating", F.col("probs").alias("probs_before")))
+    scored = model.rate_sequences(training.examples.where(F.col("split") == VALID))
+    before = checkpoint(scored.select("review_id", "rating", F.col("probs").alias("probs_before")))
     texts = read_table(spark, data_dir, "reviews").select("review_id", "review_text")
     reloaded = RatingModel.load(spark, model_dir, Architecture.LINEAR)
     after = reloaded.rate_text(texts.join(before, "review_id"))
@@ -60,7 +66,7 @@ def rate_unrated_reviews(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train on the rated reviews and store a prediction for each text without a valid rating."""
-    model = LogisticTrainer(inputs.training_set(spark, data_dir)).fit()
+    model = fit_logistic(inputs.training_set(spark, data_dir))
     folder = output_folder(spark, output_dir, "rate_unrated_reviews")
     model.save(f"{folder}/model")
     predictions = model.rate_text(unrated(read_spread(spark, data_dir, "reviews"))).select(
@@ -77,15 +83,15 @@ def compare_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
         "mild": collect_class_weights(training.examples, MILD_MU),
         "standard": collect_class_weights(training.examples, STANDARD_MU),
     }
-    trainer = LogisticTrainer(training)
     held_out = training.examples.where(F.col("split") == VALID)
     for name, weights in weightings.items():
-        scored = trainer.fit(weights).rate_sequences(held_out)
+        scored = fit_logistic(training, weights).rate_sequences(held_out)
         held_out = scored.withColumnRenamed("predicted_rating", name).drop("probs")
 
-    def recall(name: str, rating: int):
+    def recall(name: str, rating: int) -> Column:
         has_rating = F.col("rating") == rating
-        n_valid, n_correct = F.count_if(has_rating), F.count_if(has_rating & (F.col(name) == rating))
+        n_valid = F.count_if(has_rating)
+        n_correct = F.count_if(has_rating & (F.col(name) == rating))
         return F.struct(
             F.lit(name).alias("weighting"),
             F.lit(rating).alias("rating"),
@@ -105,8 +111,7 @@ def training_history(spark: SparkSession, data_dir: str, epochs: int = EPOCHS) -
     The result has the rate, and the loss and accuracy on both splits, for every epoch.
     """
     training = inputs.training_set(spark, data_dir)
-    features = F.col("features").cast("array<float>")
-    examples = centred_features(training, training.examples).withColumn("inputs", features)
+    examples = centred_features(training, deal_out(training.examples))
     zeros = {name: np.zeros(shape) for name, shape in linear_shapes(VECTOR_WIDTH).items()}
     _, history = train_in_batches(examples, FixedFeatures(), zeros, TrainingSettings(epochs))
     return history_table(spark, history)
@@ -121,9 +126,9 @@ def fine_tune_embeddings(
     ``shift`` is the distance that a vector moved. The loss curve is stored as ``history``.
     """
     training = inputs.training_set(spark, data_dir)
-    head = {n: t.astype(np.float32) for n, t in LogisticTrainer(training).fit().weights.items()}
-    start = training.embedding_weights()
-    weights, history = tune_embeddings(_padded(training), {**head, EMBEDDING: start}, max_epochs)
+    head = {n: t.astype(np.float32) for n, t in fit_logistic(training).weights.items()}
+    examples, start = _padded(training.examples), training.embedding_weights()
+    weights, history = tune_embeddings(examples, {**head, EMBEDDING: start}, max_epochs)
     tuned = weights.pop(EMBEDDING)
     vocabulary = training.vocabulary_with(
         embedding=to_lists(tuned),
@@ -155,7 +160,7 @@ def train_recurrent_classifier(
     training = inputs.training_set(spark, data_dir)
     weights = starting_weights(VECTOR_WIDTH, units, np.random.default_rng(SEED))
     weights, history = train_in_batches(
-        _padded(training),
+        _padded(deal_out(training.examples)),
         RecurrentNetwork(dropout=dropout, skip_padding=skip_padding),
         {**weights, EMBEDDING: training.embedding_weights()},
         TrainingSettings(epochs, rate_decay_per_step=RATE_DECAY_PER_STEP),
@@ -168,8 +173,8 @@ def train_recurrent_classifier(
     return store(history_table(spark, history), f"{folder}/history")
 
 
-def _padded(training: TrainingSet) -> DataFrame:
-    return training.examples.withColumn("inputs", padded(F.col("sequence")))
+def _padded(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("inputs", padded(F.col("sequence")))
 
 
 def _objective(spark: SparkSession, data_dir: str, model: RatingModel) -> LinearObjective:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starsift.functions.ratings import rating_number
 from starsift.operators.arrivals import DELIVERIES, delivery_number
 from starsift.operators.review_store import ReviewStore
-from starsift.sources.tables import REVIEW_CELLS, read_spread
+from starsift.sources.tables import REVIEW_CELLS, read_spread, read_table
 from starsift.sources.workbooks import cell_named, named_columns, read_sheets
 from starsift.storage import output_folder
 
@@ -66,7 +66,7 @@ def upsert_workbook_reviews(
     """Merge uploads batch by batch into a table that holds each file's latest readable version."""
     reviews = ReviewStore(spark, output_folder(spark, output_dir, "upsert_workbook_reviews"))
     workbooks = read_spread(spark, data_dir, "workbooks")
-    batch = delivery_number(workbooks, "uploaded_at", batches)
+    batch = delivery_number(read_table(spark, data_dir, "workbooks"), "uploaded_at", batches)
     for number in range(batches):
         reviews.merge(workbooks.where(batch == number))
     return reviews.reviews().select("file_name", "row_no", "workbook_id", *REVIEW_CELLS)

@@ -61,8 +61,9 @@ def embedding_matrix(
     """
     vocabulary = Vocabulary.fit(inputs.corpus(spark, data_dir))
     vectors = read_table(spark, data_dir, "word_vectors")
+    matrix = starting_embeddings(vocabulary, vectors, width, unk_in_use)
     folder = output_folder(spark, output_dir, "embedding_matrix")
-    return store(starting_embeddings(vocabulary, vectors, width, unk_in_use), f"{folder}/embeddings")
+    return store(matrix, f"{folder}/embeddings")
 
 
 def special_tokens(spark: SparkSession, data_dir: str, width: int = VECTOR_WIDTH) -> DataFrame:

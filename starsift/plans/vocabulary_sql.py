@@ -21,5 +21,6 @@ WITH {steps.WORD_COUNTS}
 SELECT word, model_vocab.token_id, coalesce(n, 0) AS n, false AS is_new
 FROM model_vocab LEFT JOIN counts USING (word)
 UNION ALL
-SELECT word, (SELECT max(token_id) FROM model_vocab) + row_number() OVER (ORDER BY token_id), n, true
+SELECT word, (SELECT max(token_id) FROM model_vocab) + row_number() OVER (ORDER BY token_id),
+    n, true
 FROM counts ANTI JOIN model_vocab USING (word) WHERE n > 10"""

@@ -1,29 +1,35 @@
-"""Bring a streaming job up to date from the rows that a stored table already holds.
+"""Bring a streaming job up to date from the rows that a stored table already holds."""
 
-The history is delivered in time order, in a few parts of equal size. The stream is started for
-each part and stops when it has caught up, so every part but the first is a restart from the
-checkpoint. Afterwards ``job.start`` can follow new files in the same ``inbox`` folder.
-"""
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.models.rating_model import Architecture, RatingModel
 from starsift.operators.arrivals import DELIVERIES, delivery_number
 from starsift.plans import inputs
-from starsift.sources.tables import read_spread, read_table
+from starsift.sources.tables import read_spread, read_table, table_path
 from starsift.storage import exists, output_folder, store
 from starsift.streaming import jobs
 
 
-def backfill(job: jobs.StreamJob, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Feed the job its whole source table and return its result. It is safe to run again."""
-    history = read_spread(job.spark, data_dir, job.source)
-    delivery = delivery_number(history, job.arrival_column, deliveries)
-    inbox = f"{job.folder}/inbox"
-    for number in range(deliveries):
-        path = f"{inbox}/backfill-{number}"
-        if not exists(job.spark, path):
-            store(history.where(delivery == number), path)
+def backfill(job: jobs.StreamJob, data_dir: str, batches: int = DELIVERIES) -> DataFrame:
+    """Feed the job its whole source table in about that many batches; safe to run again.
+
+    A table of several files is streamed where it lies. A stream cannot divide a file, so any
+    other table is delivered to an inbox in parts, in time order, with a restart after each.
+    """
+    table = read_table(job.spark, data_dir, job.source)
+    n_files = len(table.inputFiles())
+    if n_files >= batches:
+        source = table_path(data_dir, job.source)
+        job.start(source, files_per_batch=math.ceil(n_files / batches)).awaitTermination()
+        return job.result()
+
+    history, inbox = read_spread(job.spark, data_dir, job.source), f"{job.folder}/inbox"
+    delivery = delivery_number(table, job.arrival_column, batches)
+    for number in range(batches):
+        if not exists(job.spark, f"{inbox}/delivery-{number}"):
+            store(history.where(delivery == number), f"{inbox}/delivery-{number}")
         job.start(inbox).awaitTermination()
     return job.result()
 

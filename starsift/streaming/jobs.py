@@ -39,10 +39,14 @@ class StreamJob(ABC):
     spark: SparkSession
     folder: str
 
-    def start(self, inbox: str, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, inbox: str, interval: str | None = None, files_per_batch: int | None = None
+    ) -> StreamingQuery:
         """Go on from the checkpoint: every ``interval``, or else once over the files there now."""
         reader = self.spark.readStream.schema(SCHEMAS[self.source])
-        writer = self._writer(reader.option("recursiveFileLookup", True).parquet(inbox))
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        writer = self._writer(reader.parquet(inbox, recursiveFileLookup=True))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
@@ -71,7 +75,7 @@ class WorkbookStream(StreamJob):
         return self.store.reviews().drop("file_name")
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.foreachBatch(self.store.append)
+        return rows.writeStream.foreachBatch(lambda workbooks, _: self.store.append(workbooks))
 
 
 @dataclass

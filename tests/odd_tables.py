@@ -156,7 +156,8 @@ def split_rules() -> list[tuple]:
 
 
 def list_files() -> list[tuple]:
-    words = '\ufeff \nColumn1\rnull\r\nNA\n\n007\n  \n"a, b",c\n"6"" x"\n gym\nspa\nbed\nspa\n,x\n\t'
+    words = '\ufeff \nColumn1\rnull\r\nNA\n\n007\n  \n'
+    words += '"a, b",c\n"6"" x"\n gym\nspa\nbed\nspa\n,x\n\t'
     rules = 'Word1,Word2\r\n"city","view"\r\nlonely\r\nhalf,\r\n"",x\r\na,b,c\r\nview ,ro\r\nA,b'
     return [
         ("words.csv", "additional", words.encode()),
@@ -201,7 +202,8 @@ def vector_files() -> list[tuple]:
 
 def model_vocab() -> list[tuple]:
     rng = np.random.default_rng(5)
-    ids = {"pool": 0, "PAD": 7, "EOS": 3, "UNK": 2**33, "view": -2, "bed": 2**35, "spa": 5, "pad": 9}
+    ids = {"PAD": 7, "EOS": 3, "UNK": 2**33}
+    ids |= {"pool": 0, "view": -2, "bed": 2**35, "spa": 5, "pad": 9}
     return [(number, word, rng.normal(size=WIDTH).tolist()) for word, number in ids.items()]
 
 

@@ -190,7 +190,8 @@ def csv_rows(data_dir: str) -> list[tuple[str, str, list[list[str]]]]:
 def workbook_corpus(data_dir: str) -> list[dict]:
     lines = [(kind, row) for _, kind, rows in csv_rows(data_dir) for row in rows]
     rules = [row for kind, row in lines if kind == "split" and len(row) == 2 and all(row)]
-    more, allowed = ({row[0] for kind, row in lines if kind == k} for k in ("additional", "allowed"))
+    more = {row[0] for kind, row in lines if kind == "additional"}
+    allowed = {row[0] for kind, row in lines if kind == "allowed"}
     stop_words = word_list(data_dir, "base") | (more - allowed)
     rows = [dict(zip(("workbook_id", "row_no", *HEADER), row)) for row in ingested(data_dir)]
     return [
@@ -209,7 +210,8 @@ def vector_records(content: bytes | None) -> list[tuple[str, list[float]]] | Non
     try:
         for _ in range(int(header[1])):
             word = b"".join(iter(lambda: stream.read(1) or b" ", b" "))
-            found.append((word.decode().lstrip("\n"), list(layout.unpack(stream.read(layout.size)))))
+            vector = list(layout.unpack(stream.read(layout.size)))
+            found.append((word.decode().lstrip("\n"), vector))
     except (UnicodeDecodeError, struct.error):
         return None
     return found

@@ -4,7 +4,6 @@ import os
 import numpy as np
 import pytest
 
-from starsift.models.logistic import LogisticTrainer
 from starsift.plans.end_to_end import workbooks_to_corpus, workbooks_to_model
 from tests import plain
 from tests.support import assert_same_rows, tuples
@@ -36,7 +35,7 @@ def test_a_restart_skips_finished_stages(spark, odd_dir, tmp_path, monkeypatch):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(LogisticTrainer, "fit", crash)
+        patch.setattr("starsift.plans.end_to_end.fit_logistic", crash)
         workbooks_to_model(spark, odd_dir, str(tmp_path))
     before_restart = written()
     matrix = confusion(workbooks_to_model(spark, odd_dir, str(tmp_path)), odd_dir)

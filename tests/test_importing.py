@@ -11,7 +11,7 @@ from starsift.cli import main
 from starsift.sources.default_lists import KEPT_NUMBERS, english_stop_words
 from starsift.sources.vector_ranges import read_vector_paths
 from tests import files, odd_tables
-from tests.support import assert_same_rows, records, tuples
+from tests.support import assert_same_rows, records
 
 
 def confusing_vectors(count: int, alphabet: bytes) -> list[tuple[str, list[float]]]:
@@ -71,7 +71,7 @@ def test_import_and_run(spark, tmp_path):
     assert vectors["pool"] == pytest.approx(dict(odd_tables.word_vectors())["pool"])
 
     main(["run", "frequent_words", data, "rare_count=0", "--save", saved])
-    assert sorted(tuples(spark.read.parquet(saved))) == [("city", 1, 1), ("pool", 1, 2), ("view", 1, 3)]
+    assert_same_rows(spark.read.parquet(saved), [("city", 1, 1), ("pool", 1, 2), ("view", 1, 3)])
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):

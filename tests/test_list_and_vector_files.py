@@ -44,7 +44,8 @@ def test_word_vector_scan_quarantines_damaged_files(spark, data_dir, tmp_path):
         for file_id, found in decoded.items()
         for number, record in enumerate(found or [])
     ]
-    assert_same_rows(vectors.word_vector_scan(spark, data_dir, str(tmp_path)), expected, tolerance=0)
+    stored = vectors.word_vector_scan(spark, data_dir, str(tmp_path))
+    assert_same_rows(stored, expected, tolerance=0)
     quarantine = spark.read.parquet(str(tmp_path / "vectors/part=quarantine"))
     damaged = [(file_id,) for file_id, found in decoded.items() if found is None]
     assert_same_rows(quarantine.where("length(problem) > 0").select("file_id"), damaged)

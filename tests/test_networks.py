@@ -92,8 +92,8 @@ def test_recurrent_scores_do_not_depend_on_the_batch():
 def test_skipping_the_padding_equals_reading_each_review_alone():
     weights = random_weights(SMALL_RECURRENT)
     alone = [plain.recurrent_probs(weights[EMBEDDING][None, row[row > 0]], weights) for row in ROWS]
-    found = plain.softmax(RecurrentNetwork(skip_padding=True).scores(weights, np.tile(ROWS, (99, 1))))
-    np.testing.assert_allclose(found, np.vstack(alone * 99), rtol=1e-12)
+    scores = RecurrentNetwork(skip_padding=True).scores(weights, np.tile(ROWS, (99, 1)))
+    np.testing.assert_allclose(plain.softmax(scores), np.vstack(alone * 99), rtol=1e-12)
 
 
 def test_full_size_network_has_43_million_weights():

@@ -50,7 +50,7 @@ def test_made_up_words_with_stacked_suffixes(spark):
 def test_words_beyond_the_shared_stems_get_the_same_stems(spark):
     rows = [(1, ["pools", "pools", "being", "running"]), (2, []), (3, None)]
     df = frame(spark, rows, "review_id bigint, tokens array<string>")
-    stemmed = stem_tokens(df, unchanged=["being"], shared_stems=1).select("review_id", "stems")
+    stemmed = stem_tokens(df, unchanged=["being"], shared_stems=3).select("review_id", "stems")
     assert_same_rows(stemmed, [(1, ["pool", "pool", "being", "run"]), (2, []), (3, None)])
 
 

@@ -103,9 +103,19 @@ def test_a_backfill_runs_in_batches_and_can_be_repeated(spark, medium_dir, tmp_p
     assert len(list(tmp_path.glob("uploads/batch=*"))) == 3
 
 
+def test_a_table_of_many_files_is_streamed_without_a_copy(spark, odd_dir, tmp_path):
+    scores = read_table(spark, odd_dir, "run_scores")
+    scores.repartition(6).write.parquet(table_path(str(tmp_path), "run_scores"))
+    result = backfill.stream_confusion_matrix(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_matches_sql(result, backfill_sql.STREAM_CONFUSION_MATRIX, odd_dir)
+    assert len(list(tmp_path.glob("out/confusion_counts/batch=*"))) == 3
+    assert not (tmp_path / "out/inbox").exists()
+
+
 def test_backfill_of_the_corpus(spark, small_dir):
     assert_is_the_corpus(backfill.stream_preprocess_corpus(spark, small_dir), small_dir)
 
 
 def test_backfill_of_predictions(spark, small_dir):
-    assert_same_rows(backfill.stream_score_reviews(spark, small_dir), expected_predictions(small_dir))
+    result = backfill.stream_score_reviews(spark, small_dir)
+    assert_same_rows(result, expected_predictions(small_dir))

@@ -210,16 +210,18 @@ def plain_refit(data_dir: str) -> tuple[list[tuple], list[tuple]]:
             rate = 0.001 / (1 + 0.001 * (t - 1)) * math.sqrt(1 - 0.999**t) / (1 - 0.9**t)
             weights = weights - rate * m / (np.sqrt(v) + 1e-8)
         curve.append((t, -(shares * targets * np.log(plain.softmax(features @ weights))).sum()))
-    parts = {"linear_kernel": weights[:-1], "linear_bias": weights[-1:]}
-    return curve, [(n, *at, value) for n, part in parts.items() for at, value in np.ndenumerate(part)]
+    return curve, entries_of({"linear_kernel": weights[:-1], "linear_bias": weights[-1:]})
+
+
+def entries_of(tensors: dict) -> list[tuple]:
+    return [(name, *at, value) for name in tensors for at, value in np.ndenumerate(tensors[name])]
 
 
 def test_refit_linear_model(spark, data_dir, tmp_path):
     curve, entries = plain_refit(data_dir)
     assert_same_rows(training.refit_linear_model(spark, data_dir, str(tmp_path)), curve)
     _, saved = plain.saved_model(str(tmp_path / "model"))
-    stored = [(n, *at, value) for n, part in saved.items() for at, value in np.ndenumerate(part)]
-    assert_same_rows(stored, entries)
+    assert_same_rows(entries_of(saved), entries)
 
 
 def test_resuming_repeats_no_epoch_even_after_a_crash(spark, odd_dir, tmp_path, monkeypatch):

@@ -58,6 +58,12 @@ def test_an_empty_first_row_is_still_the_header(spark):
     ]
 
 
+def test_a_sheet_without_a_header_is_read_by_letters(spark):
+    content = files.workbook((None, "d"), header=("a", "b"))
+    found = named_columns(sheet_rows(spark, content, None), ["A", "B"], header=False)
+    assert tuples(found) == [(0, 1, 1, "a", "b"), (0, 1, 2, None, "d")]
+
+
 def test_each_kind_of_damage_has_its_reason(spark):
     good = files.inline_rows([("a",), ("b",)])
     damaged = {
@@ -80,7 +86,8 @@ def test_no_corruption_fails_the_job(spark):
     for _ in range(5000):
         content = bytearray(intact)
         for _ in range(rng.randint(1, 3)):
-            content[rng.randrange(len(content))] = rng.choice([0, 1, 12, 14, 255, rng.randrange(256)])
+            flag_or_any = rng.choice([0, 1, 12, 14, 255, rng.randrange(256)])
+            content[rng.randrange(len(content))] = flag_or_any
         contents.append(bytes(content))
     assert sheet_rows(spark, *contents, sheet=1).where("is_header").count() == len(contents)
 
@@ -126,13 +133,14 @@ def test_validate_workbooks(spark, data_dir):
         rows = plain.named_rows(stored or [])
         complete = [row for row in rows if None not in row]
         n_bad = sum(row[4] not in plain.VALID_RATINGS for row in complete)
-        expected.append((upload["workbook_id"], status, len(rows), len(rows) - len(complete), n_bad))
+        counts = len(rows), len(rows) - len(complete), n_bad
+        expected.append((upload["workbook_id"], status, *counts))
     assert_same_rows(uploads.validate_workbooks(spark, data_dir), expected)
 
 
 def unreadable_ids(data_dir: str) -> list[tuple]:
     found = records(data_dir, "workbooks")
-    return [(upload["workbook_id"],) for upload in found if 1 not in plain.sheets(upload["content"])]
+    return [(file["workbook_id"],) for file in found if 1 not in plain.sheets(file["content"])]
 
 
 def test_ingest_quarantines_bad_files_and_adds_nothing_twice(spark, data_dir, tmp_path):
