@@ -26,6 +26,13 @@ def pad_rows(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return matrix
 
 
+def distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, and for each original row its number among them."""
+    as_bytes = np.ascontiguousarray(matrix).view(f"V{matrix.shape[1] * matrix.itemsize}").ravel()
+    _, firsts, numbers = np.unique(as_bytes, return_index=True, return_inverse=True)
+    return matrix[firsts], numbers
+
+
 def mean_rows(vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """For each zero-padded line of row numbers, the mean of those vectors in double precision.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.ratings import likeliest_rating
+from starsift.matrices import distinct_rows
 from starsift.models.linear import EMBEDDING, linear_shapes, pooled_scores, softmax
 from starsift.models.recurrent import SKIPS_PADDING, RecurrentNetwork, recurrent_shapes
 from starsift.models.tensors import Tensors, check_shapes, tensors_from_table, tensors_to_table
@@ -104,6 +105,7 @@ class RatingModel:
         shared = self.vocabulary.table.sparkSession.sparkContext.broadcast(doubles)
 
         def probabilities(vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
-            return softmax(scores({**shared.value, EMBEDDING: vectors}, rows))
+            distinct, numbers = distinct_rows(rows)
+            return softmax(scores({**shared.value, EMBEDDING: vectors}, distinct))[numbers]
 
         return probabilities

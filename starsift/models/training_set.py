@@ -62,9 +62,10 @@ class TrainingSet:
     examples: DataFrame
 
     @classmethod
-    def from_corpus(cls, corpus: DataFrame, rules: TextRules, vectors: DataFrame) -> "TrainingSet":
-        """Fit the vocabulary on a whole stored corpus, then label and split its rated reviews."""
-        vocabulary = Vocabulary.fit(corpus)
+    def from_corpus(
+        cls, corpus: DataFrame, rules: TextRules, vocabulary: Vocabulary, vectors: DataFrame
+    ) -> "TrainingSet":
+        """Label, split and encode the rated reviews of a stored corpus."""
         examples = vocabulary.encode(label_examples(corpus)).drop("tokens", "word_ids")
         matrix = starting_embeddings(vocabulary, vectors, precision="float")
         return cls.from_parts(checkpoint(examples), rules, matrix)

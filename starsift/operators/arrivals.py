@@ -7,8 +7,10 @@ DELIVERIES = 3
 
 
 def delivery_number(df: DataFrame, time_column: str, deliveries: int = DELIVERIES) -> Column:
-    """A number from 0 that rises with time and gives each delivery about as many rows."""
+    """The number, from 0, of the equally long period in which a row arrived.
+
+    Unlike approximate quantiles, these bounds are the same again after a restart.
+    """
     seconds = F.unix_seconds(time_column)
-    shares = [number / deliveries for number in range(1, deliveries)]
-    bounds = df.select(seconds.alias("seconds")).approxQuantile("seconds", shares, 0.001)
-    return sum(((seconds > int(bound)).cast("int") for bound in bounds), F.lit(0))
+    first, last = df.agg(F.zeroifnull(F.min(seconds)), F.zeroifnull(F.max(seconds))).first()
+    return F.floor((seconds - first) * deliveries / (last - first + 1))

@@ -1,13 +1,19 @@
-"""The steps with which many jobs begin."""
+"""The steps with which many jobs begin.
+
+``prepared_dir`` is the ``output_dir`` of an earlier ``preprocess_corpus``, and perhaps of a
+``build_vocabulary`` too. What they stored there is read instead of being worked out again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starsift.functions.tokens import unjoined
 from starsift.models.training_set import TrainingSet
 from starsift.operators.rows import complete_rows, first_copies
 from starsift.operators.text import TextRules
 from starsift.operators.vocabulary import Vocabulary
 from starsift.sources.tables import REVIEW_CELLS, read_table
-from starsift.storage import checkpoint
+from starsift.storage import checkpoint, exists
 
 
 def text_rules(spark: SparkSession, data_dir: str) -> TextRules:
@@ -22,25 +28,47 @@ def kept_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_copies(complete_rows(reviews, REVIEW_CELLS), REVIEW_CELLS)
 
 
-def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+def corpus(spark: SparkSession, data_dir: str, prepared_dir: str | None = None) -> DataFrame:
     """The kept reviews with their ``tokens``."""
+    if prepared_dir:
+        stored = spark.read.parquet(f"{prepared_dir}/corpus")
+        return stored.withColumn("tokens", unjoined(F.col("processed_text")))
     return text_rules(spark, data_dir).tokenize(kept_reviews(spark, data_dir))
 
 
-def stored_corpus(spark: SparkSession, data_dir: str, rules: TextRules | None = None) -> DataFrame:
+def stored_corpus(spark: SparkSession, data_dir: str, prepared_dir: str | None = None) -> DataFrame:
     """The id, rating cell and tokens of each kept review, computed once for repeated use."""
-    tokenized = (rules or text_rules(spark, data_dir)).tokenize(kept_reviews(spark, data_dir))
-    return checkpoint(tokenized.select("review_id", "rating", "tokens"))
+    reviews = corpus(spark, data_dir, prepared_dir).select("review_id", "rating", "tokens")
+    return reviews if prepared_dir else checkpoint(reviews)
+
+
+def vocabulary_of(reviews: DataFrame, prepared_dir: str | None = None) -> Vocabulary:
+    spark, path = reviews.sparkSession, f"{prepared_dir}/vocabulary"
+    if prepared_dir and exists(spark, path):
+        return Vocabulary(spark.read.parquet(path))
+    return Vocabulary.fit(reviews)
 
 
-def encoded_corpus(spark: SparkSession, data_dir: str) -> tuple[Vocabulary, DataFrame]:
+def vocabulary(spark: SparkSession, data_dir: str, prepared_dir: str | None = None) -> Vocabulary:
+    return vocabulary_of(corpus(spark, data_dir, prepared_dir), prepared_dir)
+
+
+def encoded_corpus(
+    spark: SparkSession, data_dir: str, prepared_dir: str | None = None
+) -> tuple[Vocabulary, DataFrame]:
     """The vocabulary of the corpus, and the corpus encoded with it."""
-    reviews = stored_corpus(spark, data_dir)
-    vocabulary = Vocabulary.fit(reviews)
-    return vocabulary, vocabulary.encode(reviews)
+    reviews = stored_corpus(spark, data_dir, prepared_dir)
+    fitted = vocabulary_of(reviews, prepared_dir)
+    return fitted, fitted.encode(reviews)
 
 
-def training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
-    rules = text_rules(spark, data_dir)
-    vectors = read_table(spark, data_dir, "word_vectors")
-    return TrainingSet.from_corpus(stored_corpus(spark, data_dir, rules), rules, vectors)
+def training_set(
+    spark: SparkSession, data_dir: str, prepared_dir: str | None = None
+) -> TrainingSet:
+    reviews = stored_corpus(spark, data_dir, prepared_dir)
+    return TrainingSet.from_corpus(
+        reviews,
+        text_rules(spark, data_dir),
+        vocabulary_of(reviews, prepared_dir),
+        read_table(spark, data_dir, "word_vectors"),
+    )

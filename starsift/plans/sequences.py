@@ -12,17 +12,21 @@ from starsift.sources.tables import read_spread, read_table
 from starsift.storage import output_folder, store
 
 
-def encode_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_sequences(
+    spark: SparkSession, data_dir: str, prepared_dir: str | None = None
+) -> DataFrame:
     """Encode each review of the corpus as 300 ids: up to 299 words, the end mark and padding."""
-    _, encoded = inputs.encoded_corpus(spark, data_dir)
+    _, encoded = inputs.encoded_corpus(spark, data_dir, prepared_dir)
     return encoded.select(
         "review_id", F.size("word_ids").alias("n_ids"), padded(F.col("sequence")).alias("token_ids")
     )
 
 
-def remap_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def remap_token_ids(
+    spark: SparkSession, data_dir: str, prepared_dir: str | None = None
+) -> DataFrame:
     """Encode the corpus with the id of UNK in place of every rare word."""
-    vocabulary, encoded = inputs.encoded_corpus(spark, data_dir)
+    vocabulary, encoded = inputs.encoded_corpus(spark, data_dir, prepared_dir)
     sequence = F.col("sequence")
     n_unk = F.size(sequence) - F.size(F.array_remove(sequence, vocabulary.special_ids[UNK]))
     return vocabulary.hide_rare(encoded).select(
@@ -38,15 +42,18 @@ def decode_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_training_set(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    prepared_dir: str | None = None,
 ) -> DataFrame:
     """Store model-ready training and validation sets, their vocabulary and the rejected reviews.
 
     The two sets are the folders ``examples/split=train`` and ``examples/split=valid``.
     """
     folder = output_folder(spark, output_dir, "build_training_set")
-    corpus = inputs.stored_corpus(spark, data_dir)
-    vocabulary = Vocabulary.fit(corpus)
+    corpus = inputs.stored_corpus(spark, data_dir, prepared_dir)
+    vocabulary = inputs.vocabulary_of(corpus, prepared_dir)
     store(vocabulary.table, f"{folder}/vocabulary")
     store(unrated(corpus).select("review_id", "rating"), f"{folder}/invalid_ratings")
     examples = model_ready(vocabulary.encode(label_examples(corpus)))

@@ -38,10 +38,13 @@ COMPACT_UNITS = 16
 
 
 def train_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    prepared_dir: str | None = None,
 ) -> DataFrame:
     """Fit and save the class-weighted linear classifier, and score both splits with it."""
-    training = inputs.training_set(spark, data_dir)
+    training = inputs.training_set(spark, data_dir, prepared_dir)
     model = fit_logistic(training)
     model.save(f"{output_folder(spark, output_dir, 'train_classifier')}/model")
     scored = model.rate_sequences(training.examples)
@@ -75,9 +78,11 @@ def rate_unrated_reviews(
     return store(predictions, f"{folder}/predictions")
 
 
-def compare_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_class_weights(
+    spark: SparkSession, data_dir: str, prepared_dir: str | None = None
+) -> DataFrame:
     """Fit the classifier with no, mild and standard class weights and compare held-out recall."""
-    training = inputs.training_set(spark, data_dir)
+    training = inputs.training_set(spark, data_dir, prepared_dir)
     weightings = {
         "none": dict.fromkeys(RATINGS, 1.0),
         "mild": collect_class_weights(training.examples, MILD_MU),
@@ -105,12 +110,14 @@ def compare_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return held_out.agg(rows.alias("rows")).select(F.inline("rows"))
 
 
-def training_history(spark: SparkSession, data_dir: str, epochs: int = EPOCHS) -> DataFrame:
+def training_history(
+    spark: SparkSession, data_dir: str, prepared_dir: str | None = None, epochs: int = EPOCHS
+) -> DataFrame:
     """Train the linear classifier in mini-batches, lowering the rate when validation stalls.
 
     The result has the rate, and the loss and accuracy on both splits, for every epoch.
     """
-    training = inputs.training_set(spark, data_dir)
+    training = inputs.training_set(spark, data_dir, prepared_dir)
     examples = centred_features(training, deal_out(training.examples))
     zeros = {name: np.zeros(shape) for name, shape in linear_shapes(VECTOR_WIDTH).items()}
     _, history = train_in_batches(examples, FixedFeatures(), zeros, TrainingSettings(epochs))
@@ -118,14 +125,18 @@ def training_history(spark: SparkSession, data_dir: str, epochs: int = EPOCHS) -
 
 
 def fine_tune_embeddings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_epochs: int = EPOCHS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    prepared_dir: str | None = None,
+    max_epochs: int = EPOCHS,
 ) -> DataFrame:
     """Fit the linear classifier, then train it on together with its embeddings, and save both.
 
     The result is the tuned table. ``pretrained`` is false for vectors that started as zeros, and
     ``shift`` is the distance that a vector moved. The loss curve is stored as ``history``.
     """
-    training = inputs.training_set(spark, data_dir)
+    training = inputs.training_set(spark, data_dir, prepared_dir)
     head = {n: t.astype(np.float32) for n, t in fit_logistic(training).weights.items()}
     examples, start = _padded(training.examples), training.embedding_weights()
     weights, history = tune_embeddings(examples, {**head, EMBEDDING: start}, max_epochs)
@@ -146,6 +157,7 @@ def train_recurrent_classifier(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    prepared_dir: str | None = None,
     units: int = COMPACT_UNITS,
     epochs: int = EPOCHS,
     dropout: float = DROPOUT,
@@ -157,7 +169,7 @@ def train_recurrent_classifier(
     learns under class weights with rate decay on stalls. Pass ``units=1024`` for the full size.
     Padding fills most of a sequence, so by default the network stops at the end mark.
     """
-    training = inputs.training_set(spark, data_dir)
+    training = inputs.training_set(spark, data_dir, prepared_dir)
     weights = starting_weights(VECTOR_WIDTH, units, np.random.default_rng(SEED))
     weights, history = train_in_batches(
         _padded(deal_out(training.examples)),

@@ -13,7 +13,7 @@ from starsift.operators.pretrained import (
     starting_embeddings,
     vectors_of,
 )
-from starsift.operators.vocabulary import SPECIAL_WORDS, Vocabulary
+from starsift.operators.vocabulary import SPECIAL_WORDS
 from starsift.plans import inputs
 from starsift.sources.tables import read_spread, read_table
 from starsift.sources.vector_files import read_vector_files
@@ -36,7 +36,7 @@ def word_vector_scan(
 
 def vector_lookup(spark: SparkSession, data_dir: str, width: int = VECTOR_WIDTH) -> DataFrame:
     """Find each vocabulary word's first full-width vector in the binary files, or give zeros."""
-    words = Vocabulary.fit(inputs.corpus(spark, data_dir)).words
+    words = inputs.vocabulary(spark, data_dir).words
     records = read_vector_files(read_spread(spark, data_dir, "vector_files").drop("file_name"))
     first = F.min_by("vector", F.struct("file_id", "record_no"))
     found = vectors_of(words, records, width).groupBy("word").agg(first.alias("vector"))
@@ -52,6 +52,7 @@ def embedding_matrix(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    prepared_dir: str | None = None,
     width: int = VECTOR_WIDTH,
     unk_in_use: bool = False,
 ) -> DataFrame:
@@ -59,7 +60,7 @@ def embedding_matrix(
 
     Set ``unk_in_use`` for sequences from ``remap_token_ids``, to give UNK a vector of its own.
     """
-    vocabulary = Vocabulary.fit(inputs.corpus(spark, data_dir))
+    vocabulary = inputs.vocabulary(spark, data_dir, prepared_dir)
     vectors = read_table(spark, data_dir, "word_vectors")
     matrix = starting_embeddings(vocabulary, vectors, width, unk_in_use)
     folder = output_folder(spark, output_dir, "embedding_matrix")
@@ -68,16 +69,18 @@ def embedding_matrix(
 
 def special_tokens(spark: SparkSession, data_dir: str, width: int = VECTOR_WIDTH) -> DataFrame:
     """Give the ids that PAD, EOS and UNK get for this corpus, and their vectors when in use."""
-    table = Vocabulary.fit(inputs.corpus(spark, data_dir)).table
+    table = inputs.vocabulary(spark, data_dir).table
     word = F.col("word")
     return table.where(word.isin(*SPECIAL_WORDS)).select(
         "token_id", "word", default_vector(word, width, unk_in_use=True).alias("vector")
     )
 
 
-def embed_sequences(spark: SparkSession, data_dir: str, width: int = VECTOR_WIDTH) -> DataFrame:
+def embed_sequences(
+    spark: SparkSession, data_dir: str, prepared_dir: str | None = None, width: int = VECTOR_WIDTH
+) -> DataFrame:
     """Give each review one feature vector: the mean of the vectors of its words and end mark."""
-    vocabulary, encoded = inputs.encoded_corpus(spark, data_dir)
+    vocabulary, encoded = inputs.encoded_corpus(spark, data_dir, prepared_dir)
     matrix = starting_embeddings(vocabulary, read_table(spark, data_dir, "word_vectors"), width)
     pooled = Embeddings(checkpoint(matrix)).mean_pool(encoded, "mean_vector")
     return pooled.select("review_id", F.size("sequence").alias("n_positions"), "mean_vector")
@@ -85,7 +88,7 @@ def embed_sequences(spark: SparkSession, data_dir: str, width: int = VECTOR_WIDT
 
 def missing_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the vocabulary words with no pretrained vector, and a spelling that would have one."""
-    words = Vocabulary.fit(inputs.corpus(spark, data_dir)).words
+    words = inputs.vocabulary(spark, data_dir).words
     spellings = read_table(spark, data_dir, "word_vectors").select(
         F.col("word").alias("spelling"),
         F.translate("word", ascii_uppercase, ascii_lowercase).alias("word"),

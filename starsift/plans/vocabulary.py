@@ -47,18 +47,19 @@ def build_vocabulary(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    prepared_dir: str | None = None,
     max_words: int = MAX_WORDS,
     rare_count: int = RARE_COUNT,
 ) -> DataFrame:
     """Fit and store the capped vocabulary, with PAD, EOS, UNK and the word shown for each id."""
-    vocabulary = Vocabulary.fit(inputs.corpus(spark, data_dir), max_words, rare_count)
+    vocabulary = Vocabulary.fit(inputs.corpus(spark, data_dir, prepared_dir), max_words, rare_count)
     folder = output_folder(spark, output_dir, "build_vocabulary")
     return store(vocabulary.table, f"{folder}/vocabulary")
 
 
 def reverse_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each id of the vocabulary back to its word, or to UNK if the word is rare."""
-    return Vocabulary.fit(inputs.corpus(spark, data_dir)).table.select("token_id", "shown_word")
+    return inputs.vocabulary(spark, data_dir).table.select("token_id", "shown_word")
 
 
 def extend_vocabulary(

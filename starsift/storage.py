@@ -99,19 +99,19 @@ class BatchTable:
         self, df: DataFrame, batch_id: int | None = None, partition_by: Sequence[str] = ()
     ) -> bool:
         """Add a batch, by default the next. Returns False if that batch was stored before."""
-        stored = self.batch_ids()
         if batch_id is None:
-            batch_id = max(stored, default=-1) + 1
-        if batch_id in stored:
+            batch_id = max(self.batch_ids(), default=-1) + 1
+        path = f"{self.path}/batch={batch_id}"
+        if exists(self.spark, path):
             return False
-        with publishing(self.spark, f"{self.path}/batch={batch_id}") as draft:
+        with publishing(self.spark, path) as draft:
             df.write.partitionBy(*partition_by).parquet(draft)
         return True
 
     def read(self) -> DataFrame:
         """All stored rows, each with its ``batch`` number."""
         schema = f"{self.schema}, batch bigint"
-        if not self.batch_ids():
+        if not exists(self.spark, self.path):
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(self.path)
 
