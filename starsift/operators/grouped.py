@@ -17,7 +17,7 @@ from starsift.operators.ordering import number_rows
 from starsift.session import shuffle_partitions
 from starsift.storage import checkpoint
 
-MAX_GROUP_ROWS = 200_000
+MAX_GROUP_ROWS = 50_000
 
 
 class GroupSpan(NamedTuple):

@@ -22,7 +22,7 @@ SPECIAL_WORDS = (PAD, EOS, UNK)
 MAX_WORDS = 23_412
 RARE_COUNT = 10
 
-_MAX_MERGED_ROWS = 5_000_000
+_MAX_MERGED_ROWS = 500_000
 _POSITIONS_PER_REVIEW = 1 << 31
 _STARTS = ("long_start", "decimal_start")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.tokens import unjoined
 from starsift.models.training_set import TrainingSet
+from starsift.operators.lookup import broadcast_if_small
 from starsift.operators.rows import complete_rows, first_copies
 from starsift.operators.text import TextRules
 from starsift.operators.vocabulary import Vocabulary
@@ -23,22 +24,40 @@ def text_rules(spark: SparkSession, data_dir: str) -> TextRules:
 
 
 def kept_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete reviews, each in its first copy. This is the only shuffle of raw text."""
+    """The complete reviews, each in its first copy."""
     reviews = read_table(spark, data_dir, "reviews")
     return first_copies(complete_rows(reviews, REVIEW_CELLS), REVIEW_CELLS)
 
 
-def corpus(spark: SparkSession, data_dir: str, prepared_dir: str | None = None) -> DataFrame:
-    """The kept reviews with their ``tokens``."""
+def with_review_text(rows: DataFrame, data_dir: str) -> DataFrame:
+    """Add the raw text of each ``review_id``, or null. For few ids, no other text is shuffled."""
+    rows = checkpoint(rows)
+    texts = read_table(rows.sparkSession, data_dir, "reviews").select("review_id", "review_text")
+    ids = broadcast_if_small(rows.select("review_id").distinct())
+    return rows.join(texts.join(ids, "review_id", "left_semi").hint("merge"), "review_id", "left")
+
+
+def corpus(
+    spark: SparkSession,
+    data_dir: str,
+    prepared_dir: str | None = None,
+    rules: TextRules | None = None,
+) -> DataFrame:
+    """The kept reviews with their ``tokens``, by default under the data folder's rules."""
     if prepared_dir:
         stored = spark.read.parquet(f"{prepared_dir}/corpus")
         return stored.withColumn("tokens", unjoined(F.col("processed_text")))
-    return text_rules(spark, data_dir).tokenize(kept_reviews(spark, data_dir))
+    return (rules or text_rules(spark, data_dir)).tokenize(kept_reviews(spark, data_dir))
 
 
-def stored_corpus(spark: SparkSession, data_dir: str, prepared_dir: str | None = None) -> DataFrame:
+def stored_corpus(
+    spark: SparkSession,
+    data_dir: str,
+    prepared_dir: str | None = None,
+    rules: TextRules | None = None,
+) -> DataFrame:
     """The id, rating cell and tokens of each kept review, computed once for repeated use."""
-    reviews = corpus(spark, data_dir, prepared_dir).select("review_id", "rating", "tokens")
+    reviews = corpus(spark, data_dir, prepared_dir, rules).select("review_id", "rating", "tokens")
     return reviews if prepared_dir else checkpoint(reviews)
 
 
@@ -65,10 +84,6 @@ def encoded_corpus(
 def training_set(
     spark: SparkSession, data_dir: str, prepared_dir: str | None = None
 ) -> TrainingSet:
-    reviews = stored_corpus(spark, data_dir, prepared_dir)
-    return TrainingSet.from_corpus(
-        reviews,
-        text_rules(spark, data_dir),
-        vocabulary_of(reviews, prepared_dir),
-        read_table(spark, data_dir, "word_vectors"),
-    )
+    rules, vectors = text_rules(spark, data_dir), read_table(spark, data_dir, "word_vectors")
+    reviews = stored_corpus(spark, data_dir, prepared_dir, rules)
+    return TrainingSet.from_corpus(reviews, rules, vocabulary_of(reviews, prepared_dir), vectors)

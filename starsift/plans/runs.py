@@ -17,6 +17,7 @@ from starsift.operators.schedule import (
     learning_rates,
     mark_plateaus,
 )
+from starsift.plans import inputs
 from starsift.sources.tables import read_table
 
 
@@ -77,7 +78,7 @@ def worst_predictions(spark: SparkSession, data_dir: str, per_run: int = 20) ->
     predictions = _usable_predictions(spark, data_dir)
     mistakes = predictions.where(F.col("true_rating") != F.col("predicted_rating"))
     worst = top_per_group(mistakes, ["run_id"], ["true_prob", "review_id"], per_run)
-    return worst.join(read_table(spark, data_dir, "reviews"), "review_id", "left").select(
+    return inputs.with_review_text(worst, data_dir).select(
         "run_id",
         "place",
         "review_id",

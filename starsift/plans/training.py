@@ -30,7 +30,7 @@ from starsift.operators.labels import unrated
 from starsift.operators.pretrained import VECTOR_WIDTH
 from starsift.plans import inputs
 from starsift.sources.tables import read_spread, read_table
-from starsift.storage import checkpoint, exists, output_folder, store
+from starsift.storage import exists, output_folder, store
 
 # The full network has 1,024 units and needs 65 billion operations per review and epoch. This
 # width trains the same architecture on a few processor cores.
@@ -58,10 +58,9 @@ def model_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None =
     model_dir = f"{output_folder(spark, output_dir, 'model_roundtrip')}/model"
     model.save(model_dir)
     scored = model.rate_sequences(training.examples.where(F.col("split") == VALID))
-    before = checkpoint(scored.select("review_id", "rating", F.col("probs").alias("probs_before")))
-    texts = read_table(spark, data_dir, "reviews").select("review_id", "review_text")
+    before = scored.select("review_id", "rating", F.col("probs").alias("probs_before"))
     reloaded = RatingModel.load(spark, model_dir, Architecture.LINEAR)
-    after = reloaded.rate_text(texts.join(before, "review_id"))
+    after = reloaded.rate_text(inputs.with_review_text(before, data_dir))
     return after.select(*before.columns, F.col("probs").alias("probs_after"))
 
 

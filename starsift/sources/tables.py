@@ -41,6 +41,4 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table for costly per-row work. Only one too small to fill the cores is shuffled."""
     table, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
-    if table.rdd.getNumPartitions() >= cores:
-        return table
-    return table.repartition(cores, table.columns[0])
+    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores)

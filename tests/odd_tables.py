@@ -69,6 +69,7 @@ TEXTS = [
     "a  b   c, b g . u s  u s e g e g j  k a;b<c=d>e ^+-:",
     "poolview bedbed spagym roomstaffroom poolgymx",
     "PAD EOS UNK pad eos unk ${x} \\ $1 'quoted' \"double\"",
+    "𠀀 𠀀𠀁 " + "𐐀" * 15 + " " + "𐐀" * 16 + " a🙂b 𝟕 𐄇",
     "z" * 5000,
     "pool " * 298,
     "view " * 299,
