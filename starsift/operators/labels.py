@@ -1,10 +1,10 @@
 """Encode and weigh class labels."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import one_hot
-from starsift.functions.ratings import class_weight, rating_number
+from starsift.functions.ratings import RATINGS, class_weight, rating_number
 from starsift.operators.lookup import lookup_join
 from starsift.operators.ordering import number_rows
 
@@ -22,10 +22,17 @@ def unrated(reviews: DataFrame) -> DataFrame:
 
 def rating_weights(rated_reviews: DataFrame, **mu_by_column: float) -> DataFrame:
     """One row per rating that occurs, with its count ``n`` and a weight for each strength."""
-    total = F.sum("n").over(Window.partitionBy())
-    at_most_five = rated_reviews.groupBy("rating").agg(F.count("*").alias("n"))
-    return at_most_five.withColumns(
-        {name: class_weight(F.col("n"), total, mu) for name, mu in mu_by_column.items()}
+    sizes = [
+        F.struct(F.lit(rating).alias("rating"), F.count_if(F.col("rating") == rating).alias("n"))
+        for rating in RATINGS
+    ]
+    n, total = F.col("n"), F.col("total")
+    return (
+        rated_reviews.agg(F.array(*sizes).alias("sizes"), F.count("*").alias("total"))
+        .select(F.inline("sizes"), total)
+        .where(n > 0)
+        .withColumns({name: class_weight(n, total, mu) for name, mu in mu_by_column.items()})
+        .drop("total")
     )
 
 

@@ -40,7 +40,11 @@ def stopword_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stopword_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many tokens each stop word removes, and the mean rating of reviews that use it."""
+    """Show how many tokens each stop word removes, and the mean rating of reviews that use it.
+
+    A mean far from the corpus's own marks a word that carries sentiment and might be allowed.
+    Each validly rated review counts once in it, however often it has the word.
+    """
     rules = inputs.text_rules(spark, data_dir)
     reviews = replace(rules, stop_words=()).tokenize(inputs.kept_reviews(spark, data_dir))
     removed = reviews.withColumns(
@@ -59,7 +63,10 @@ def stopword_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how often each split rule fires when its turn comes, to find dead or eager rules."""
+    """Count how often each split rule fires when its turn comes, to find dead or eager rules.
+
+    A rule shows zero if nothing matches it, and also if an earlier rule takes all its matches.
+    """
     rule_table = read_table(spark, data_dir, "split_rules")
     cleaned = F.lower(clean(F.col("review_text")))
     hits = (
@@ -80,7 +87,11 @@ def split_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_rule_candidates(
     spark: SparkSession, data_dir: str, rare_count: int = RARE_COUNT, min_letters: int = 3
 ) -> DataFrame:
-    """Propose split rules: every way to write a rare word as two frequent ones."""
+    """Propose split rules: every way to write a rare word as two frequent ones.
+
+    Words are counted after the present rules, so only what those miss is proposed. The counts of
+    the whole word and of both halves come along, to judge each proposal by.
+    """
     counts = checkpoint(count_words(inputs.corpus(spark, data_dir)).select("word", "n"))
     length = F.length("word")
     frequent = counts.where((F.col("n") > rare_count) & (length >= min_letters))

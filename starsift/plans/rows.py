@@ -32,7 +32,11 @@ def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse reviews that are equal in all five cells to the first, and count the copies."""
+    """Collapse reviews that are equal in all five cells to the first, and count the copies.
+
+    Cells are compared before any cleaning, and null equals null. The first is the one with the
+    least id, even if it arrived later.
+    """
     return first_copies(read_table(spark, data_dir, "reviews").drop("loaded_at"), REVIEW_CELLS)
 
 
@@ -51,7 +55,11 @@ def train_valid_split(
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the kept reviews per rating and weigh the ratings, as training does and mildly."""
+    """Count the kept reviews per rating and weigh the ratings, as training does and mildly.
+
+    Five-star reviews far outnumber the others; the weights stop a model from ignoring rare
+    ratings.
+    """
     labelled = rated(_kept_ids_and_ratings(spark, data_dir))
     return rating_weights(labelled, weight=STANDARD_MU, mild_weight=MILD_MU)
 

@@ -74,7 +74,10 @@ def cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def worst_predictions(spark: SparkSession, data_dir: str, per_run: int = 20) -> DataFrame:
-    """Fetch each run's most confident mistakes with their texts, for error analysis."""
+    """Fetch each run's most confident mistakes with their texts, for error analysis.
+
+    The worst mistake is the one that gave the true rating the least probability.
+    """
     predictions = _usable_predictions(spark, data_dir)
     mistakes = predictions.where(F.col("true_rating") != F.col("predicted_rating"))
     worst = top_per_group(mistakes, ["run_id"], ["true_prob", "review_id"], per_run)
@@ -90,7 +93,10 @@ def worst_predictions(spark: SparkSession, data_dir: str, per_run: int = 20) ->
 
 
 def accuracy_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break the predictions of all runs down by hotel; reviews that are gone count under null."""
+    """Break the predictions of all runs down by hotel; reviews that are gone count under null.
+
+    A positive ``mean_error`` means that the models rate the hotel higher than its guests did.
+    """
     error = F.col("predicted_rating") - F.col("true_rating")
     per_review = (
         _usable_predictions(spark, data_dir)
@@ -119,7 +125,11 @@ def loss_plateau(
     lookback: int = LOOKBACK_EPOCHS,
     threshold: float = DECAY_THRESHOLD,
 ) -> DataFrame:
-    """Flag the epochs of every logged run at which the validation loss had stalled."""
+    """Flag the epochs of every logged run at which the validation loss had stalled.
+
+    ``improvement`` is the fall in loss over the preceding epochs, and null during warm-up or
+    where a loss is missing.
+    """
     epochs = latest_epochs(read_table(spark, data_dir, "epoch_logs"))
     losses = epochs.select("run_id", "epoch", "val_loss")
     marked = mark_plateaus(losses, F.col("val_loss"), F.lit(lookback), F.lit(threshold))
@@ -127,13 +137,20 @@ def loss_plateau(
 
 
 def lr_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out the learning rate at every epoch of every run from the run's own settings."""
+    """Work out the learning rate at every epoch of every run from the run's own settings.
+
+    ``decayed`` and ``spiked`` mark the epochs at which it changed. Unregistered runs are left
+    out.
+    """
     logs, runs = (read_table(spark, data_dir, name) for name in ("epoch_logs", "training_runs"))
     return learning_rates(logs, runs).drop("n_decays", "n_spikes")
 
 
 def best_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick each run's epoch of least validation loss and rank the runs by that loss."""
+    """Pick each run's epoch of least validation loss and rank the runs by that loss.
+
+    Earlier epochs and lower run ids win ties. A run that never logged a number is left out.
+    """
     val_loss = F.col("val_loss")
     is_candidate = val_loss.isNotNull() & ~F.isnan(val_loss)
     candidate = F.when(is_candidate, F.struct("val_loss", "epoch", "val_acc"))

@@ -45,7 +45,11 @@ def evaluate_saved_model(
 def predicted_ratings_by_hotel(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Compare, per hotel, the ratings that the linear model reads with those that guests gave."""
+    """Compare, per hotel, the ratings that the linear model reads with those that guests gave.
+
+    Copies count once. ``low_share`` is the share predicted 1 or 2, and ``mean_rating`` covers
+    only the ``n_rated`` reviews with a valid rating.
+    """
     model = RatingModel.load(spark, model_dir or data_dir, Architecture.LINEAR)
     distinct = first_copies(read_table(spark, data_dir, "reviews"), REVIEW_CELLS)
     given = rating_number(F.col("rating"))

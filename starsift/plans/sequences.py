@@ -15,7 +15,10 @@ from starsift.storage import output_folder, store
 def encode_sequences(
     spark: SparkSession, data_dir: str, prepared_dir: str | None = None
 ) -> DataFrame:
-    """Encode each review of the corpus as 300 ids: up to 299 words, the end mark and padding."""
+    """Encode each review of the corpus as 300 ids: up to 299 words, the end mark and padding.
+
+    Words beyond the vocabulary's cap are dropped. ``n_ids`` is the number of ids before cutting.
+    """
     _, encoded = inputs.encoded_corpus(spark, data_dir, prepared_dir)
     return encoded.select(
         "review_id", F.size("word_ids").alias("n_ids"), padded(F.col("sequence")).alias("token_ids")
@@ -25,7 +28,11 @@ def encode_sequences(
 def remap_token_ids(
     spark: SparkSession, data_dir: str, prepared_dir: str | None = None
 ) -> DataFrame:
-    """Encode the corpus with the id of UNK in place of every rare word."""
+    """Encode the corpus with the id of UNK in place of every rare word.
+
+    A model cannot learn much from a word that it sees a few times. ``n_unk`` counts the
+    replacements.
+    """
     vocabulary, encoded = inputs.encoded_corpus(spark, data_dir, prepared_dir)
     sequence = F.col("sequence")
     n_unk = F.size(sequence) - F.size(F.array_remove(sequence, vocabulary.special_ids[UNK]))

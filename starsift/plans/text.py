@@ -28,7 +28,10 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocess_corpus(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the corpus: complete, distinct reviews reduced to their lower-case content words."""
+    """Store the corpus: complete, distinct reviews reduced to their lower-case content words.
+
+    In ``processed_text`` each token is preceded by one space. Ratings are passed on unchecked.
+    """
     processed = inputs.corpus(spark, data_dir).select(
         "review_id", "rating", tokens.joined(F.col("tokens")).alias("processed_text")
     )
@@ -135,7 +138,10 @@ def remove_stopwords(spark: SparkSession, data_dir: str, allowed_wins: bool = Tr
 
 
 def stem_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce every word of each cleaned text to its English stem, except base stop words."""
+    """Reduce every word of each cleaned text to its English stem, except base stop words.
+
+    The stems come both as an array and as one text; no word is dropped.
+    """
     base = collect_list(read_table(spark, data_dir, "word_lists"), "base")
     words = TextRules().tokenize(_texts(spark, data_dir)).drop("review_text")
     return stem_tokens(words, unchanged=base).select(

@@ -43,7 +43,10 @@ def train_classifier(
     output_dir: str | None = None,
     prepared_dir: str | None = None,
 ) -> DataFrame:
-    """Fit and save the class-weighted linear classifier, and score both splits with it."""
+    """Fit and save the class-weighted linear classifier, and score both splits with it.
+
+    Only the ``train`` rows are fitted, so the ``valid`` rows show how it does on unseen reviews.
+    """
     training = inputs.training_set(spark, data_dir, prepared_dir)
     model = fit_logistic(training)
     model.save(f"{output_folder(spark, output_dir, 'train_classifier')}/model")
@@ -199,7 +202,11 @@ def refit_linear_model(
     model_dir: str | None = None,
     epochs: int = EPOCHS,
 ) -> DataFrame:
-    """Continue training a saved linear model on today's reviews, and report the loss curve."""
+    """Continue training a saved linear model on today's reviews, and report the loss curve.
+
+    The vocabulary and embeddings stay fixed. Each epoch is one Adam step on the class-weighted
+    loss of all validly rated reviews, and the curve starts with the loss before the first.
+    """
     model = RatingModel.load(spark, model_dir or data_dir, Architecture.LINEAR)
     objective, adam = _objective(spark, data_dir, model), fresh_state(model)
     losses = [objective.step(adam) for _ in range(epochs)]

@@ -17,7 +17,11 @@ def _sheet_rows(spark: SparkSession, data_dir: str, sheet: int | None = None) ->
 
 
 def xlsx_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every non-empty cell of every readable sheet, by column letters and header name."""
+    """List every non-empty cell of every readable sheet, by column letters and header name.
+
+    The header row is included, and a column without a header is named by its letters. Values are
+    the stored text, so dates stay day numbers and formulas give their last result.
+    """
     return _sheet_rows(spark, data_dir).select("workbook_id", "sheet", "row_no", F.inline("cells"))
 
 
@@ -27,7 +31,11 @@ def union_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of each upload whether it can be read and has the review columns, and count its rows."""
+    """Say of each upload whether it can be read and has the review columns, and count its rows.
+
+    ``status`` is ``unreadable``, ``missing_columns`` or ``ok``. A row is incomplete if it lacks
+    one of the five cells; only complete rows are checked for a valid rating.
+    """
     is_header = F.col("is_header")
     has_all = F.size(F.array_except(F.lit(list(REVIEW_CELLS)), F.col("cells.column_name"))) == 0
     bad_rating = rating_number(cell_named("rating")).isNull()
@@ -63,7 +71,11 @@ def ingest_workbooks(
 def upsert_workbook_reviews(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DELIVERIES
 ) -> DataFrame:
-    """Merge uploads batch by batch into a table that holds each file's latest readable version."""
+    """Merge uploads batch by batch into a table that holds each file's latest readable version.
+
+    A newer upload replaces all rows of its file name, even if it is empty; the greater id wins a
+    tie. An unreadable upload, or an older one that arrives late, changes nothing.
+    """
     reviews = ReviewStore(spark, output_folder(spark, output_dir, "upsert_workbook_reviews"))
     workbooks = read_spread(spark, data_dir, "workbooks")
     batch = delivery_number(read_table(spark, data_dir, "workbooks"), "uploaded_at", batches)

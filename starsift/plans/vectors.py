@@ -87,7 +87,11 @@ def embed_sequences(
 
 
 def missing_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the vocabulary words with no pretrained vector, and a spelling that would have one."""
+    """List the vocabulary words with no pretrained vector, and a spelling that would have one.
+
+    They would start as zeros. ``token_share`` is a word's share of the vocabulary's tokens, and
+    ``other_case`` is the first pretrained word that differs only in ASCII capitals.
+    """
     words = inputs.vocabulary(spark, data_dir).words
     spellings = read_table(spark, data_dir, "word_vectors").select(
         F.col("word").alias("spelling"),

@@ -51,7 +51,11 @@ def build_vocabulary(
     max_words: int = MAX_WORDS,
     rare_count: int = RARE_COUNT,
 ) -> DataFrame:
-    """Fit and store the capped vocabulary, with PAD, EOS, UNK and the word shown for each id."""
+    """Fit and store the capped vocabulary, with PAD, EOS, UNK and the word shown for each id.
+
+    Commoner words get lower ids. ``shown_word`` is UNK for a word seen ``rare_count`` times or
+    fewer.
+    """
     vocabulary = Vocabulary.fit(inputs.corpus(spark, data_dir, prepared_dir), max_words, rare_count)
     folder = output_folder(spark, output_dir, "build_vocabulary")
     return store(vocabulary.table, f"{folder}/vocabulary")

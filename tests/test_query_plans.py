@@ -74,5 +74,7 @@ def test_counting_distinct_reviews_shuffles_no_text(plan_of, name):
 
 
 @pytest.mark.parametrize("name", ["top_words_by_hotel", "worst_predictions"])
-def test_top_rows_are_limited_before_the_shuffle(plan_of, name):
+def test_top_rows_are_limited_before_the_shuffle(plan_of, monkeypatch, name):
+    # A checkpoint would hide the steps before it from the plan.
+    monkeypatch.setattr("starsift.plans.inputs.checkpoint", lambda df: df)
     assert re.search("WindowGroupLimit .*Partial", plan_of(name))
