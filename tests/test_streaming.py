@@ -96,6 +96,21 @@ def test_learning_rate_stream(spark, odd_dir, tmp_path, run_roughly):
     assert_matches_sql(result, backfill_sql.STREAM_LR_SCHEDULE, odd_dir)
 
 
+def test_a_running_stream_follows_new_files(spark, odd_dir, tmp_path):
+    rows, inbox = pq.read_table(table_path(odd_dir, "reviews")), tmp_path / "inbox"
+    inbox.mkdir()
+    job = jobs.CorpusStream(spark, str(tmp_path), text_rules(spark, odd_dir))
+    query = job.start(str(inbox), interval="200 milliseconds")
+    try:
+        for number, part in enumerate((rows[:150], rows[150:])):
+            pq.write_table(part, tmp_path / "unfinished")
+            (tmp_path / "unfinished").rename(inbox / f"{number}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_is_the_corpus(job.result(), odd_dir)
+
+
 def test_a_backfill_runs_in_batches_and_can_be_repeated(spark, medium_dir, tmp_path):
     for _ in range(2):
         result = backfill.stream_ingest_workbooks(spark, medium_dir, str(tmp_path))

@@ -86,6 +86,12 @@ def test_validation_ratings_do_not_reach_the_fit(spark, odd_dir, tmp_path):
     np.testing.assert_allclose([row[3] for row in after], [row[3] for row in before], atol=1e-6)
 
 
+def test_training_with_tables_too_large_to_broadcast(spark, odd_dir, request):
+    expected = tuples(training.train_classifier(spark, odd_dir))
+    request.getfixturevalue("no_broadcasts")
+    assert_same_rows(training.train_classifier(spark, odd_dir), expected, tolerance=1e-6)
+
+
 @pytest.mark.parametrize("ratings", ["3", "12"])
 def test_classifier_with_ratings_missing_from_the_data(spark, tmp_path, ratings):
     rows = odd_tables.reviews()
