@@ -1,6 +1,7 @@
 """The input tables and their declared schemas. Each is ``<name>.parquet`` in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 REVIEW_CELLS = ("hotel_code", "review_title", "review_text", "rating", "review_date")
 REVIEW_CELLS_SCHEMA = ", ".join(f"{name} string" for name in REVIEW_CELLS)
@@ -29,6 +30,8 @@ SCHEMAS = {
     ),
 }
 
+_AMPLE_SPLITS_PER_CORE = 4
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
@@ -39,6 +42,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table for costly per-row work. Only one too small to fill the cores is shuffled."""
-    table, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
-    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores)
+    return spread(read_table(spark, folder, name))
+
+
+def spread(table: DataFrame) -> DataFrame:
+    """Prepare a stored table for costly per-row work: shuffle it only if it would idle most cores.
+
+    A Parquet row group belongs to one split, so the other splits of its file may be empty. Unless
+    splits abound, those that hold rows are counted, which reads no column.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    busy = table.rdd.getNumPartitions()
+    if cores < 2 * busy and busy < _AMPLE_SPLITS_PER_CORE * cores:
+        busy = table.select(F.spark_partition_id()).distinct().count()
+    return table if 2 * busy > cores else table.repartition(cores)

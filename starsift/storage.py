@@ -79,6 +79,11 @@ def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFra
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def scratch_table(df: DataFrame, name: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: compressed, and readers can skip columns."""
+    return store(df, output_folder(df.sparkSession, None, name))
+
+
 def store_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Return the table at ``path``, building it only if no earlier run finished it."""
     return spark.read.parquet(path) if exists(spark, path) else store(build(), path)
