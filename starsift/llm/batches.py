@@ -27,16 +27,18 @@ def map_texts(
 ) -> DataFrame:
     """Replace a text column by the ``schema`` columns that ``function`` makes of its slices."""
     added = StructType.fromDDL(schema)
-    names = added.names
-    rows = rows.drop(*set(names) - {column}).withColumn(column, text_or_empty(column))
+    rows = rows.drop(*set(added.names) - {column}).withColumn(column, text_or_empty(column))
+    # Columns go by position, since mapInArrow cannot pass on a name that holds a dot.
+    numbered = rows.toDF(*map(str, range(len(rows.columns))))
+    source = str(rows.columns.index(column))
+    result = StructType([*rows.drop(column).schema, *added])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, column, slice_bytes):
-            others = batch.drop_columns(column)
-            arrays = [*others.columns, *function(batch[column])]
-            yield pa.record_batch(arrays, names=[*others.column_names, *names])
+        for batch in slices(batches, source, slice_bytes):
+            arrays = [*batch.drop_columns(source).columns, *function(batch[source])]
+            yield pa.record_batch(arrays, names=result.names)
 
-    return rows.mapInArrow(apply, StructType([*rows.drop(column).schema, *added]))
+    return numbered.mapInArrow(apply, result)
 
 
 def slices(

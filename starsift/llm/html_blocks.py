@@ -122,7 +122,8 @@ class _BlockReader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in _BLOCK_TAGS
-        if is_block and not self._open[-1].is_unseen:
+        # A block tag inside an unseen inline element, such as a drawing, ends nothing around it.
+        if is_block and self._open[-1].is_unseen == self._block.is_unseen:
             self._end_block()
             while self._block.tag == "p" or self._block.tag in _ENDED_BY.get(tag, ()):
                 self.handle_endtag(self._block.tag)
