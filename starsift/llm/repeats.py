@@ -168,6 +168,7 @@ class PrefixFreeParser:
             rows = np.repeat(np.arange(len(batch)), counts)
             starts, lasts = (field.to_numpy() for field in batch["phrases"].flatten().flatten())
             ends = np.minimum(lasts + self.min_bytes, np.diff(offsets)[rows])
+            ends = np.maximum.accumulate(offsets[rows] + ends) - offsets[rows]
             begins, lengths = runs(rows, np.cumsum(starts > np.roll(ends, 1)))
             rows, starts, ends = rows[begins], starts[begins], ends[begins + lengths - 1]
 
