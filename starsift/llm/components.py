@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.storage import checkpoint
+from starsift.storage import scratch_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges, steps = _distinct_edges(links), []
     while not edges.isEmpty():
-        leaders = checkpoint(_leaders(edges, seed=len(steps)))
+        leaders = scratch_table(_leaders(edges, seed=len(steps)), "leaders")
         steps.append(leaders)
         for end in ("a", "b"):
             renamed = edges.join(leaders.toDF(end, "label"), end)
@@ -31,8 +31,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _distinct_edges(links: DataFrame) -> DataFrame:
+    """A checkpoint would pass on the size estimate of the joins, which explodes over the steps."""
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return checkpoint(ordered.where("a != b").distinct())
+    return scratch_table(ordered.where("a != b").distinct(), "edges")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.batches import runs, whole_groups
 from starsift.operators.lookup import lookup_join
-from starsift.storage import checkpoint
+from starsift.storage import checkpoint, scratch_table
 
 BITS = 64
 MAX_NODE_SIZE = 20_000
@@ -89,7 +89,7 @@ def _walk_top(
     differing = F.expr("bit_count((a.bits ^ b.bits) & a.known & b.known)")
     for depth in range(_LEVELS_PER_JOIN, BITS + 1, _LEVELS_PER_JOIN):
         deeper = F.when(F.col("size").isNotNull(), _node(F.col("node.root"), depth))
-        members = checkpoint(members.withColumn("child", F.coalesce(deeper, "node")))
+        members = scratch_table(members.withColumn("child", F.coalesce(deeper, "node")), "nodes")
         children = members.select("node", "child").distinct()
         pairs = checkpoint(
             pairs.join(children.toDF("a", "child_a"), "a")
