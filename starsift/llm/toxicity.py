@@ -1,14 +1,15 @@
 """Toxicity categories from a chain of linear classifiers (Read et al., 2011).
 
-Each link is a lasso logistic regression on the words of a text and on the probabilities of the
-categories before it. In training, those probabilities are out of fold: they come from weights
-that were fitted without the row, so a later link learns how far an earlier one can be trusted on
-new text. All links and folds share one vocabulary. The fitted chain is a column expression.
+Each link is a lasso logistic regression on the terms of a text, which are its words and their
+beginnings, and on the probabilities of the categories before it. In training, those probabilities
+are out of fold: they come from weights that were fitted without the row, so a later link learns
+how far an earlier one can be trusted on new text. All links and folds share one vocabulary. The
+fitted chain is a column expression.
 
-Only the text enters a score. Null and empty texts have no words and get the chain's base rates.
+Only the text enters a score. Null and empty texts have no terms and get the chain's base rates.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +27,7 @@ from starsift.llm.fitting import (
 )
 from starsift.storage import scratch_table
 
-MAX_TRAINING_ROWS = 30_000
+MAX_TRAINING_ROWS = 20_000
 THRESHOLD = 0.5
 
 # Words that suggest the category of a text which is already known to be toxic.
@@ -36,34 +37,38 @@ CATEGORY_CUES = {
     "threat": ("hurt", "kill", "murder", "punch", "shoot", "stab", "strangle"),
 }
 
-_WORDS_SQL = r"regexp_extract_all(lower(coalesce(text, '')), r'\p{L}+', 0)"
+_WORDS_SQL = r"array_distinct(regexp_extract_all(lower(coalesce(text, '')), r'\p{L}+', 0))"
+# A term's evidence is its share of flagged texts, as if it had this many more clean ones.
+_PRIOR_CLEAN_TEXTS = 5
 
 
 @dataclass(frozen=True)
 class Link:
-    """The classifier of one category."""
+    """The classifier of one category.
+
+    Its ``signals`` are the strongest evidence of any one term, and then the earlier probabilities.
+    """
 
     intercept: float
-    word_weights: dict[str, float]
-    earlier_weights: list[float]
+    term_weights: dict[str, float]
+    signal_weights: list[float]
 
     @classmethod
-    def of(cls, fitted: Linear, vocabulary: Sequence[str]) -> "Link":
-        used = {word: weight for word, weight in zip(vocabulary, fitted.weights) if weight}
-        return cls(fitted.intercept, used, fitted.weights[len(vocabulary) :])
-
-    def extend(self, words: Column, earlier: Column) -> Column:
-        """The ``earlier`` probabilities of a text with these distinct words, and then this one."""
-        weights = constant(self.word_weights, "map<string, double>")
-        own = F.transform(words, lambda word: F.zeroifnull(F.try_element_at(weights, word)))
-        chained = F.zip_with(
-            earlier, constant(self.earlier_weights, "array<double>"), lambda p, weight: p * weight
-        )
-        return F.concat(earlier, F.array(probability(self.intercept, F.concat(own, chained))))
+    def of(cls, fitted: Linear, scales: Mapping[str, float]) -> "Link":
+        used = {term: w * scales[term] for term, w in zip(scales, fitted.weights) if w}
+        return cls(fitted.intercept, used, fitted.weights[len(scales) :])
+
+    def extend(self, terms: Column, signals: Column) -> Column:
+        """The ``signals`` of a text with these distinct terms, and then this link's probability."""
+        weights = constant(self.signal_weights, "array<double>")
+        chained = F.zip_with(signals, weights, lambda signal, weight: signal * weight)
+        addends = F.concat(_values(terms, self.term_weights), chained)
+        return F.concat(signals, F.array(probability(self.intercept, addends)))
 
 
 @dataclass(frozen=True)
 class ClassifierChain:
+    evidence: dict[str, float]
     links: dict[str, Link]
 
     @classmethod
@@ -72,52 +77,55 @@ class ClassifierChain:
         examples: DataFrame,
         categories: Sequence[str],
         max_rows: int = MAX_TRAINING_ROWS,
-        max_words: int = 2000,
+        max_terms: int = 2000,
         folds: int = 5,
-        penalty: float = 2e-5,
+        penalty: float = 1e-5,
     ) -> "ClassifierChain":
         """Learn the 0/1 columns ``categories``, in that order, from at most ``max_rows`` texts.
 
-        The vocabulary is the ``max_words`` words most clearly tied to any category. Copies of a
+        The vocabulary is the ``max_terms`` terms most clearly tied to any category. Copies of a
         text count once, and always lie in one fold. A null label counts as 0, and a category
         without examples of both kinds gets a constant probability.
         """
         labels = F.array(*[F.zeroifnull(F.col(name).cast("int")) for name in categories])
-        words = F.array_distinct(F.expr(_WORDS_SQL)).alias("words")
-        texts = examples.select(F.xxhash64("text").alias("lot"), words, labels.alias("labels"))
-        texts = scratch_table(texts.dropDuplicates(["lot", "labels"]), "toxicity-examples")
-        vocabulary = _telling_words(texts, max_words)
-        listed = constant(vocabulary, "array<string>")
-        present = F.transform(
-            _known_words("words", vocabulary), lambda word: F.array_position(listed, word) - 1
-        )
-        fold = F.pmod("lot", F.lit(folds)).alias("fold")
-        cases = distinct_cases(texts.select(present.alias("words"), "labels", fold), max_rows)
-
-        features, links = Features.indicators(cases["words"], len(vocabulary)), {}
+        distinct = examples.select("text", labels.alias("labels")).distinct()
+        fold = F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold")
+        words = F.expr(_WORDS_SQL).alias("words")
+        texts = scratch_table(distinct.select(words, "labels", fold), "toxicity-examples")
+        evidence = _telling_terms(texts, max_terms)
+        listed, terms = constant(list(evidence), "array<string>"), _terms_sql("words")
+        present = F.transform(_among(terms, evidence), lambda t: F.array_position(listed, t) - 1)
+        cases = distinct_cases(texts.select(present.alias("terms"), "labels", "fold"), max_rows)
+
+        # Scaling a term by its evidence makes the lasso prefer well-attested ones (Zou, 2006).
+        strengths, strongest = np.array(list(evidence.values())), np.zeros(len(cases))
+        features = Features.indicators(cases["terms"], len(evidence))
+        np.maximum.at(strongest, features.rows, strengths[features.columns])
+        features = features._replace(values=strengths[features.columns] ** 2).with_column(strongest)
+
+        scales, links = dict(zip(evidence, (strengths**2).tolist())), {}
         counts, fold_numbers = cases["count"].to_numpy(), cases["fold"].to_numpy()
         targets = np.reshape(cases["labels"].to_pylist(), (-1, len(categories))).T
         for category, target in zip(categories, targets):
-            links[category] = Link.of(fit_lasso(features, target, counts, penalty), vocabulary)
+            links[category] = Link.of(fit_lasso(features, target, counts, penalty), scales)
             if len(links) < len(categories):
                 unseen = out_of_fold(features, target, counts, fold_numbers, penalty)
                 features = features.with_column(unseen)
-        return cls(links)
+        return cls(evidence, links)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``probabilities``, a struct with a field for each category."""
-        vocabulary = {word for link in self.links.values() for word in link.word_weights}
 
-        def run_chain(words: Column) -> Column:
-            chain = F.array().cast("array<double>")
+        def run_chain(terms: Column) -> Column:
+            signals = F.array(F.zeroifnull(F.array_max(_values(terms, self.evidence))))
             for link in self.links.values():
-                chain = let(chain, lambda earlier: link.extend(words, earlier))
-            return chain
+                signals = let(signals, lambda so_far: link.extend(terms, so_far))
+            return signals
 
-        def named(chain: Column) -> Column:
-            return F.struct(*[chain[place].alias(name) for place, name in enumerate(self.links)])
+        def named(signals: Column) -> Column:
+            return F.struct(*[signals[at].alias(name) for at, name in enumerate(self.links, 1)])
 
-        chain = let(_known_words(_WORDS_SQL, vocabulary), run_chain)
+        chain = let(_among(_terms_sql(_WORDS_SQL), self.evidence), run_chain)
         return docs.withColumn("probabilities", let(chain, named))
 
 
@@ -135,7 +143,7 @@ def fit_from_overall_label(
     """
     sample = labelled_sample(docs, labels, ["toxic"], max_rows)
     categories = {
-        name: (F.col("toxic") == 1) & (F.size(_known_words(_WORDS_SQL, words)) > 0)
+        name: (F.col("toxic") == 1) & (F.size(_among(_WORDS_SQL, words)) > 0)
         for name, words in cues.items()
     }
     examples = sample.withColumns(categories)
@@ -153,20 +161,34 @@ def out_of_fold(
     return predicted
 
 
-def _known_words(words_sql: str, vocabulary: Sequence[str] | set[str]) -> Column:
-    is_known = in_list_sql("word", vocabulary)
-    return F.array_distinct(F.expr(f"filter({words_sql}, word -> {is_known})"))
+def _terms_sql(words_sql: str) -> str:
+    """Each word and its first five, six and seven letters, which carry over to its relatives."""
+    beginnings = "array(word, left(word, 5), left(word, 6), left(word, 7))"
+    return f"flatten(transform({words_sql}, word -> {beginnings}))"
 
 
-def _telling_words(texts: DataFrame, max_words: int) -> list[str]:
-    """Words ranked by how many standard deviations their flagged texts lie above chance."""
-    flagged = F.array_max("labels")
-    rate = texts.agg(F.avg(flagged)).first()[0] or 0.0
-    counts = (
-        texts.select(F.explode("words").alias("word"), flagged.alias("flagged"))
-        .groupBy("word")
-        .agg(F.count("*").alias("n"), F.sum("flagged").alias("n_flagged"))
+def _among(terms_sql: str, vocabulary: Collection[str]) -> Column:
+    is_listed = in_list_sql("term", vocabulary)
+    return F.array_distinct(F.expr(f"filter({terms_sql}, term -> {is_listed})"))
+
+
+def _values(terms: Column, by_term: dict[str, float]) -> Column:
+    table = constant(by_term, "map<string, double>")
+    return F.transform(terms, lambda term: F.zeroifnull(F.try_element_at(table, term)))
+
+
+def _telling_terms(texts: DataFrame, max_terms: int) -> dict[str, float]:
+    """The terms with the most evidence, of those that occur mostly in flagged texts."""
+    term = F.explode(F.array_distinct(F.expr(_terms_sql("words")))).alias("term")
+    n_texts, n_flagged = F.count("*"), F.sum("flagged")
+    telling = (
+        texts.select(term, F.array_max("labels").alias("flagged"))
+        .groupBy("term")
+        .agg(
+            (n_flagged / (n_texts + _PRIOR_CLEAN_TEXTS)).alias("evidence"),
+            ((n_flagged > 1) & (2 * n_flagged > n_texts)).alias("is_telling"),
+        )
+        .where("is_telling")
+        .drop("is_telling")
     )
-    excess = (F.col("n_flagged") - rate * F.col("n")) / F.sqrt("n")
-    telling = counts.where((F.col("n_flagged") > 1) & (2 * F.col("n_flagged") > F.col("n")))
-    return [row.word for row in telling.orderBy(excess.desc(), "word").limit(max_words).collect()]
+    return dict(telling.orderBy(F.desc("evidence"), "term").limit(max_terms).collect())
