@@ -14,15 +14,21 @@ corpus order falls apart into small pieces that tasks build independently:
 2. Spark sorts these hashes, without any text. A context that occurs twice is repeated as a whole,
    and one with a trigger of its own not at all. Copies of the others go on as one entry.
 3. Tasks sort the dictionary and the parse of those entries, and combine the two orders.
+
+A passage that very many texts share gives one trigger more contexts than a task can hold. So the
+entries are cut into ranges, first by what follows the trigger and then by what precedes it. Only
+the bytes that an entry shares with an edge of its range can match beyond it, and the few strings
+that are left of those after both passes are counted one by one.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -35,12 +41,10 @@ from starsift.llm.batches import (
     ranges,
     runs,
     slices,
-    whole_groups,
 )
 from starsift.llm.documents import row_key, text_or_empty
 from starsift.llm.suffixes import suffix_ranks
-from starsift.operators.lookup import lookup_join
-from starsift.storage import checkpoint, scratch_table
+from starsift.storage import scratch_table
 
 MIN_BYTES = 200
 MAX_CONTEXTS = 10_000
@@ -50,6 +54,8 @@ _SCRAMBLER = np.uint64(0x9E3779B97F4A7C15)
 _KEY = ["doc_id", "text_hash"]
 # The strings of a phrase start at the bytes ``first`` to ``last``, where its trigger starts.
 _STARTS = "doc_id bigint, text_hash bigint, first int, last int"
+# A row without a context is a run of starts whose strings are known to be repeated.
+_ENTRIES = f"{_STARTS}, trigger bigint, context binary, side binary"
 
 
 def remove_repeats(
@@ -60,10 +66,8 @@ def remove_repeats(
     Every row gets ``n_bytes``, the maximal ``removed`` ranges of its UTF-8 bytes, and the ``kept``
     bytes, which may begin or end inside a character. All occurrences go, also overlapping ones
     and those in a repeated row. Strings never cross texts, so null, empty and short texts lose
-    nothing. Whole contexts are told apart by two 64-bit hashes.
-
-    A trigger with more than ``max_contexts`` different contexts would overload its task, so Spark
-    counts the strings of those contexts one by one, with the same result.
+    nothing. Whole contexts are told apart by two 64-bit hashes. A task sorts ``max_contexts`` of
+    them at a time, which bounds its memory and does not affect the result.
     """
     parser = PrefixFreeParser(min_bytes)
     data = text_or_empty().cast("binary").alias("data")
@@ -74,16 +78,14 @@ def remove_repeats(
 
     # Both joins with the texts read this one exchange.
     texts = texts.repartition("row_key")
-    starts = phrases.where("is_repeated").select(*_KEY, "first", "last")
-    undecided = phrases.where("trigger IS NOT NULL")
-    contexts = _with_bytes(undecided, texts, min_bytes)
-    crowded = checkpoint(undecided.groupBy("trigger").count().where(F.col("count") > max_contexts))
-    if not crowded.isEmpty():
-        contexts = lookup_join(contexts, crowded, "trigger", "left")
-        starts = starts.union(_count_strings(contexts.where("count IS NOT NULL"), min_bytes))
-        contexts = contexts.where("count IS NULL").drop("count")
-    dealt = contexts.repartition("trigger").sortWithinPartitions("trigger")
-    starts = starts.union(dealt.mapInArrow(parser.repeated_starts, _STARTS))
+    entries = _with_bytes(phrases.where("trigger IS NOT NULL"), texts, parser)
+    for by_tail in (True, False):
+        ranged = entries.repartitionByRange("trigger", "side", *_KEY)
+        entries = ranged.sortWithinPartitions("trigger", "side").mapInArrow(
+            partial(parser.sort_ranges, max_contexts, by_tail), _ENTRIES
+        )
+    whole = phrases.where("is_repeated").select(*_KEY, "first", "last")
+    starts = whole.union(_settle_strings(entries, min_bytes))
 
     marked = texts.join(_by_document(starts, "first", "last"), "row_key", "left")
     schema = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>"
@@ -136,29 +138,17 @@ class PrefixFreeParser:
                 .append_column("context", _hashes(data, firsts, ends))
             )
 
-    def repeated_starts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The runs of starts whose neighbour in corpus order has the same ``min_bytes``."""
-        for batch in whole_groups(batches, "trigger"):
-            firsts = batch["first"].to_numpy()
-            sizes = batch["last"].to_numpy() - firsts + 1
-            rows = np.repeat(np.arange(len(batch)), sizes)
-            steps = ranges(np.zeros_like(sizes), sizes)
-            heads, triggers, tails = self._divide(batch["context"], sizes - 1)
-            phrase_ranks = _dictionary_ranks(heads, triggers, sizes)
-            parse = _ParseOrder(tails)
-
-            order = np.argsort(phrase_ranks << 32 | parse.ranks[rows])
-            same_suffix = np.flatnonzero(np.diff(phrase_ranks[order]) == 0)
-            lower, upper = order[same_suffix], order[same_suffix + 1]
-            in_phrase = sizes[rows[lower]] - 1 - steps[lower] + self.trigger_bytes
-            alike = in_phrase + parse.shared_bytes(rows[lower], rows[upper]) >= self.min_bytes
-
-            is_repeated = np.zeros(len(rows), bool)
-            is_repeated[lower[alike]] = is_repeated[upper[alike]] = True
-            begins, lengths = runs(rows, is_repeated)
-            begins, lengths = begins[is_repeated[begins]], lengths[is_repeated[begins]]
-            run_firsts = firsts[rows[begins]] + steps[begins]
-            yield _starts(batch, rows[begins], run_firsts, run_firsts + lengths - 1)
+    def sort_ranges(
+        self, max_contexts: int, by_tail: bool, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """The runs that repeat within each range of entries, and what might match beyond it."""
+        for batch in batches:
+            yield batch.filter(batch["context"].is_null())
+            batch = batch.filter(batch["context"].is_valid())
+            for start in range(0, len(batch), max_contexts):
+                entries = batch.slice(start, max_contexts)
+                yield self._repeated_runs(entries)
+                yield self._reaching_an_edge(entries, by_tail)
 
     def cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Merge the strings at each text's sorted runs of starts into ranges, and remove those."""
@@ -184,6 +174,52 @@ class PrefixFreeParser:
                 }
             )
 
+    def _repeated_runs(self, entries: pa.RecordBatch) -> pa.RecordBatch:
+        """The runs of starts whose neighbour in corpus order has the same ``min_bytes``."""
+        firsts = entries["first"].to_numpy()
+        sizes = entries["last"].to_numpy() - firsts + 1
+        rows, steps = np.repeat(np.arange(len(entries)), sizes), ranges(np.zeros_like(sizes), sizes)
+        heads, triggers, tails = self._divide(entries["context"], sizes - 1)
+        phrase_ranks, parse = _dictionary_ranks(heads, triggers, sizes), _ParseOrder(tails)
+
+        order = np.argsort(phrase_ranks << 32 | parse.ranks[rows])
+        same_suffix = np.flatnonzero(np.diff(phrase_ranks[order]) == 0)
+        lower, upper = order[same_suffix], order[same_suffix + 1]
+        in_phrase = sizes[rows[lower]] - 1 - steps[lower] + self.trigger_bytes
+        alike = in_phrase + parse.shared_bytes(rows[lower], rows[upper]) >= self.min_bytes
+
+        is_repeated = np.zeros(len(rows), bool)
+        is_repeated[lower[alike]] = is_repeated[upper[alike]] = True
+        begins, lengths = runs(rows, is_repeated)
+        begins, lengths = begins[is_repeated[begins]], lengths[is_repeated[begins]]
+        run_firsts, none = firsts[rows[begins]] + steps[begins], pa.nulls(len(begins), pa.binary())
+        return _entries(entries, rows[begins], run_firsts, run_firsts + lengths - 1, none, none)
+
+    def _reaching_an_edge(self, entries: pa.RecordBatch, by_tail: bool) -> pa.RecordBatch:
+        """The entries with their sorted side cut to what it shares with the first or the last one.
+
+        Those that become equal were found repeated in this range, so one of them stands for all.
+        """
+        triggers, (sides, offsets) = entries["trigger"].to_numpy(), flat_bytes(entries["side"])
+        shared = np.where(triggers[1:] == triggers[:-1], _shared_with_next(sides, offsets), -1)
+        with_first = np.minimum.accumulate(np.append(offsets[1], shared))
+        with_last = np.minimum.accumulate(np.append(shared, offsets[-1] - offsets[-2])[::-1])[::-1]
+        reach = np.maximum(with_first, with_last)
+        surplus = np.diff(offsets) - reach
+
+        data, offsets = flat_bytes(entries["context"])
+        sizes = np.diff(offsets) - surplus
+        rows = np.flatnonzero((reach >= 0) & (sizes >= self.min_bytes))
+        skipped = 0 if by_tail else surplus[rows]
+        starts, sizes = offsets[rows] + skipped, sizes[rows]
+        firsts = entries["first"].to_numpy()[rows] + skipped
+        lasts = entries["last"].to_numpy()[rows]
+        contexts = binary_array(data[ranges(starts, sizes)], offsets_of(sizes))
+        backwards = -ranges(1 - starts - (lasts - firsts), lasts - firsts)
+        heads = binary_array(data[backwards], offsets_of(lasts - firsts))
+        distinct = np.unique(contexts.dictionary_encode().indices, return_index=True)[1]
+        return _entries(entries, rows, firsts, lasts, contexts, heads).take(distinct)
+
     def _divide(self, contexts: pa.Array, head_sizes: np.ndarray) -> list[pa.Array]:
         """The bytes of each context before its trigger, in it and after it."""
         data, offsets = flat_bytes(contexts)
@@ -219,12 +255,7 @@ class _ParseOrder:
     def __init__(self, tails: pa.Array):
         order = pc.sort_indices(tails)
         self.ranks = np.argsort(order.to_numpy())
-        data, offsets = flat_bytes(tails.take(order))
-        sizes = np.diff(offsets)
-        filled = np.arange(sizes.max() + 1) < sizes[:, None]
-        table = np.zeros(filled.shape, np.uint8)
-        table[filled] = data
-        shared = np.argmin((table[:-1] == table[1:]) & filled[:-1] & filled[1:], axis=1)
+        shared = _shared_with_next(*flat_bytes(tails.take(order)))
         # Row k holds the least that 2**k consecutive pairs of neighbours share.
         minima = [shared]
         for level in range(len(shared).bit_length()):
@@ -238,6 +269,15 @@ class _ParseOrder:
         return np.minimum(self._minima[level, low], self._minima[level, high - (1 << level)])
 
 
+def _shared_with_next(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The length of the common prefix of each pair of consecutive short strings."""
+    sizes = np.diff(offsets)
+    filled = np.arange(sizes.max() + 1) < sizes[:, None]
+    table = np.zeros(filled.shape, np.uint8)
+    table[filled] = data
+    return np.argmin((table[:-1] == table[1:]) & filled[:-1] & filled[1:], axis=1)
+
+
 def _triage(texts: DataFrame, parser: PrefixFreeParser) -> DataFrame:
     """The phrases whose context ``is_repeated``, and with their ``trigger`` those to be sorted.
 
@@ -273,14 +313,17 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         )
 
 
-def _with_bytes(phrases: DataFrame, texts: DataFrame, min_bytes: int) -> DataFrame:
-    """Each phrase with the bytes of its ``context``."""
+def _with_bytes(phrases: DataFrame, texts: DataFrame, parser: PrefixFreeParser) -> DataFrame:
+    """Each phrase as an entry with its ``context``, whose ``side`` is what follows the trigger."""
     wanted = texts.join(_by_document(phrases, "first", "last", "trigger"), "row_key")
-    length = F.col("last") - F.col("first") + min_bytes
-    context = F.substring("data", F.col("first") + 1, length).alias("context")
-    return wanted.select("row_key.*", "data", F.inline("phrases")).select(
-        *_KEY, "first", "last", "trigger", context
-    )
+
+    def bytes_from(start: Column) -> Column:
+        return F.substring("data", start + 1, F.col("last") + parser.min_bytes - start)
+
+    context = bytes_from(F.col("first")).alias("context")
+    tail = bytes_from(F.col("last") + parser.trigger_bytes).alias("side")
+    each = wanted.select("row_key.*", "data", F.inline("phrases"))
+    return each.select(*_KEY, "first", "last", "trigger", context, tail)
 
 
 def _by_document(phrases: DataFrame, *fields: str) -> DataFrame:
@@ -289,15 +332,38 @@ def _by_document(phrases: DataFrame, *fields: str) -> DataFrame:
     return keyed.distinct().groupBy("row_key").agg(in_order.alias("phrases"))
 
 
-def _count_strings(contexts: DataFrame, min_bytes: int) -> DataFrame:
-    """The starts, each as a run of one, whose string occurs more than once in these contexts."""
-    steps = F.explode(F.sequence(F.lit(0), F.length("context") - min_bytes)).alias("step")
-    string = F.struct("trigger", F.xxhash64(F.substring("context", F.col("step") + 1, min_bytes)))
-    start = (F.col("first") + F.col("step")).alias("start")
-    strings = contexts.select("*", steps).select(*_KEY, start, string.alias("string"))
-    strings = scratch_table(strings, "crowded-strings")
-    repeated = checkpoint(strings.groupBy("string").count().where("count > 1"))
-    return strings.join(repeated, "string", "left_semi").select(*_KEY, "start", "start")
+def _settle_strings(entries: DataFrame, min_bytes: int) -> DataFrame:
+    """The known runs, and as runs of one the starts of strings that occur in several entries."""
+    is_run, start = F.col("context").isNull(), F.col("first") + F.zeroifnull("step")
+    steps = F.explode_outer(F.sequence(F.lit(0), F.length("context") - min_bytes)).alias("step")
+    string = F.xxhash64(F.substring("context", F.col("step") + 1, min_bytes))
+    strings = entries.select("*", steps).select(
+        *_KEY,
+        start.alias("first"),
+        F.when(is_run, F.col("last")).otherwise(start).alias("last"),
+        is_run.alias("is_run"),
+        "trigger",
+        F.when(is_run, F.xxhash64(*_KEY, "first")).otherwise(string).alias("string"),
+    )
+    copies = F.count("*").over(Window.partitionBy("trigger", "string"))
+    repeated = strings.withColumn("copies", copies).where("is_run OR copies > 1")
+    return repeated.select(*_KEY, "first", "last")
+
+
+def _entries(
+    batch: pa.RecordBatch,
+    rows: np.ndarray,
+    firsts: np.ndarray,
+    lasts: np.ndarray,
+    contexts: pa.Array,
+    sides: pa.Array,
+) -> pa.RecordBatch:
+    return (
+        _starts(batch, rows, firsts, lasts)
+        .append_column("trigger", batch["trigger"].take(rows))
+        .append_column("context", contexts)
+        .append_column("side", sides)
+    )
 
 
 def _starts(
