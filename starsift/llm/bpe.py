@@ -1,22 +1,21 @@
 """Byte-level BPE over Arrow batches: texts to token ids with offsets, and back.
 
 The ``tokenizers`` library works on characters, so every byte stands as one printable character
-(Radford et al., 2019), and decoding reverses that table. Words repeat, so each slice of a batch
-hands the library only its distinct words and copies their tokens into place.
+(Radford et al., 2019), and decoding reverses that table. Words repeat, so a task hands the library
+only those that it has not met yet, and copies the tokens of the others into place.
 """
 
 import base64
 import itertools
 import os
 from dataclasses import dataclass
-from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
@@ -26,8 +25,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # The pattern whose matches the rank files encode one by one.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-_SLICE_BYTES = 8 << 20
-_WORDS_PER_CALL = 2048
+_MAX_REMEMBERED_BYTES = 32 << 20
+_WORDS_PER_CALL = 256
 
 
 def byte_characters() -> str:
@@ -60,9 +59,11 @@ class BytePairCodec:
         No string is special. With ``offsets``, ``token_starts`` and ``token_ends`` give each
         token's code points; tokens that divide a character each cover all of it.
         """
-        names = ["token_ids", "token_starts", "token_ends"] if offsets else ["token_ids"]
-        schema = ", ".join(f"{name} array<int>" for name in names)
-        return map_texts(docs, partial(self._encode, offsets), schema, slice_bytes=_SLICE_BYTES)
+        encoder = _Encoder(self)
+        if not offsets:
+            return map_texts(docs, lambda texts: [encoder.ids(texts)], "token_ids array<int>")
+        schema = "token_ids array<int>, token_starts array<int>, token_ends array<int>"
+        return map_texts(docs, encoder.ids_and_offsets, schema)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add the ``decoded_bytes`` and ``decoded_text`` of ``token_ids``.
@@ -71,54 +72,89 @@ class BytePairCodec:
         a cut sequence leaves incomplete becomes U+FFFD in the text. A null list or id has no
         bytes, and an id outside the vocabulary is an error.
         """
-        token_bytes = self.token_bytes
 
         @F.arrow_udf("binary")
         def join_tokens(id_lists: pa.Array) -> pa.Array:
-            table, pieces = token_bytes.value, []
-            for ids in id_lists:
-                tokens = table.take(ids.values.drop_null()) if ids.is_valid else table[:0]
-                pieces.append(flat_bytes(tokens)[0].tobytes())
-            return pa.array(pieces, pa.binary())
+            return self._join_tokens(id_lists)
 
         decoded = encoded.withColumn("decoded_bytes", join_tokens("token_ids"))
         return decoded.withColumn(
             "decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string"))
         )
 
-    def _encode(self, with_offsets: bool, texts: pa.Array) -> list[pa.Array]:
-        data, text_offsets = flat_bytes(texts)
-        word_offsets = _word_offsets(data, text_offsets)
-        words = binary_array(data, word_offsets).dictionary_encode()
-        sizes = pc.binary_length(self.token_bytes.value).to_numpy()
-        by_word = self._encode_words(words.dictionary, sizes).take(words.indices)
-        ids = by_word.flatten().to_numpy()
-        token_offsets = by_word.offsets.to_numpy()[np.searchsorted(word_offsets, text_offsets)]
-        columns = [ids]
-        if with_offsets:
-            columns += _code_point_spans(data, text_offsets, sizes[ids], token_offsets)
-        return [list_array(values, token_offsets) for values in columns]
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Encode and decode in one pass: ``token_ids``, ``packed_ids`` and ``decoded_bytes``.
+
+        Packed ids are little-endian unsigned 32-bit integers, the form that training loaders map.
+        """
+        encoder = _Encoder(self)
 
-    def _encode_words(self, words: pa.Array, token_sizes: np.ndarray) -> pa.ListArray:
-        strings, ids = words.cast(pa.string()).to_pylist(), []
-        for start in range(0, len(strings), _WORDS_PER_CALL):
-            some = strings[start : start + _WORDS_PER_CALL]
-            ids += self.tokenizer.value.encode(some, is_pretokenized=True).ids
-        ids = np.array(ids, np.int32)
-        # Tokens cover the bytes without gaps, so their sizes tell where each word's tokens begin.
-        return list_array(ids, np.searchsorted(offsets_of(token_sizes[ids]), flat_bytes(words)[1]))
+        def there_and_back(texts: pa.Array) -> list[pa.Array]:
+            ids = encoder.ids(texts)
+            packed = binary_array(ids.values.to_numpy().astype("<u4"), 4 * ids.offsets.to_numpy())
+            return [ids, packed, self._join_tokens(ids)]
 
+        schema = "token_ids array<int>, packed_ids binary, decoded_bytes binary"
+        return map_texts(docs, there_and_back, schema)
 
-def packed(token_ids: Column | str) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the form that training loaders map."""
+    def _join_tokens(self, id_lists: pa.Array) -> pa.Array:
+        table, pieces = self.token_bytes.value, []
+        for ids in id_lists:
+            tokens = table.take(ids.values.drop_null()) if ids.is_valid else table[:0]
+            pieces.append(flat_bytes(tokens)[0].tobytes())
+        return pa.array(pieces, pa.binary())
 
-    @F.arrow_udf("binary")
-    def pack(id_lists: pa.Array) -> pa.Array:
-        lengths = id_lists.value_lengths().fill_null(0).to_numpy()
-        ids = id_lists.flatten().to_numpy().astype("<i4", copy=False)
-        return binary_array(ids, 4 * offsets_of(lengths))
 
-    return pack(token_ids)
+class _Encoder:
+    """One task's encoder, which remembers the tokens of a bounded number of words."""
+
+    def __init__(self, codec: BytePairCodec):
+        self._codec = codec
+        self._words, self._tokens = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+
+    def ids(self, texts: pa.Array) -> pa.ListArray:
+        data, text_offsets = flat_bytes(texts)
+        is_cut = _safe_cuts(data)
+        is_cut[text_offsets] = True
+        word_offsets = np.flatnonzero(is_cut)
+        words = binary_array(data, word_offsets).dictionary_encode()
+        by_word = self._look_up(words.dictionary).take(words.indices)
+        token_offsets = by_word.offsets.to_numpy()[np.searchsorted(word_offsets, text_offsets)]
+        return list_array(by_word.flatten(), token_offsets)
+
+    def ids_and_offsets(self, texts: pa.Array) -> list[pa.Array]:
+        ids, (data, text_offsets) = self.ids(texts), flat_bytes(texts)
+        token_offsets, cuts = ids.offsets.to_numpy(), self._byte_offsets(ids.values)
+        characters_begun = offsets_of(data & 0xC0 != 0x80)
+        earlier = np.repeat(characters_begun[text_offsets[:-1]], np.diff(token_offsets))
+        edges = characters_begun[cuts[:-1] + 1] - 1 - earlier, characters_begun[cuts[1:]] - earlier
+        return [ids, *[list_array(edge.astype(np.int32), token_offsets) for edge in edges]]
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The tokens of each of these distinct words."""
+        places = pc.index_in(self._words, words)
+        known = places.drop_null().to_numpy()
+        new = np.setdiff1d(np.arange(len(words)), known, assume_unique=True)
+        recalled, encoded = self._tokens.filter(places.is_valid()), self._encode(words.take(new))
+        if self._words.nbytes + self._tokens.nbytes < _MAX_REMEMBERED_BYTES:
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+            self._tokens = pa.concat_arrays([self._tokens, encoded])
+        return pa.concat_arrays([recalled, encoded]).take(np.argsort(np.append(known, new)))
+
+    def _encode(self, words: pa.Array) -> pa.ListArray:
+        """Words share a call to the library as long as the joints between them are safe cuts."""
+        data, offsets = flat_bytes(words)
+        ends_call = ~_safe_cuts(data)[offsets]
+        ends_call[::_WORDS_PER_CALL] = True
+        ids = []
+        for text in binary_array(data, offsets[ends_call]).cast(pa.string()).to_pylist():
+            ids += self._codec.tokenizer.value.encode_batch_fast([text])[0].ids
+        ids = pa.array(ids, pa.int32())
+        return list_array(ids, np.searchsorted(self._byte_offsets(ids), offsets))
+
+    def _byte_offsets(self, ids: pa.Array) -> np.ndarray:
+        """Tokens cover the bytes without gaps, so their sizes tell where each begins."""
+        return offsets_of(pc.binary_length(self._codec.token_bytes.value).take(ids).to_numpy())
 
 
 def _from_ranks(path: Path) -> Tokenizer:
@@ -149,8 +185,8 @@ def _bytes_of_tokens(tokenizer: Tokenizer) -> pa.Array:
     return pa.array([token.translate(to_byte).encode("latin-1") for token in tokens], pa.binary())
 
 
-def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cuts that no match of the split pattern crosses or looks across.
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """A mask of offsets that no match of the split pattern crosses or looks across.
 
     They lie before a space or line feed that follows a visible ASCII character or one from
     U+00C0 to U+07FF, none of which is white space.
@@ -159,16 +195,4 @@ def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = ends_visible[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
-    is_cut[text_offsets] = True
-    return np.flatnonzero(is_cut)
-
-
-def _code_point_spans(
-    data: np.ndarray, text_offsets: np.ndarray, token_sizes: np.ndarray, token_offsets: np.ndarray
-) -> list[np.ndarray]:
-    """The first and the one-past-last code point of each token within its text."""
-    characters_begun = offsets_of(data & 0xC0 != 0x80)
-    in_earlier_texts = np.repeat(characters_begun[text_offsets[:-1]], np.diff(token_offsets))
-    byte_offsets = offsets_of(token_sizes)
-    starts, ends = characters_begun[byte_offsets[:-1] + 1] - 1, characters_begun[byte_offsets[1:]]
-    return [(edge - in_earlier_texts).astype(np.int32) for edge in (starts, ends)]
+    return is_cut

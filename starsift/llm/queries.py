@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm import pii, quality, sharding, toxicity
-from starsift.llm.bpe import BytePairCodec, packed
+from starsift.llm.bpe import BytePairCodec
 from starsift.llm.decontamination import find_contamination
 from starsift.llm.documents import text_or_empty
 from starsift.llm.exact_dedup import DedupStream
@@ -50,13 +50,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of what they decode to."""
     codec = BytePairCodec.load(spark, rank_file)
-    return codec.decode(codec.encode(_texts(spark, data_dir))).select("doc_id", *token_digests())
+    return codec.round_trip(_texts(spark, data_dir)).select("doc_id", *token_digests())
 
 
 def token_digests() -> list[Column]:
     return [
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(packed("token_ids"), 256).alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
     ]
 
