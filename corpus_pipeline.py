@@ -41,9 +41,8 @@ def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids``, with digests of them and of the text that they decode to."""
-    codec = BytePairCodec.load(spark)
-    encoded = codec.encode(spread(docs.select("doc_id", "text")))
-    return codec.decode(encoded).select("doc_id", *token_digests(), "token_ids")
+    encoded = BytePairCodec.load(spark).round_trip(spread(docs.select("doc_id", "text")))
+    return encoded.select("doc_id", *token_digests(), "token_ids")
 
 
 STAGES = [
