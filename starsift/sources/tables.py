@@ -1,7 +1,12 @@
 """The input tables and their declared schemas. Each is ``<name>.parquet`` in a data folder."""
 
+from collections.abc import Mapping
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 REVIEW_CELLS = ("hotel_code", "review_title", "review_text", "rating", "review_date")
 REVIEW_CELLS_SCHEMA = ", ".join(f"{name} string" for name in REVIEW_CELLS)
@@ -41,6 +46,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def small_table(spark: SparkSession, rows: list[Mapping], schema: str) -> DataFrame:
+    """A few records, such as the epochs of a run, as a table of the fields in ``schema``."""
+    table = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema)))
+    return spark.createDataFrame(table, schema).coalesce(1)
+
+
 def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(read_table(spark, folder, name))
 

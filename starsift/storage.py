@@ -4,17 +4,20 @@ Nothing here overwrites or deletes. Output is written under a hidden name and re
 is complete, so a folder that exists is a folder that is finished, and restarts can rely on it.
 """
 
+import json
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+FACTS_FILE = "_facts.json"
+BUCKETS = 64
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -76,7 +79,8 @@ def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFra
     """Write a new Parquet table and return the stored copy."""
     with publishing(df.sparkSession, path) as draft:
         df.write.partitionBy(*partition_by).parquet(draft)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    quoted = ("`{}`".format(name.replace("`", "``")) for name in df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*quoted)
 
 
 def scratch_table(df: DataFrame, name: str) -> DataFrame:
@@ -89,6 +93,43 @@ def store_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -
     return spark.read.parquet(path) if exists(spark, path) else store(build(), path)
 
 
+def write_facts(spark: SparkSession, folder: str, facts: Mapping) -> None:
+    """Record in a folder what its content was made from."""
+    with publishing(spark, f"{folder}/{FACTS_FILE}") as draft:
+        file_system, location = _locate(spark, draft)
+        with closing(file_system.create(location, False)) as stream:
+            stream.write(json.dumps(facts).encode())
+
+
+def read_facts(spark: SparkSession, folder: str) -> dict:
+    """What ``write_facts`` recorded, or nothing."""
+    file_system, location = _locate(spark, f"{folder}/{FACTS_FILE}")
+    if not file_system.exists(location):
+        return {}
+    with closing(file_system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
+def differing_facts(spark: SparkSession, folder: str, facts: Mapping) -> list[str]:
+    """The names of the facts that the folder has recorded otherwise."""
+    stored, given = read_facts(spark, folder), json.loads(json.dumps(facts))
+    return sorted(name for name in stored | given if stored.get(name) != given.get(name))
+
+
+def claim(spark: SparkSession, folder: str, **facts) -> None:
+    """Tie a folder to its inputs and settings, so that a restart never reuses stale results."""
+    if not read_facts(spark, folder):
+        write_facts(spark, folder, facts)
+    elif changed := differing_facts(spark, folder, facts):
+        raise ValueError(f"{folder} was made with other {', '.join(changed)}; choose a new folder")
+
+
+def files_digest(spark: SparkSession, path: str) -> int | None:
+    """A hash of the names, sizes and times of a table's files, none of which is opened."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """A Parquet table that grows by whole ``batch=N`` folders, each written exactly once."""
@@ -120,8 +161,52 @@ class BatchTable:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(self.path)
 
-    def latest(self, *keys: str) -> DataFrame:
-        """One row per key: the one from the last batch that wrote the key."""
-        rows = self.read()
-        values = [name for name in rows.columns if name not in (*keys, "batch")]
-        return rows.groupBy(*keys).agg(*[F.max_by(name, "batch").alias(name) for name in values])
+
+@dataclass(frozen=True, eq=False)
+class KeyedTable:
+    """A Parquet table with one current row per key, which batches of changes keep up to date.
+
+    ``locality`` is a number computed from the key, and rows that share it share a bucket. A batch
+    writes anew, as ``batch=N/bucket=B``, only the buckets that it touches. Each bucket's newest
+    folder is current, so reading costs the same however many batches there have been.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    key: list[str]
+    locality: Column
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> bool:
+        """Insert or replace rows. Returns False if that batch was stored before."""
+        changes = checkpoint(changes)
+        kept = self.read(buckets_of(changes, self.locality)).join(changes, self.key, "left_anti")
+        rows = kept.unionByName(changes).withColumn("bucket", bucket(self.locality))
+        batches = BatchTable(self.spark, self.path, self.schema)
+        return batches.append(rows.hint("rebalance", "bucket"), batch_id, ["bucket"])
+
+    def read(self, buckets: Sequence[int] = range(BUCKETS)) -> DataFrame:
+        folders = self.current_folders(buckets)
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def current_folders(self, buckets: Sequence[int] = range(BUCKETS)) -> list[str]:
+        """The folders that make up the table. The others are history and may be removed."""
+        missing, folders = set(buckets), []
+        for batch_id in reversed(numbered_folders(self.spark, self.path, "batch")):
+            if not missing:
+                break
+            batch = f"{self.path}/batch={batch_id}"
+            found = missing.intersection(numbered_folders(self.spark, batch, "bucket"))
+            folders += [f"{batch}/bucket={number}" for number in sorted(found)]
+            missing -= found
+        return folders
+
+
+def bucket(locality: Column) -> Column:
+    return F.pmod(F.zeroifnull(locality), F.lit(BUCKETS)).cast("int")
+
+
+def buckets_of(rows: DataFrame, locality: Column) -> list[int]:
+    return rows.agg(F.collect_set(bucket(locality))).first()[0]

@@ -253,11 +253,23 @@ def run_scores() -> list[tuple]:
     return rows + rows[::3]
 
 
-def write(folder: Path, **replacements: list[tuple]) -> str:
-    """Write all tables, with other rows for those named."""
+def write(folder: Path, **replacements: list[tuple] | None) -> str:
+    """Write all tables, with other rows for those named; None leaves a table out."""
     folder.mkdir(exist_ok=True)
-    for name, columns in COLUMNS.items():
+    for name in COLUMNS:
         rows = replacements[name] if name in replacements else globals()[name]()
-        table = pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], pa.schema(columns))
-        pq.write_table(table, folder / f"{name}.parquet")
+        if rows is not None:
+            pq.write_table(_table(name, rows), folder / f"{name}.parquet")
     return str(folder)
+
+
+def add_file(data_dir: str, name: str, rows: list[tuple]) -> None:
+    """Add rows to a table that is a folder of files."""
+    folder = Path(data_dir, f"{name}.parquet")
+    folder.mkdir(exist_ok=True)
+    pq.write_table(_table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+
+
+def _table(name: str, rows: list[tuple]) -> pa.Table:
+    columns = COLUMNS[name]
+    return pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], pa.schema(columns))

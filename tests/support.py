@@ -4,8 +4,8 @@ import datetime
 import importlib
 import importlib.util
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
+from contextlib import AbstractContextManager
 
 import duckdb
 import pyarrow as pa
@@ -13,20 +13,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.catalog import jobs
+from starsift.session import configured
 from starsift.sources.tables import SCHEMAS, table_path
 
 
-@contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+def setting(spark: SparkSession, key: str, value: str) -> AbstractContextManager:
+    return configured(spark, {key: value})
 
 
 def stated_results() -> dict[str, str]:
