@@ -9,8 +9,9 @@ DELIVERIES = 3
 def delivery_number(df: DataFrame, time_column: str, deliveries: int = DELIVERIES) -> Column:
     """The number, from 0, of the equally long period in which a row arrived.
 
-    Unlike approximate quantiles, these bounds are the same again after a restart.
+    Unlike approximate quantiles, these bounds are the same again after a restart. A row without
+    a time belongs to the first period.
     """
     seconds = F.unix_seconds(time_column)
     first, last = df.agg(F.zeroifnull(F.min(seconds)), F.zeroifnull(F.max(seconds))).first()
-    return F.floor((seconds - first) * deliveries / (last - first + 1))
+    return F.zeroifnull(F.floor((seconds - first) * deliveries / (last - first + 1)))

@@ -1,36 +1,36 @@
 """Bring a streaming job up to date from the rows that a stored table already holds."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.models.rating_model import Architecture, RatingModel
 from starsift.operators.arrivals import DELIVERIES, delivery_number
 from starsift.plans import inputs
-from starsift.sources.tables import read_spread, read_table, table_path
-from starsift.storage import exists, output_folder, store
+from starsift.sources.tables import SCHEMAS, read_table, spread, table_path
+from starsift.storage import BatchTable, claim, output_folder
 from starsift.streaming import jobs
+from starsift.streaming.files import follow, resume
 
 
-def backfill(job: jobs.StreamJob, data_dir: str, batches: int = DELIVERIES) -> DataFrame:
-    """Feed the job its whole source table in about that many batches; safe to run again.
+def backfill(job: jobs.StreamJob, data_dir: str, batch_bytes: int | None = None) -> DataFrame:
+    """Feed the job every file of its source table that it has not had yet; safe to run again.
 
-    A table of several files is streamed where it lies. A stream cannot divide a file, so any
-    other table is delivered to an inbox in parts, in time order, with a restart after each.
+    An intake stream keeps track of the files and takes ``batch_bytes`` of them at a time. A stream
+    cannot divide a file, so the intake hands their rows on in parts, in time order, through an
+    inbox. Files may be added to the table but not changed. To follow a table in place, whole files
+    at a time and without that copy, start the job on it directly, in a folder of its own.
     """
-    table = read_table(job.spark, data_dir, job.source)
-    n_files = len(table.inputFiles())
-    if n_files >= batches:
-        source = table_path(data_dir, job.source)
-        job.start(source, files_per_batch=math.ceil(n_files / batches)).awaitTermination()
-        return job.result()
-
-    history, inbox = read_spread(job.spark, data_dir, job.source), f"{job.folder}/inbox"
-    delivery = delivery_number(table, job.arrival_column, batches)
-    for number in range(batches):
-        if not exists(job.spark, f"{inbox}/delivery-{number}"):
-            store(history.where(delivery == number), f"{inbox}/delivery-{number}")
-        job.start(inbox).awaitTermination()
+    spark, source, schema = job.spark, table_path(data_dir, job.source), SCHEMAS[job.source]
+    intake, inbox = f"{job.folder}/intake", BatchTable(spark, f"{job.folder}/inbox", schema)
+
+    def deliver(rows: DataFrame, batch_id: int) -> None:
+        delivery, rows = delivery_number(rows, job.arrival_column), spread(rows)
+        for number in range(DELIVERIES):
+            inbox.append(rows.where(delivery == number), batch_id * DELIVERIES + number)
+            job.start(inbox.path).awaitTermination()
+
+    claim(spark, intake, source=source)
+    files = follow(spark, source, schema, batch_bytes)
+    resume(files.writeStream.foreachBatch(deliver), intake).awaitTermination()
     return job.result()
 
 

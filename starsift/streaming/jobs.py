@@ -10,9 +10,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import ClassVar
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -26,7 +26,11 @@ from starsift.operators.schedule import current_rates, latest_epochs
 from starsift.operators.text import TextRules, token_rows
 from starsift.operators.vocabulary import RARE_COUNT
 from starsift.sources.tables import REVIEW_CELLS, REVIEW_CELLS_SCHEMA, SCHEMAS
-from starsift.storage import BatchTable, checkpoint
+from starsift.storage import BatchTable, KeyedTable, bucket, buckets_of, checkpoint, claim
+from starsift.streaming.files import follow, resume
+
+_RUNS_PER_BUCKET = 1024
+_MAX_HOT_KEYS = 10_000
 
 
 @dataclass
@@ -40,15 +44,15 @@ class StreamJob(ABC):
     folder: str
 
     def start(
-        self, inbox: str, interval: str | None = None, files_per_batch: int | None = None
+        self, inbox: str, interval: str | None = None, batch_bytes: int | None = None
     ) -> StreamingQuery:
-        """Go on from the checkpoint: every ``interval``, or else once over the files there now."""
-        reader = self.spark.readStream.schema(SCHEMAS[self.source])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        writer = self._writer(reader.parquet(inbox, recursiveFileLookup=True))
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
+        """Go on from the checkpoint: every ``interval``, or else once over the files there now.
+
+        A folder follows one inbox for life; another would deliver its rows a second time.
+        """
+        claim(self.spark, self.folder, inbox=inbox)
+        rows = follow(self.spark, inbox, SCHEMAS[self.source], batch_bytes)
+        return resume(self._writer(rows), self.folder, interval)
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -61,6 +65,9 @@ class StreamJob(ABC):
     def _table(self, name: str, schema: str) -> BatchTable:
         return BatchTable(self.spark, f"{self.folder}/{name}", schema)
 
+    def _keyed_table(self, name: str, schema: str, key: list[str], locality: Column) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, locality)
+
 
 class WorkbookStream(StreamJob):
     """Appends the rows of each uploaded workbook once, and quarantines unreadable ones."""
@@ -86,15 +93,24 @@ class CorpusStream(StreamJob):
 
     rules: TextRules
 
-    def result(self) -> DataFrame:
+    @property
+    def corpus(self) -> BatchTable:
         schema = f"{REVIEW_CELLS_SCHEMA}, review_id bigint, processed_text string"
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/corpus")
+        return self._table("corpus", schema)
+
+    def result(self) -> DataFrame:
+        return self.corpus.read().drop("batch")
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         corpus = self.rules.tokenize(_first_arrivals(rows)).select(
             *REVIEW_CELLS, "review_id", joined(F.col("tokens")).alias("processed_text")
         )
-        return corpus.writeStream.format("parquet").option("path", f"{self.folder}/corpus")
+        return corpus.writeStream.foreachBatch(self._append)
+
+    def _append(self, reviews: DataFrame, batch_id: int) -> None:
+        if not self.corpus.append(reviews, batch_id):
+            # A batch that is run again after a crash must still pass through the state stores.
+            reviews.write.format("noop").mode("append").save()
 
 
 @dataclass
@@ -107,11 +123,11 @@ class WordCountStream(StreamJob):
     rare_count: int = RARE_COUNT
 
     @property
-    def counts(self) -> BatchTable:
-        return self._table("word_counts", "word string, n bigint")
+    def counts(self) -> KeyedTable:
+        return self._keyed_table("word_counts", "word string, n bigint", ["word"], F.ascii("word"))
 
     def result(self) -> DataFrame:
-        return self.counts.latest("word").where(F.col("n") > self.rare_count)
+        return self.counts.read().where(F.col("n") > self.rare_count)
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         words = token_rows(self.rules.tokenize(_first_arrivals(rows)))
@@ -152,17 +168,18 @@ class ConfusionStream(StreamJob):
     source, arrival_column = "run_scores", "scored_at"
 
     @property
-    def counts(self) -> BatchTable:
+    def counts(self) -> KeyedTable:
         schema = "score_date date, true_rating int, predicted_rating int, n bigint"
-        return self._table("confusion_counts", schema)
+        key = ["score_date", "true_rating", "predicted_rating"]
+        return self._keyed_table("confusion_counts", schema, key, F.year("score_date"))
 
     def result(self) -> DataFrame:
-        return self.counts.latest("score_date", "true_rating", "predicted_rating")
+        return self.counts.read()
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        key = ["run_id", "review_id"]
-        dated = rows.withColumn("score_date", utc_date(F.col("scored_at")))
-        predictions = _once_per_key(as_predictions(dated, *key, "score_date"), key)
+        key = F.concat_ws(":", "run_id", "review_id")
+        dated = rows.withColumns({"key": key, "score_date": utc_date(F.col("scored_at"))})
+        predictions = _once_per_key(as_predictions(dated, "key", "score_date"), "key")
         return _changes_to(self.counts, confusion_counts(predictions, ["score_date"]))
 
 
@@ -171,7 +188,8 @@ class LearningRateStream(StreamJob):
     """Keeps each run's current rate.
 
     A late or repeated epoch can change every rate after it, so the losses are kept in a table,
-    and the runs that a batch touches are worked out again from there.
+    and the runs that a batch touches are worked out again from there. Runs under way have
+    neighbouring ids and so share a bucket, and a batch reads only the buckets that it touches.
     """
 
     source, arrival_column = "epoch_logs", "logged_at"
@@ -181,56 +199,56 @@ class LearningRateStream(StreamJob):
     @property
     def history(self) -> BatchTable:
         schema = "run_id bigint, epoch int, logged_at timestamp, loss double, val_loss double"
-        return self._table("history", schema)
+        return self._table("history", f"{schema}, bucket int")
 
     @property
-    def rates(self) -> BatchTable:
+    def rates(self) -> KeyedTable:
         schema = "run_id bigint, last_epoch int, learning_rate double, n_decays int, n_spikes int"
-        return self._table("rates", schema)
+        return self._keyed_table("rates", schema, ["run_id"], _run_range())
 
     def result(self) -> DataFrame:
-        return self.rates.latest("run_id")
+        return self.rates.read()
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         losses = rows.select("run_id", "epoch", "logged_at", "loss", "val_loss")
         return losses.writeStream.foreachBatch(self._revise)
 
     def _revise(self, logs: DataFrame, batch_id: int) -> None:
-        self.history.append(latest_epochs(logs), batch_id)
-        # Runs under way have neighbouring ids, so this range lets Parquet skip the finished ones.
-        in_range = F.col("run_id").between(*logs.agg(F.min("run_id"), F.max("run_id")).first())
-        touched = self.runs.where(in_range).join(logs.select("run_id").distinct(), "run_id")
-        history = self.history.read().where(in_range)
-        self.rates.append(current_rates(history, checkpoint(touched)), batch_id)
+        epochs = latest_epochs(logs).withColumn("bucket", bucket(_run_range()))
+        self.history.append(epochs.hint("rebalance", "bucket"), batch_id, ["bucket"])
+        touched = self.runs.join(logs.select("run_id").distinct(), "run_id")
+        history = self.history.read().where(F.col("bucket").isin(buckets_of(logs, _run_range())))
+        self.rates.upsert(current_rates(history, checkpoint(touched)), batch_id)
+
+
+def _run_range() -> Column:
+    return F.expr(f"run_id DIV {_RUNS_PER_BUCKET}")
 
 
 def _first_arrivals(reviews: DataFrame) -> DataFrame:
     """The complete reviews whose five cells have not been seen in this or any earlier batch."""
     complete = complete_rows(reviews, REVIEW_CELLS).select("review_id", *REVIEW_CELLS)
     keyed = complete.withColumn("fingerprint", fingerprint(REVIEW_CELLS))
-    return _once_per_key(keyed, ["fingerprint"])
+    return _once_per_key(keyed, "fingerprint")
 
 
-def _once_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
+def _once_per_key(rows: DataFrame, key: str) -> DataFrame:
     """Streaming ``dropDuplicates``, behind the map-side step that it lacks.
 
     Without that step, every copy of a much-repeated row would be sent to one and the same task.
+    Each task remembers the keys that it has lately seen repeated; only keys reach Python.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            repeated = pa.array(batch.select(key).to_pandas().duplicated())
-            yield batch.filter(pc.invert(repeated))
+    @F.pandas_udf("boolean")
+    def is_new_to_task(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        hot = np.empty(0, object)
+        for keys in batches:
+            seen = keys.duplicated() | keys.isin(hot)
+            hot = pd.unique(np.append(keys[seen].to_numpy(), hot))[:_MAX_HOT_KEYS]
+            yield ~seen
 
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(key)
+    return rows.where(is_new_to_task.asNondeterministic()(key)).dropDuplicates([key])
 
 
-def _changes_to(table: BatchTable, totals: DataFrame) -> DataStreamWriter:
-    """Store only the totals that each batch changes; ``table.latest`` reads them back."""
-
-    def write(changed: DataFrame, batch_id: int) -> None:
-        if not table.append(changed, batch_id):
-            # A batch that is run again after a crash must still pass through the state stores.
-            changed.write.format("noop").mode("append").save()
-
-    return totals.writeStream.outputMode("update").foreachBatch(write)
+def _changes_to(table: KeyedTable, totals: DataFrame) -> DataStreamWriter:
+    return totals.writeStream.outputMode("update").foreachBatch(table.upsert)

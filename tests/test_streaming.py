@@ -1,6 +1,7 @@
 """Streams must end like their batch versions, whatever the order of arrival and the restarts."""
 
 import random
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,11 +10,11 @@ from pyspark.errors import StreamingQueryException
 
 from starsift.models.rating_model import Architecture, RatingModel
 from starsift.plans.inputs import text_rules
-from starsift.session import LARGE_STATE_SETTINGS
+from starsift.session import LARGE_STATE_SETTINGS, configured
 from starsift.sources.tables import read_table, table_path
 from starsift.storage import BatchTable
 from starsift.streaming import backfill, backfill_sql, jobs
-from tests import files, plain
+from tests import files, odd_tables, plain
 from tests.support import assert_matches_sql, assert_same_rows, setting, tuples
 
 
@@ -34,7 +35,7 @@ def run_roughly(odd_dir, monkeypatch):
 
         for number in range(3):
             pq.write_table(rows.take(order[number::3]), inbox / f"{number}.parquet")
-            if number == 1 and not isinstance(job, jobs.CorpusStream):
+            if number == 1:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
                     patch.setattr(BatchTable, "append", append_and_crash)
                     job.start(str(inbox)).awaitTermination()
@@ -73,8 +74,7 @@ def test_corpus_stream(spark, odd_dir, tmp_path, run_roughly):
 
 
 def test_word_count_stream_with_state_on_disk(spark, odd_dir, tmp_path, run_roughly):
-    provider, changelog = LARGE_STATE_SETTINGS.items()
-    with setting(spark, *provider), setting(spark, *changelog):
+    with configured(spark, LARGE_STATE_SETTINGS):
         result = run_roughly(jobs.WordCountStream(spark, str(tmp_path), text_rules(spark, odd_dir)))
     assert_matches_sql(result, backfill_sql.STREAM_FREQUENT_WORDS, odd_dir)
 
@@ -92,8 +92,10 @@ def test_confusion_stream(spark, odd_dir, tmp_path, run_roughly):
 
 def test_learning_rate_stream(spark, odd_dir, tmp_path, run_roughly):
     runs = read_table(spark, odd_dir, "training_runs")
-    result = run_roughly(jobs.LearningRateStream(spark, str(tmp_path), runs))
-    assert_matches_sql(result, backfill_sql.STREAM_LR_SCHEDULE, odd_dir)
+    job = jobs.LearningRateStream(spark, str(tmp_path), runs)
+    assert_matches_sql(run_roughly(job), backfill_sql.STREAM_LR_SCHEDULE, odd_dir)
+    stored = spark.read.parquet(*job.rates.current_folders())
+    assert sorted(tuples(stored.select("run_id"))) == [(1,), (2,), (3,), (2**40,)]
 
 
 def test_a_running_stream_follows_new_files(spark, odd_dir, tmp_path):
@@ -118,13 +120,64 @@ def test_a_backfill_runs_in_batches_and_can_be_repeated(spark, medium_dir, tmp_p
     assert len(list(tmp_path.glob("uploads/batch=*"))) == 3
 
 
-def test_a_table_of_many_files_is_streamed_without_a_copy(spark, odd_dir, tmp_path):
-    scores = read_table(spark, odd_dir, "run_scores")
-    scores.repartition(6).write.parquet(table_path(str(tmp_path), "run_scores"))
-    result = backfill.stream_confusion_matrix(spark, str(tmp_path), str(tmp_path / "out"))
-    assert_matches_sql(result, backfill_sql.STREAM_CONFUSION_MATRIX, odd_dir)
+def test_a_table_is_followed_in_place_in_bounded_batches(spark, odd_dir, tmp_path):
+    source = table_path(str(tmp_path), "run_scores")
+    read_table(spark, odd_dir, "run_scores").repartition(3).write.parquet(source)
+    job = jobs.ConfusionStream(spark, str(tmp_path / "out"))
+    job.start(source, batch_bytes=1).awaitTermination()
+    assert_matches_sql(job.result(), backfill_sql.STREAM_CONFUSION_MATRIX, odd_dir)
     assert len(list(tmp_path.glob("out/confusion_counts/batch=*"))) == 3
-    assert not (tmp_path / "out/inbox").exists()
+    with pytest.raises(ValueError, match="other inbox"):
+        job.start(table_path(odd_dir, "run_scores"))
+
+
+def test_a_task_passes_on_few_copies_of_a_hot_key(spark, monkeypatch):
+    rows = spark.range(0, 3000, 1, 1).selectExpr("IF(id % 3 = 0, 'hot', string(id)) AS key")
+    monkeypatch.setattr(type(rows), "dropDuplicates", lambda df, _: df)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "100"):
+        assert jobs._once_per_key(rows, "key").count() == 2001
+
+
+def matches(sql: str):
+    return lambda result, data_dir: assert_matches_sql(result, sql, data_dir)
+
+
+def equals(expected):
+    return lambda result, data_dir: assert_same_rows(result, expected(data_dir))
+
+
+BACKFILLS = {
+    backfill.stream_lr_schedule: ("epoch_logs", matches(backfill_sql.STREAM_LR_SCHEDULE)),
+    backfill.stream_frequent_words: ("reviews", matches(backfill_sql.STREAM_FREQUENT_WORDS)),
+    backfill.stream_confusion_matrix: ("run_scores", matches(backfill_sql.STREAM_CONFUSION_MATRIX)),
+    backfill.stream_ingest_workbooks: ("workbooks", equals(plain.ingested)),
+    backfill.stream_preprocess_corpus: ("reviews", assert_is_the_corpus),
+    backfill.stream_score_reviews: ("reviews", equals(expected_predictions)),
+}
+
+
+@pytest.fixture(scope="module")
+def growing_sources(spark, tmp_path_factory) -> dict[object, Future]:
+    """Run each backfill at one, two and four files, whose rows are late and copy earlier ones."""
+
+    def follow_growth(job, folder: Path) -> None:
+        name, check = BACKFILLS[job]
+        rows = getattr(odd_tables, name)()
+        random.Random(0).shuffle(rows)
+        data_dir = odd_tables.write(folder / "data", **{name: None})
+        for number in range(4):
+            odd_tables.add_file(data_dir, name, rows[number::4])
+            if number != 2:
+                check(job(spark, data_dir, str(folder / "out")), data_dir)
+
+    with ThreadPoolExecutor(len(BACKFILLS)) as pool:
+        folders = {job: tmp_path_factory.mktemp(job.__name__) for job in BACKFILLS}
+        return {job: pool.submit(follow_growth, job, folder) for job, folder in folders.items()}
+
+
+@pytest.mark.parametrize("job", BACKFILLS)
+def test_a_backfill_gives_the_batch_result_while_its_source_grows(growing_sources, job):
+    growing_sources[job].result()
 
 
 def test_backfill_of_the_corpus(spark, small_dir):
