@@ -1,15 +1,15 @@
 """Run a caller's pandas function on each group of a table.
 
-A group has to fit in the memory of one task. ``apply_to_groups`` is for functions that need a
-whole group and refuses one that is too large. ``apply_to_slices`` accepts any group: one that
-fits is passed whole and once, and a larger one is passed in consecutive slices.
+``apply_to_groups`` and ``apply_to_group_batches`` call it once per whole group, whatever its size,
+so each group is the work of one task. A caller whose function can work on parts of a hot group may
+choose ``apply_to_slices`` instead, which spreads such a group over many tasks.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any, NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starsift.operators.lookup import lookup_join
@@ -17,8 +17,6 @@ from starsift.operators.ordering import number_rows
 from starsift.session import shuffle_partitions
 from starsift.storage import checkpoint
 
-MAX_GROUP_ROWS = 50_000
-
 
 class GroupSpan(NamedTuple):
     """Where the rows at hand lie in their group."""
@@ -33,17 +31,30 @@ def apply_to_groups(
     function: Callable[..., pd.DataFrame],
     schema: str,
     arguments: Mapping[str, Any] | None = None,
-    max_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Call ``function(rows, **arguments)`` once per group and put the results together."""
-    if not _oversized_groups(df, by, max_rows).isEmpty():
-        raise ValueError(f"a group has more than {max_rows:,} rows; use apply_to_slices")
     arguments = dict(arguments or {})
 
     def on_group(rows: pd.DataFrame) -> pd.DataFrame:
         return function(rows, **arguments)
 
-    return df.groupBy(*by).applyInPandas(on_group, schema)
+    return _grouped(df, by).applyInPandas(on_group, schema)
+
+
+def apply_to_group_batches(
+    df: DataFrame,
+    by: Sequence[str],
+    function: Callable[..., Iterator[pd.DataFrame]],
+    schema: str,
+    arguments: Mapping[str, Any] | None = None,
+) -> DataFrame:
+    """For groups beyond a task's memory: the one call reads and yields frames one at a time."""
+    arguments = dict(arguments or {})
+
+    def on_group(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from function(frames, **arguments)
+
+    return _grouped(df, by).applyInPandas(on_group, schema)
 
 
 def apply_to_slices(
@@ -53,7 +64,8 @@ def apply_to_slices(
     function: Callable[..., pd.DataFrame],
     schema: str,
     arguments: Mapping[str, Any] | None = None,
-    max_rows: int = MAX_GROUP_ROWS,
+    *,
+    max_rows: int,
 ) -> DataFrame:
     """Call ``function(rows, span, **arguments)`` on each group, at most ``max_rows`` at a time.
 
@@ -72,9 +84,7 @@ def apply_to_slices(
         return call(rows[columns], GroupSpan(int(key[0]), int(key[1])))
 
     def whole_groups(rows: DataFrame) -> DataFrame:
-        # A fixed count keeps Spark from merging partitions that are small but slow in Python.
-        tasks = shuffle_partitions(df.sparkSession)
-        return rows.repartition(tasks, *by).groupBy(*by).applyInPandas(on_group, schema)
+        return _grouped(rows, by).applyInPandas(on_group, schema)
 
     oversized = checkpoint(_oversized_groups(df, by, max_rows))
     if oversized.isEmpty():
@@ -87,6 +97,11 @@ def apply_to_slices(
     )
 
 
+def _grouped(df: DataFrame, by: Sequence[str]) -> GroupedData:
+    """A fixed count keeps Spark from merging partitions that are small but slow in Python."""
+    return df.repartition(shuffle_partitions(df.sparkSession), *by).groupBy(*by)
+
+
 def _oversized_groups(df: DataFrame, by: Sequence[str], max_rows: int) -> DataFrame:
     """The keys are packed into a struct, in which null equals null when joining."""
     sizes = df.groupBy(*by).agg(F.count("*").alias("_size"))

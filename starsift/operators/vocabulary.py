@@ -23,7 +23,8 @@ MAX_WORDS = 23_412
 RARE_COUNT = 10
 
 _MAX_MERGED_ROWS = 500_000
-_POSITIONS_PER_REVIEW = 1 << 31
+# The bits that hold the position of a token in any review, and in one of ordinary length.
+_POSITION_BITS, _SHORT_POSITION_BITS = 31, 16
 _STARTS = ("long_start", "decimal_start")
 
 
@@ -63,16 +64,25 @@ def _with_starts(corpus: DataFrame) -> DataFrame:
     """Number the places of all tokens: a token's place is its review's start plus its position.
 
     The least of a number is a hash aggregate, whereas the least of a struct would sort every
-    token. A start that does not fit a long goes into a decimal, which is slower.
+    token. A place that does not fit a long goes into a decimal, which is slower.
     """
-    review_id, limit = F.col("review_id"), (1 << 63) // _POSITIONS_PER_REVIEW
-    fits = review_id.between(-limit, limit - 1)
-    ids = F.when(fits, review_id.cast("long")), F.when(~fits, review_id.cast("decimal(29, 0)"))
-    return corpus.withColumns({name: n * _POSITIONS_PER_REVIEW for name, n in zip(_STARTS, ids)})
+    review_id, limit = F.col("review_id"), 1 << (63 - _SHORT_POSITION_BITS)
+    # Half the positions are left free for a caller that lists the distinct words first.
+    is_short = F.size("tokens") <= 1 << (_SHORT_POSITION_BITS - 1)
+    fits = review_id.between(-limit, limit - 1) & is_short
+    as_long = F.when(fits, F.shiftleft(review_id.cast("long"), _SHORT_POSITION_BITS))
+    return corpus.withColumns(dict(zip(_STARTS, (as_long, F.when(~fits, _wide_start(review_id))))))
+
+
+def _wide_start(review_id: Column) -> Column:
+    return review_id.cast("decimal(29, 0)") * (1 << _POSITION_BITS)
 
 
 def _first_seen() -> Column:
-    return F.least(*[F.min(F.col(name) + F.col("pos")) for name in _STARTS]).alias("first_seen")
+    short, wide = (F.min(F.col(name) + F.col("pos")) for name in _STARTS)
+    position = short.bitwiseAND((1 << _SHORT_POSITION_BITS) - 1)
+    widened = _wide_start(F.shiftright(short, _SHORT_POSITION_BITS)) + position
+    return F.least(widened, wide).alias("first_seen")
 
 
 def _rank_order() -> list[Column]:

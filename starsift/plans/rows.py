@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from starsift.functions.cleaning import clean_string
 from starsift.functions.ratings import MILD_MU, STANDARD_MU
 from starsift.functions.scalars import float_or_zero
-from starsift.operators.grouped import MAX_GROUP_ROWS, GroupSpan, apply_to_slices
+from starsift.operators.grouped import apply_to_groups
 from starsift.operators.holdout import SEED, VALIDATION_SHARE, assign_split
 from starsift.operators.labels import one_hot_encode, rated, rating_weights
 from starsift.operators.rows import (
@@ -77,37 +77,34 @@ def place_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return place(reviews, "processed_text", F.lower("review_text"), position=-1)
 
 
-def _clean_and_count(
-    rows: pd.DataFrame, span: GroupSpan, source: str, destination: str
-) -> pd.DataFrame:
+def _clean_and_count(rows: pd.DataFrame, source: str, destination: str) -> pd.DataFrame:
+    rows = rows.sort_values("review_id")
     return pd.DataFrame(
         {
             "review_id": rows["review_id"],
             "hotel_code": rows["hotel_code"],
             destination: [None if text is None else clean_string(text) for text in rows[source]],
-            "group_size": span.group_size,
-            "group_pos": range(span.start, span.start + len(rows)),
+            "group_size": len(rows),
+            "group_pos": range(len(rows)),
         }
     )
 
 
-def grouped_apply(spark: SparkSession, data_dir: str, max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def grouped_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the titles and number the reviews of each hotel with a pandas function.
 
-    The function sees each hotel once and whole, unless it has more than ``max_rows`` reviews.
+    The function sees each hotel once and whole, however many reviews it has.
     """
     reviews = read_table(spark, data_dir, "reviews")
-    return apply_to_slices(
+    return apply_to_groups(
         reviews.select("review_id", "hotel_code", "review_title"),
         by=["hotel_code"],
-        order=["review_id"],
         function=_clean_and_count,
         schema=(
             "review_id bigint, hotel_code string, processed_text string, "
             "group_size bigint, group_pos bigint"
         ),
         arguments={"source": "review_title", "destination": "processed_text"},
-        max_rows=max_rows,
     )
 
 

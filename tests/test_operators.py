@@ -9,16 +9,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.operators.grouped import apply_to_groups, apply_to_slices
+from starsift.operators.grouped import apply_to_group_batches, apply_to_groups, apply_to_slices
 from starsift.operators.holdout import assign_split
 from starsift.operators.lookup import ArrayLookup, salted_join, table_bytes
 from starsift.operators.ordering import number_rows, running_totals
 from starsift.operators.pretrained import starting_embeddings
 from starsift.operators.vocabulary import Vocabulary
-from starsift.plans import rows_sql
-from starsift.plans.rows import grouped_apply, train_valid_split
+from starsift.plans.rows import train_valid_split
 from tests import plain
-from tests.support import assert_matches_sql, assert_same_rows, frame, setting, tuples
+from tests.support import assert_same_rows, frame, setting, tuples
 
 
 @pytest.fixture
@@ -111,11 +110,31 @@ def test_each_group_is_seen_whole_and_once(spark):
     arguments = {"column": "amount", "scale": 10}
     found = apply_to_groups(df, ["key", "part"], summarize, "size int, total int", arguments)
     assert_same_rows(found, [(2, 80), (1, 50), (3, 90)])
-    with pytest.raises(ValueError, match="more than 2 rows"):
-        apply_to_groups(df, ["key"], summarize, "size int, total int", arguments, max_rows=2)
 
 
-def test_only_oversized_groups_are_sliced(spark, many_partitions):
+def test_a_large_group_is_still_one_call(spark):
+    def median(rows: pd.DataFrame, column: str) -> pd.DataFrame:
+        return pd.DataFrame([(len(rows), rows[column].median())])
+
+    def streamed_mean(frames, column: str):
+        sums = [(len(rows), rows[column].sum()) for rows in frames]
+        size, total = map(sum, zip(*sums))
+        yield pd.DataFrame([(size, total / size, len(sums) > 1)])
+
+    df = spark.range(120_003).selectExpr("id", "id < 120000 AS is_hot")
+    schema, arguments = "size int, middle double", {"column": "id"}
+    expected = [(120_000, 59_999.5), (3, 120_001.0)]
+    assert_same_rows(apply_to_groups(df, ["is_hot"], median, schema, arguments), expected)
+    schema += ", in_parts boolean"
+    found = apply_to_group_batches(df, ["is_hot"], streamed_mean, schema, arguments)
+    assert_same_rows(found, [(*expected[0], True), (*expected[1], False)])
+
+
+@pytest.mark.parametrize("shared", [True, False])
+def test_only_oversized_groups_are_sliced(spark, many_partitions, request, shared):
+    if not shared:
+        request.getfixturevalue("no_broadcasts")
+
     def describe(rows: pd.DataFrame, span) -> pd.DataFrame:
         return pd.DataFrame([(rows["id"][0], len(rows), *span)])
 
@@ -126,8 +145,11 @@ def test_only_oversized_groups_are_sliced(spark, many_partitions):
     assert_same_rows(found, [*hot, (70, 5, 0, 5), (75, 25, 0, 25)])
 
 
-def test_slicing_does_not_change_the_result(spark, odd_dir, no_broadcasts):
-    assert_matches_sql(grouped_apply(spark, odd_dir, max_rows=7), rows_sql.GROUPED_APPLY, odd_dir)
+def test_ties_go_to_the_first_word_whatever_the_size_of_ids_and_reviews(spark):
+    rows = [(-(2**60), ["a"]), (-1, ["b"]), (0, ["x"] * 70_000 + ["c"]), (1, ["d", "e"])]
+    corpus = frame(spark, [*rows, (2**60, ["f"])], "review_id bigint, tokens array<string>")
+    ranked = sorted(tuples(Vocabulary.fit(corpus).words.select("token_id", "word")))
+    assert "".join(word for _, word in ranked) == "xabcdef"
 
 
 @pytest.fixture(scope="module")
