@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.operators.lookup import broadcast_if_small
 from starsift.operators.ordering import number_rows
-from starsift.sources.default_lists import KEPT_NUMBERS, english_stop_words
+from starsift.sources.default_lists import english_stop_words
 from starsift.sources.list_files import read_list_entries, read_split_rules
 from starsift.sources.tables import REVIEW_CELLS, SCHEMAS, table_path
 from starsift.sources.vector_ranges import read_vector_paths
@@ -26,12 +27,15 @@ def _files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def import_workbooks(spark: SparkSession, path: str, data_dir: str) -> None:
-    """Store XLSX files as ``workbooks``, and the rows of their first sheets as ``reviews``."""
-    workbooks = _files(spark, path).select(
-        F.xxhash64("file_name", "modificationTime").alias("workbook_id"),
-        "file_name",
-        F.col("modificationTime").alias("uploaded_at"),
-        "content",
+    """Store XLSX files as ``workbooks``, and the rows of their first sheets as ``reviews``.
+
+    Both are numbered from 1, in the order of the files' times and then of their names.
+    """
+    files = _files(spark, path).withColumnRenamed("modificationTime", "uploaded_at")
+    order = ["uploaded_at", "file_name"]
+    numbers = number_rows(files.select(order), order, "workbook_id").drop("uploaded_at")
+    workbooks = files.join(broadcast_if_small(numbers), "file_name").select(
+        "workbook_id", "file_name", "uploaded_at", "content"
     )
     stored = store(workbooks, table_path(data_dir, "workbooks"))
     rows = checkpoint(named_columns(read_sheets(stored, sheet=1), REVIEW_CELLS))
@@ -44,7 +48,7 @@ def import_workbooks(spark: SparkSession, path: str, data_dir: str) -> None:
 def import_lists(spark: SparkSession, paths: Mapping[str, str], data_dir: str) -> None:
     """Store the CSV files of each kind as ``list_files``, ``word_lists`` and ``split_rules``.
 
-    Without files of the kinds ``base`` and ``numbers``, the default lists are used.
+    Without files of the kind ``base``, the English stop words are used; other lists stay empty.
     """
     tables = [
         _files(spark, path).select("file_name", F.lit(kind).alias("kind"), "content")
@@ -54,10 +58,10 @@ def import_lists(spark: SparkSession, paths: Mapping[str, str], data_dir: str) -
     files = store(reduce(DataFrame.union, tables, none), table_path(data_dir, "list_files"))
 
     word_lists = read_list_entries(files).select(F.col("kind").alias("list_name"), "word")
-    for name, words in {"base": english_stop_words(), "numbers": KEPT_NUMBERS}.items():
-        if name not in paths:
-            default = pa.table({"list_name": [name] * len(words), "word": list(map(str, words))})
-            word_lists = word_lists.union(spark.createDataFrame(default))
+    if "base" not in paths:
+        words = english_stop_words()
+        default = pa.table({"list_name": ["base"] * len(words), "word": words})
+        word_lists = word_lists.union(spark.createDataFrame(default))
     store(word_lists.coalesce(1), table_path(data_dir, "word_lists"))
 
     rules = number_rows(read_split_rules(files), ["file_name", "rule_no"], "overall_no", start=0)

@@ -1,4 +1,4 @@
-"""The word lists that apply when a user brings none."""
+"""The stop words that apply when a user brings none."""
 
 from pyspark.ml.feature import StopWordsRemover
 
@@ -8,9 +8,6 @@ CONTRACTION_FRAGMENTS = """
     shouldn wasn weren won wouldn
 """.split()
 
-# Small numbers and large plain ones carry meaning; others are mostly room numbers and prices.
-KEPT_NUMBERS = (*range(1, 102), *range(110, 201, 10), *range(300, 1001, 100), 10**4, 10**5, 10**6)
-
 
 def english_stop_words() -> list[str]:
     """The classic English list. Spark's own list has it up to ``now``, and then adds others."""

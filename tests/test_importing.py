@@ -1,5 +1,6 @@
 """From plain files to results, through the command line."""
 
+import os
 import random
 import struct
 
@@ -8,7 +9,8 @@ from pyspark.errors import PythonException
 
 from starsift.catalog import jobs
 from starsift.cli import main
-from starsift.sources.default_lists import KEPT_NUMBERS, english_stop_words
+from starsift.plans.importing import import_workbooks
+from starsift.sources.default_lists import english_stop_words
 from starsift.sources.vector_ranges import read_vector_paths
 from tests import files, odd_tables
 from tests.support import assert_same_rows, records
@@ -48,7 +50,6 @@ def test_a_cut_off_vector_file_fails_the_import(spark, tmp_path):
 def test_default_lists(spark):
     words = english_stop_words()
     assert len(words) == len(set(words)) == 153 and "would" not in words and "wouldn" in words
-    assert len(KEPT_NUMBERS) == 122
 
 
 def test_import_and_run(spark, tmp_path):
@@ -67,6 +68,7 @@ def test_import_and_run(spark, tmp_path):
         (1, *rows[0]),
         (2, *rows[1]),
     ]
+    assert {row["list_name"] for row in records(data, "word_lists")} == {"base", "additional"}
     vectors = {row["word"]: row["vector"] for row in records(data, "word_vectors")}
     assert vectors["pool"] == pytest.approx(dict(odd_tables.word_vectors())["pool"])
 
@@ -74,6 +76,16 @@ def test_import_and_run(spark, tmp_path):
     assert_same_rows(spark.read.parquet(saved), [("city", 1, 1), ("pool", 1, 2), ("view", 1, 3)])
 
 
+def test_uploads_are_numbered_by_time_and_name(spark, tmp_path):
+    for name, seconds in {"c.xlsx": 1000, "b.xlsx": 2000, "a.xlsx": 2000}.items():
+        (tmp_path / name).write_bytes(files.workbook())
+        os.utime(tmp_path / name, (seconds, seconds))
+    import_workbooks(spark, f"{tmp_path}/*.xlsx", str(tmp_path / "data"))
+    uploads = records(str(tmp_path / "data"), "workbooks")
+    numbers = {row["file_name"][-6:]: row["workbook_id"] for row in uploads}
+    assert numbers == {"c.xlsx": 1, "a.xlsx": 2, "b.xlsx": 3}
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()
