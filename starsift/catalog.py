@@ -2,9 +2,11 @@
 
 import inspect
 from collections.abc import Callable
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
+from starsift.models.options import TrainingOptions
 from starsift.plans import (
     end_to_end,
     lists,
@@ -15,6 +17,7 @@ from starsift.plans import (
     sequences,
     text,
     training,
+    trials,
     uploads,
     vectors,
     vocabulary,
@@ -31,6 +34,7 @@ JOB_MODULES = (
     sequences,
     vectors,
     training,
+    trials,
     scoring,
     runs,
     profiles,
@@ -49,3 +53,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
+
+
+def settings_of(job: Callable[..., DataFrame]) -> dict[str, object]:
+    """A job's named settings with their defaults; ``**options`` stands for the training options."""
+    parameters = list(inspect.signature(job).parameters.values())[2:]
+    named = {one.name: one.default for one in parameters if one.kind is not one.VAR_KEYWORD}
+    return named if len(named) == len(parameters) else named | asdict(TrainingOptions())

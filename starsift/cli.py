@@ -5,7 +5,7 @@ import inspect
 import json
 from collections.abc import Sequence
 
-from starsift.catalog import jobs
+from starsift.catalog import jobs, settings_of
 from starsift.plans import importing
 from starsift.session import LARGE_STATE_SETTINGS, build_session
 from starsift.storage import store
@@ -49,14 +49,13 @@ def _setting(text: str) -> tuple[str, object]:
 
 def _list(_: argparse.Namespace) -> None:
     for name, job in jobs().items():
-        settings = list(inspect.signature(job).parameters.values())[2:]
-        print(name, *(f"[{setting.name}={setting.default}]" for setting in settings))
+        print(name, *(f"[{setting}={default}]" for setting, default in settings_of(job).items()))
         print(f"    {inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run(options: argparse.Namespace) -> None:
     job, settings = jobs()[options.job], dict(options.settings)
-    unknown = set(settings) - set(list(inspect.signature(job).parameters)[2:])
+    unknown = set(settings) - set(settings_of(job))
     if unknown:
         raise SystemExit(f"{options.job} has no setting {', '.join(sorted(unknown))}")
     is_stream = job.__module__.startswith("starsift.streaming")

@@ -1,7 +1,6 @@
 """The Adam update rule (Kingma and Ba, 2015)."""
 
 from dataclasses import dataclass, field
-from typing import NamedTuple
 
 import numpy as np
 
@@ -14,16 +13,6 @@ BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-8
 _ROWS_PER_BLOCK = 512
 
 
-class RowGradient(NamedTuple):
-    """The gradient of a few distinct rows of a large table; the other rows are left alone."""
-
-    rows: np.ndarray
-    values: np.ndarray
-
-
-Gradients = dict[str, np.ndarray | RowGradient]
-
-
 @dataclass
 class Adam:
     """Weights together with the running moments of their gradients."""
@@ -38,17 +27,16 @@ class Adam:
             for moments in (self.mean, self.square):
                 moments.setdefault(name, np.zeros(tensor.shape, tensor.dtype))
 
-    def step(self, gradients: Gradients, rate: float) -> None:
+    def step(self, gradients: Tensors, rate: float) -> None:
         self.steps += 1
         rate *= (1 - BETA_2**self.steps) ** 0.5 / (1 - BETA_1**self.steps)
         for name, gradient in gradients.items():
-            rows, values = gradient if isinstance(gradient, RowGradient) else (None, gradient)
             # Blocks of rows keep the temporaries of a large matrix in the processor's cache.
-            for start in range(0, len(values), _ROWS_PER_BLOCK):
+            for start in range(0, len(gradient), _ROWS_PER_BLOCK):
                 block = slice(start, start + _ROWS_PER_BLOCK)
-                self._move(name, block if rows is None else rows[block], values[block], rate)
+                self._move(name, block, gradient[block], rate)
 
-    def _move(self, name: str, rows: slice | np.ndarray, gradient: np.ndarray, rate: float) -> None:
+    def _move(self, name: str, rows: slice, gradient: np.ndarray, rate: float) -> None:
         mean = BETA_1 * self.mean[name][rows] + (1 - BETA_1) * gradient
         square = BETA_2 * self.square[name][rows] + (1 - BETA_2) * gradient**2
         self.mean[name][rows], self.square[name][rows] = mean, square

@@ -1,53 +1,27 @@
-"""Data-parallel training with Adam, one Spark job per pass over the examples.
+"""Examples, and what is measured of them after an epoch of training.
 
 Examples are rows with an ``inputs`` array of one length, a ``rating``, a ``class_weight`` and a
-``split``. They stay on the executors; only weights are exchanged.
+``split``. They stay on the executors; only weights and sums are exchanged.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple, Protocol
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starsift.matrices import to_matrix
-from starsift.models.adam import LEARNING_RATE, Adam, Gradients, decayed_rate
 from starsift.models.linear import log_softmax
-from starsift.models.tensors import Tensors, sum_over_partitions
-from starsift.operators.holdout import SEED, TRAIN
-from starsift.operators.schedule import DECAY_THRESHOLD, LOOKBACK_EPOCHS, SPIKE_MULTIPLE
-from starsift.storage import checkpoint
+from starsift.operators.holdout import TRAIN
+from starsift.sources.tables import small_table
 
 EPOCHS = 20
-BATCH_SIZE = 32
 EXAMPLE_COLUMNS = ("inputs", "rating", "class_weight", "split")
 NO_TOTALS = np.zeros((2, 3))
 
-# Bounds the work that is repeated when an executor is lost.
-_ROWS_PER_SHARD = 500_000
-
-
-class Network(Protocol):
-    def scores(self, weights: Tensors, inputs: np.ndarray) -> np.ndarray:
-        """Five class scores for each row of ``inputs``."""
-
-    def gradients(
-        self,
-        weights: Tensors,
-        inputs: np.ndarray,
-        classes: np.ndarray,
-        row_weights: np.ndarray,
-        rng: np.random.Generator,
-    ) -> Gradients:
-        """The gradient of the weighted sum of the rows' cross-entropies."""
-
 
 class EpochResult(NamedTuple):
     epoch: int
@@ -63,42 +37,9 @@ class EpochResult(NamedTuple):
         return cls(epoch, rate, *means)
 
 
-@dataclass(frozen=True)
-class PlateauSchedule:
-    """The rule of ``operators.schedule``, for steering a run that is under way."""
-
-    base_rate: float = LEARNING_RATE
-    lookback: int = LOOKBACK_EPOCHS
-    threshold: float = DECAY_THRESHOLD
-    decay_multiple: float = 0.75
-    spike_epochs: tuple[int, ...] = ()
-    spike_multiple: float = SPIKE_MULTIPLE
-    watched: str = "val_loss"
-
-    def next_rate(self, history: Sequence[EpochResult]) -> float:
-        epoch = len(history)
-        if epoch <= self.lookback:
-            return self.base_rate
-        earlier, recent = (getattr(history[epoch - k], self.watched) for k in (self.lookback, 1))
-        rate = history[-1].learning_rate
-        if earlier - recent <= abs(recent) * (self.threshold * self.lookback):
-            rate *= self.decay_multiple
-        return rate * self.spike_multiple if epoch in self.spike_epochs else rate
-
-
-@dataclass(frozen=True)
-class TrainingSettings:
-    epochs: int = EPOCHS
-    batch_size: int = BATCH_SIZE
-    schedule: PlateauSchedule = PlateauSchedule()
-    rate_decay_per_step: float = 0.0
-    seed: int = SEED
-
-
 def history_table(spark: SparkSession, history: Sequence[EpochResult]) -> DataFrame:
     schema = ", ".join(["epoch int", *(f"{name} double" for name in EpochResult._fields[1:])])
-    rows = pa.Table.from_pylist([result._asdict() for result in history])
-    return spark.createDataFrame(rows, schema).coalesce(1)
+    return small_table(spark, [result._asdict() for result in history], schema)
 
 
 def unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -121,70 +62,3 @@ def split_totals(batch: pa.RecordBatch, scores: np.ndarray) -> np.ndarray:
     losses = row_losses(scores, classes) * np.where(is_train, row_weights, 1)
     measures = np.stack([losses, scores.argmax(axis=1) == classes, np.ones(len(losses))])
     return np.stack([measures[:, rows].sum(axis=1) for rows in (is_train, ~is_train)])
-
-
-def deal_out(examples: DataFrame, seed: int = SEED) -> DataFrame:
-    """Shuffle stored examples into even partitions, in an order that depends only on their ids."""
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(cores, math.ceil(examples.count() / _ROWS_PER_SHARD))
-    draw = F.xxhash64(F.lit("shard"), F.lit(seed), "review_id")
-    return examples.repartition(n_shards, draw).sortWithinPartitions(draw, "review_id")
-
-
-def train_in_batches(
-    examples: DataFrame, network: Network, weights: Tensors, settings: TrainingSettings
-) -> tuple[Tensors, list[EpochResult]]:
-    """Train on dealt-out examples by iterative parameter mixing (McDonald, Hall and Mann, 2010).
-
-    In each epoch every partition makes mini-batch steps over its own training rows, starting
-    from the shared weights with fresh moments, and Spark averages the changes by row count.
-    Both splits are then evaluated, which sets the rate of the next epoch.
-    """
-    context = examples.sparkSession.sparkContext
-    shards = checkpoint(examples.select(*EXAMPLE_COLUMNS))
-    n_train = shards.where(F.col("split") == TRAIN).count()
-    if not n_train:
-        raise ValueError("there are no validly rated reviews to train on")
-    steps_per_epoch = math.ceil(n_train / (shards.rdd.getNumPartitions() * settings.batch_size))
-
-    def weighted_changes(batches, start: Broadcast, epoch: int, rate: float) -> Tensors:
-        rng = np.random.default_rng([settings.seed, epoch, TaskContext.get().partitionId()])
-        adam, n_rows = Adam({name: tensor.copy() for name, tensor in start.value.items()}), 0
-        for inputs, classes, row_weights in _mini_batches(batches, settings.batch_size, rng):
-            shares, steps_done = row_weights / len(inputs), epoch * steps_per_epoch + adam.steps
-            gradients = network.gradients(adam.weights, inputs, classes, shares, rng)
-            adam.step(gradients, decayed_rate(rate, steps_done, settings.rate_decay_per_step))
-            n_rows += len(inputs)
-        for name, tensor in adam.weights.items():
-            tensor -= start.value[name]
-            tensor *= n_rows / n_train
-        return adam.weights
-
-    def evaluate(batches, current: Broadcast) -> Tensors:
-        parts = (split_totals(b, network.scores(current.value, unpack(b)[0])) for b in batches)
-        return {"totals": sum(parts, NO_TOTALS)}
-
-    history, shared = [], context.broadcast(weights)
-    for epoch in range(settings.epochs):
-        rate = settings.schedule.next_rate(history)
-        train = partial(weighted_changes, start=shared, epoch=epoch, rate=rate)
-        changes = sum_over_partitions(shards, train, like=weights)
-        weights = {name: tensor + changes[name] for name, tensor in weights.items()}
-        shared.destroy()
-        shared = context.broadcast(weights)
-        sums = sum_over_partitions(shards, partial(evaluate, current=shared), {"totals": NO_TOTALS})
-        history.append(EpochResult.from_totals(epoch, rate, sums["totals"]))
-    shared.destroy()
-    return weights, history
-
-
-def _mini_batches(
-    batches: Iterator[pa.RecordBatch], size: int, rng: np.random.Generator
-) -> Iterator[list[np.ndarray]]:
-    """The training rows in random mini-batches, each of sequences of similar length."""
-    for batch in batches:
-        columns = unpack(batch)
-        order = rng.permutation(np.flatnonzero(is_training_row(batch)))
-        order = order[np.count_nonzero(columns[0], axis=1)[order].argsort(kind="stable")]
-        for start in rng.permutation(range(0, len(order), size)):
-            yield [column[order[start : start + size]] for column in columns]

@@ -4,7 +4,6 @@ import numpy as np
 
 from starsift.functions.ratings import RATINGS
 from starsift.matrices import mean_rows
-from starsift.models.adam import Gradients
 from starsift.models.tensors import Tensors
 
 KERNEL, BIAS, EMBEDDING = "linear_kernel", "linear_bias", "embedding"
@@ -37,7 +36,10 @@ class FixedFeatures:
     def scores(self, weights: Tensors, features: np.ndarray) -> np.ndarray:
         return features @ weights[KERNEL] + weights[BIAS]
 
-    def gradients(self, weights, features, classes, row_weights, rng=None) -> Gradients:
+    def gradients(
+        self, weights: Tensors, features: np.ndarray, classes: np.ndarray, row_weights: np.ndarray
+    ) -> Tensors:
+        """The gradient of the weighted sum of the rows' cross-entropies."""
         errors = score_gradient(self.scores(weights, features), classes, row_weights)
         return {KERNEL: features.T @ errors, BIAS: errors.sum(axis=0, keepdims=True)}
 

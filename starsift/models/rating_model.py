@@ -1,10 +1,11 @@
 """A classifier with all it needs to rate raw text, and its saved form.
 
 A saved model is a folder of four tables: ``model_vocab``, ``model_weights``, ``word_lists`` and
-``split_rules``. A data folder has the same four, so it can be loaded as a model too.
+``split_rules``, with a record of its training options. A data folder has the same four tables, so
+it can be loaded as a model too, with the default options.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from enum import Enum
 from functools import cached_property
 
@@ -16,13 +17,14 @@ from pyspark.sql import functions as F
 from starsift.functions.ratings import likeliest_rating
 from starsift.matrices import distinct_rows
 from starsift.models.linear import EMBEDDING, linear_shapes, pooled_scores, softmax
-from starsift.models.recurrent import SKIPS_PADDING, RecurrentNetwork, recurrent_shapes
+from starsift.models.options import TrainingOptions
+from starsift.models.recurrent import RecurrentNetwork, recurrent_shapes
 from starsift.models.tensors import Tensors, check_shapes, tensors_from_table, tensors_to_table
 from starsift.operators.embeddings import SequenceFunction
 from starsift.operators.text import TextRules
 from starsift.operators.vocabulary import Vocabulary
 from starsift.sources.tables import SCHEMAS, read_table, table_path
-from starsift.storage import publishing
+from starsift.storage import publishing, read_facts, write_facts
 
 
 class Architecture(Enum):
@@ -40,6 +42,7 @@ class RatingModel:
     rules: TextRules
     vocabulary: Vocabulary
     weights: Tensors
+    options: TrainingOptions = TrainingOptions()
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, architecture: Architecture) -> "RatingModel":
@@ -58,7 +61,8 @@ class RatingModel:
             units = len(tensors.get("dense_kernel", ())) // 2
             check_shapes(tensors, recurrent_shapes(width, units))
         rules = TextRules.from_tables(word_lists, split_rules)
-        return cls(architecture, rules, Vocabulary(vocab), tensors)
+        options = TrainingOptions(**read_facts(spark, folder))
+        return cls(architecture, rules, Vocabulary(vocab), tensors, options)
 
     def save(self, folder: str) -> None:
         """Write a new model folder, which appears only once it is complete."""
@@ -83,6 +87,7 @@ class RatingModel:
         with publishing(spark, folder) as draft:
             for name, table in tables.items():
                 table.write.parquet(table_path(draft, name))
+            write_facts(spark, draft, asdict(self.options))
 
     def rate_text(self, reviews: DataFrame) -> DataFrame:
         """Add ``probs`` and ``predicted_rating`` to the rows that have a ``review_text``."""
@@ -90,7 +95,7 @@ class RatingModel:
         return self.rate_tokens(self.rules.tokenize(with_text))
 
     def rate_tokens(self, corpus: DataFrame) -> DataFrame:
-        return self.rate_sequences(self.vocabulary.encode(corpus))
+        return self.rate_sequences(self.vocabulary.encode(corpus, self.options.length))
 
     def rate_sequences(self, encoded: DataFrame) -> DataFrame:
         scored = self.vocabulary.embeddings.apply(encoded, self._probabilities, "probs")
@@ -100,7 +105,7 @@ class RatingModel:
     def _probabilities(self) -> SequenceFunction:
         scores = pooled_scores
         if self.architecture is Architecture.RECURRENT:
-            scores = RecurrentNetwork(skip_padding=SKIPS_PADDING in self.weights).scores
+            scores = RecurrentNetwork(self.options.length).scores
         doubles = {name: tensor.astype(np.float64) for name, tensor in self.weights.items()}
         shared = self.vocabulary.table.sparkSession.sparkContext.broadcast(doubles)
 

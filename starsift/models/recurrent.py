@@ -1,11 +1,11 @@
-"""Two bidirectional LSTM layers and a softmax: the arithmetic for one batch of rows.
+"""Two bidirectional LSTM layers and a softmax: the scores of a saved network for a batch of rows.
 
 Gates come in the order input, forget, candidate, output and use the hard sigmoid. Arrays are
 laid out as (step, direction, feature, review), so both directions advance in one matrix product
-and each gate is a contiguous block. The backward direction starts at a review's last position;
-whatever either direction computes after its last step is never used.
+and each gate is a contiguous block.
 """
 
+from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -14,20 +14,14 @@ import numpy as np
 
 from starsift.functions.arrays import SEQUENCE_LENGTH
 from starsift.functions.ratings import RATINGS
-from starsift.models.adam import Gradients, RowGradient
-from starsift.models.linear import EMBEDDING, score_gradient
+from starsift.models.linear import EMBEDDING
 from starsift.models.tensors import Tensors
 
-DROPOUT = 0.4
 DIRECTIONS = ("forward", "backward")
 GATE_SLOPE = 0.2
-# A saved network that skips padding has a 1 by 1 matrix of this name.
-SKIPS_PADDING = "lstm_skips_padding"
 
 _SCORING_BYTES = 256 << 20
 _SCORING_ROWS = 256
-# Added to fading gradients, which would otherwise become denormal numbers and slow every step.
-_FLOOR = 1e-20
 
 
 def recurrent_shapes(width: int, units: int) -> dict[str, tuple[int, int]]:
@@ -39,21 +33,6 @@ def recurrent_shapes(width: int, units: int) -> dict[str, tuple[int, int]]:
     return shapes
 
 
-def starting_weights(width: int, units: int, rng: np.random.Generator) -> Tensors:
-    """Uniform kernels (Glorot and Bengio, 2010), orthogonal recurrences, open forget gates."""
-    weights = {}
-    for name, shape in recurrent_shapes(width, units).items():
-        if name.endswith("kernel"):
-            tensor = rng.uniform(-1, 1, shape) * np.sqrt(6 / sum(shape))
-        elif name.endswith("recurrent"):
-            tensor = np.linalg.qr(rng.normal(size=shape[::-1]))[0].T
-        else:
-            tensor = np.zeros(shape)
-            tensor[:, units : 2 * units] = name.startswith("lstm")
-        weights[name] = np.ascontiguousarray(tensor, np.float32)
-    return weights
-
-
 class _Layer(NamedTuple):
     """The transposed matrices of both directions."""
 
@@ -66,45 +45,28 @@ class _Layer(NamedTuple):
         parts = ([weights[f"{layer}_{way}_{part}"] for way in DIRECTIONS] for part in cls._fields)
         return cls(*(np.stack(pair).mT for pair in parts))
 
-    def by_name(self, layer: str) -> Tensors:
-        return {
-            f"{layer}_{way}_{part}": matrix.T
-            for part, pair in self._asdict().items()
-            for way, matrix in zip(DIRECTIONS, pair)
-        }
-
-
-class _Reading(NamedTuple):
-    """A batch of id lines, and the last position that is read of each."""
-
-    rows: np.ndarray
-    last: np.ndarray
-
-    @property
-    def opposite(self) -> np.ndarray:
-        """Per step and review, the step at which the other direction reads the same position."""
-        steps = np.arange(self.rows.shape[1])[:, None]
-        return np.where(steps <= self.last, self.last - steps, steps)
-
-    def mirror(self, by_step: np.ndarray) -> np.ndarray:
-        if self.last.min() == len(by_step) - 1:
-            return by_step[::-1]
-        return np.moveaxis(by_step[self.opposite, ..., np.arange(len(self.rows))], 1, -1)
-
-    def both_ways(self, by_position: np.ndarray) -> np.ndarray:
-        return np.stack([by_position, self.mirror(by_position)], axis=1)
+    def outputs(self, inputs: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+        units = self.recurrent.shape[2]
+        entry, forget, candidate, emit = (np.s_[:, k * units : (k + 1) * units] for k in range(4))
+        cell, output = 0, None
+        for step in inputs:
+            gates = self.kernel @ step + self.bias
+            if output is not None:
+                gates += self.recurrent @ output
+            proposal = np.tanh(gates[candidate])
+            gates *= GATE_SLOPE
+            gates += 0.5
+            gates.clip(0.0, 1.0, out=gates)
+            cell = gates[forget] * cell + gates[entry] * proposal
+            output = gates[emit] * np.tanh(cell)
+            yield output
 
 
 @dataclass(frozen=True)
 class RecurrentNetwork:
-    """Its inputs are zero-padded lines of embedding rows.
-
-    It reads ``length`` positions of each, padding included, unless it is to ``skip_padding``.
-    """
+    """Reads ``length`` positions, padding included, of zero-padded lines of embedding rows."""
 
     length: int = SEQUENCE_LENGTH
-    dropout: float = DROPOUT
-    skip_padding: bool = False
 
     def scores(self, weights: Tensors, rows: np.ndarray) -> np.ndarray:
         first, second = _Layer.named(weights, "lstm1"), _Layer.named(weights, "lstm2")
@@ -112,146 +74,17 @@ class RecurrentNetwork:
         vectors = weights[EMBEDDING].astype(dtype, copy=False)
         row_bytes = self.length * 2 * units * dtype.itemsize
         size = max(1, min(_SCORING_ROWS, _SCORING_BYTES // row_bytes))
-        features = np.empty((len(rows), 2 * units), dtype)
-        by_length = np.count_nonzero(rows, axis=1).argsort()
-        for block in np.split(by_length, range(size, len(rows), size)):
-            reading = self._reading(rows[block])
-            steps = reading.both_ways(reading.rows.T)
-            lower = np.empty((len(steps), 2, units, len(block)), dtype)
-            inputs = (first.kernel @ vectors.take(at, axis=0).mT + first.bias for at in steps)
-            for t, (_, output) in enumerate(_advance(inputs, first.recurrent)):
-                lower[t] = output
-            hidden = map(_side_by_side, lower, reading.mirror(lower))
-            inputs = (second.kernel @ both + second.bias for both in hidden)
-            for t, (_, output) in enumerate(_advance(inputs, second.recurrent)):
-                if (ends := reading.last == t).any():
-                    features[block[ends]] = np.concatenate(output).T[ends]
-        return features @ weights["dense_kernel"] + weights["dense_bias"]
-
-    def gradients(self, weights, rows, classes, row_weights, rng) -> Gradients:
-        """Back-propagation through time. A review keeps its dropout masks over all steps."""
-        first, second = _Layer.named(weights, "lstm1"), _Layer.named(weights, "lstm2")
-        n_reviews, width, units = len(rows), first.kernel.shape[2], first.recurrent.shape[2]
-        reading = self._reading(rows)
-
-        def mask(size: int) -> np.ndarray:
-            kept = rng.random((2, size, n_reviews)) >= self.dropout
-            return (kept / (1 - self.dropout)).astype(first.kernel.dtype)
-
-        # Words are laid out as (direction, step, review, value), to project them all at once.
-        ids = reading.both_ways(reading.rows.T).swapaxes(0, 1)
-        words, word_mask = weights[EMBEDDING].take(ids, axis=0), mask(width).mT[:, None].copy()
-        words = np.multiply(words, word_mask, out=words).reshape(2, -1, width)
-        projected = (words @ first.kernel.mT).reshape(*ids.shape, -1).transpose(1, 0, 3, 2)
-        lower = _Pass(np.ascontiguousarray(projected) + first.bias, first.recurrent, mask(units))
-
-        hidden_mask = mask(2 * units)
-        hidden = _side_by_side(lower.outputs, reading.mirror(lower.outputs)) * hidden_mask
-        upper = _Pass(second.kernel @ hidden + second.bias, second.recurrent, mask(units))
-        at_last_step = np.s_[reading.last, :, :, np.arange(n_reviews)]
-        features = upper.outputs[at_last_step].reshape(n_reviews, -1)
-        scores = features @ weights["dense_kernel"] + weights["dense_bias"]
-        errors = score_gradient(scores, classes, row_weights)
-
-        d_outputs = np.zeros_like(upper.outputs)
-        d_outputs[at_last_step] = (errors @ weights["dense_kernel"].T).reshape(n_reviews, 2, units)
-        d_gates, d_recurrent, d_bias = upper.backward(d_outputs)
-        d_second = _Layer(_summed_products(d_gates, hidden), d_recurrent, d_bias)
-
-        d_hidden = (second.kernel.mT @ d_gates * hidden_mask).reshape(-1, 4, units, n_reviews)
-        d_outputs = d_hidden[:, [0, 3]] + reading.mirror(d_hidden[:, [2, 1]])
-        d_gates, d_recurrent, d_bias = lower.backward(d_outputs)
-        d_projected = d_gates.transpose(1, 0, 3, 2).reshape(2, -1, 4 * units)
-        d_first = _Layer(d_projected.mT @ words, d_recurrent, d_bias)
-        d_words = (d_projected @ first.kernel).reshape(*ids.shape, width)
-        d_words *= word_mask
-        d_positions = d_words[0] + d_words[1, reading.opposite, np.arange(n_reviews)]
-        return {
-            EMBEDDING: _sum_by_row(ids[0].ravel(), d_positions.reshape(-1, width)),
-            **d_first.by_name("lstm1"),
-            **d_second.by_name("lstm2"),
-            "dense_kernel": features.T @ errors,
-            "dense_bias": errors.sum(axis=0, keepdims=True),
-        }
-
-    def _reading(self, rows: np.ndarray) -> _Reading:
-        if self.skip_padding:
-            lengths = np.count_nonzero(rows, axis=1)
-            return _Reading(rows[:, : lengths.max()], lengths - 1)
-        padded = np.pad(rows, ((0, 0), (0, self.length - rows.shape[1])))
-        return _Reading(padded, np.full(len(rows), self.length - 1))
-
-
-def _advance(
-    inputs: Iterable[np.ndarray], recurrent: np.ndarray, state_mask: np.ndarray | None = None
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield the cell and output of each step. Each input is overwritten with its gate values."""
-    units = recurrent.shape[2]
-    entry, forget, candidate, release = (np.s_[:, k * units : (k + 1) * units] for k in range(4))
-    cell, output = 0, None
-    for gates in inputs:
-        if output is not None:
-            gates += recurrent @ (output if state_mask is None else output * state_mask)
-        proposal = np.tanh(gates[candidate])
-        gates *= GATE_SLOPE
-        gates += 0.5
-        gates.clip(0.0, 1.0, out=gates)
-        gates[candidate] = proposal
-        cell = gates[forget] * cell + gates[entry] * proposal
-        output = gates[release] * np.tanh(cell)
-        yield cell, output
-
-
-class _Pass:
-    """One layer's run over a batch, with everything that its gradient needs."""
-
-    def __init__(self, inputs: np.ndarray, recurrent: np.ndarray, state_mask: np.ndarray):
-        self._gates, self._recurrent, self._mask = inputs, recurrent, state_mask
-        self._cells, self.outputs = map(np.array, zip(*_advance(inputs, recurrent, state_mask)))
-
-    def backward(self, d_outputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The gradients of the gate inputs, of the recurrent matrices and of the biases."""
-        n_steps, _, units, n_reviews = self.outputs.shape
-        gates = self._gates.reshape(n_steps, 2, 4, units, n_reviews)
-        entry, forget, candidate, release = np.moveaxis(gates, 2, 0)
-        squashed = np.tanh(self._cells)
-        through_output = release * (1 - squashed**2)
-
-        slopes = ((gates > 0) & (gates < 1)) * gates.dtype.type(GATE_SLOPE)
-        slopes[:, :, 0] *= candidate
-        slopes[0, :, 1] = 0
-        slopes[1:, :, 1] *= self._cells[:-1]
-        slopes[:, :, 2] = entry * (1 - candidate**2)
-        slopes[:, :, 3] *= squashed
-
-        d_gates = slopes.reshape(self._gates.shape)
-        d_cell = d_state = 0
-        for t in reversed(range(n_steps)):
-            d_output = d_outputs[t] + d_state
-            d_cell = d_cell + d_output * through_output[t]
-            slopes[t, :, :3] *= d_cell[:, None]
-            slopes[t, :, 3] *= d_output
-            d_cell = d_cell * forget[t] + _FLOOR
-            d_state = self._recurrent.mT @ d_gates[t] * self._mask
-        d_recurrent = _summed_products(d_gates[1:], self.outputs[:-1] * self._mask)
-        return d_gates, d_recurrent, d_gates.sum(axis=0).sum(axis=2, keepdims=True)
+        features = []
+        for block in np.split(rows, range(size, len(rows), size)):
+            positions = np.pad(block, ((0, 0), (0, self.length - block.shape[1]))).T
+            steps = np.stack([positions, positions[::-1]], axis=1)
+            lower = list(first.outputs(vectors.take(at, axis=0).mT for at in steps))
+            (last,) = deque(second.outputs(map(_side_by_side, lower, lower[::-1])), maxlen=1)
+            features.append(np.concatenate(last).T)
+        return np.vstack(features) @ weights["dense_kernel"] + weights["dense_bias"]
 
 
 def _side_by_side(outputs: np.ndarray, mirrored: np.ndarray) -> np.ndarray:
     """What each direction of the next layer reads: the forward, then the backward output."""
-    forward, backward = np.s_[..., 0, :, :], np.s_[..., 1, :, :]
-    parts = outputs[forward], mirrored[backward], mirrored[forward], outputs[backward]
-    return np.stack(parts, axis=-3).reshape(*outputs.shape[:-2], -1, outputs.shape[-1])
-
-
-def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Per direction, the outer products of two feature vectors summed over steps and reviews."""
-    over = (0, 2), (0, 2)
-    return np.stack([np.tensordot(left[:, way], right[:, way], over) for way in range(2)])
-
-
-def _sum_by_row(rows: np.ndarray, values: np.ndarray) -> RowGradient:
-    used, first, counts = np.unique(rows, return_index=True, return_counts=True)
-    totals, repeated = values[first], counts > 1
-    totals[repeated] = (used[repeated, None] == rows).astype(values.dtype) @ values
-    return RowGradient(used, totals)
+    parts = outputs[0], mirrored[1], mirrored[0], outputs[1]
+    return np.stack(parts).reshape(2, -1, outputs.shape[-1])

@@ -13,38 +13,45 @@ from pyspark.sql.types import StructType
 from starsift.functions.arrays import one_hot, padded
 from starsift.functions.ratings import RATINGS, STANDARD_MU
 from starsift.matrices import to_matrix
+from starsift.models.options import TrainingOptions
 from starsift.models.tensors import MAX_WEIGHTS
 from starsift.operators.holdout import assign_split
 from starsift.operators.labels import rated, rating_weights
 from starsift.operators.pretrained import starting_embeddings
 from starsift.operators.text import TextRules
 from starsift.operators.vocabulary import Vocabulary
-from starsift.storage import checkpoint
+from starsift.storage import checkpoint, scratch_table
 
 
 def collect_class_weights(rated_reviews: DataFrame, mu: float = STANDARD_MU) -> dict[int, float]:
     """The weight of each of the five ratings; one that never occurs weighs 1."""
-    found = dict(rating_weights(rated_reviews, weight=mu).select("rating", "weight").collect())
-    return {rating: found.get(rating, 1.0) for rating in RATINGS}
+    return _weights_and_total(rated_reviews, mu)[0]
+
+
+def _weights_and_total(rated_reviews: DataFrame, mu: float) -> tuple[dict[int, float], int]:
+    classes = rating_weights(rated_reviews, weight=mu).collect()
+    weights = dict.fromkeys(RATINGS, 1.0) | {row.rating: row.weight for row in classes}
+    return weights, sum(row.n for row in classes)
 
 
 def weight_of_rating(class_weights: Mapping[int, float]) -> Column:
     return F.element_at(F.lit([class_weights[rating] for rating in RATINGS]), F.col("rating"))
 
 
-def label_examples(reviews: DataFrame) -> DataFrame:
+def label_examples(reviews: DataFrame, options: TrainingOptions) -> DataFrame:
     """The validly rated rows of a stored table, with their ``split`` and ``class_weight``."""
     labelled = rated(reviews)
-    weight = weight_of_rating(collect_class_weights(labelled))
-    return assign_split(labelled).withColumn("class_weight", weight)
+    weights, n_rows = _weights_and_total(labelled, options.mu)
+    split = assign_split(labelled, options.valid_share, options.seed, n_rows=n_rows)
+    return split.withColumn("class_weight", weight_of_rating(weights))
 
 
-def model_ready(examples: DataFrame) -> DataFrame:
+def model_ready(examples: DataFrame, length: int) -> DataFrame:
     """Examples with padded ``token_ids`` and a one-hot ``target``, for any training tool."""
     return examples.select(
         "review_id",
         "split",
-        padded(F.col("sequence")).alias("token_ids"),
+        padded(F.col("sequence"), length).alias("token_ids"),
         one_hot(F.col("rating") - 1, len(RATINGS)).alias("target"),
         "class_weight",
     )
@@ -60,21 +67,30 @@ class TrainingSet:
     rules: TextRules
     vocabulary: Vocabulary
     examples: DataFrame
+    options: TrainingOptions
 
     @classmethod
     def from_corpus(
-        cls, corpus: DataFrame, rules: TextRules, vocabulary: Vocabulary, vectors: DataFrame
+        cls,
+        corpus: DataFrame,
+        rules: TextRules,
+        vocabulary: Vocabulary,
+        vectors: DataFrame,
+        options: TrainingOptions = TrainingOptions(),
     ) -> "TrainingSet":
         """Label, split and encode the rated reviews of a stored corpus."""
-        examples = vocabulary.encode(label_examples(corpus)).drop("tokens", "word_ids")
-        matrix = starting_embeddings(vocabulary, vectors, precision="float")
-        return cls.from_parts(checkpoint(examples), rules, matrix)
+        encoded = vocabulary.encode(label_examples(corpus, options), options.length)
+        examples = scratch_table(encoded.drop("tokens", "word_ids"), "examples")
+        matrix = starting_embeddings(vocabulary, vectors, options.width, precision="float")
+        return cls.from_parts(examples, rules, matrix, options)
 
     @classmethod
-    def from_parts(cls, examples: DataFrame, rules: TextRules, matrix: DataFrame) -> "TrainingSet":
+    def from_parts(
+        cls, examples: DataFrame, rules: TextRules, matrix: DataFrame, options: TrainingOptions
+    ) -> "TrainingSet":
         embedding = F.col("vector").cast("array<float>").alias("embedding")
         vocabulary = Vocabulary(checkpoint(matrix.select("token_id", "word", embedding)))
-        return cls(rules, vocabulary, examples)
+        return cls(rules, vocabulary, examples, options)
 
     def embedding_weights(self) -> np.ndarray:
         """The embeddings as a trainable matrix, if they are within the limit for a model."""

@@ -22,17 +22,20 @@ def assign_split(
     seed: int = SEED,
     id_column: str = "review_id",
     max_rows_to_sort: int = _MAX_ROWS_TO_SORT,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Add ``split``: ``valid`` for exactly ``ceil(share * N)`` rows and ``train`` for the rest.
 
     Each row draws a seeded hash of its unique id and the lowest draws are held out, so the
-    result depends on the ids alone. ``df`` is read a few times; checkpoint it if it is costly.
+    result depends on the ids alone. ``df`` is read a few times; store it if it is costly.
+    A caller that knows ``n_rows`` spares one of those passes.
     """
     if not 0 <= share <= 1:
         raise ValueError(f"the validation share must be between 0 and 1, not {share}")
     draw = F.xxhash64(F.lit(seed), id_column)
     tickets = df.select(draw.alias("draw"), F.col(id_column).alias("id"))
-    n_rows = tickets.count()
+    if n_rows is None:
+        n_rows = tickets.count()
     n_valid = math.ceil(Fraction(str(share)) * n_rows)
     held_out: Column = F.lit(False)
     if n_valid:

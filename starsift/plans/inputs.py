@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.tokens import unjoined
+from starsift.models.options import TrainingOptions
 from starsift.models.training_set import TrainingSet
 from starsift.operators.lookup import broadcast_if_small
 from starsift.operators.rows import complete_rows, first_copies
-from starsift.operators.text import TextRules
-from starsift.operators.vocabulary import Vocabulary
+from starsift.operators.text import TextRules, collect_split_rules, collect_stop_words
+from starsift.operators.vocabulary import MAX_WORDS, Vocabulary
+from starsift.sources.list_files import read_list_entries, read_split_rules
 from starsift.sources.tables import REVIEW_CELLS, read_table
-from starsift.storage import checkpoint, exists
+from starsift.storage import checkpoint, exists, scratch_table
 
 
 def text_rules(spark: SparkSession, data_dir: str) -> TextRules:
@@ -23,6 +25,16 @@ def text_rules(spark: SparkSession, data_dir: str) -> TextRules:
     )
 
 
+def rules_from_files(spark: SparkSession, data_dir: str) -> TextRules:
+    """The base stop words in force, with the other lists and the rules from the CSV files."""
+    files = read_table(spark, data_dir, "list_files")
+    base = read_table(spark, data_dir, "word_lists").where(F.col("list_name") == "base")
+    entries = read_list_entries(files.where(F.col("kind").isin("additional", "allowed")))
+    word_lists = base.unionByName(entries.select(F.col("kind").alias("list_name"), "word"))
+    split_rules = collect_split_rules(read_split_rules(files), order=["file_name", "rule_no"])
+    return TextRules(collect_stop_words(word_lists), split_rules)
+
+
 def kept_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete reviews, each in its first copy."""
     reviews = read_table(spark, data_dir, "reviews")
@@ -58,14 +70,17 @@ def stored_corpus(
 ) -> DataFrame:
     """The id, rating cell and tokens of each kept review, computed once for repeated use."""
     reviews = corpus(spark, data_dir, prepared_dir, rules).select("review_id", "rating", "tokens")
-    return reviews if prepared_dir else checkpoint(reviews)
+    return reviews if prepared_dir else scratch_table(reviews, "tokens")
 
 
-def vocabulary_of(reviews: DataFrame, prepared_dir: str | None = None) -> Vocabulary:
+def vocabulary_of(
+    reviews: DataFrame, prepared_dir: str | None = None, max_words: int | None = None
+) -> Vocabulary:
+    """The stored vocabulary if there is one and no cap is asked for, and otherwise a new one."""
     spark, path = reviews.sparkSession, f"{prepared_dir}/vocabulary"
-    if prepared_dir and exists(spark, path):
+    if prepared_dir and max_words is None and exists(spark, path):
         return Vocabulary(spark.read.parquet(path))
-    return Vocabulary.fit(reviews)
+    return Vocabulary.fit(reviews, MAX_WORDS if max_words is None else max_words)
 
 
 def vocabulary(spark: SparkSession, data_dir: str, prepared_dir: str | None = None) -> Vocabulary:
@@ -82,8 +97,11 @@ def encoded_corpus(
 
 
 def training_set(
-    spark: SparkSession, data_dir: str, prepared_dir: str | None = None
+    spark: SparkSession, data_dir: str, prepared_dir: str | None = None, **options
 ) -> TrainingSet:
+    """``options`` are fields of ``TrainingOptions``."""
+    chosen = TrainingOptions(**options)
     rules, vectors = text_rules(spark, data_dir), read_table(spark, data_dir, "word_vectors")
     reviews = stored_corpus(spark, data_dir, prepared_dir, rules)
-    return TrainingSet.from_corpus(reviews, rules, vocabulary_of(reviews, prepared_dir), vectors)
+    fitted = vocabulary_of(reviews, prepared_dir, options.get("max_words"))
+    return TrainingSet.from_corpus(reviews, rules, fitted, vectors, chosen)

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import SEQUENCE_LENGTH, padded
+from starsift.models.options import TrainingOptions
 from starsift.models.training_set import label_examples, model_ready
 from starsift.operators.labels import unrated
 from starsift.operators.vocabulary import PAD, UNK, Vocabulary
 from starsift.plans import inputs
 from starsift.sources.tables import read_spread, read_table
-from starsift.storage import output_folder, store
+from starsift.storage import output_folder, read_facts, store
 
 
 def encode_sequences(
@@ -53,17 +54,20 @@ def build_training_set(
     data_dir: str,
     output_dir: str | None = None,
     prepared_dir: str | None = None,
+    **options,
 ) -> DataFrame:
     """Store model-ready training and validation sets, their vocabulary and the rejected reviews.
 
     The two sets are the folders ``examples/split=train`` and ``examples/split=valid``.
     """
+    chosen = TrainingOptions(**options)
     folder = output_folder(spark, output_dir, "build_training_set")
     corpus = inputs.stored_corpus(spark, data_dir, prepared_dir)
-    vocabulary = inputs.vocabulary_of(corpus, prepared_dir)
+    vocabulary = inputs.vocabulary_of(corpus, prepared_dir, options.get("max_words"))
     store(vocabulary.table, f"{folder}/vocabulary")
     store(unrated(corpus).select("review_id", "rating"), f"{folder}/invalid_ratings")
-    examples = model_ready(vocabulary.encode(label_examples(corpus)))
+    encoded = vocabulary.encode(label_examples(corpus, chosen), chosen.length)
+    examples = model_ready(encoded, chosen.length)
     return store(examples, f"{folder}/examples", partition_by=["split"])
 
 
@@ -96,9 +100,10 @@ def pad_sequences(
 
 
 def mark_eos(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, length: int = SEQUENCE_LENGTH
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, length: int | None = None
 ) -> DataFrame:
     """Give every text as a saved network reads it: its ids, the end mark and padding."""
+    length = length or TrainingOptions(**read_facts(spark, model_dir or data_dir)).length
     vocabulary, encoded = _encoded_for_saved_model(spark, data_dir, model_dir, length)
     token_ids = padded(F.col("sequence"), length, vocabulary.special_ids[PAD])
     return encoded.select("review_id", token_ids.alias("token_ids"))

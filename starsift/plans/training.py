@@ -1,5 +1,9 @@
-"""Jobs that train rating classifiers. Each saves its model as ``model`` in its output folder."""
+"""Jobs that train rating classifiers. Each saves its model as ``model`` in its output folder.
 
+``options`` are the fields of ``models.options.TrainingOptions``.
+"""
+
+from collections.abc import Mapping
 from dataclasses import replace
 
 import numpy as np
@@ -10,31 +14,21 @@ from pyspark.sql import functions as F
 from starsift.functions.arrays import padded
 from starsift.functions.ratings import MILD_MU, RATINGS, STANDARD_MU
 from starsift.matrices import to_lists
-from starsift.models.adam import RATE_DECAY_PER_STEP
-from starsift.models.epochs import (
-    EPOCHS,
-    TrainingSettings,
-    deal_out,
-    history_table,
-    train_in_batches,
-)
-from starsift.models.linear import EMBEDDING, FixedFeatures, linear_shapes
+from starsift.models.epochs import EPOCHS, history_table
+from starsift.models.linear import EMBEDDING
 from starsift.models.logistic import centred_features, fit_logistic
 from starsift.models.rating_model import Architecture, RatingModel
-from starsift.models.recurrent import DROPOUT, SKIPS_PADDING, RecurrentNetwork, starting_weights
 from starsift.models.refit import LinearObjective, fresh_state, load_last_state, save_state
+from starsift.models.scheduled import BATCHES_PER_EPOCH, PlateauSchedule, train_runs
 from starsift.models.training_set import collect_class_weights
 from starsift.models.tuning import tune_embeddings
-from starsift.operators.holdout import SEED, VALID
+from starsift.operators.holdout import VALID
 from starsift.operators.labels import unrated
-from starsift.operators.pretrained import VECTOR_WIDTH
 from starsift.plans import inputs
 from starsift.sources.tables import read_spread, read_table
 from starsift.storage import exists, output_folder, store
 
-# The full network has 1,024 units and needs 65 billion operations per review and epoch. This
-# width trains the same architecture on a few processor cores.
-COMPACT_UNITS = 16
+STANDARD_SCHEDULE = {"decay_multiple": 0.75}
 
 
 def train_classifier(
@@ -42,21 +36,24 @@ def train_classifier(
     data_dir: str,
     output_dir: str | None = None,
     prepared_dir: str | None = None,
+    **options,
 ) -> DataFrame:
     """Fit and save the class-weighted linear classifier, and score both splits with it.
 
     Only the ``train`` rows are fitted, so the ``valid`` rows show how it does on unseen reviews.
     """
-    training = inputs.training_set(spark, data_dir, prepared_dir)
+    training = inputs.training_set(spark, data_dir, prepared_dir, **options)
     model = fit_logistic(training)
     model.save(f"{output_folder(spark, output_dir, 'train_classifier')}/model")
     scored = model.rate_sequences(training.examples)
     return scored.select("review_id", "split", "rating", "probs", "predicted_rating")
 
 
-def model_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_roundtrip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
     """Prove a saved model complete: reloaded, it rates the held-out raw texts as it did before."""
-    training = inputs.training_set(spark, data_dir)
+    training = inputs.training_set(spark, data_dir, **options)
     model = fit_logistic(training)
     model_dir = f"{output_folder(spark, output_dir, 'model_roundtrip')}/model"
     model.save(model_dir)
@@ -68,10 +65,10 @@ def model_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def rate_unrated_reviews(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Train on the rated reviews and store a prediction for each text without a valid rating."""
-    model = fit_logistic(inputs.training_set(spark, data_dir))
+    model = fit_logistic(inputs.training_set(spark, data_dir, **options))
     folder = output_folder(spark, output_dir, "rate_unrated_reviews")
     model.save(f"{folder}/model")
     predictions = model.rate_text(unrated(read_spread(spark, data_dir, "reviews"))).select(
@@ -81,10 +78,10 @@ def rate_unrated_reviews(
 
 
 def compare_class_weights(
-    spark: SparkSession, data_dir: str, prepared_dir: str | None = None
+    spark: SparkSession, data_dir: str, prepared_dir: str | None = None, **options
 ) -> DataFrame:
     """Fit the classifier with no, mild and standard class weights and compare held-out recall."""
-    training = inputs.training_set(spark, data_dir, prepared_dir)
+    training = inputs.training_set(spark, data_dir, prepared_dir, **options)
     weightings = {
         "none": dict.fromkeys(RATINGS, 1.0),
         "mild": collect_class_weights(training.examples, MILD_MU),
@@ -113,17 +110,24 @@ def compare_class_weights(
 
 
 def training_history(
-    spark: SparkSession, data_dir: str, prepared_dir: str | None = None, epochs: int = EPOCHS
+    spark: SparkSession,
+    data_dir: str,
+    prepared_dir: str | None = None,
+    epochs: int = EPOCHS,
+    batches: int = BATCHES_PER_EPOCH,
+    schedule: Mapping = STANDARD_SCHEDULE,
+    **options,
 ) -> DataFrame:
-    """Train the linear classifier in mini-batches, lowering the rate when validation stalls.
+    """Train the linear classifier in batches, lowering the rate when validation stalls.
 
-    The result has the rate, and the loss and accuracy on both splits, for every epoch.
+    The result has the rate, and the loss and accuracy on both splits, for every epoch. An epoch
+    has ``batches`` steps on any cluster. ``schedule`` names columns of ``training_runs``.
     """
-    training = inputs.training_set(spark, data_dir, prepared_dir)
-    examples = centred_features(training, deal_out(training.examples))
-    zeros = {name: np.zeros(shape) for name, shape in linear_shapes(VECTOR_WIDTH).items()}
-    _, history = train_in_batches(examples, FixedFeatures(), zeros, TrainingSettings(epochs))
-    return history_table(spark, history)
+    training = inputs.training_set(spark, data_dir, prepared_dir, **options)
+    examples, chosen = centred_features(training, training.examples), training.options
+    plans = [PlateauSchedule(**schedule)]
+    (run,) = train_runs(examples, chosen.width, plans, epochs, batches, chosen.seed)
+    return history_table(spark, run.history)
 
 
 def fine_tune_embeddings(
@@ -132,15 +136,18 @@ def fine_tune_embeddings(
     output_dir: str | None = None,
     prepared_dir: str | None = None,
     max_epochs: int = EPOCHS,
+    **options,
 ) -> DataFrame:
     """Fit the linear classifier, then train it on together with its embeddings, and save both.
 
     The result is the tuned table. ``pretrained`` is false for vectors that started as zeros, and
     ``shift`` is the distance that a vector moved. The loss curve is stored as ``history``.
     """
-    training = inputs.training_set(spark, data_dir, prepared_dir)
-    head = {n: t.astype(np.float32) for n, t in fit_logistic(training).weights.items()}
-    examples, start = _padded(training.examples), training.embedding_weights()
+    training = inputs.training_set(spark, data_dir, prepared_dir, **options)
+    untuned = fit_logistic(training)
+    head = {name: tensor.astype(np.float32) for name, tensor in untuned.weights.items()}
+    ids = padded(F.col("sequence"), training.options.length)
+    examples, start = training.examples.withColumn("inputs", ids), training.embedding_weights()
     weights, history = tune_embeddings(examples, {**head, EMBEDDING: start}, max_epochs)
     tuned = weights.pop(EMBEDDING)
     vocabulary = training.vocabulary_with(
@@ -149,48 +156,12 @@ def fine_tune_embeddings(
         shift=pa.array(np.linalg.norm(tuned - start, axis=1), pa.float64()),
     )
     folder = output_folder(spark, output_dir, "fine_tune_embeddings")
-    RatingModel(Architecture.LINEAR, training.rules, vocabulary, weights).save(f"{folder}/model")
+    replace(untuned, vocabulary=vocabulary, weights=weights).save(f"{folder}/model")
     store(history_table(spark, history), f"{folder}/history")
     vector = F.col("embedding").alias("vector")
     return vocabulary.table.select("token_id", "word", "pretrained", "shift", vector)
 
 
-def train_recurrent_classifier(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    prepared_dir: str | None = None,
-    units: int = COMPACT_UNITS,
-    epochs: int = EPOCHS,
-    dropout: float = DROPOUT,
-    skip_padding: bool = True,
-) -> DataFrame:
-    """Train and save the recurrent network, and report both splits after every epoch.
-
-    It has trainable 300-wide embeddings and two bidirectional LSTM layers with dropout, and
-    learns under class weights with rate decay on stalls. Pass ``units=1024`` for the full size.
-    Padding fills most of a sequence, so by default the network stops at the end mark.
-    """
-    training = inputs.training_set(spark, data_dir, prepared_dir)
-    weights = starting_weights(VECTOR_WIDTH, units, np.random.default_rng(SEED))
-    weights, history = train_in_batches(
-        _padded(deal_out(training.examples)),
-        RecurrentNetwork(dropout=dropout, skip_padding=skip_padding),
-        {**weights, EMBEDDING: training.embedding_weights()},
-        TrainingSettings(epochs, rate_decay_per_step=RATE_DECAY_PER_STEP),
-    )
-    if skip_padding:
-        weights[SKIPS_PADDING] = np.ones((1, 1))
-    vocabulary = training.vocabulary_with(embedding=to_lists(weights.pop(EMBEDDING)))
-    folder = output_folder(spark, output_dir, "train_recurrent_classifier")
-    RatingModel(Architecture.RECURRENT, training.rules, vocabulary, weights).save(f"{folder}/model")
-    return store(history_table(spark, history), f"{folder}/history")
-
-
-def _padded(examples: DataFrame) -> DataFrame:
-    return examples.withColumn("inputs", padded(F.col("sequence")))
-
-
 def _objective(spark: SparkSession, data_dir: str, model: RatingModel) -> LinearObjective:
     return LinearObjective(model, model.rules.tokenize(inputs.kept_reviews(spark, data_dir)))
 

@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 
 from starsift.models import tensors, tuning
-from starsift.models.adam import Adam, RowGradient
-from starsift.models.epochs import EpochResult, PlateauSchedule, row_losses
+from starsift.models.adam import Adam
+from starsift.models.epochs import EpochResult, row_losses
 from starsift.models.linear import (
     EMBEDDING,
     FixedFeatures,
@@ -13,12 +13,12 @@ from starsift.models.linear import (
     pooled_scores,
     score_gradient,
 )
-from starsift.models.recurrent import RecurrentNetwork, recurrent_shapes, starting_weights
+from starsift.models.recurrent import RecurrentNetwork, recurrent_shapes
+from starsift.models.scheduled import PlateauSchedule
 from tests import plain
 
 ROWS = np.array([[1, 1, 2, 5, 0], [5, 0, 0, 0, 0], [3, 4, 3, 2, 5]])
 CLASSES, ROW_WEIGHTS = np.array([0, 4, 2]), np.array([2.0, 1.0, 0.5])
-SMALL_RECURRENT = {**recurrent_shapes(3, 2), EMBEDDING: (7, 3)}
 
 
 def random_weights(shapes: dict) -> dict:
@@ -30,8 +30,6 @@ def assert_gradients_match_differences(gradients: dict, weights: dict, loss) ->
     assert set(gradients) == set(weights)
     for name, tensor in weights.items():
         gradient, measured = gradients[name], np.zeros_like(tensor)
-        if isinstance(gradient, RowGradient):
-            gradient = np.eye(len(tensor))[:, gradient.rows] @ gradient.values
         for index in np.ndindex(tensor.shape):
             nudge = np.zeros_like(tensor)
             nudge[index] = 1e-6
@@ -40,17 +38,9 @@ def assert_gradients_match_differences(gradients: dict, weights: dict, loss) ->
         np.testing.assert_allclose(gradient, measured, atol=1e-6, err_msg=name)
 
 
-@pytest.mark.parametrize(
-    ("network", "shapes", "inputs"),
-    [
-        (FixedFeatures(), linear_shapes(5), ROWS / 5),
-        (RecurrentNetwork(7, dropout=0), SMALL_RECURRENT, ROWS),
-        (RecurrentNetwork(7, dropout=0, skip_padding=True), SMALL_RECURRENT, ROWS),
-    ],
-)
-def test_gradients(network, shapes, inputs):
-    weights = random_weights(shapes)
-    gradients = network.gradients(weights, inputs, CLASSES, ROW_WEIGHTS, np.random.default_rng(0))
+def test_gradients_of_the_softmax_layer():
+    network, weights, inputs = FixedFeatures(), random_weights(linear_shapes(5)), ROWS / 5
+    gradients = network.gradients(weights, inputs, CLASSES, ROW_WEIGHTS)
     assert_gradients_match_differences(
         gradients, weights, lambda w: ROW_WEIGHTS @ row_losses(network.scores(w, inputs), CLASSES)
     )
@@ -65,22 +55,6 @@ def test_gradients_through_word_scores():
     )
 
 
-def test_gradients_under_dropout():
-    network = RecurrentNetwork(6, dropout=0.4)
-    weights = random_weights({**recurrent_shapes(3, 3), EMBEDDING: (7, 3)})
-
-    def gradients(current: dict) -> dict:
-        same_masks = np.random.default_rng(1)
-        return network.gradients(current, ROWS[:1], np.array([2]), np.ones(1), same_masks)
-
-    def loss(current: dict) -> float:
-        # For a single row, the gradient of the last bias is its probabilities less the target.
-        return -np.log(gradients(current)["dense_bias"][0, 2] + 1)
-
-    assert loss(weights) != pytest.approx(row_losses(network.scores(weights, ROWS[:1]), [2])[0])
-    assert_gradients_match_differences(gradients(weights), weights, loss)
-
-
 def test_recurrent_scores_do_not_depend_on_the_batch():
     weights = random_weights({**recurrent_shapes(3, 4), EMBEDDING: (7, 3)})
     rows = np.tile(ROWS, (400, 1))
@@ -89,34 +63,19 @@ def test_recurrent_scores_do_not_depend_on_the_batch():
     np.testing.assert_allclose(found, expected, rtol=1e-12)
 
 
-def test_skipping_the_padding_equals_reading_each_review_alone():
-    weights = random_weights(SMALL_RECURRENT)
-    alone = [plain.recurrent_probs(weights[EMBEDDING][None, row[row > 0]], weights) for row in ROWS]
-    scores = RecurrentNetwork(skip_padding=True).scores(weights, np.tile(ROWS, (99, 1)))
-    np.testing.assert_allclose(plain.softmax(scores), np.vstack(alone * 99), rtol=1e-12)
-
-
 def test_full_size_network_has_43_million_weights():
     sizes = [rows * columns for rows, columns in recurrent_shapes(300, 1024).values()]
     assert sum(sizes) + 23_413 * 300 == 43_062_561
 
 
-def test_starting_weights():
-    weights = starting_weights(6, 4, np.random.default_rng(0))
-    recurrent = weights["lstm2_backward_recurrent"]
-    np.testing.assert_allclose(recurrent @ recurrent.T, np.eye(4), atol=1e-6)
-    assert weights["lstm1_forward_bias"].tolist() == [[0] * 4 + [1] * 4 + [0] * 8]
-    assert not weights["dense_bias"].any()
-
-
-def test_adam_moves_only_the_rows_with_a_gradient():
-    adam = Adam({"table": np.zeros((3, 2))})
-    adam.step({"table": RowGradient(np.array([2]), np.array([[5.0, -0.1]]))}, rate=0.01)
-    np.testing.assert_allclose(adam.weights["table"], [[0, 0], [0, 0], [-0.01, 0.01]], rtol=1e-5)
+def test_adam_first_moves_each_weight_by_the_rate():
+    adam = Adam({"table": np.zeros((600, 3))})
+    adam.step({"table": np.tile([5.0, -0.1, 0.0], (600, 1))}, rate=0.01)
+    np.testing.assert_allclose(adam.weights["table"], [[-0.01, 0.01, 0]] * 600, rtol=1e-5)
 
 
 def test_schedule_decays_on_a_stall_and_spikes_only_after_warm_up():
-    schedule, history = PlateauSchedule(spike_epochs=(2, 7)), []
+    schedule, history = PlateauSchedule(spike_epochs=(2, 7), decay_multiple=0.75), []
     for epoch, val_loss in enumerate([1.0, 0.8, 0.7, 0.6, 0.6, 0.6, 0.5, 0.4]):
         history.append(EpochResult(epoch, schedule.next_rate(history), 0, 0, val_loss, 0))
     rates = [result.learning_rate for result in history]

@@ -1,11 +1,15 @@
 import math
+import os
+import warnings
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
+from starsift.models.logistic import centred_features
 from starsift.models.refit import LinearObjective
-from starsift.plans import scoring, training
+from starsift.models.scheduled import PlateauSchedule, train_runs
+from starsift.plans import inputs, scoring, training
 from starsift.plans.rows import train_valid_split
 from starsift.plans.sequences import build_training_set
 from tests import odd_tables, plain
@@ -58,8 +62,22 @@ def test_build_training_set(spark, data_dir, tmp_path):
     assert {name: spark.read.parquet(str(tmp_path / name)).count() for name in stored} == stored
 
 
-def test_classifier_learns_and_its_saved_copy_agrees(spark, medium_dir, tmp_path, held_out):
-    rows = tuples(training.train_classifier(spark, medium_dir, str(tmp_path)))
+@pytest.fixture(scope="module")
+def classified(spark, medium_dir, tmp_path_factory) -> tuple[list[tuple], str]:
+    """The default classifier's rows and folder. A fit that reaches its bound is an error here."""
+    folder = tmp_path_factory.mktemp("classifier")
+    with warnings.catch_warnings():
+        warnings.filterwarnings("error", "the fit reached")
+        return tuples(training.train_classifier(spark, medium_dir, str(folder))), f"{folder}/model"
+
+
+def test_a_fit_that_is_cut_off_says_so(spark, odd_dir):
+    with pytest.warns(UserWarning, match="the fit reached max_iterations"):
+        training.train_classifier(spark, odd_dir, max_iterations=2)
+
+
+def test_classifier_learns_and_its_saved_copy_agrees(spark, medium_dir, held_out, classified):
+    rows, model_dir = classified
     ids, _, _, probs, predicted = zip(*rows)
     assert sorted(ids) == [review["review_id"] for review in plain.labelled(medium_dir)]
     assert_sound_probabilities(probs, predicted)
@@ -68,7 +86,7 @@ def test_classifier_learns_and_its_saved_copy_agrees(spark, medium_dir, tmp_path
     assert {row[0]: row[2] for row in valid} == held_out
     assert_beats_commonest_rating(held_out.values(), np.mean([row[2] == row[4] for row in valid]))
 
-    reloaded = scoring.predict_proba(spark, medium_dir, model_dir=str(tmp_path / "model"))
+    reloaded = scoring.predict_proba(spark, medium_dir, model_dir)
     again = {number: values for number, values, _ in tuples(reloaded)}
     np.testing.assert_allclose([again[number] for number in ids], probs, atol=1e-12)
 
@@ -113,6 +131,18 @@ def test_reloaded_model_rates_raw_text_as_before(spark, data_dir):
     np.testing.assert_allclose([row[3] for row in rows], [row[2] for row in rows], atol=1e-12)
 
 
+def test_reloaded_model_beats_the_commonest_rating(spark, medium_dir):
+    rows = tuples(training.model_roundtrip(spark, medium_dir))
+    hits = [np.argmax(after) + 1 == rating for _, rating, _, after in rows]
+    assert_beats_commonest_rating([row[1] for row in rows], np.mean(hits))
+
+
+def test_unrated_reviews_get_the_ratings_of_an_accurate_model(spark, medium_dir, classified):
+    rated = training.rate_unrated_reviews(spark, medium_dir).drop("given_rating")
+    by_classifier = scoring.predict_proba(spark, medium_dir, classified[1])
+    assert_same_rows(rated, by_classifier.join(rated, "review_id", "left_semi"), tolerance=1e-3)
+
+
 def test_rate_unrated_reviews(spark, odd_dir):
     rows = tuples(training.rate_unrated_reviews(spark, odd_dir))
     reviews = {review["review_id"]: review for review in plain.reviews_with_text(odd_dir)}
@@ -137,6 +167,11 @@ def test_compare_class_weights(spark, medium_dir, held_out):
             assert recall == n_correct / n_valid
         accuracy = sum(rows[name, rating][2] for rating in sizes) / len(held_out)
         assert_beats_commonest_rating(held_out.values(), accuracy)
+
+
+def test_class_weights_raise_the_recall_of_rare_ratings(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    rows = {row[:2]: row[2:] for row in tuples(training.compare_class_weights(spark, data_dir))}
     rare = {name: rows[name, 1][2] + rows[name, 2][2] for name in ("none", "standard")}
     assert rare["standard"] > rare["none"]
 
@@ -158,11 +193,23 @@ def test_training_history(spark, medium_dir, held_out):
     assert_beats_commonest_rating(held_out.values(), history[-1][-1])
 
 
+def test_a_history_does_not_depend_on_the_partitions(spark, small_dir):
+    prepared = inputs.training_set(spark, small_dir, width=20)
+    examples = centred_features(prepared, prepared.examples)
+    one, *others = (
+        train_runs(examples.repartition(count), 20, [PlateauSchedule(0.05)], 2, 2)[0].history
+        for count in (1, 4, 32)
+    )
+    np.testing.assert_allclose(others, [one, one], atol=1e-9)
+
+
 def test_training_history_on_odd_rows(spark, odd_dir):
     assert_rate_follows_validation_loss(sorted(tuples(training.training_history(spark, odd_dir))))
 
 
-def test_fine_tuning_gives_vectors_to_words_without_one(spark, medium_dir, tmp_path, held_out):
+def test_fine_tuning_gives_vectors_to_words_without_one(
+    spark, medium_dir, tmp_path, held_out, classified
+):
     table = training.fine_tune_embeddings(spark, medium_dir, str(tmp_path))
     rows = {row[1]: row for row in tuples(table)}
     pretrained = {row["word"] for row in records(medium_dir, "word_vectors")}
@@ -179,27 +226,11 @@ def test_fine_tuning_gives_vectors_to_words_without_one(spark, medium_dir, tmp_p
             assert any(vector) == (word in seen or word in pretrained)
     history = sorted(tuples(spark.read.parquet(str(tmp_path / "history"))))
     assert history[-1][2] < history[0][2]
+    untuned = [-math.log(row[3][row[2] - 1]) for row in classified[0] if row[1] == "valid"]
+    assert min(row[4] for row in history) < np.mean(untuned)
     assert_beats_commonest_rating(held_out.values(), min(history, key=lambda row: row[4])[-1])
 
 
-def test_recurrent_network_learns(spark, medium_dir, held_out):
-    history = sorted(tuples(training.train_recurrent_classifier(spark, medium_dir)))
-    assert len(history) == 20
-    assert_rate_follows_validation_loss(history)
-    assert_beats_commonest_rating(held_out.values(), history[-1][-1])
-
-
-@pytest.mark.parametrize("skip_padding", [True, False])
-def test_saved_recurrent_network_has_the_reported_loss(spark, odd_dir, tmp_path, skip_padding):
-    history = training.train_recurrent_classifier(
-        spark, odd_dir, str(tmp_path), units=3, epochs=2, skip_padding=skip_padding
-    )
-    scored = scoring.score_sequences(spark, odd_dir, model_dir=str(tmp_path / "model"))
-    valid = train_valid_split(spark, odd_dir).where("split = 'valid'").join(scored, "review_id")
-    losses = [-math.log(p[rating - 1]) for rating, p in tuples(valid.select("rating", "probs"))]
-    assert max(tuples(history))[4] == pytest.approx(np.mean(losses), rel=1e-4)
-
-
 def plain_refit(data_dir: str) -> tuple[list[tuple], list[tuple]]:
     embeddings, saved = plain.saved_model(data_dir)
     reviews = plain.labelled(data_dir)
