@@ -37,9 +37,10 @@ def word_vector_scan(
 def vector_lookup(spark: SparkSession, data_dir: str, width: int = VECTOR_WIDTH) -> DataFrame:
     """Find each vocabulary word's first full-width vector in the binary files, or give zeros."""
     words = inputs.vocabulary(spark, data_dir).words
-    records = read_vector_files(read_spread(spark, data_dir, "vector_files").drop("file_name"))
-    first = F.min_by("vector", F.struct("file_id", "record_no"))
-    found = vectors_of(words, records, width).groupBy("word").agg(first.alias("vector"))
+    files = read_spread(spark, data_dir, "vector_files").drop("file_name")
+    records = read_vector_files(files, words).where(F.size("vector") >= width)
+    first = F.min_by(F.slice("vector", 1, width), F.struct("file_id", "record_no"))
+    found = records.groupBy("word").agg(first.alias("vector"))
     return words.join(found, "word", "left").select(
         "word",
         "token_id",

@@ -6,11 +6,14 @@ and ``width`` little-endian 32-bit floats. Line feeds between records are ignore
 
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from starsift.operators.lookup import fits_broadcast
 from starsift.sources.batches import decode_rows
 
 FLOAT = np.dtype("<f4")
@@ -31,17 +34,25 @@ def parse_header(content: bytes) -> tuple[int, int, int]:
     return int(header[1]), int(header[2]), header.end()
 
 
-def read_vector_files(files: DataFrame) -> DataFrame:
-    """One row per record of every file in the ``content`` column.
+def read_vector_files(files: DataFrame, words: DataFrame | None = None) -> DataFrame:
+    """One row per record of every file in the ``content`` column, or per record of the ``words``.
 
     A damaged file gives no records but a single row with the reason in ``problem``. The other
-    columns of ``files`` are carried along.
+    columns of ``files`` are carried along. Words that are few enough to broadcast go to the
+    decoder, which then checks every record but emits only theirs.
     """
     schema = StructType([*files.drop("content").schema, *StructType.fromDDL(_RECORD_SCHEMA)])
-    return decode_rows(files, _records, schema)
+    if words is not None and fits_broadcast(words := words.select("word")):
+        wanted = files.sparkSession.sparkContext.broadcast(set(words.toArrow()[0].to_pylist()))
+        return decode_rows(files, partial(_records, wanted=wanted), schema)
+    records = decode_rows(files, _records, schema)
+    if words is None:
+        return records
+    or_damaged = words.union(files.sparkSession.sql("SELECT NULL")).toDF("wanted")
+    return records.join(or_damaged, records["word"].eqNullSafe(or_damaged["wanted"]), "left_semi")
 
 
-def _records(file: dict) -> Iterator[tuple[dict, int]]:
+def _records(file: dict, wanted: Broadcast | None = None) -> Iterator[tuple[dict, int]]:
     content = file.pop("content")
     try:
         if content is None:
@@ -52,8 +63,9 @@ def _records(file: dict) -> Iterator[tuple[dict, int]]:
         yield {**file, "problem": str(damage)}, 0
         return
     for record_no, (word, vector) in enumerate(records):
-        record = {**file, "record_no": record_no, "word": word, "vector": vector}
-        yield record, len(word) + vector.nbytes
+        if wanted is None or word in wanted.value:
+            record = {**file, "record_no": record_no, "word": word, "vector": vector}
+            yield record, len(word) + vector.nbytes
 
 
 def decode_records(
