@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starsift.functions import tokens
 from starsift.functions.cleaning import ALL_STAGES, STAGES_KEEPING_NUMBERS, clean, clean_words
 from starsift.functions.word_splitting import split_joined
+from starsift.operators.corpus_versions import VersionedCorpus
 from starsift.operators.text import (
     TextRules,
     collect_list,
@@ -38,6 +39,22 @@ def preprocess_corpus(
     return store(processed, f"{output_folder(spark, output_dir, 'preprocess_corpus')}/corpus")
 
 
+def apply_list_edits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Bring a stored corpus up to date with the edited list files, and show what that changed.
+
+    If ``output_dir`` holds no corpus yet, one is first made under the lists in force. Each text is
+    then processed anew from its raw form, so former stop words come back. ``words_gained`` and
+    ``words_lost`` compare it with the version before. The same lists a second time change nothing.
+    """
+    corpus = VersionedCorpus(spark, output_folder(spark, output_dir, "apply_list_edits"))
+    if not corpus.versions():
+        corpus.create(inputs.kept_reviews(spark, data_dir), inputs.text_rules(spark, data_dir))
+    corpus.update(inputs.rules_from_files(spark, data_dir))
+    return corpus.read().drop("review_text")
+
+
 def unique_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each review of the corpus to its distinct words, in order of first appearance."""
     distinct = F.array_distinct("tokens")

@@ -1,11 +1,13 @@
 """Jobs that read uploaded workbooks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.ratings import rating_number
 from starsift.operators.arrivals import DELIVERIES, delivery_number
-from starsift.operators.review_store import ReviewStore
+from starsift.operators.review_store import FIRST_SHEET, ReviewStore
 from starsift.sources.tables import REVIEW_CELLS, read_spread, read_table
 from starsift.sources.workbooks import cell_named, named_columns, read_sheets
 from starsift.storage import output_folder
@@ -57,13 +59,16 @@ def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_workbooks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sheets: Sequence[int] | None = FIRST_SHEET,
 ) -> DataFrame:
-    """Load sheet 1 of every upload into a stored review table and quarantine unreadable files.
+    """Load chosen sheets of every upload into a stored review table, and quarantine damaged ones.
 
-    Run again with the same ``output_dir``, it reads only the uploads that are new.
+    ``sheets=None`` takes all. Run again with the same ``output_dir``, it reads only new uploads.
     """
-    reviews = ReviewStore(spark, output_folder(spark, output_dir, "ingest_workbooks"))
+    reviews = ReviewStore(spark, output_folder(spark, output_dir, "ingest_workbooks"), sheets)
     reviews.append(read_spread(spark, data_dir, "workbooks"))
     return reviews.reviews().drop("file_name")
 

@@ -187,12 +187,16 @@ def csv_rows(data_dir: str) -> list[tuple[str, str, list[list[str]]]]:
     return found
 
 
-def workbook_corpus(data_dir: str) -> list[dict]:
+def rules_from_files(data_dir: str) -> tuple[list, set]:
     lines = [(kind, row) for _, kind, rows in csv_rows(data_dir) for row in rows]
     rules = [row for kind, row in lines if kind == "split" and len(row) == 2 and all(row)]
     more = {row[0] for kind, row in lines if kind == "additional"}
     allowed = {row[0] for kind, row in lines if kind == "allowed"}
-    stop_words = word_list(data_dir, "base") | (more - allowed)
+    return rules, word_list(data_dir, "base") | (more - allowed)
+
+
+def workbook_corpus(data_dir: str) -> list[dict]:
+    rules, stop_words = rules_from_files(data_dir)
     rows = [dict(zip(("workbook_id", "row_no", *HEADER), row)) for row in ingested(data_dir)]
     return [
         {**row, "tokens": tokens(row["review_text"], rules, stop_words)}

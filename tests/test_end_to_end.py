@@ -4,9 +4,11 @@ import os
 import numpy as np
 import pytest
 
-from starsift.plans.end_to_end import workbooks_to_corpus, workbooks_to_model
-from tests import plain
-from tests.support import assert_same_rows, tuples
+from starsift.plans import inputs
+from starsift.plans.end_to_end import rate_workbook_reviews, workbooks_to_corpus, workbooks_to_model
+from starsift.plans.text import apply_list_edits
+from tests import files, odd_tables, plain
+from tests.support import assert_same_rows, records, tuples
 
 
 def test_workbooks_to_corpus(spark, data_dir):
@@ -43,6 +45,8 @@ def test_a_restart_skips_finished_stages(spark, odd_dir, tmp_path, monkeypatch):
     assert before_restart and before_restart.items() < finished.items()
     assert (confusion(workbooks_to_model(spark, odd_dir, str(tmp_path)), odd_dir) == matrix).all()
     assert written() == finished
+    with pytest.raises(ValueError, match="other length"):
+        workbooks_to_model(spark, odd_dir, str(tmp_path), length=5)
 
     corpus = plain.workbook_corpus(odd_dir)
     ids = plain.vocabulary(corpus)
@@ -62,3 +66,69 @@ def test_the_model_beats_the_commonest_rating(spark):
     matrix = confusion(workbooks_to_model(spark, data_dir), data_dir)
     assert matrix.sum() >= 300
     assert matrix.trace() / matrix.sum() >= matrix.sum(axis=1).max() / matrix.sum() + 0.10
+
+
+@pytest.mark.parametrize(
+    ("table", "row", "fact"),
+    [
+        ("workbooks", (99, "new.xlsx", odd_tables.at(0), files.workbook()), "uploads"),
+        ("list_files", ("new.csv", "additional", b"Column1\npool"), "stop_words"),
+    ],
+    ids=["uploads", "lists"],
+)
+def test_a_folder_of_other_inputs_is_refused(spark, tmp_path, table, row, fact):
+    data_dir = odd_tables.write(tmp_path / "data", **{table: None})
+    odd_tables.add_file(data_dir, table, getattr(odd_tables, table)())
+    workbooks_to_corpus(spark, data_dir, str(tmp_path / "out"))
+    odd_tables.add_file(data_dir, table, [row])
+    with pytest.raises(ValueError, match=f"made with other {fact};"):
+        workbooks_to_corpus(spark, data_dir, str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize("sheets", [None, [2], [3, 2]])
+def test_rate_workbook_reviews(spark, tmp_path, sheets):
+    pool, spa, bare = (("H1", "T", text, "?", "1") for text in ("pool view", "a spa", "the"))
+    contents = {1: [pool], 2: [spa, pool, ("H1", None, "bed", "1", "1")], 3: [bare, spa]}
+    book = files.archive({no: files.inline_rows([files.HEADER, *r]) for no, r in contents.items()})
+    more = [(number, "z.xlsx", odd_tables.at(0), book) for number in (20, 21)]
+    data_dir = odd_tables.write(tmp_path / "data", workbooks=odd_tables.workbooks() + more)
+    rows = sorted(
+        (upload["workbook_id"], sheet, *row)
+        for upload in records(data_dir, "workbooks")
+        for sheet, stored in plain.sheets(upload["content"]).items()
+        for row in plain.named_rows(stored)
+        if sheets is None or sheet in sheets
+    )
+    names = ("workbook_id", "sheet", "row_no", *files.HEADER)
+    kept = plain.first_complete([dict(zip(names, row)) for row in rows])
+    (embeddings, weights), rules = plain.saved_model(data_dir), plain.text_rules(data_dir)
+    tokens = [plain.tokens(row["review_text"], *rules) for row in kept]
+    vectors = np.array([plain.sequence(words, embeddings, 300) for words in tokens])
+    expected = [
+        (*list(row.values())[:4], row["rating"], plain.as_text(words), p.tolist(), p.argmax() + 1)
+        for row, words, p in zip(kept, tokens, plain.recurrent_probs(vectors, weights))
+    ]
+    out = str(tmp_path / "out")
+    assert_same_rows(rate_workbook_reviews(spark, data_dir, out, sheets), expected)
+    for_training = sorted(tuples(inputs.stored_corpus(spark, data_dir, prepared_dir=out)))
+    assert [words for *_, words in for_training] == tokens
+
+
+def test_list_edits_are_applied_whole_and_once(spark, data_dir, tmp_path, monkeypatch):
+    def crash(*_):
+        raise InterruptedError
+
+    for step in ("plans.inputs.rules_from_files", "operators.corpus_versions.write_facts"):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(f"starsift.{step}", crash)
+            apply_list_edits(spark, data_dir, str(tmp_path))
+        assert [path.name for path in tmp_path.glob("version=*")] == ["version=0"]
+
+    rules, expected = plain.rules_from_files(data_dir), []
+    for review in plain.corpus(data_dir):
+        old, new = review["tokens"], plain.tokens(review["review_text"], *rules)
+        changes = new != old, sorted(set(new) - set(old)), sorted(set(old) - set(new))
+        expected.append((review["review_id"], review["rating"], plain.as_text(new), *changes))
+    for _ in range(2):
+        assert_same_rows(apply_list_edits(spark, data_dir, str(tmp_path)), expected)
+    assert len(list(tmp_path.glob("version=*"))) == 2

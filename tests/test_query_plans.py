@@ -5,7 +5,11 @@ import re
 import pytest
 
 from starsift.catalog import jobs
-from tests.support import setting
+from starsift.operators.labels import rated, rating_weights
+from starsift.plans import inputs
+from starsift.sources.tables import read_table
+from starsift.sources.vector_files import read_vector_files
+from tests.support import assert_same_rows, frame, setting
 
 JOBS = jobs()
 
@@ -78,3 +82,26 @@ def test_top_rows_are_limited_before_the_shuffle(plan_of, monkeypatch, name):
     # A checkpoint would hide the steps before it from the plan.
     monkeypatch.setattr("starsift.plans.inputs.checkpoint", lambda df: df)
     assert re.search("WindowGroupLimit .*Partial", plan_of(name))
+
+
+def test_an_append_only_store_is_read_without_a_shuffle(plan_of, no_broadcasts):
+    assert not re.search("Exchange|Join", plan_of("ingest_workbooks"))
+
+
+def test_the_passes_over_ids_and_ratings_read_no_tokens(spark, odd_dir, capsys):
+    labelled = rated(inputs.stored_corpus(spark, odd_dir))
+    labelled.select("review_id").explain("formatted")
+    rating_weights(labelled).explain("formatted")
+    scans = re.findall("ReadSchema: struct<(.*)>", capsys.readouterr().out)
+    assert scans == ["review_id:bigint,rating:string", "rating:string"]
+
+
+@pytest.mark.parametrize("shared", [True, False])
+def test_the_vector_decoder_emits_only_wanted_words(spark, odd_dir, request, capsys, shared):
+    if not shared:
+        request.getfixturevalue("no_broadcasts")
+    files = read_table(spark, odd_dir, "vector_files")
+    found = read_vector_files(files, frame(spark, [("pool",), ("unheard",)], "word string"))
+    assert_same_rows(found, read_vector_files(files).where("word = 'pool' OR problem IS NOT NULL"))
+    found.explain()
+    assert ("Join" not in capsys.readouterr().out) == shared
