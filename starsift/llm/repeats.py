@@ -79,9 +79,10 @@ def remove_repeats(
     # Both joins with the texts read this one exchange.
     texts = texts.repartition("row_key")
     entries = _with_bytes(phrases.where("trigger IS NOT NULL"), texts, parser)
+    # An order without ties lets a repeated task cut the same ranges as the one that was lost.
+    order = ["trigger", "side", *_KEY, "first"]
     for by_tail in (True, False):
-        ranged = entries.repartitionByRange("trigger", "side", *_KEY)
-        entries = ranged.sortWithinPartitions("trigger", "side").mapInArrow(
+        entries = entries.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
             partial(parser.sort_ranges, max_contexts, by_tail), _ENTRIES
         )
     whole = phrases.where("is_repeated").select(*_KEY, "first", "last")
