@@ -1,7 +1,8 @@
 """Checkpoints and write-once Parquet tables on the cluster's shared file system.
 
-Nothing here overwrites or deletes. Output is written under a hidden name and renamed when it
-is complete, so a folder that exists is a folder that is finished, and restarts can rely on it.
+Nothing here overwrites. Output is written under a hidden name and renamed when it is complete, so
+a folder that exists is a folder that is finished, and restarts can rely on it. The only folders
+that are ever removed are the scratch folders that an application has made for itself.
 """
 
 import json
@@ -44,6 +45,15 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return output_dir or f"{shared_folder(spark)}/starsift/{job}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """Make a new shared folder for intermediate results, which lasts until the application ends."""
+    folder = output_folder(spark, None, name)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -85,7 +95,7 @@ def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFra
 
 def scratch_table(df: DataFrame, name: str) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: compressed, and readers can skip columns."""
-    return store(df, output_folder(df.sparkSession, None, name))
+    return store(df, f"{scratch_folder(df.sparkSession, name)}/table")
 
 
 def store_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
