@@ -21,7 +21,7 @@ from starsift.functions.expressions import in_list_sql
 from starsift.llm.documents import lower_ascii, text_or_empty
 from starsift.operators.lookup import broadcast_if_small, salted_join
 from starsift.session import LARGE_STATE_SETTINGS, configured
-from starsift.storage import BatchTable, checkpoint, output_folder, scratch_table, store
+from starsift.storage import BatchTable, checkpoint, scratch_folder, scratch_table, store
 from starsift.streaming.files import follow, resume
 
 _SOURCE = "doc_id bigint, text string"
@@ -138,7 +138,7 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     A stream needs files, so the rows are first written to the shared folder.
     """
     spark = docs.sparkSession
-    folder = output_folder(spark, None, "exact-dedup")
+    folder = scratch_folder(spark, "exact-dedup")
     store(docs, f"{folder}/inbox")
     decisions = DedupStream(spark, f"{folder}/inbox", folder).catch_up()
     dropped = broadcast_if_small(checkpoint(decisions.where("NOT kept").select("locator")))
