@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.documents import text_or_empty
+from starsift.storage import checkpoint
 
 MAX_ITERATIONS = 20_000
 TOLERANCE = 1e-5
@@ -68,10 +69,20 @@ def labelled_sample(
         usable = usable.where(F.col(name).isin(0, 1))
     merged = usable.groupBy("doc_id").agg(*[F.max(name).alias(name) for name in columns])
     present = merged.join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    chosen = lowest_draws(checkpoint(present), F.xxhash64("doc_id"), max_rows)
     return docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
 
 
+def lowest_draws(rows: DataFrame, draw: Column, max_rows: int) -> DataFrame:
+    """The ``max_rows`` rows with the lowest values of the 64-bit hash ``draw``.
+
+    Hashes are spread evenly, so a bound leaves only a few times that many rows to be sorted.
+    """
+    n_draws = rows.agg(F.approx_count_distinct(draw)).first()[0]
+    share = min(1.0, (2 * max_rows + 100) / max(n_draws, 1))
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(max_rows)
+
+
 def distinct_cases(examples: DataFrame, max_rows: int) -> pa.Table:
     """The distinct rows of a sample of ``max_rows``, each with its ``count``, in a fixed order."""
     counted = examples.groupBy(*examples.columns).count()

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm import lstm
 from starsift.llm.batches import list_array, map_texts, offsets_of, ranges, split_words
+from starsift.llm.fitting import lowest_draws
 from starsift.llm.html_blocks import PATH_BITS, ROLE_BITS, ROLE_WORDS, Block, leaf_blocks
 from starsift.models.adam import Adam
 from starsift.models.tensors import Tensors
@@ -31,7 +32,10 @@ _LAYOUT_MEASURES = 3
 _WIDTH = PATH_BITS + _WORD_BUCKETS + _LAYOUT_MEASURES
 _HASHED = slice(len(ROLE_BITS), PATH_BITS + _WORD_BUCKETS)
 _BOILERPLATE = sum(ROLE_BITS[role] for role in ROLE_WORDS)
-_PAGES_PER_STEP, _LEARNING_RATE, _DROPOUT, _DECAY = 16, 0.02, 0.5, 1e-4
+_NEVER_CONTENT = [list(ROLE_BITS).index(role) for role in ROLE_WORDS if role != "header"]
+_PAGES_PER_STEP = 16
+_LEARNING_RATE, _DECAY = 0.02, 1e-4
+_DROPOUT, _RECAST_SHARE = 0.5, 0.05
 
 
 @dataclass(frozen=True)
@@ -59,11 +63,8 @@ class BlockLabeller:
         for _ in range(steps if len(lengths) else 0):
             chosen = random.permutation(len(lengths))[:_PAGES_PER_STEP]
             rows = ranges(offsets[chosen], lengths[chosen])
-            # Hiding hashed names and words at random teaches the network to do without them.
-            thinned = inputs[rows]
-            thinned[:, _HASHED] *= random.random(thinned[:, _HASHED].shape) >= _DROPOUT
-            thinned[:, _HASHED] /= 1 - _DROPOUT
-            found = lstm.gradients(optimiser.weights, thinned, lengths[chosen], labels[rows])
+            varied, targets = _varied(inputs[rows], labels[rows], random)
+            found = lstm.gradients(optimiser.weights, varied, lengths[chosen], targets)
             for direction in lstm.DIRECTIONS:
                 name = f"{direction}_input"
                 found[name][_HASHED] += _DECAY * optimiser.weights[name][_HASHED]
@@ -143,12 +144,26 @@ def _in_densest_container(blocks: list[Block]) -> list[bool]:
     return [densest is not None and densest.holds(block.element) for block in blocks]
 
 
+def _varied(
+    inputs: np.ndarray, labels: np.ndarray, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Change copies of examples so that the network does not lean on the sample's templates.
+
+    Half the hashed names and words are hidden, and a few blocks are recast in a boilerplate role,
+    which teaches even the roles that no sampled page has.
+    """
+    inputs[:, _HASHED] *= (random.random(inputs[:, _HASHED].shape) >= _DROPOUT) / (1 - _DROPOUT)
+    recast = np.flatnonzero(random.random(len(inputs)) < _RECAST_SHARE)
+    inputs[recast, random.choice(_NEVER_CONTENT, len(recast))], labels[recast] = 1, 0
+    return inputs, labels
+
+
 def _training_sample(
     pages: DataFrame, max_pages: int, max_blocks: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The vectors and labels of the sampled pages' blocks, and the number of blocks per page."""
     drawn = pages.select(F.xxhash64(F.lit(seed), "page_id").alias("lot"), "html")
-    last_lot = drawn.select("lot").orderBy("lot").limit(max_pages).agg(F.max("lot")).first()[0]
+    last_lot = lowest_draws(drawn, F.col("lot"), max_pages).agg(F.max("lot")).first()[0]
     examples = map_texts(
         drawn.where(F.col("lot") <= F.lit(last_lot)),
         partial(_examples, max_blocks),
