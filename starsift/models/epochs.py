@@ -5,7 +5,7 @@ Examples are rows with an ``inputs`` array of one length, a ``rating``, a ``clas
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.matrices import to_matrix
 from starsift.models.linear import log_softmax
+from starsift.models.tensors import Tensors, sum_over_partitions
 from starsift.operators.holdout import TRAIN
 from starsift.sources.tables import small_table
 
@@ -22,6 +23,9 @@ EPOCHS = 20
 EXAMPLE_COLUMNS = ("inputs", "rating", "class_weight", "split")
 NO_TOTALS = np.zeros((2, 3))
 
+# A feature that varies less than this is constant but for rounding.
+_LEAST_VARIANCE = 1e-12
+
 
 class EpochResult(NamedTuple):
     epoch: int
@@ -37,6 +41,34 @@ class EpochResult(NamedTuple):
         return cls(epoch, rate, *means)
 
 
+class Moments(NamedTuple):
+    """How the ``inputs`` of the training rows are spread."""
+
+    mean: np.ndarray
+    covariance: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame, width: int) -> "Moments":
+        def products(batches: Iterator[pa.RecordBatch]) -> Tensors:
+            sums = np.zeros((width + 1, width + 1))
+            for batch in batches:
+                with_ones = np.column_stack([to_matrix(batch["inputs"]), np.ones(len(batch))])
+                sums += with_ones.T @ with_ones
+            return {"sums": sums}
+
+        sums = sum_over_partitions(rows.select("inputs"), products, products(iter(())))["sums"]
+        if not sums.any():
+            raise ValueError("there are no validly rated reviews to train on")
+        means = sums[:, :-1] / sums[-1, -1]
+        return cls(means[-1], means[:-1] - np.outer(means[-1], means[-1]))
+
+    @property
+    def standardising_factors(self) -> np.ndarray:
+        """One over each feature's standard deviation, and zero for a constant one."""
+        variance = self.covariance.diagonal()
+        return np.where(variance > _LEAST_VARIANCE, variance, np.inf) ** -0.5
+
+
 def history_table(spark: SparkSession, history: Sequence[EpochResult]) -> DataFrame:
     schema = ", ".join(["epoch int", *(f"{name} double" for name in EpochResult._fields[1:])])
     return small_table(spark, [result._asdict() for result in history], schema)

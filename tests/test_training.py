@@ -1,5 +1,4 @@
 import math
-import os
 import warnings
 from collections import Counter, defaultdict
 
@@ -167,11 +166,6 @@ def test_compare_class_weights(spark, medium_dir, held_out):
             assert recall == n_correct / n_valid
         accuracy = sum(rows[name, rating][2] for rating in sizes) / len(held_out)
         assert_beats_commonest_rating(held_out.values(), accuracy)
-
-
-def test_class_weights_raise_the_recall_of_rare_ratings(spark):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    rows = {row[:2]: row[2:] for row in tuples(training.compare_class_weights(spark, data_dir))}
     rare = {name: rows[name, 1][2] + rows[name, 2][2] for name in ("none", "standard")}
     assert rare["standard"] > rare["none"]
 
