@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.embeddings import Embeddings
 from starsift.operators.lookup import lookup_join
-from starsift.operators.pretrained import (
-    VECTOR_WIDTH,
-    default_vector,
-    starting_embeddings,
-    vectors_of,
-)
+from starsift.operators.pretrained import VECTOR_WIDTH, default_vector, starting_embeddings
 from starsift.operators.vocabulary import SPECIAL_WORDS
 from starsift.plans import inputs
 from starsift.sources.tables import read_spread, read_table
