@@ -95,7 +95,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, by rules learned without the held-out third."""
     docs = _texts(spark, data_dir)
     model = quality.RuleEnsemble.fit(docs, training_labels(spark, data_dir))
-    return model.score(docs).select(*_verdict(F.col("score"), quality.THRESHOLD))
+    return model.score(docs).select(*_decision(F.col("score"), quality.THRESHOLD))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +127,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = toxicity.fit_from_overall_label(docs, training_labels(spark, data_dir))
     found = F.col("probabilities")
     categories = [found[name].alias(f"p_{name}") for name in toxicity.CATEGORY_CUES]
-    return chain.score(docs).select(*_verdict(found["toxic"], toxicity.THRESHOLD), *categories)
+    return chain.score(docs).select(*_decision(found["toxic"], toxicity.THRESHOLD), *categories)
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,6 +153,6 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read(spark, data_dir, "documents").select("doc_id", "text"))
 
 
-def _verdict(score: Column, threshold: float) -> list[Column]:
+def _decision(score: Column, threshold: float) -> list[Column]:
     predicted = (score >= threshold).cast("int").alias("predicted")
     return [F.col("doc_id"), is_held_out().alias("held_out"), score.alias("score"), predicted]

@@ -28,7 +28,7 @@ def words(text: str | None) -> list[str]:
 
 
 def contamination(docs: list[tuple], items: list[tuple], window: int = 13) -> list[tuple]:
-    """Each document's id, words, hit words, items and verdict."""
+    """Each document's id, words, hit words, items and whether it is contaminated."""
     windows = defaultdict(set)
     for item_id, text in items:
         item = words(text)
