@@ -44,6 +44,7 @@ from starsift.llm.batches import (
 )
 from starsift.llm.documents import row_key, text_or_empty
 from starsift.llm.suffixes import suffix_ranks
+from starsift.session import configured
 from starsift.storage import scratch_table
 
 MIN_BYTES = 200
@@ -51,6 +52,8 @@ MAX_CONTEXTS = 10_000
 
 _HASHED_BYTES = 8
 _SCRAMBLER = np.uint64(0x9E3779B97F4A7C15)
+# Frees the disk of a finished sort at once, instead of at some later garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _KEY = ["doc_id", "text_hash"]
 # The strings of a phrase start at the bytes ``first`` to ``last``, where its trigger starts.
 _STARTS = "doc_id bigint, text_hash bigint, first int, last int"
@@ -74,7 +77,8 @@ def remove_repeats(
     texts = docs.withColumn("doc_id", F.col("doc_id").cast("long")).select(
         row_key().alias("row_key"), data
     )
-    phrases = scratch_table(_triage(texts, parser), "phrases")
+    with configured(docs.sparkSession, _RELEASE_SHUFFLES):
+        phrases = scratch_table(_triage(texts, parser), "phrases")
 
     # Both joins with the texts read this one exchange.
     texts = texts.repartition("row_key")
