@@ -6,18 +6,25 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starsift.llm.documents import text_or_empty
 
 SLICE_BYTES = 2 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 _WORD_BYTES = (string.digits + string.ascii_letters).encode() + bytes(range(0x80, 0x100))
 _OTHER_BYTES = bytes(byte for byte in range(256) if byte not in _WORD_BYTES)
 _IS_WORD_BYTE = bytes(byte in _WORD_BYTES for byte in range(256))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, keep small the batches of which tasks hold copies."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 def map_texts(
     rows: DataFrame,
     function: Callable[[pa.Array], Sequence[pa.Array]],
@@ -26,6 +33,7 @@ def map_texts(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Replace a text column by the ``schema`` columns that ``function`` makes of its slices."""
+    limit_batches(rows.sparkSession)
     added = StructType.fromDDL(schema)
     rows = rows.drop(*set(added.names) - {column}).withColumn(column, text_or_empty(column))
     # Columns go by position, since mapInArrow cannot pass on a name that holds a dot.
@@ -49,6 +57,7 @@ def slices(
         sizes = pc.binary_length(batch[column]).to_numpy()
         for start, length in zip(*runs((np.cumsum(sizes) - sizes) // slice_bytes)):
             yield batch.slice(start, length)
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:

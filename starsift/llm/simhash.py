@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import let
+from starsift.llm.batches import limit_batches
 from starsift.llm.components import connected_components
 from starsift.llm.documents import lower_ascii, row_key, text_or_empty, without
 from starsift.llm.trie_join import BITS, MAX_NODE_SIZE, spanning_links
@@ -35,6 +36,7 @@ def near_duplicates(
     That is the smallest ``doc_id`` reachable in steps of at most ``max_distance`` differing bits.
     Rows without an id link like others, and a component of only such rows has a null id.
     """
+    limit_batches(docs.sparkSession)
     hashed = docs.select(
         row_key().alias("row_key"), _shingle_hashes(text_or_empty(), shingle_words).alias("hashes")
     )
