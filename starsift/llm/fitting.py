@@ -38,10 +38,11 @@ class Features(NamedTuple):
         return cls(rows, columns, np.ones(len(rows)), len(lists), width)
 
     def with_column(self, values: np.ndarray) -> "Features":
+        rows = np.flatnonzero(values)
         return Features(
-            np.append(self.rows, np.arange(self.height)),
-            np.append(self.columns, np.full(self.height, self.width)),
-            np.append(self.values, values),
+            np.append(self.rows, rows),
+            np.append(self.columns, np.full(len(rows), self.width)),
+            np.append(self.values, values[rows]),
             self.height,
             self.width + 1,
         )

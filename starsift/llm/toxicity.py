@@ -1,16 +1,18 @@
 """Toxicity categories from a chain of linear classifiers (Read et al., 2011).
 
 Each link is a lasso logistic regression on the terms of a text, which are its words and their
-beginnings, and on the probabilities of the categories before it. In training, those probabilities
-are out of fold: they come from weights that were fitted without the row, so a later link learns
-how far an earlier one can be trusted on new text. All links and folds share one vocabulary. The
-fitted chain is a column expression.
+beginnings, on the evidence of its most telling words, and on the probabilities of the categories
+before it. In training, evidence is counted without the text itself, and those probabilities are
+out of fold: they come from weights that were fitted without the row. So a link learns how far
+either can be trusted on new text. All links and folds share one vocabulary. The fitted chain is a
+column expression.
 
-Only the text enters a score. Null and empty texts have no terms and get the chain's base rates.
+Only the text enters a score. Null and empty texts score as short texts without a telling word.
 """
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -38,15 +40,36 @@ CATEGORY_CUES = {
 }
 
 _WORDS_SQL = r"array_distinct(regexp_extract_all(lower(coalesce(text, '')), r'\p{L}+', 0))"
-# A term's evidence is its share of flagged texts, as if it had this many more clean ones.
+# A word and its first five, six and seven letters, which carry over to its relatives.
+_TERMS_SQL = "array(word, left(word, 5), left(word, 6), left(word, 7))"
 _PRIOR_CLEAN_TEXTS = 5
+_STRONGEST_WORDS = 5
+_TEXT_SIGNALS = _STRONGEST_WORDS + 1
+_SHORT_TEXT_WORDS = 100
+
+
+class Tally(NamedTuple):
+    """How many of the training texts with a term are in some category, and how many in none."""
+
+    flagged: int
+    clean: int
+
+    def without(self, is_flagged: bool) -> "Tally":
+        return Tally(self.flagged - is_flagged, max(self.clean - (not is_flagged), 0))
+
+    @property
+    def evidence(self) -> float:
+        """The smoothed share of flagged texts, or 0 unless they are several and the majority."""
+        is_telling = self.flagged > max(self.clean, 1)
+        return is_telling * self.flagged / (self.flagged + self.clean + _PRIOR_CLEAN_TEXTS)
 
 
 @dataclass(frozen=True)
 class Link:
     """The classifier of one category.
 
-    Its ``signals`` are the strongest evidence of any one term, and then the earlier probabilities.
+    Its ``signals`` are the evidence of a text's five most telling words, its length, since a long
+    text has some such words by chance, and then the earlier probabilities.
     """
 
     intercept: float
@@ -79,7 +102,7 @@ class ClassifierChain:
         max_rows: int = MAX_TRAINING_ROWS,
         max_terms: int = 2000,
         folds: int = 5,
-        penalty: float = 1e-5,
+        penalty: float = 1e-4,
     ) -> "ClassifierChain":
         """Learn the 0/1 columns ``categories``, in that order, from at most ``max_rows`` texts.
 
@@ -92,18 +115,17 @@ class ClassifierChain:
         fold = F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold")
         words = F.expr(_WORDS_SQL).alias("words")
         texts = scratch_table(distinct.select(words, "labels", fold), "toxicity-examples")
-        evidence = _telling_terms(texts, max_terms)
-        listed, terms = constant(list(evidence), "array<string>"), _terms_sql("words")
-        present = F.transform(_among(terms, evidence), lambda t: F.array_position(listed, t) - 1)
-        cases = distinct_cases(texts.select(present.alias("terms"), "labels", "fold"), max_rows)
+        tallies = _telling_terms(texts, max_terms)
+        cases = distinct_cases(_training_cases(texts, tallies), max_rows)
 
         # Scaling a term by its evidence makes the lasso prefer well-attested ones (Zou, 2006).
-        strengths, strongest = np.array(list(evidence.values())), np.zeros(len(cases))
-        features = Features.indicators(cases["terms"], len(evidence))
-        np.maximum.at(strongest, features.rows, strengths[features.columns])
-        features = features._replace(values=strengths[features.columns] ** 2).with_column(strongest)
+        evidence = {term: tally.evidence for term, tally in tallies.items()}
+        scales, links = {term: strength**2 for term, strength in evidence.items()}, {}
+        features = Features.indicators(cases["terms"], len(scales))
+        features = features._replace(values=np.array(list(scales.values()))[features.columns])
+        for signal in np.reshape(cases["signals"].to_pylist(), (-1, _TEXT_SIGNALS)).T:
+            features = features.with_column(signal)
 
-        scales, links = dict(zip(evidence, (strengths**2).tolist())), {}
         counts, fold_numbers = cases["count"].to_numpy(), cases["fold"].to_numpy()
         targets = np.reshape(cases["labels"].to_pylist(), (-1, len(categories))).T
         for category, target in zip(categories, targets):
@@ -116,16 +138,17 @@ class ClassifierChain:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``probabilities``, a struct with a field for each category."""
 
-        def run_chain(terms: Column) -> Column:
-            signals = F.array(F.zeroifnull(F.array_max(_values(terms, self.evidence))))
+        def run_chain(reading: Column) -> Column:
+            terms, signals = _distinct_terms(reading), _signals(reading, self.evidence)
             for link in self.links.values():
                 signals = let(signals, lambda so_far: link.extend(terms, so_far))
             return signals
 
         def named(signals: Column) -> Column:
-            return F.struct(*[signals[at].alias(name) for at, name in enumerate(self.links, 1)])
+            places = enumerate(self.links, _TEXT_SIGNALS)
+            return F.struct(*[signals[at].alias(name) for at, name in places])
 
-        chain = let(_among(_terms_sql(_WORDS_SQL), self.evidence), run_chain)
+        chain = let(_reading(_WORDS_SQL, self.evidence), run_chain)
         return docs.withColumn("probabilities", let(chain, named))
 
 
@@ -143,7 +166,7 @@ def fit_from_overall_label(
     """
     sample = labelled_sample(docs, labels, ["toxic"], max_rows)
     categories = {
-        name: (F.col("toxic") == 1) & (F.size(_among(_WORDS_SQL, words)) > 0)
+        name: F.expr(f"toxic = 1 AND exists({_WORDS_SQL}, word -> {in_list_sql('word', words)})")
         for name, words in cues.items()
     }
     examples = sample.withColumns(categories)
@@ -161,15 +184,40 @@ def out_of_fold(
     return predicted
 
 
-def _terms_sql(words_sql: str) -> str:
-    """Each word and its first five, six and seven letters, which carry over to its relatives."""
-    beginnings = "array(word, left(word, 5), left(word, 6), left(word, 7))"
-    return f"flatten(transform({words_sql}, word -> {beginnings}))"
+def _reading(words_sql: str, vocabulary: Collection[str]) -> Column:
+    """A text's ``n_words``, and the terms in the vocabulary of each of its ``telling`` words."""
+    listed = f"filter({_TERMS_SQL}, term -> {in_list_sql('term', vocabulary)})"
+    telling = f"filter(transform(found, word -> {listed}), terms -> size(terms) > 0)"
+    reading = f"struct(size(found) AS n_words, {telling} AS telling)"
+    return F.expr(f"transform(array({words_sql}), found -> {reading})[0]")
+
 
+def _distinct_terms(reading: Column) -> Column:
+    return F.array_distinct(F.flatten(reading["telling"]))
 
-def _among(terms_sql: str, vocabulary: Collection[str]) -> Column:
-    is_listed = in_list_sql("term", vocabulary)
-    return F.array_distinct(F.expr(f"filter({terms_sql}, term -> {is_listed})"))
+
+def _signals(reading: Column, evidence: dict[str, float]) -> Column:
+    by_word = F.transform(reading["telling"], lambda terms: F.array_max(_values(terms, evidence)))
+    padded = F.concat(by_word, F.array_repeat(F.lit(0.0), _STRONGEST_WORDS))
+    strongest = F.slice(F.sort_array(padded, asc=False), 1, _STRONGEST_WORDS)
+    # Rounding lets the many texts without a telling word collapse into a few training cases.
+    length = F.round(F.log1p(reading["n_words"] / _SHORT_TEXT_WORDS), 1)
+    return F.array_append(strongest, length)
+
+
+def _training_cases(texts: DataFrame, tallies: dict[str, Tally]) -> DataFrame:
+    """Each text's numbered ``terms``, and its ``signals`` from the tallies of the other texts."""
+    reading, listed = F.col("reading"), constant(list(tallies), "array<string>")
+
+    def signals(is_flagged: bool) -> Column:
+        others = {term: tally.without(is_flagged).evidence for term, tally in tallies.items()}
+        return _signals(reading, others)
+
+    numbers = F.transform(_distinct_terms(reading), lambda term: F.array_position(listed, term) - 1)
+    unseen = F.when(F.array_max("labels") == 1, signals(True)).otherwise(signals(False))
+    return texts.withColumn("reading", _reading("words", tallies)).select(
+        F.sort_array(numbers).alias("terms"), unseen.alias("signals"), "labels", "fold"
+    )
 
 
 def _values(terms: Column, by_term: dict[str, float]) -> Column:
@@ -177,18 +225,15 @@ def _values(terms: Column, by_term: dict[str, float]) -> Column:
     return F.transform(terms, lambda term: F.zeroifnull(F.try_element_at(table, term)))
 
 
-def _telling_terms(texts: DataFrame, max_terms: int) -> dict[str, float]:
+def _telling_terms(texts: DataFrame, max_terms: int) -> dict[str, Tally]:
     """The terms with the most evidence, of those that occur mostly in flagged texts."""
-    term = F.explode(F.array_distinct(F.expr(_terms_sql("words")))).alias("term")
-    n_texts, n_flagged = F.count("*"), F.sum("flagged")
+    term = F.expr(f"explode(array_distinct(flatten(transform(words, word -> {_TERMS_SQL}))))")
+    is_flagged, flagged, clean = F.col("is_flagged"), F.col("flagged"), F.col("clean")
     telling = (
-        texts.select(term, F.array_max("labels").alias("flagged"))
+        texts.select(term.alias("term"), (F.array_max("labels") == 1).alias("is_flagged"))
         .groupBy("term")
-        .agg(
-            (n_flagged / (n_texts + _PRIOR_CLEAN_TEXTS)).alias("evidence"),
-            ((n_flagged > 1) & (2 * n_flagged > n_texts)).alias("is_telling"),
-        )
-        .where("is_telling")
-        .drop("is_telling")
+        .agg(F.count_if(is_flagged).alias("flagged"), F.count_if(~is_flagged).alias("clean"))
+        .where(flagged > F.greatest(clean, F.lit(1)))
+        .orderBy(F.desc(flagged / (flagged + clean + _PRIOR_CLEAN_TEXTS)), "term")
     )
-    return dict(telling.orderBy(F.desc("evidence"), "term").limit(max_terms).collect())
+    return {row.term: Tally(row.flagged, row.clean) for row in telling.limit(max_terms).collect()}
