@@ -114,8 +114,9 @@ class DedupStream:
 
     def _differing(self, hits: DataFrame) -> DataFrame:
         """Those hits whose ``document`` does not have the bytes of its ``original``."""
-        wanted = hits.select(F.explode(F.array("document", "original")).alias("document"))
-        texts = scratch_table(self._fetch(wanted.select("document.locator")), "hit-texts")
+        # An original is asked for once, or its locator would be as frequent as its copies.
+        wanted = hits.select("document.locator").union(hits.select("original.locator").distinct())
+        texts = scratch_table(self._fetch(wanted), "hit-texts")
         originals = texts.toDF("original", "original_text")
         pairs = salted_join(hits, originals, "original").join(texts, "document")
         return pairs.where("text != original_text").select("document", "text")

@@ -74,6 +74,19 @@ def test_state_on_disk_survives_a_crash_between_batches(spark, tmp_path, monkeyp
     assert all(".parquet" in str(entry) and len(str(entry)) < 1000 for entry in entries)
 
 
+def test_the_original_of_many_copies_is_fetched_once(spark, tmp_path, monkeypatch):
+    real_fetch, asked = DedupStream._fetch, []
+
+    def counting_fetch(stream, locators):
+        asked.append((locators.count(), locators.distinct().count()))
+        return real_fetch(stream, locators)
+
+    monkeypatch.setattr(DedupStream, "_fetch", counting_fetch)
+    deliver(tmp_path / "inbox", 2)
+    DedupStream(spark, str(tmp_path / "inbox"), str(tmp_path / "state")).catch_up()
+    assert asked == [(500, 500)]
+
+
 def test_one_row_of_each_text_stays_with_all_its_columns(spark):
     docs = [(1, "a"), (1, "a"), (None, "A"), (None, "b"), (None, "b"), (1, "c"), (2, None), (3, "")]
     table = with_clashing_columns(frame(spark, docs, DOCS), "kept")
