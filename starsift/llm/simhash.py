@@ -34,7 +34,8 @@ def near_duplicates(
     """For every row of ``docs``, its ``fingerprint`` and its ``component_id``.
 
     That is the smallest ``doc_id`` reachable in steps of at most ``max_distance`` differing bits.
-    Rows without an id link like others, and a component of only such rows has a null id.
+    Rows without an id link like others, and a component of only such rows has a null id. The
+    document with that id is ``kept``; if several texts share it, their hashes choose one.
     """
     limit_batches(docs.sparkSession)
     hashed = docs.select(
@@ -42,25 +43,29 @@ def near_duplicates(
     )
     schema = hashed.select("row_key", F.lit(0).cast("long").alias("fingerprint")).schema
     rows = checkpoint(hashed.mapInArrow(lambda batches: map(_fingerprints, batches), schema))
-    distinct = checkpoint(rows.groupBy("fingerprint").agg(F.min("row_key.doc_id").alias("doc_id")))
+    precedence = F.struct(F.isnull("row_key.doc_id").alias("lacks_id"), "row_key")
+    distinct = checkpoint(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
 
     labels = connected_components(spanning_links(distinct, max_distance, max_node_size))
     labelled = distinct.join(labels.toDF("fingerprint", "label"), "fingerprint", "left")
     labelled = checkpoint(labelled.withColumn("label", F.coalesce("label", "fingerprint")))
-    smallest = checkpoint(labelled.groupBy("label").agg(F.min("doc_id").alias("component_id")))
-    components = labelled.join(smallest, "label").select("fingerprint", "component_id")
+    keepers = checkpoint(labelled.groupBy("label").agg(F.min("first")["row_key"].alias("keeper")))
+    components = labelled.join(keepers, "label").select("fingerprint", "keeper")
     return salted_join(rows, components, "fingerprint").select(
-        "row_key", "row_key.doc_id", "fingerprint", "component_id"
+        "row_key",
+        "row_key.doc_id",
+        "fingerprint",
+        F.col("keeper.doc_id").alias("component_id"),
+        (F.col("keeper") == F.col("row_key")).alias("kept"),
     )
 
 
 def drop_near_copies(docs: DataFrame, **settings) -> DataFrame:
-    """The document with the smallest id of each component, with all columns.
+    """The one document of each component that ``near_duplicates`` keeps, with all columns.
 
-    Rows of a component that share that id all stay.
+    Rows that repeat both its id and its text are that same document, and stay with it.
     """
-    found = near_duplicates(docs, **settings)
-    dropped = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
+    dropped = near_duplicates(docs, **settings).where("NOT kept")
     return without(docs, checkpoint(dropped.select("row_key")))
 
 

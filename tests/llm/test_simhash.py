@@ -59,7 +59,7 @@ def test_awkward_texts(spark, many_tasks):
     texts = [None, "", " \t\r\n\v\f", "One", "one  two", "a b c d", "É\xa0x", "é\xa0x", "a " * 50]
     docs = [*enumerate([*texts, long, f"{long} end"], 5), (None, "ONE"), (None, "alone")]
     docs += [(5, "shared id"), (9, "one  two")]
-    found = tuples(near_duplicates(frame(spark, docs, DOCS)).drop("row_key"))
+    found = tuples(near_duplicates(frame(spark, docs, DOCS)).drop("row_key", "kept"))
     unsigned = [(doc_id, fingerprint % 2**64, smallest) for doc_id, fingerprint, smallest in found]
     assert_same_rows(unsigned, brute_force.near_copies(docs))
 
@@ -71,6 +71,13 @@ def test_the_smallest_id_of_each_group_stays(spark):
     assert_same_rows(drop_near_copies(table), table.where("doc_id < 4"))
 
 
+def test_one_document_stays_where_ids_tie_or_are_missing(spark):
+    tied, unnamed = prose(4, 50), prose(5, 50)
+    docs = [(1, tied), (1, f"{tied} "), (2, tied), (None, unnamed), (None, f" {unnamed}")]
+    kept = tuples(drop_near_copies(frame(spark, docs, DOCS)))
+    assert_same_rows([(no, text.strip()) for no, text in kept], [(1, tied), (None, unnamed)])
+
+
 def test_job(spark, medium_dir, medium_docs):
     expected = [(no, f"{p:016x}", first) for no, p, first in brute_force.near_copies(medium_docs)]
     assert_same_rows(queries.near_copies(spark, medium_dir), expected)
