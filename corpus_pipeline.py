@@ -6,6 +6,8 @@ given. Null texts count as empty, repeated rows are gone after the second stage,
 table passes through as an empty table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.llm.bpe import BytePairCodec
@@ -14,8 +16,10 @@ from starsift.llm.exact_dedup import drop_exact_copies
 from starsift.llm.quality import RuleEnsemble
 from starsift.llm.queries import read, token_digests, training_labels
 from starsift.llm.simhash import drop_near_copies
-from starsift.sources.tables import spread
-from starsift.storage import output_folder, store
+from starsift.sources.tables import spread, table_path
+from starsift.storage import claim, files_digest, output_folder, store_once
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +59,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``; each is stored under its name in a new ``output_dir``."""
+    """Apply the stages to ``documents``, and store each under its name in ``output_dir``.
+
+    Run again with the same folder, it goes on after the last finished stage. If an input table
+    has changed since, the folder is refused.
+    """
     folder = output_folder(spark, output_dir, "corpus_pipeline")
+    if output_dir:
+        inputs = {name: files_digest(spark, table_path(sf_dir, name)) for name in INPUT_TABLES}
+        claim(spark, folder, **inputs)
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        docs = store_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
