@@ -3,7 +3,9 @@
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
 
 from starsift.catalog import jobs, settings_of
 from starsift.plans import importing
@@ -16,18 +18,24 @@ def main(argv: Sequence[str] | None = None) -> None:
     options.command(options)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starsift", description=__doc__)
-    commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="describe every job").set_defaults(command=_list)
+def add_job_commands(commands, catalog: Mapping[str, Callable[..., DataFrame]]) -> None:
+    """Add ``list`` and ``run`` for these jobs to the subcommands of a parser."""
+    listing = commands.add_parser("list", help="describe every job")
+    listing.set_defaults(command=_list, catalog=catalog)
 
     run = commands.add_parser("run", help="run one job")
-    run.set_defaults(command=_run)
-    run.add_argument("job", choices=list(jobs()), metavar="JOB")
+    run.set_defaults(command=_run, catalog=catalog)
+    run.add_argument("job", choices=list(catalog), metavar="JOB")
     run.add_argument("data_dir", help="the folder of the input tables")
     run.add_argument("settings", nargs="*", type=_setting, metavar="NAME=VALUE")
     run.add_argument("--save", metavar="PATH", help="write the result instead of showing it")
 
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="starsift", description=__doc__)
+    commands = parser.add_subparsers(required=True)
+    add_job_commands(commands, jobs())
+
     load = commands.add_parser("import", help="build input tables from plain files")
     load.set_defaults(command=_import)
     load.add_argument("data_dir", help="the folder for the new tables")
@@ -47,14 +55,14 @@ def _setting(text: str) -> tuple[str, object]:
         return name, value
 
 
-def _list(_: argparse.Namespace) -> None:
-    for name, job in jobs().items():
+def _list(options: argparse.Namespace) -> None:
+    for name, job in options.catalog.items():
         print(name, *(f"[{setting}={default}]" for setting, default in settings_of(job).items()))
         print(f"    {inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run(options: argparse.Namespace) -> None:
-    job, settings = jobs()[options.job], dict(options.settings)
+    job, settings = options.catalog[options.job], dict(options.settings)
     unknown = set(settings) - set(settings_of(job))
     if unknown:
         raise SystemExit(f"{options.job} has no setting {', '.join(sorted(unknown))}")
