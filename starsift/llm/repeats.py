@@ -143,6 +143,19 @@ class PrefixFreeParser:
                 .append_column("context", _hashes(data, firsts, ends))
             )
 
+    def ranked_phrases(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The texts as the ranks of their phrases in the sorted dictionary, and where each starts.
+
+        A phrase ends with a trigger or with its text. The trigger that opens it is left to the
+        phrase before, since phrases are compared only after equal ones.
+        """
+        data, offsets = flat_bytes(texts)
+        starts = self.triggers(data)
+        ends = starts + self.trigger_bytes
+        cuts = np.union1d(offsets, ends[ends <= offsets[owners(offsets, starts) + 1]])
+        ranks = pc.rank(binary_array(data, cuts), tiebreaker="dense")
+        return ranks.to_numpy().astype(np.int64), np.searchsorted(cuts, offsets)
+
     def sort_ranges(
         self, max_contexts: int, by_tail: bool, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
@@ -185,7 +198,9 @@ class PrefixFreeParser:
         sizes = entries["last"].to_numpy() - firsts + 1
         rows, steps = np.repeat(np.arange(len(entries)), sizes), ranges(np.zeros_like(sizes), sizes)
         heads, triggers, tails = self._divide(entries["context"], sizes - 1)
-        phrase_ranks, parse = _dictionary_ranks(heads, triggers, sizes), _ParseOrder(tails)
+        phrase_ranks = _dictionary_ranks(heads, triggers, sizes)
+        onwards = pc.binary_join_element_wise(triggers, tails, b"")
+        parse = _ParseOrder(*self.ranked_phrases(onwards), tails)
 
         order = np.argsort(phrase_ranks << 32 | parse.ranks[rows])
         same_suffix = np.flatnonzero(np.diff(phrase_ranks[order]) == 0)
@@ -254,12 +269,13 @@ def _dictionary_ranks(heads: pa.Array, triggers: pa.Array, sizes: np.ndarray) ->
 class _ParseOrder:
     """The suffix array of the parse, to the depth that matters, with its common prefixes.
 
-    Phrases are prefix-free, so sequences of them sort just as the bytes that they spell.
+    ``parse`` holds each entry's phrase ranks from its trigger on. Phrases are prefix-free, so
+    sequences of their ranks sort just as the bytes that they spell.
     """
 
-    def __init__(self, tails: pa.Array):
-        order = pc.sort_indices(tails)
-        self.ranks = np.argsort(order.to_numpy())
+    def __init__(self, parse: np.ndarray, offsets: np.ndarray, tails: pa.Array):
+        order = np.argsort(suffix_ranks(parse, offsets)[offsets[:-1]])
+        self.ranks = np.argsort(order)
         shared = _shared_with_next(*flat_bytes(tails.take(order)))
         # Row k holds the least that 2**k consecutive pairs of neighbours share.
         minima = [shared]

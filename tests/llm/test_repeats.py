@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -36,6 +37,18 @@ def test_every_string_holds_a_trigger_that_its_own_bytes_decide(size, unit):
         assert alone and alone == everywhere[inside].tolist()
 
 
+@settings(deadline=None, database=None)
+@given(st.integers(16, 40), st.integers(0, 1000))
+def test_phrase_ranks_sort_as_the_bytes_that_they_spell(size, seed):
+    rng, stem = random.Random(seed), prose(seed, 20).encode()
+    fringes = [bytes(rng.choices(b"\0a\xff", k=rng.randrange(3))) * size for _ in range(40)]
+    texts = [stem[: rng.randrange(len(stem))] + fringe for fringe in fringes]
+    ranks, offsets = PrefixFreeParser(size).ranked_phrases(pa.array(texts))
+    parses = {text: parse.tolist() for text, parse in zip(texts, np.split(ranks, offsets[1:]))}
+    assert len(ranks) > len(texts)
+    assert sorted(texts, key=parses.get) == sorted(texts)
+
+
 @pytest.mark.parametrize(("size", "max_contexts"), [(200, 10_000), (200, 3), (16, 7), (33, 1)])
 def test_agrees_with_brute_force(spark, many_tasks, size, max_contexts):
     docs = patchwork(size + max_contexts, 300, size)
