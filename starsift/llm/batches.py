@@ -19,6 +19,10 @@ _OTHER_BYTES = bytes(byte for byte in range(256) if byte not in _WORD_BYTES)
 _IS_WORD_BYTE = bytes(byte in _WORD_BYTES for byte in range(256))
 
 
+class SliceTooLarge(Exception):
+    """Raised by a function of several texts to be given half of them at a time."""
+
+
 def limit_batches(spark: SparkSession) -> None:
     """Unless the session has chosen a size, keep small the batches of which tasks hold copies."""
     if spark.conf.get(BATCH_SETTING, None) is None:
@@ -42,9 +46,16 @@ def map_texts(
     result = StructType([*rows.drop(column).schema, *added])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, source, slice_bytes):
-            arrays = [*batch.drop_columns(source).columns, *function(batch[source])]
-            yield pa.record_batch(arrays, names=result.names)
+        for whole in slices(batches, source, slice_bytes):
+            waiting = [whole]
+            while waiting:
+                batch = waiting.pop()
+                try:
+                    arrays = [*batch.drop_columns(source).columns, *function(batch[source])]
+                except SliceTooLarge:
+                    waiting += [batch.slice(len(batch) // 2), batch.slice(0, len(batch) // 2)]
+                else:
+                    yield pa.record_batch(arrays, names=result.names)
 
     return numbered.mapInArrow(apply, result)
 

@@ -1,9 +1,10 @@
 """Find benchmark passages in training documents with suffix arrays, and drop those documents.
 
 Each task cuts its documents into shards, builds a suffix array over the words of each shard and
-binary-searches every suffix of every benchmark item in it. The corpus is never shuffled, and a
-shard takes the same memory however often its texts repeat. The benchmark is sent to the tasks in
-blocks of at most ``block_bytes`` of text; a larger benchmark takes one pass per block.
+binary-searches every suffix of every benchmark item in it. The corpus is never shuffled. Where
+many items share a passage with many documents, as with a common instruction, a shard is halved
+until it has at most ``shard_matches`` matches or one document. The benchmark is sent to the tasks
+in blocks of at most ``block_bytes`` of text; a larger benchmark takes one pass per block.
 
 Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z lower-cased.
 Null and empty texts have no words and match nothing. Item ids are reported as strings.
@@ -21,7 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import let
-from starsift.llm.batches import list_array, map_texts, owners, ranges, slices, split_words
+from starsift.llm.batches import (
+    SliceTooLarge,
+    list_array,
+    map_texts,
+    owners,
+    ranges,
+    slices,
+    split_words,
+)
 from starsift.llm.documents import row_key, text_or_empty, without
 from starsift.llm.suffixes import suffix_ranks
 from starsift.storage import checkpoint
@@ -30,6 +39,7 @@ WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
 SHARD_BYTES = 2 << 20
 BLOCK_BYTES = 8 << 20
+SHARD_MATCHES = 1 << 20
 
 _MATCHES = "array<struct<doc_word: bigint, n_words: bigint, item_id: string, item_word: bigint>>"
 _ITEM_OVERHEAD_BYTES = 32
@@ -44,6 +54,7 @@ def find_contamination(
     min_hit_percent: float = MIN_HIT_PERCENT,
     shard_bytes: int = SHARD_BYTES,
     block_bytes: int = BLOCK_BYTES,
+    shard_matches: int = SHARD_MATCHES,
 ) -> DataFrame:
     """Report, for every row of ``docs``, what it shares verbatim with ``benchmark`` items.
 
@@ -56,8 +67,9 @@ def find_contamination(
     """
     keyed = docs.select(row_key().alias("row_key"), "text")
     schema = f"n_words bigint, matches {_MATCHES}"
+    match = partial(_match_shard, window, shard_matches)
     passes = (
-        map_texts(keyed, partial(_match_shard, block, window), schema, slice_bytes=shard_bytes)
+        map_texts(keyed, partial(match, block), schema, slice_bytes=shard_bytes)
         for block in _blocks(benchmark, block_bytes)
     )
     found = next(passes)
@@ -189,17 +201,22 @@ class _ShardSearch:
         return low
 
 
-def _match_shard(block: Broadcast, window: int, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+def _match_shard(
+    window: int, shard_matches: int, block: Broadcast, texts: pa.Array
+) -> tuple[pa.Array, pa.Array]:
     """The number of words and the maximal matches of each text."""
     item_ids, items = _unpack(block)
     search, item_sizes = _ShardSearch(texts, items), np.diff(items.offsets)
     shortest = np.repeat(np.minimum(item_sizes - 1, window), item_sizes)
-    found = [np.empty((3, 0), np.int64)]
+    found, n_found = [np.empty((3, 0), np.int64)], 0
     for length, tests, first, count in search.descend():
         count = count * (length >= shortest[tests])
+        if len(texts) > 1 and n_found + count.sum() > shard_matches:
+            raise SliceTooLarge
         places, tests = search.order[ranges(first, count)], np.repeat(tests, count)
         starts_here = search.shard.symbols[places - 1] != search.tests[tests - 1]
         found.append(np.stack([places, np.full_like(places, length), tests])[:, starts_here])
+        n_found += starts_here.sum()
 
     found = np.hstack(found)
     places, lengths, tests = found[:, np.argsort(found[0])]

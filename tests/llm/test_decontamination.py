@@ -3,7 +3,12 @@ import random
 import pytest
 
 from starsift.llm import queries, queries_sql
-from starsift.llm.decontamination import decontaminate, find_contamination, longest_matches
+from starsift.llm.decontamination import (
+    SHARD_MATCHES,
+    decontaminate,
+    find_contamination,
+    longest_matches,
+)
 from tests.llm import brute_force
 from tests.llm.corpora import DOCS, prose, run_sql, with_clashing_columns
 from tests.support import assert_same_rows, frame, tuples
@@ -19,7 +24,9 @@ def random_texts(seed: int, count: int, max_words: int) -> list[tuple]:
     return [(no, "".join(rng.choices(tokens, k=rng.randrange(max_words)))) for no in range(count)]
 
 
-@pytest.mark.parametrize("limits", [{}, {"shard_bytes": 300, "block_bytes": 300}])
+@pytest.mark.parametrize(
+    "limits", [{}, {"shard_bytes": 300, "block_bytes": 300}, {"shard_matches": 20}]
+)
 def test_agrees_with_brute_force_however_it_is_cut(spark, limits):
     docs = random_texts(0, 60, 40) + [(60, None), (None, "a b"), (3, "b b b b"), (61, "a " * 9000)]
     items = random_texts(1, 12, 14) + [(12, None), (13, "!?"), (None, "c c c c"), (14, "a " * 9)]
@@ -48,6 +55,14 @@ def test_matches_are_maximal_and_located(spark):
     assert list(map(tuple, found.first().matches)) == [(2, 14, "7", 1), (17, 13, "7", 1)]
 
 
+def test_an_instruction_that_all_items_share_with_all_documents(spark):
+    items = frame(spark, [(no, f"{PASSAGE} item{no}") for no in range(1000)], ITEMS)
+    docs = frame(spark, [(no, f"{PASSAGE} text{no}") for no in range(1100)], DOCS).coalesce(1)
+    assert docs.count() * items.count() > SHARD_MATCHES
+    found = find_contamination(docs, items).selectExpr("doc_id", "n_hit", "size(item_ids)")
+    assert_same_rows(found, [(no, 13, 1000) for no in range(1100)])
+
+
 def test_longest_match_of_every_test_suffix(spark):
     docs, items = random_texts(2, 30, 30), random_texts(3, 6, 12) + [(9, "unheard a")]
     corpus = {doc_id: brute_force.words(text) for doc_id, text in docs}
