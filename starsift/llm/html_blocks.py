@@ -3,9 +3,11 @@
 import math
 import re
 import zlib
+from bisect import bisect
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 # What a tag says about the part of the page that it opens.
@@ -56,6 +58,9 @@ _ENDED_BY = {
 }
 _TAG_BITS = {tag: ROLE_BITS[role] for role, tags in ROLE_TAGS.items() for tag in tags.split()}
 _WORD_BITS = {word: ROLE_BITS[role] for role, words in ROLE_WORDS.items() for word in words.split()}
+# The roles that a frame around a whole page often has, and those that give such a frame away.
+_FRAME_ROLES = ROLE_BITS["form"] | ROLE_BITS["sidebar"]
+_LANDMARKS = ROLE_BITS["article"] | ROLE_BITS["footer"]
 # Names such as "has-sidebar" or "tag-social" describe an element's surroundings or subject.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -87,10 +92,29 @@ def leaf_blocks(html: str) -> list[Block]:
 
     Character references are decoded, and white space and line breaks become single spaces.
     """
-    reader = _BlockReader()
-    reader.feed(html.removeprefix("\ufeff"))
-    reader.close()
-    return reader.blocks
+    blocks = _BlockReader().read(html)
+    framed = _framed_content(blocks)
+    return _BlockReader(framed.number).read(html) if framed else blocks
+
+
+def _framed_content(blocks: list[Block]) -> Element | None:
+    """The element with a headline and most of the text, if a frame has lent it a false role.
+
+    Some sites put the whole page into one form, or name the box around it after its sidebar.
+    """
+    headlines = [block.element for block in blocks if block.element.tag == "h1"]
+    if not headlines or not headlines[-1].path & _FRAME_ROLES:
+        return None
+    paths = [block.element.path for block in blocks]
+    if any(path & ROLE_BITS["article"] and not path & _FRAME_ROLES for path in paths):
+        return None
+    totals = list(accumulate(len(block.text) for block in blocks))
+    content, middle = headlines[-1], blocks[bisect(totals, totals[-1] / 2)].element
+    while not content.holds(middle):
+        content = content.container
+    held = sum(len(block.text) for block in blocks if content.holds(block.element))
+    is_framed = any(path & content.path & _FRAME_ROLES and path & _LANDMARKS for path in paths)
+    return content if is_framed and 2 * held > totals[-1] else None
 
 
 def _hashed_bit(name: str) -> int:
@@ -109,17 +133,26 @@ def _path_bits(tag: str, attributes: dict[str, str | None]) -> int:
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
     style = (attributes.get("style") or "").replace(" ", "").lower()
-    return "hidden" in attributes or "display:none" in style
+    return "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self) -> None:
+    """Reads one page. The element with the number ``framed`` inherits no role from a frame."""
+
+    def __init__(self, framed: int | None = None) -> None:
         super().__init__()
         self.blocks: list[Block] = []
+        self._framed = framed
         self._block = Element("", 0, False, None, 0)
         self._open, self._open_tags = [self._block], Counter()
         self._pieces, self._link_chars, self._n_elements = [], 0, 0
 
+    def read(self, html: str) -> list[Block]:
+        self.feed(html.removeprefix("\ufeff"))
+        self.close()
+        self._end_block()
+        return self.blocks
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in _BLOCK_TAGS
         # A block tag inside an unseen inline element, such as a drawing, ends nothing around it.
@@ -138,6 +171,8 @@ class _BlockReader(HTMLParser):
             path |= _path_bits(tag, attributes)
         is_unseen = self._open[-1].is_unseen or tag in _UNSEEN_TAGS or _is_hidden(attributes)
         self._n_elements += 1
+        if self._n_elements == self._framed:
+            path &= ~_FRAME_ROLES
         self._open.append(Element(tag, path, is_unseen, self._block, self._n_elements))
         self._open_tags[tag] += 1
         if is_block:
@@ -163,10 +198,6 @@ class _BlockReader(HTMLParser):
         """Browsers read ``<![...>`` as a comment, where the base class may raise an error."""
         return self.parse_bogus_comment(i, report)
 
-    def close(self) -> None:
-        super().close()
-        self._end_block()
-
     def _end_block(self) -> None:
         if self._pieces:
             raw = "".join(self._pieces)
