@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starsift.storage import total_bytes
+
 REVIEW_CELLS = ("hotel_code", "review_title", "review_text", "rating", "review_date")
 REVIEW_CELLS_SCHEMA = ", ".join(f"{name} string" for name in REVIEW_CELLS)
 
@@ -35,7 +37,8 @@ SCHEMAS = {
     ),
 }
 
-_AMPLE_SPLITS_PER_CORE = 4
+# Shuffling a table of this size costs no more than finding out whether it needs to be shuffled.
+_CHEAP_SHUFFLE_BYTES = 32 << 20
 
 
 def table_path(folder: str, name: str) -> str:
@@ -59,11 +62,11 @@ def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def spread(table: DataFrame) -> DataFrame:
     """Prepare a stored table for costly per-row work: shuffle it only if it would idle most cores.
 
-    A Parquet row group belongs to one split, so the other splits of its file may be empty. Unless
-    splits abound, those that hold rows are counted, which reads no column.
+    A Parquet row group belongs to one split, so the other splits of its file may be empty. If
+    the files are few and large, the splits that hold rows are counted, which reads no column.
     """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    busy = table.rdd.getNumPartitions()
-    if cores < 2 * busy and busy < _AMPLE_SPLITS_PER_CORE * cores:
+    spark, files = table.sparkSession, table.inputFiles()
+    cores, busy = spark.sparkContext.defaultParallelism, len(files)
+    if 2 * busy <= cores and not 0 < total_bytes(spark, files) <= _CHEAP_SHUFFLE_BYTES:
         busy = table.select(F.spark_partition_id()).distinct().count()
     return table if 2 * busy > cores else table.repartition(cores)

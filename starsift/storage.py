@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +65,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def total_bytes(spark: SparkSession, files: Sequence[str]) -> int:
+    """The size of the files with these URIs, as ``DataFrame.inputFiles`` gives them."""
+    located = (_locate(spark, unquote(file)) for file in files)
+    return sum(file_system.getFileStatus(location).getLen() for file_system, location in located)
+
+
 def numbered_folders(spark: SparkSession, path: str, name: str) -> list[int]:
     """The sorted numbers N of the folders ``name=N`` directly under ``path``."""
     file_system, location = _locate(spark, path)
