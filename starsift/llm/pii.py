@@ -3,7 +3,7 @@
 Four rules find e-mail addresses, IP addresses, card numbers and phone numbers. These are the
 seeds. Every token that looks like an identifier is a candidate, and the words beside it are its
 patterns. On the graph of patterns and candidate values, a pattern is trusted as far as its values
-are, and a value as far as its patterns are. A few rounds spread trust from the seeds to
+are, and a value as far as its patterns are. A few passes spread trust from the seeds to
 identifiers that no rule knows. Everything is a DataFrame expression, join or aggregate.
 
 A value counts once per pattern however often it occurs, so copies of a text prove nothing.
@@ -49,7 +49,7 @@ class Bootstrap:
     divided by one more than the number of all its values, reaches ``min_confidence``.
     """
 
-    rounds: int = 3
+    iterations: int = 3
     min_support: int = 3
     min_confidence: float = 0.6
 
@@ -59,7 +59,7 @@ class Bootstrap:
         Every join is between two stored tables, so that Spark can split a hot pattern or value.
         """
         seeds = trusted = checkpoint(seeds.select("value", F.lit(1.0).alias("trust")).distinct())
-        for _ in range(self.rounds):
+        for _ in range(self.iterations):
             patterns = checkpoint(self.accepted_patterns(edges, trusted))
             evidence = edges.join(patterns, "pattern").select("value", "confidence").union(seeds)
             doubt = F.product(1 - F.col("confidence"))
