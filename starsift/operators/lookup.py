@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from starsift.session import shuffle_partitions
 from starsift.storage import checkpoint
@@ -25,7 +25,7 @@ _SALTS_PER_PARTITION = 8
 
 
 def table_bytes(table: DataFrame) -> int:
-    """The size in memory of a table of scalars, strings and arrays of numbers."""
+    """The size in memory of a table of scalars and strings, also in arrays and structs."""
     row_bytes = sum(_value_bytes(table[field.name], field.dataType) for field in table.schema)
     return table.agg(F.sum(_ROW_BYTES + row_bytes)).first()[0] or 0
 
@@ -35,8 +35,12 @@ def _value_bytes(value: Column, data_type: DataType) -> Column:
         return sum(_value_bytes(value[field.name], field.dataType) for field in data_type)
     if isinstance(data_type, StringType | BinaryType):
         return _FIELD_BYTES + F.zeroifnull(F.octet_length(value)).cast("long")
-    if isinstance(data_type, ArrayType):
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
         return _FIELD_BYTES * (1 + F.zeroifnull(F.array_size(value)).cast("long"))
+    if isinstance(data_type, ArrayType):
+        sizes = F.transform(value, lambda element: _value_bytes(element, data_type.elementType))
+        total = F.aggregate(sizes, F.lit(0).cast("long"), lambda so_far, size: so_far + size)
+        return _FIELD_BYTES + F.zeroifnull(total)
     return F.lit(_FIELD_BYTES)
 
 

@@ -63,6 +63,12 @@ def test_table_bytes_counts_strings_and_arrays(spark):
     assert table_bytes(df) == 2 * (32 + 3 * 8) + 20 + 2 * 8
 
 
+def test_table_bytes_counts_the_text_inside_arrays(spark):
+    rows = [([("x" * 100, 1), (None, 2)],), ([],), (None,)]
+    df = frame(spark, rows, "spans array<struct<kind: string, start: int>>")
+    assert table_bytes(df) == 3 * (32 + 8) + 2 * (8 + 8) + 100
+
+
 @pytest.mark.parametrize("shared", [True, False])
 def test_array_lookup_keeps_order_gaps_and_nulls(spark, request, shared):
     if not shared:
