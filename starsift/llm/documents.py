@@ -25,9 +25,9 @@ def row_key() -> Column:
 
 
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Add the columns of a table with at most one row per ``row_key``; null where it has none."""
+    """Add the columns of a stored table with at most one row per ``row_key``, or else nulls."""
     added = findings.drop("row_key").columns
-    return _join_on_row_key(docs.drop(*added), findings, "left")
+    return _join_on_row_key(docs.drop(*added), broadcast_if_small(findings), "left")
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def find_personal_data(
     They are ordered as in ``KINDS`` and then by start. Every match of a rule is there, also where
     rules overlap; a discovered identifier overlaps none of them. ``seeds`` may list more known
     identifiers in a column ``value``. Null and empty texts get no spans, and repeated rows the
-    same ones.
+    same ones. The texts are shuffled only if the findings are too many to broadcast.
     """
     mentions = checkpoint(_mentions(docs))
     candidates = mentions.where(F.col("kind") == DISCOVERED)
@@ -102,7 +102,8 @@ def find_personal_data(
     place = F.array_position(F.lit(list(KINDS)), F.col("kind"))
     spans = F.collect_list(F.struct(place, F.struct("kind", "start", "end").alias("span")))
     found = findings.groupBy("row_key").agg(F.sort_array(spans)["span"].alias("spans"))
-    return attach(docs, found).withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
+    marked = attach(docs, checkpoint(found))
+    return marked.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
 
 
 def redacted(text: Column, spans: Column) -> Column:
