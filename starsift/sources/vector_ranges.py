@@ -7,14 +7,13 @@ picks the true offset of every range, and a second pass decodes the ranges.
 """
 
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pandas as pd
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.sources.batches import decode_rows
+from starsift.sources.task_files import locate
 from starsift.sources.vector_files import FLOAT, DamagedVectorFile, decode_records, parse_header
 
 RANGE_BYTES = 32 << 20
@@ -42,7 +41,7 @@ def read_vector_paths(spark: SparkSession, path: str, range_bytes: int = RANGE_B
 
 
 def _read(path: str, start: int, stop: int) -> bytes:
-    file_system, name = pyarrow.fs.FileSystem.from_uri(quote(path, safe="/:@"))
+    file_system, name = locate(path)
     with file_system.open_input_file(name) as file:
         return file.read_at(stop - start, start)
 

@@ -55,6 +55,15 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """Make a new scratch folder that lasts only as long as the block."""
+    folder = scratch_folder(spark, name)
+    yield folder
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -65,6 +74,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder for tasks to write to, and return its path with the file system's name."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toString()
+
+
 def total_bytes(spark: SparkSession, files: Sequence[str]) -> int:
     """The size of the files with these URIs, as ``DataFrame.inputFiles`` gives them."""
     located = (_locate(spark, unquote(file)) for file in files)
@@ -83,11 +99,16 @@ def numbered_folders(spark: SparkSession, path: str, name: str) -> list[int]:
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a hidden folder to write to, which becomes ``path`` if the block succeeds."""
-    file_system, target = _locate(spark, path)
-    if file_system.exists(target):
+    if exists(spark, path):
         raise FileExistsError(f"{path} already exists; choose a new output folder")
     draft = posixpath.join(posixpath.dirname(path.rstrip("/")), f"_draft-{uuid.uuid4().hex}")
     yield draft
+    publish(spark, draft, path)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name, which must be free."""
+    file_system, target = _locate(spark, path)
     if file_system.exists(target) or not file_system.rename(_locate(spark, draft)[1], target):
         raise OSError(f"could not publish {draft} as {path}")
 
