@@ -7,6 +7,7 @@ from starsift.cli import add_job_commands
 from starsift.llm import queries
 
 JOBS = (
+    queries.archive_round_trip,
     queries.main_texts,
     queries.quality_scores,
     queries.toxicity_scores,
@@ -17,6 +18,8 @@ JOBS = (
     queries.benchmark_contamination,
     queries.token_round_trip,
     queries.shard_plan,
+    queries.conversation_trie,
+    queries.compressed_vectors,
 )
 
 

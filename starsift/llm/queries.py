@@ -1,23 +1,29 @@
-"""Each operator as a job over the whole tables of a data folder, with a row for every input row.
+"""Each operator as a job over the whole tables of a data folder.
 
 The tables are ``documents`` (doc_id, text, source), ``benchmark`` (item_id, text), ``labels``
-(doc_id, quality, toxic) and ``pages`` (page_id, url, html). Bulky outputs are reported as
-SHA-256 digests, so that two runs can be compared without moving them.
+(doc_id, quality, toxic), ``pages`` (page_id, url, html), ``conversations`` (conv_id, turn, role,
+text) and ``embeddings`` (vec_id, embedding, label). Bulky outputs are reported as digests, so that
+two runs can be compared without moving them.
 """
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.llm import pii, quality, sharding, toxicity
+from starsift.llm import pii, quality, sharding, toxicity, warc
 from starsift.llm.bpe import BytePairCodec
 from starsift.llm.decontamination import find_contamination
 from starsift.llm.documents import text_or_empty
 from starsift.llm.exact_dedup import DedupStream
 from starsift.llm.html_extraction import BlockLabeller
+from starsift.llm.prefix_trie import NODE, PrefixTrie
 from starsift.llm.repeats import remove_repeats
 from starsift.llm.simhash import near_duplicates
+from starsift.llm.vector_codes import VectorCodes
+from starsift.operators.lookup import lookup_join
 from starsift.sources.tables import spread, table_path
-from starsift.storage import output_folder
+from starsift.storage import output_folder, scratch_folder, scratch_table
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -149,6 +155,53 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_round_trip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_revisit_bytes: int = 0
+) -> DataFrame:
+    """Write the pages as WARC files, read those back, and say how each page was stored.
+
+    Sizes and digests are those of the bytes read back; a revisit has those of its response. The
+    files are kept, as ``archives``, only if there is an ``output_dir``.
+    """
+    path = f"{output_dir or scratch_folder(spark, 'archive_round_trip')}/archives"
+    pages = read(spark, data_dir, "pages").select("page_id", "url", "html")
+    warc.write_pages(spread(pages), path, min_revisit_bytes)
+    measures = {
+        "payload_bytes": F.length("payload").cast("long"),
+        "payload_digest": warc.payload_digest(F.col("payload")),
+    }
+    records = warc.read_records(spark, path).withColumns(measures)
+    described = records.select("page_id", *measures, "record_type", "record_id", "refers_to_id")
+    return warc.resolve_revisits(described, list(measures)).drop("record_id", "refers_to_id")
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct way in which conversations begin, with the bytes that sharing it saves."""
+    return trie_report(PrefixTrie.build(read(spark, data_dir, "conversations")))
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """The nodes, each with a digest of the conversations that end there."""
+    nodes = trie.nodes.join(trie.ending_digests().hint("merge"), NODE, "left")
+    return nodes.fillna({"ends_sha256": hashlib.sha256().hexdigest()})
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's 16-byte code, with its squared error and that of all with its label."""
+    fitted = VectorCodes.fit(spread(read(spark, data_dir, "embeddings")), ["vec_id", "label"])
+    # Inside a struct, null labels are equal to each other.
+    codes = fitted.codes.withColumn("label", F.struct("label"))
+    totals = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    listed = ",".join(map(str, fitted.codebooks.ravel().tolist()))
+    return lookup_join(codes, scratch_table(totals, "label-errors"), "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(listed.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read(spark, data_dir, "documents").select("doc_id", "text"))
 

@@ -46,3 +46,41 @@ FROM (
 )
 WINDOW equal AS (PARTITION BY normalised)
 """
+
+CONVERSATION_TURNS = """
+SELECT conv_id, list({'role': role, 'text': text} ORDER BY turn NULLS FIRST, role, text) AS turns
+FROM (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text
+    FROM conversations WHERE conv_id IS NOT NULL
+)
+GROUP BY conv_id
+"""
+
+# Reads a table ``chats`` with the columns of CONVERSATION_TURNS.
+TRIE_NODES = """
+WITH prefixes AS (
+    SELECT conv_id, depth, turns[1 : depth] AS prefix, depth = len(turns) AS ends_here,
+        coalesce(strlen(turns[depth].text), 0) AS size
+    FROM (SELECT *, unnest(range(len(turns) + 1)) AS depth FROM chats)
+), members AS (
+    SELECT conv_id, depth, size, ends_here, min(conv_id) OVER node AS smallest,
+        bool_and(ends_here) OVER node AS is_leaf
+    FROM prefixes WINDOW node AS (PARTITION BY prefix)
+), onwards AS (
+    SELECT *, lag(smallest) OVER path AS parent, lead(smallest) OVER path AS child,
+        count_if(is_leaf AND conv_id = smallest) OVER below AS leaves,
+        sum(size * (conv_id != smallest)::INT) OVER below AS saved
+    FROM members
+    WINDOW path AS (PARTITION BY conv_id ORDER BY depth),
+        below AS (PARTITION BY conv_id ORDER BY depth DESC)
+)
+SELECT smallest AS conv_id, depth, min(parent) AS parent_conv_id, count(*) AS n_convs,
+    count(DISTINCT child) AS n_children, sum(leaves)::BIGINT AS n_leaves,
+    sum(saved)::BIGINT AS saved_tokens,
+    sha256(coalesce(
+        string_agg(onwards.conv_id::VARCHAR, ',' ORDER BY onwards.conv_id) FILTER (ends_here), ''
+    )) AS ends_sha256
+FROM onwards GROUP BY smallest, depth
+"""
+
+CONVERSATION_TRIE = f"WITH chats AS ({CONVERSATION_TURNS}) FROM ({TRIE_NODES})"

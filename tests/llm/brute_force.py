@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import math
 import os
 import re
 from collections import Counter, defaultdict
@@ -114,3 +115,68 @@ def without_repeats(docs: list[tuple], size: int = 200) -> list[tuple]:
         spans = [{"start": run.start(), "end": run.end()} for run in re.finditer(b"\1+", mask)]
         report.append((doc_id, len(text), spans, bytes(b for b, cut in zip(text, mask) if not cut)))
     return report
+
+
+def archived(pages: list[tuple], min_revisit_bytes: int = 0) -> list[tuple]:
+    """For triples of id, URL and html: the id, size, digest, record type and response's id."""
+    report = []
+    for page_id, _, html in pages:
+        payload = (html or "").encode()
+        equal = [no for no, _, other in pages if (other or "") == (html or "") and no is not None]
+        response = max(equal, default=None) if len(payload) >= min_revisit_bytes else page_id
+        stored = ("response", None) if response == page_id else ("revisit", response)
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        report.append((page_id, len(payload), digest, *stored))
+    return report
+
+
+def chats(rows: list[tuple]) -> dict[int, list[tuple]]:
+    """The roles and texts of each conversation, from rows of id, turn, role and text."""
+    found = defaultdict(list)
+    keyed = [(turn is not None, turn or 0, role or "", text or "") for _, turn, role, text in rows]
+    for key, (conv_id, *_) in sorted(zip(keyed, rows), key=lambda pair: pair[0]):
+        if conv_id is not None:
+            found[conv_id].append(key[2:])
+    return dict(found)
+
+
+def trie_nodes(turns_by_id: dict[int, list[tuple]]) -> list[tuple]:
+    members, children = defaultdict(list), defaultdict(set)
+    for conv_id, turns in sorted(turns_by_id.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+            children[tuple(turns[:depth])].update(turns[depth : depth + 1])
+    leaves, saved = Counter(), Counter()
+    for node, ids in members.items():
+        for depth in range(len(node) + 1):
+            leaves[node[:depth]] += not children[node]
+            saved[node[:depth]] += (len(ids) - 1) * len(node[-1][1].encode() if node else b"")
+    return [
+        (
+            ids[0],
+            len(node),
+            members[node[:-1]][0] if node else None,
+            len(ids),
+            len(children[node]),
+            leaves[node],
+            saved[node],
+            sha256(",".join(str(no) for no in ids if len(turns_by_id[no]) == len(node))),
+        )
+        for node, ids in members.items()
+    ]
+
+
+def product_codes(
+    vectors: list[list[float]], parts: int = 16, entries: int = 64, rounds: int = 2
+) -> tuple[list[bytes], list[int], np.ndarray]:
+    """Each vector's code and error, and the codebooks, which start as the first vectors."""
+    points = np.array([[math.floor(256 * x) for x in vector] for vector in vectors], object)
+    points = points.reshape(len(vectors), parts, -1).swapaxes(0, 1)
+    books = points[:, :entries].copy()
+    for done in range(rounds + 1):
+        squares = ((points[:, :, None] - books[:, None]) ** 2).sum(axis=3)
+        nearest = squares.argmin(axis=2)
+        for part, entry in np.ndindex(books.shape[:2]) if done < rounds else ():
+            if len(own := points[part, nearest[part] == entry]):
+                books[part, entry] = own.sum(axis=0) // len(own)
+    return list(map(bytes, nearest.T.tolist())), squares.min(axis=2).sum(axis=0).tolist(), books

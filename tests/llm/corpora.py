@@ -18,11 +18,14 @@ COLUMNS = {
     "benchmark": {"item_id": LONG, "text": TEXT},
     "labels": {"doc_id": LONG, "quality": INT, "toxic": INT},
     "pages": {"page_id": LONG, "url": TEXT, "html": TEXT},
+    "conversations": {"conv_id": LONG, "turn": LONG, "role": TEXT, "text": TEXT},
+    "embeddings": {"vec_id": LONG, "embedding": pa.list_(pa.float32()), "label": INT},
 }
 # Names that the operators use for their own columns, and some that Spark treats specially.
 CLASHING_NAMES = (
     "row_key text_hash data digest locator document _metadata fingerprint label count value kind "
-    "start words lot row number size matches n_words features _salt first a.b"
+    "start words lot row number size matches n_words features _salt first a.b page payload "
+    "content original path step shard values carried code error bounds"
 ).split()
 
 
@@ -37,12 +40,12 @@ def with_clashing_columns(df: DataFrame, *more: str) -> DataFrame:
 
 
 def write_tables(folder: Path, clashing: bool = False, **tables: list[tuple]) -> str:
-    """Write the four tables; those not named are empty."""
+    """Write all tables; those not named are empty."""
     folder.mkdir(exist_ok=True)
     for name, columns in COLUMNS.items():
         rows = [dict(zip(columns, row)) for row in tables.get(name, [])]
         table = pa.Table.from_pylist(rows, pa.schema(columns))
-        for extra in CLASHING_NAMES if clashing else ():
+        for extra in sorted(set(CLASHING_NAMES) - set(columns)) if clashing else ():
             table = table.append_column(extra, pa.array([extra] * len(rows), TEXT))
         pq.write_table(table, table_path(str(folder), name))
     return str(folder)
