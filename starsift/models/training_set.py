@@ -1,11 +1,11 @@
 """The labelled, encoded and split reviews from which every classifier learns."""
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,12 +15,13 @@ from starsift.functions.ratings import RATINGS, STANDARD_MU
 from starsift.matrices import to_matrix
 from starsift.models.options import TrainingOptions
 from starsift.models.tensors import MAX_WEIGHTS
+from starsift.operators.corpus import Corpus
 from starsift.operators.holdout import assign_split
 from starsift.operators.labels import rated, rating_weights
 from starsift.operators.pretrained import starting_embeddings
 from starsift.operators.text import TextRules
 from starsift.operators.vocabulary import Vocabulary
-from starsift.storage import checkpoint, scratch_table
+from starsift.storage import checkpoint, publishing, read_facts, scratch_table, write_facts
 
 
 def collect_class_weights(rated_reviews: DataFrame, mu: float = STANDARD_MU) -> dict[int, float]:
@@ -72,17 +73,16 @@ class TrainingSet:
     @classmethod
     def from_corpus(
         cls,
-        corpus: DataFrame,
-        rules: TextRules,
+        corpus: Corpus,
         vocabulary: Vocabulary,
         vectors: DataFrame,
         options: TrainingOptions = TrainingOptions(),
     ) -> "TrainingSet":
         """Label, split and encode the rated reviews of a stored corpus."""
-        encoded = vocabulary.encode(label_examples(corpus, options), options.length)
+        encoded = vocabulary.encode(label_examples(corpus.reviews, options), options.length)
         examples = scratch_table(encoded.drop("tokens", "word_ids"), "examples")
         matrix = starting_embeddings(vocabulary, vectors, options.width, precision="float")
-        return cls.from_parts(examples, rules, matrix, options)
+        return cls.from_parts(examples, corpus.rules, matrix, options)
 
     @classmethod
     def from_parts(
@@ -92,6 +92,21 @@ class TrainingSet:
         vocabulary = Vocabulary(checkpoint(matrix.select("token_id", "word", embedding)))
         return cls(rules, vocabulary, examples, options)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "TrainingSet":
+        facts = read_facts(spark, folder)
+        words, examples = (spark.read.parquet(f"{folder}/{n}") for n in ("vocabulary", "examples"))
+        options = TrainingOptions(**facts["options"])
+        return cls(TextRules.from_facts(facts), Vocabulary(words), examples, options)
+
+    def save(self, folder: str) -> None:
+        """Store each review as its id sequence, and each word's vector once."""
+        spark = self.examples.sparkSession
+        with publishing(spark, folder) as draft:
+            self.examples.write.parquet(f"{draft}/examples")
+            self.vocabulary.table.write.parquet(f"{draft}/vocabulary")
+            write_facts(spark, draft, {**asdict(self.rules), "options": asdict(self.options)})
+
     def embedding_weights(self) -> np.ndarray:
         """The embeddings as a trainable matrix, if they are within the limit for a model."""
         table = self.vocabulary.table.select("token_id", "embedding")

@@ -25,7 +25,10 @@ class VersionedCorpus:
 
     def read(self) -> DataFrame:
         """The latest version, with what its rules did to each review."""
-        return self.spark.read.parquet(self._folder(self.versions()[-1]))
+        return self.spark.read.parquet(self.latest_folder())
+
+    def latest_folder(self) -> str:
+        return self.folder(self.versions()[-1])
 
     def create(self, reviews: DataFrame, rules: TextRules) -> None:
         self._publish(0, rules.tokenize(reviews).withColumn("before", F.col("tokens")), rules)
@@ -33,13 +36,13 @@ class VersionedCorpus:
     def update(self, rules: TextRules) -> bool:
         """Process the raw texts again if these rules are not the stored ones, and say whether."""
         latest = self.versions()[-1]
-        if not differing_facts(self.spark, self._folder(latest), asdict(rules)):
+        if not differing_facts(self.spark, self.folder(latest), asdict(rules)):
             return False
         stored = self.read().withColumn("before", unjoined(F.col("processed_text")))
         self._publish(latest + 1, rules.tokenize(stored), rules)
         return True
 
-    def _folder(self, version: int) -> str:
+    def folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
     def _publish(self, version: int, tokenized: DataFrame, rules: TextRules) -> None:
@@ -55,6 +58,6 @@ class VersionedCorpus:
             only_in("before", "tokens").alias("words_lost"),
             "review_text",
         )
-        with publishing(self.spark, self._folder(version)) as draft:
+        with publishing(self.spark, self.folder(version)) as draft:
             table.write.parquet(draft)
             write_facts(self.spark, draft, asdict(rules))

@@ -1,6 +1,6 @@
 """The text rules that turn a raw review into tokens, and operations on those tokens."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -73,6 +73,20 @@ class TextRules:
     def from_tables(cls, word_lists: DataFrame, split_rules: DataFrame) -> "TextRules":
         return cls(collect_stop_words(word_lists), collect_split_rules(split_rules))
 
+    @classmethod
+    def from_facts(cls, facts: Mapping) -> "TextRules":
+        """The rules that were recorded as ``asdict(rules)``."""
+        return cls(tuple(facts["stop_words"]), tuple(map(SplitRule._make, facts["split_rules"])))
+
+    def differences(self, other: "TextRules") -> list[str]:
+        """In words, whatever could make the two give a text different tokens."""
+        found = []
+        if changed := sorted(set(self.stop_words) ^ set(other.stop_words)):
+            found.append(f"{len(changed)} stop words, such as {changed[-1]!r}")
+        if self.split_rules != other.split_rules:
+            found.append("their split rules")
+        return found
+
     def tokenize(
         self, df: DataFrame, source: str = "review_text", target: str = "tokens"
     ) -> DataFrame:

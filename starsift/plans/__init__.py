@@ -3,7 +3,7 @@
 Each takes a session and the folder of the input tables and returns a DataFrame. A job that
 stores something also takes ``output_dir``; without it, a new folder under the shared
 ``spark.checkpoint.dir`` is used. The encoding and training jobs take a ``prepared_dir`` too,
-from which they read a stored corpus and vocabulary.
+from which they read a stored corpus, its text rules and its vocabulary.
 
 Beside a module of jobs, its ``_sql`` twin states the same results in DuckDB SQL, which the tests
 compare them with.

@@ -1,22 +1,26 @@
 """The steps with which many jobs begin.
 
-``prepared_dir`` is the ``output_dir`` of an earlier ``preprocess_corpus``, and perhaps of a
-``build_vocabulary`` too. What they stored there is read instead of being worked out again.
+``prepared_dir`` is the ``output_dir`` of an earlier job that stored a corpus, and perhaps of a
+``build_vocabulary`` too. What they stored there is read instead of being worked out again, and
+its text rules take the place of those in force.
 """
 
+from dataclasses import asdict, replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.tokens import unjoined
 from starsift.models.options import TrainingOptions
 from starsift.models.training_set import TrainingSet
+from starsift.operators.corpus import Corpus, recorded_rules
+from starsift.operators.corpus_versions import VersionedCorpus
 from starsift.operators.lookup import broadcast_if_small
 from starsift.operators.rows import complete_rows, first_copies
 from starsift.operators.text import TextRules, collect_split_rules, collect_stop_words
 from starsift.operators.vocabulary import MAX_WORDS, Vocabulary
 from starsift.sources.list_files import read_list_entries, read_split_rules
-from starsift.sources.tables import REVIEW_CELLS, read_table
-from starsift.storage import checkpoint, exists, scratch_table
+from starsift.sources.tables import REVIEW_CELLS, read_table, table_path
+from starsift.storage import checkpoint, claim, exists, files_digest, read_facts, scratch_table
 
 
 def text_rules(spark: SparkSession, data_dir: str) -> TextRules:
@@ -49,59 +53,123 @@ def with_review_text(rows: DataFrame, data_dir: str) -> DataFrame:
     return rows.join(texts.join(ids, "review_id", "left_semi").hint("merge"), "review_id", "left")
 
 
-def corpus(
+def edited_corpus(spark: SparkSession, data_dir: str, folder: str) -> VersionedCorpus:
+    """The folder's corpus, begun under the lists in force, and up to date with the list files."""
+    versioned = VersionedCorpus(spark, folder)
+    if not versioned.versions():
+        versioned.create(kept_reviews(spark, data_dir), text_rules(spark, data_dir))
+    versioned.update(rules_from_files(spark, data_dir))
+    return versioned
+
+
+def corpus_path(spark: SparkSession, prepared_dir: str) -> str:
+    """The folder's latest corpus version, else its table ``corpus``, else the folder itself."""
+    versioned, table = VersionedCorpus(spark, prepared_dir), f"{prepared_dir}/corpus"
+    if versioned.versions():
+        return versioned.latest_folder()
+    return table if exists(spark, table) else prepared_dir
+
+
+def corpus_with_rules(
     spark: SparkSession,
     data_dir: str,
     prepared_dir: str | None = None,
-    rules: TextRules | None = None,
-) -> DataFrame:
-    """The kept reviews with their ``tokens``, by default under the data folder's rules."""
-    if prepared_dir:
-        stored = spark.read.parquet(f"{prepared_dir}/corpus")
-        return stored.withColumn("tokens", unjoined(F.col("processed_text")))
-    return (rules or text_rules(spark, data_dir)).tokenize(kept_reviews(spark, data_dir))
+    model_rules: TextRules | None = None,
+) -> Corpus:
+    """The stored corpus, or else the kept reviews under a model's rules or those in force.
+
+    A stored corpus is refused for a model that reads text by other rules.
+    """
+    if not prepared_dir:
+        return Corpus.of(kept_reviews(spark, data_dir), model_rules or text_rules(spark, data_dir))
+    stored = Corpus.load(spark, corpus_path(spark, prepared_dir))
+    stored.check_rules(model_rules or stored.rules, "the model")
+    return stored
+
+
+def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kept reviews with their ``tokens`` under the rules in force."""
+    return corpus_with_rules(spark, data_dir).reviews
 
 
 def stored_corpus(
     spark: SparkSession,
     data_dir: str,
     prepared_dir: str | None = None,
-    rules: TextRules | None = None,
-) -> DataFrame:
+    model_rules: TextRules | None = None,
+) -> Corpus:
     """The id, rating cell and tokens of each kept review, computed once for repeated use."""
-    reviews = corpus(spark, data_dir, prepared_dir, rules).select("review_id", "rating", "tokens")
-    return reviews if prepared_dir else scratch_table(reviews, "tokens")
+    whole = corpus_with_rules(spark, data_dir, prepared_dir, model_rules)
+    reviews = whole.reviews.select("review_id", "rating", "tokens")
+    return replace(whole, reviews=reviews if prepared_dir else scratch_table(reviews, "tokens"))
 
 
 def vocabulary_of(
-    reviews: DataFrame, prepared_dir: str | None = None, max_words: int | None = None
+    source: Corpus, prepared_dir: str | None = None, max_words: int | None = None
 ) -> Vocabulary:
     """The stored vocabulary if there is one and no cap is asked for, and otherwise a new one."""
-    spark, path = reviews.sparkSession, f"{prepared_dir}/vocabulary"
-    if prepared_dir and max_words is None and exists(spark, path):
-        return Vocabulary(spark.read.parquet(path))
-    return Vocabulary.fit(reviews, MAX_WORDS if max_words is None else max_words)
+    path = f"{prepared_dir}/vocabulary"
+    if prepared_dir and max_words is None and exists(source.reviews.sparkSession, path):
+        return source.load_vocabulary(path)
+    return Vocabulary.fit(source.reviews, MAX_WORDS if max_words is None else max_words)
 
 
 def vocabulary(spark: SparkSession, data_dir: str, prepared_dir: str | None = None) -> Vocabulary:
-    return vocabulary_of(corpus(spark, data_dir, prepared_dir), prepared_dir)
+    return vocabulary_of(corpus_with_rules(spark, data_dir, prepared_dir), prepared_dir)
 
 
 def encoded_corpus(
     spark: SparkSession, data_dir: str, prepared_dir: str | None = None
 ) -> tuple[Vocabulary, DataFrame]:
     """The vocabulary of the corpus, and the corpus encoded with it."""
-    reviews = stored_corpus(spark, data_dir, prepared_dir)
-    fitted = vocabulary_of(reviews, prepared_dir)
-    return fitted, fitted.encode(reviews)
+    source = stored_corpus(spark, data_dir, prepared_dir)
+    fitted = vocabulary_of(source, prepared_dir)
+    return fitted, fitted.encode(source.reviews)
+
+
+def claim_training(
+    spark: SparkSession, output_dir: str, data_dir: str, prepared_dir: str | None, **settings
+) -> None:
+    """Tie a training job's folder to its reviews and to these settings."""
+    folder = f"{output_dir}/training"
+    if exists(spark, f"{output_dir}/model") and not read_facts(spark, folder):
+        raise FileExistsError(f"{output_dir} holds another model; choose a new output folder")
+    source = corpus_path(spark, prepared_dir) if prepared_dir else table_path(data_dir, "reviews")
+    claim(spark, folder, reviews=files_digest(spark, source), **settings)
 
 
 def training_set(
     spark: SparkSession, data_dir: str, prepared_dir: str | None = None, **options
 ) -> TrainingSet:
     """``options`` are fields of ``TrainingOptions``."""
-    chosen = TrainingOptions(**options)
-    rules, vectors = text_rules(spark, data_dir), read_table(spark, data_dir, "word_vectors")
-    reviews = stored_corpus(spark, data_dir, prepared_dir, rules)
-    fitted = vocabulary_of(reviews, prepared_dir, options.get("max_words"))
-    return TrainingSet.from_corpus(reviews, rules, fitted, vectors, chosen)
+    chosen, vectors = TrainingOptions(**options), read_table(spark, data_dir, "word_vectors")
+    source = stored_corpus(spark, data_dir, prepared_dir)
+    fitted = vocabulary_of(source, prepared_dir, options.get("max_words"))
+    return TrainingSet.from_corpus(source, fitted, vectors, chosen)
+
+
+def lasting_training_set(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    prepared_dir: str | None,
+    method: dict,
+    **options,
+) -> TrainingSet:
+    """A training set that is stored in any ``output_dir``, so that a restart reads no raw text.
+
+    The folder is refused if it was begun with other inputs, options or ``method`` of training.
+    """
+    if not output_dir:
+        return training_set(spark, data_dir, prepared_dir, **options)
+    if prepared_dir:
+        rules = recorded_rules(spark, corpus_path(spark, prepared_dir))
+    else:
+        rules = text_rules(spark, data_dir)
+    vectors = files_digest(spark, table_path(data_dir, "word_vectors"))
+    facts = {"vectors": vectors, **method, **asdict(rules), **asdict(TrainingOptions(**options))}
+    claim_training(spark, output_dir, data_dir, prepared_dir, **facts)
+    path = f"{output_dir}/training/inputs"
+    if not exists(spark, path):
+        training_set(spark, data_dir, prepared_dir, **options).save(path)
+    return TrainingSet.load(spark, path)

@@ -64,9 +64,9 @@ def build_training_set(
     folder = output_folder(spark, output_dir, "build_training_set")
     corpus = inputs.stored_corpus(spark, data_dir, prepared_dir)
     vocabulary = inputs.vocabulary_of(corpus, prepared_dir, options.get("max_words"))
-    store(vocabulary.table, f"{folder}/vocabulary")
-    store(unrated(corpus).select("review_id", "rating"), f"{folder}/invalid_ratings")
-    encoded = vocabulary.encode(label_examples(corpus, chosen), chosen.length)
+    corpus.save_vocabulary(vocabulary, f"{folder}/vocabulary")
+    store(unrated(corpus.reviews).select("review_id", "rating"), f"{folder}/invalid_ratings")
+    encoded = vocabulary.encode(label_examples(corpus.reviews, chosen), chosen.length)
     examples = model_ready(encoded, chosen.length)
     return store(examples, f"{folder}/examples", partition_by=["split"])
 

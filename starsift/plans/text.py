@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starsift.functions import tokens
 from starsift.functions.cleaning import ALL_STAGES, STAGES_KEEPING_NUMBERS, clean, clean_words
 from starsift.functions.word_splitting import split_joined
-from starsift.operators.corpus_versions import VersionedCorpus
 from starsift.operators.text import (
     TextRules,
     collect_list,
@@ -19,7 +18,7 @@ from starsift.operators.text import (
 )
 from starsift.plans import inputs
 from starsift.sources.tables import read_spread, read_table
-from starsift.storage import output_folder, store
+from starsift.storage import output_folder
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,11 +31,10 @@ def preprocess_corpus(
     """Store the corpus: complete, distinct reviews reduced to their lower-case content words.
 
     In ``processed_text`` each token is preceded by one space. Ratings are passed on unchecked.
+    The table records its text rules, and later jobs go by those whatever lists are then in force.
     """
-    processed = inputs.corpus(spark, data_dir).select(
-        "review_id", "rating", tokens.joined(F.col("tokens")).alias("processed_text")
-    )
-    return store(processed, f"{output_folder(spark, output_dir, 'preprocess_corpus')}/corpus")
+    folder = output_folder(spark, output_dir, "preprocess_corpus")
+    return inputs.corpus_with_rules(spark, data_dir).save(f"{folder}/corpus")
 
 
 def apply_list_edits(
@@ -48,11 +46,8 @@ def apply_list_edits(
     then processed anew from its raw form, so former stop words come back. ``words_gained`` and
     ``words_lost`` compare it with the version before. The same lists a second time change nothing.
     """
-    corpus = VersionedCorpus(spark, output_folder(spark, output_dir, "apply_list_edits"))
-    if not corpus.versions():
-        corpus.create(inputs.kept_reviews(spark, data_dir), inputs.text_rules(spark, data_dir))
-    corpus.update(inputs.rules_from_files(spark, data_dir))
-    return corpus.read().drop("review_text")
+    folder = output_folder(spark, output_dir, "apply_list_edits")
+    return inputs.edited_corpus(spark, data_dir, folder).read().drop("review_text")
 
 
 def unique_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,20 +17,37 @@ from starsift.matrices import to_lists
 from starsift.models.epochs import EPOCHS, history_table
 from starsift.models.linear import EMBEDDING
 from starsift.models.logistic import centred_features, fit_logistic
+from starsift.models.options import TrainingOptions
 from starsift.models.rating_model import Architecture, RatingModel
 from starsift.models.refit import LinearObjective, fresh_state, load_last_state, save_state
 from starsift.models.scheduled import BATCHES_PER_EPOCH, PlateauSchedule, train_runs
-from starsift.models.training_set import collect_class_weights
+from starsift.models.training_set import TrainingSet, collect_class_weights, label_examples
 from starsift.models.tuning import tune_embeddings
 from starsift.operators.holdout import VALID
 from starsift.operators.labels import unrated
 from starsift.plans import inputs
-from starsift.sources.tables import read_spread, read_table
+from starsift.sources.tables import read_spread, read_table, spread
 from starsift.storage import exists, output_folder, store
 
 STANDARD_SCHEDULE = {"decay_multiple": 0.75}
 
 
+def _saved_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None, prepared_dir: str | None, **options
+) -> tuple[TrainingSet, RatingModel, str]:
+    """The training set, its classifier and their folder. A restart skips what is finished."""
+    method = {"method": "logistic regression"}
+    training = inputs.lasting_training_set(
+        spark, data_dir, output_dir, prepared_dir, method, **options
+    )
+    folder = output_folder(spark, output_dir, "classifier")
+    if exists(spark, f"{folder}/model"):
+        return training, RatingModel.load(spark, f"{folder}/model", Architecture.LINEAR), folder
+    model = fit_logistic(training)
+    model.save(f"{folder}/model")
+    return training, model, folder
+
+
 def train_classifier(
     spark: SparkSession,
     data_dir: str,
@@ -41,10 +58,10 @@ def train_classifier(
     """Fit and save the class-weighted linear classifier, and score both splits with it.
 
     Only the ``train`` rows are fitted, so the ``valid`` rows show how it does on unseen reviews.
+    The model is saved with the rules that made its training text, which for a stored corpus need
+    not be those in force. Run again with the same ``output_dir``, it skips what is finished.
     """
-    training = inputs.training_set(spark, data_dir, prepared_dir, **options)
-    model = fit_logistic(training)
-    model.save(f"{output_folder(spark, output_dir, 'train_classifier')}/model")
+    training, model, _ = _saved_classifier(spark, data_dir, output_dir, prepared_dir, **options)
     scored = model.rate_sequences(training.examples)
     return scored.select("review_id", "split", "rating", "probs", "predicted_rating")
 
@@ -53,24 +70,47 @@ def model_roundtrip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Prove a saved model complete: reloaded, it rates the held-out raw texts as it did before."""
-    training = inputs.training_set(spark, data_dir, **options)
-    model = fit_logistic(training)
-    model_dir = f"{output_folder(spark, output_dir, 'model_roundtrip')}/model"
-    model.save(model_dir)
+    training, model, folder = _saved_classifier(spark, data_dir, output_dir, None, **options)
     scored = model.rate_sequences(training.examples.where(F.col("split") == VALID))
     before = scored.select("review_id", "rating", F.col("probs").alias("probs_before"))
-    reloaded = RatingModel.load(spark, model_dir, Architecture.LINEAR)
+    reloaded = RatingModel.load(spark, f"{folder}/model", Architecture.LINEAR)
     after = reloaded.rate_text(inputs.with_review_text(before, data_dir))
     return after.select(*before.columns, F.col("probs").alias("probs_after"))
 
 
-def rate_unrated_reviews(
+def retrain_after_list_edits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
+    """Show what the edited list files do to the classifier, review by held-out review.
+
+    The stored corpus is brought up to date as by ``apply_list_edits``. Its last two versions each
+    get a model, under ``classifiers/version=N``, unless they have one. Both are reloaded and rate
+    the raw texts, each by the rules of its own version. Without any edit the two are the same.
+    """
+    folder = output_folder(spark, output_dir, "retrain_after_list_edits")
+    corpus = inputs.edited_corpus(spark, data_dir, folder)
+    latest = corpus.versions()[-1]
+    reviews = label_examples(corpus.read(), TrainingOptions(**options))
+    compared = spread(reviews.where(F.col("split") == VALID))
+    for moment, version in (("before", max(latest - 1, 0)), ("after", latest)):
+        own_folder = f"{folder}/classifiers/version={version}"
+        _saved_classifier(spark, data_dir, own_folder, corpus.folder(version), **options)
+        model = RatingModel.load(spark, f"{own_folder}/model", Architecture.LINEAR)
+        names = {"probs": f"probs_{moment}", "predicted_rating": f"predicted_{moment}"}
+        compared = model.rate_text(compared).withColumnsRenamed(names)
+    results = ["probs_before", "probs_after", "predicted_before", "predicted_after"]
+    return compared.select("review_id", "rating", "changed", *results)
+
+
+def rate_unrated_reviews(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    prepared_dir: str | None = None,
+    **options,
 ) -> DataFrame:
     """Train on the rated reviews and store a prediction for each text without a valid rating."""
-    model = fit_logistic(inputs.training_set(spark, data_dir, **options))
-    folder = output_folder(spark, output_dir, "rate_unrated_reviews")
-    model.save(f"{folder}/model")
+    _, model, folder = _saved_classifier(spark, data_dir, output_dir, prepared_dir, **options)
     predictions = model.rate_text(unrated(read_spread(spark, data_dir, "reviews"))).select(
         "review_id", F.col("rating").alias("given_rating"), "probs", "predicted_rating"
     )

@@ -56,9 +56,10 @@ def build_vocabulary(
     Commoner words get lower ids. ``shown_word`` is UNK for a word seen ``rare_count`` times or
     fewer.
     """
-    vocabulary = Vocabulary.fit(inputs.corpus(spark, data_dir, prepared_dir), max_words, rare_count)
+    corpus = inputs.corpus_with_rules(spark, data_dir, prepared_dir)
+    vocabulary = Vocabulary.fit(corpus.reviews, max_words, rare_count)
     folder = output_folder(spark, output_dir, "build_vocabulary")
-    return store(vocabulary.table, f"{folder}/vocabulary")
+    return corpus.save_vocabulary(vocabulary, f"{folder}/vocabulary").table
 
 
 def reverse_vocab(spark: SparkSession, data_dir: str) -> DataFrame:

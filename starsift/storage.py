@@ -113,17 +113,21 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise OSError(f"could not publish {draft} as {path}")
 
 
-def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a new Parquet table and return the stored copy."""
+def store(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), facts: Mapping | None = None
+) -> DataFrame:
+    """Write a new Parquet table, with any ``facts`` about it, and return the stored copy."""
     with publishing(df.sparkSession, path) as draft:
         df.write.partitionBy(*partition_by).parquet(draft)
+        if facts:
+            write_facts(df.sparkSession, draft, facts)
     quoted = ("`{}`".format(name.replace("`", "``")) for name in df.columns)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*quoted)
 
 
-def scratch_table(df: DataFrame, name: str) -> DataFrame:
+def scratch_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: compressed, and readers can skip columns."""
-    return store(df, f"{scratch_folder(df.sparkSession, name)}/table")
+    return store(df, f"{scratch_folder(df.sparkSession, name)}/table", partition_by)
 
 
 def store_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:

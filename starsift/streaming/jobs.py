@@ -7,7 +7,7 @@ recognised. Their state holds keys and counts, never text; on a cluster keep it
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import ClassVar
 
 import numpy as np
@@ -87,7 +87,10 @@ class WorkbookStream(StreamJob):
 
 @dataclass
 class CorpusStream(StreamJob):
-    """Appends each complete review with its processed text, the first time that it arrives."""
+    """Appends each complete review with its processed text, the first time that it arrives.
+
+    The corpus records its rules, and a restart under others is refused.
+    """
 
     source, arrival_column = "reviews", "loaded_at"
 
@@ -102,6 +105,7 @@ class CorpusStream(StreamJob):
         return self.corpus.read().drop("batch")
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
+        claim(self.spark, self.corpus.path, **asdict(self.rules))
         corpus = self.rules.tokenize(_first_arrivals(rows)).select(
             *REVIEW_CELLS, "review_id", joined(F.col("tokens")).alias("processed_text")
         )
@@ -130,6 +134,7 @@ class WordCountStream(StreamJob):
         return self.counts.read().where(F.col("n") > self.rare_count)
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
+        claim(self.spark, self.counts.path, **asdict(self.rules))
         words = token_rows(self.rules.tokenize(_first_arrivals(rows)))
         return _changes_to(self.counts, words.groupBy("word").agg(F.count("*").alias("n")))
 

@@ -110,7 +110,7 @@ def test_rate_workbook_reviews(spark, tmp_path, sheets):
     ]
     out = str(tmp_path / "out")
     assert_same_rows(rate_workbook_reviews(spark, data_dir, out, sheets), expected)
-    for_training = sorted(tuples(inputs.stored_corpus(spark, data_dir, prepared_dir=out)))
+    for_training = sorted(tuples(inputs.stored_corpus(spark, data_dir, prepared_dir=out).reviews))
     assert [words for *_, words in for_training] == tokens
 
 

@@ -89,7 +89,7 @@ def test_an_append_only_store_is_read_without_a_shuffle(plan_of, no_broadcasts):
 
 
 def test_the_passes_over_ids_and_ratings_read_no_tokens(spark, odd_dir, capsys):
-    labelled = rated(inputs.stored_corpus(spark, odd_dir))
+    labelled = rated(inputs.stored_corpus(spark, odd_dir).reviews)
     labelled.select("review_id").explain("formatted")
     rating_weights(labelled).explain("formatted")
     scans = re.findall("ReadSchema: struct<(.*)>", capsys.readouterr().out)
