@@ -11,6 +11,7 @@ from starsift.plans import (
     end_to_end,
     lists,
     profiles,
+    refitting,
     rows,
     runs,
     scoring,
@@ -34,6 +35,7 @@ JOB_MODULES = (
     sequences,
     vectors,
     training,
+    refitting,
     trials,
     scoring,
     runs,

@@ -27,6 +27,11 @@ class Adam:
             for moments in (self.mean, self.square):
                 moments.setdefault(name, np.zeros(tensor.shape, tensor.dtype))
 
+    @property
+    def state(self) -> dict[str, Tensors]:
+        """What it takes, with ``steps``, to make this optimiser again."""
+        return {"weights": self.weights, "mean": self.mean, "square": self.square}
+
     def step(self, gradients: Tensors, rate: float) -> None:
         self.steps += 1
         rate *= (1 - BETA_2**self.steps) ** 0.5 / (1 - BETA_1**self.steps)

@@ -1,6 +1,6 @@
 """Examples, and what is measured of them after an epoch of training.
 
-Examples are rows with an ``inputs`` array of one length, a ``rating``, a ``class_weight`` and a
+Examples are rows with an id sequence as ``inputs``, a ``rating``, a ``class_weight`` and a
 ``split``. They stay on the executors; only weights and sums are exchanged.
 """
 
@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.matrices import to_matrix
+from starsift.matrices import pad_rows, to_matrix
 from starsift.models.linear import log_softmax
 from starsift.models.tensors import Tensors, sum_over_partitions
 from starsift.operators.holdout import TRAIN
@@ -21,7 +21,6 @@ from starsift.sources.tables import small_table
 
 EPOCHS = 20
 EXAMPLE_COLUMNS = ("inputs", "rating", "class_weight", "split")
-NO_TOTALS = np.zeros((2, 3))
 
 # A feature that varies less than this is constant but for rounding.
 _LEAST_VARIANCE = 1e-12
@@ -42,7 +41,7 @@ class EpochResult(NamedTuple):
 
 
 class Moments(NamedTuple):
-    """How the ``inputs`` of the training rows are spread."""
+    """How feature vectors, given as the ``inputs`` of the training rows, are spread."""
 
     mean: np.ndarray
     covariance: np.ndarray
@@ -75,9 +74,10 @@ def history_table(spark: SparkSession, history: Sequence[EpochResult]) -> DataFr
 
 
 def unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The inputs, 0-based classes and weights of a batch of examples."""
-    classes = batch["rating"].to_numpy() - 1
-    return to_matrix(batch["inputs"]), classes, batch["class_weight"].to_numpy()
+    """The zero-padded inputs, 0-based classes and weights of a batch of examples."""
+    inputs = batch["inputs"]
+    rows = pad_rows(inputs.flatten().to_numpy(), inputs.value_lengths().to_numpy())
+    return rows, batch["rating"].to_numpy() - 1, batch["class_weight"].to_numpy()
 
 
 def is_training_row(batch: pa.RecordBatch) -> np.ndarray:

@@ -8,6 +8,8 @@ from starsift.models.tensors import Tensors
 
 KERNEL, BIAS, EMBEDDING = "linear_kernel", "linear_bias", "embedding"
 
+_MEAN_VALUES_PER_BLOCK = 1 << 14
+
 
 def linear_shapes(width: int) -> dict[str, tuple[int, int]]:
     return {KERNEL: (width, len(RATINGS)), BIAS: (1, len(RATINGS))}
@@ -30,18 +32,30 @@ def score_gradient(scores: np.ndarray, classes: np.ndarray, row_weights: np.ndar
     return errors
 
 
-class FixedFeatures:
-    """Trains only the softmax layer. Its inputs are feature vectors."""
+class FixedEmbeddings:
+    """Trains only the softmax layer. It reads zero-padded lines of embedding rows."""
+
+    def block_rows(self, weights: Tensors) -> int:
+        """How many reviews to take together, so that their words' vectors stay small."""
+        return max(1, _MEAN_VALUES_PER_BLOCK // len(weights[KERNEL]))
 
-    def scores(self, weights: Tensors, features: np.ndarray) -> np.ndarray:
-        return features @ weights[KERNEL] + weights[BIAS]
+    def scores(self, weights: Tensors, rows: np.ndarray) -> np.ndarray:
+        return self._features(weights, rows) @ weights[KERNEL] + weights[BIAS]
 
     def gradients(
-        self, weights: Tensors, features: np.ndarray, classes: np.ndarray, row_weights: np.ndarray
-    ) -> Tensors:
-        """The gradient of the weighted sum of the rows' cross-entropies."""
-        errors = score_gradient(self.scores(weights, features), classes, row_weights)
-        return {KERNEL: features.T @ errors, BIAS: errors.sum(axis=0, keepdims=True)}
+        self, weights: Tensors, rows: np.ndarray, classes: np.ndarray, row_weights: np.ndarray
+    ) -> tuple[np.ndarray, Tensors]:
+        """The rows' scores, and the gradient of the weighted sum of their cross-entropies."""
+        features = self._features(weights, rows)
+        scores = features @ weights[KERNEL] + weights[BIAS]
+        errors = score_gradient(scores, classes, row_weights)
+        return scores, {KERNEL: features.T @ errors, BIAS: errors.sum(axis=0, keepdims=True)}
+
+    def _features(self, weights: Tensors, rows: np.ndarray) -> np.ndarray:
+        is_word = rows != 0
+        lengths, vectors = is_word.sum(axis=1), weights[EMBEDDING][rows[is_word]]
+        sums = np.add.reduceat(vectors, np.cumsum(lengths) - lengths, dtype=np.float64)
+        return sums / lengths[:, None]
 
 
 def pooled_scores(weights: Tensors, rows: np.ndarray) -> np.ndarray:

@@ -28,12 +28,12 @@ def recurrent_shapes(width: int, units: int) -> dict[str, tuple[int, int]]:
     shapes = {"dense_kernel": (2 * units, len(RATINGS)), "dense_bias": (1, len(RATINGS))}
     for layer, n_inputs in (("lstm1", width), ("lstm2", 2 * units)):
         for direction in DIRECTIONS:
-            for part, n_rows in zip(_Layer._fields, (n_inputs, units, 1)):
+            for part, n_rows in zip(Layer._fields, (n_inputs, units, 1)):
                 shapes[f"{layer}_{direction}_{part}"] = (n_rows, 4 * units)
     return shapes
 
 
-class _Layer(NamedTuple):
+class Layer(NamedTuple):
     """The transposed matrices of both directions."""
 
     kernel: np.ndarray
@@ -41,24 +41,39 @@ class _Layer(NamedTuple):
     bias: np.ndarray
 
     @classmethod
-    def named(cls, weights: Tensors, layer: str) -> "_Layer":
+    def named(cls, weights: Tensors, layer: str) -> "Layer":
         parts = ([weights[f"{layer}_{way}_{part}"] for way in DIRECTIONS] for part in cls._fields)
         return cls(*(np.stack(pair).mT for pair in parts))
 
+    @property
+    def units(self) -> int:
+        return self.recurrent.shape[2]
+
+    @property
+    def blocks(self) -> list[tuple[slice, slice]]:
+        """Where each of the four gates lies in a step's array."""
+        return [np.s_[:, k * self.units : (k + 1) * self.units] for k in range(4)]
+
+    def advance(
+        self, gates: np.ndarray, cell: np.ndarray | int, output: np.ndarray | None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The next cell and output. ``gates`` comes as kernel times input and is left activated."""
+        entry, forget, candidate, emit = self.blocks
+        gates += self.bias
+        if output is not None:
+            gates += self.recurrent @ output
+        proposal = np.tanh(gates[candidate])
+        gates *= GATE_SLOPE
+        gates += 0.5
+        gates.clip(0.0, 1.0, out=gates)
+        gates[candidate] = proposal
+        cell = gates[forget] * cell + gates[entry] * proposal
+        return cell, gates[emit] * np.tanh(cell)
+
     def outputs(self, inputs: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-        units = self.recurrent.shape[2]
-        entry, forget, candidate, emit = (np.s_[:, k * units : (k + 1) * units] for k in range(4))
         cell, output = 0, None
         for step in inputs:
-            gates = self.kernel @ step + self.bias
-            if output is not None:
-                gates += self.recurrent @ output
-            proposal = np.tanh(gates[candidate])
-            gates *= GATE_SLOPE
-            gates += 0.5
-            gates.clip(0.0, 1.0, out=gates)
-            cell = gates[forget] * cell + gates[entry] * proposal
-            output = gates[emit] * np.tanh(cell)
+            cell, output = self.advance(self.kernel @ step, cell, output)
             yield output
 
 
@@ -69,7 +84,7 @@ class RecurrentNetwork:
     length: int = SEQUENCE_LENGTH
 
     def scores(self, weights: Tensors, rows: np.ndarray) -> np.ndarray:
-        first, second = _Layer.named(weights, "lstm1"), _Layer.named(weights, "lstm2")
+        first, second = Layer.named(weights, "lstm1"), Layer.named(weights, "lstm2")
         units, dtype = first.recurrent.shape[2], first.kernel.dtype
         vectors = weights[EMBEDDING].astype(dtype, copy=False)
         row_bytes = self.length * 2 * units * dtype.itemsize

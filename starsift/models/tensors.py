@@ -1,10 +1,11 @@
 """Named weight matrices, their table form and sums of them over the partitions of a table."""
 
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,10 +57,20 @@ def check_shapes(tensors: Tensors, expected: Mapping[str, tuple[int, int]]) -> N
             raise ValueError(f"{name} has the shape {tensors[name].shape}, but needs {shape}")
 
 
+@contextmanager
+def shared_with_tasks(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """Send the weights of one step to the executors, and free them there after the block."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 def sum_over_partitions(
     df: DataFrame, summarize: Callable[[Iterator[pa.RecordBatch]], Tensors], like: Tensors
 ) -> Tensors:
-    """Add up ``summarize(batches)`` over the partitions of a checkpointed table.
+    """Add up ``summarize(batches)`` over the partitions of a stored or checkpointed table.
 
     ``like`` gives the names, shapes and types of the result. Summaries are cut into pieces and
     added by a tree of shuffles, 64 pieces to a group, until what is left is small or single.

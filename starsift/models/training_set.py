@@ -26,15 +26,24 @@ from starsift.storage import checkpoint, publishing, read_facts, scratch_table,
 
 def collect_class_weights(rated_reviews: DataFrame, mu: float = STANDARD_MU) -> dict[int, float]:
     """The weight of each of the five ratings; one that never occurs weighs 1."""
-    return _weights_and_total(rated_reviews, mu)[0]
+    return weights_and_total(rated_reviews, mu)[0]
 
 
-def _weights_and_total(rated_reviews: DataFrame, mu: float) -> tuple[dict[int, float], int]:
+def weights_and_total(rated_reviews: DataFrame, mu: float) -> tuple[dict[int, float], int]:
     classes = rating_weights(rated_reviews, weight=mu).collect()
     weights = dict.fromkeys(RATINGS, 1.0) | {row.rating: row.weight for row in classes}
     return weights, sum(row.n for row in classes)
 
 
+def collect_embeddings(vocabulary: Vocabulary) -> pa.Table:
+    """The ids in order, with their words and embeddings, if within the limit for a model."""
+    table = vocabulary.table.select("token_id", "word", "embedding")
+    n_weights = table.agg(F.sum(F.size("embedding"))).first()[0]
+    if n_weights > MAX_WEIGHTS:
+        raise ValueError(f"{n_weights:,} embedding weights are too many; cap the vocabulary")
+    return table.toArrow().sort_by("token_id")
+
+
 def weight_of_rating(class_weights: Mapping[int, float]) -> Column:
     return F.element_at(F.lit([class_weights[rating] for rating in RATINGS]), F.col("rating"))
 
@@ -42,7 +51,7 @@ def weight_of_rating(class_weights: Mapping[int, float]) -> Column:
 def label_examples(reviews: DataFrame, options: TrainingOptions) -> DataFrame:
     """The validly rated rows of a stored table, with their ``split`` and ``class_weight``."""
     labelled = rated(reviews)
-    weights, n_rows = _weights_and_total(labelled, options.mu)
+    weights, n_rows = weights_and_total(labelled, options.mu)
     split = assign_split(labelled, options.valid_share, options.seed, n_rows=n_rows)
     return split.withColumn("class_weight", weight_of_rating(weights))
 
@@ -108,12 +117,8 @@ class TrainingSet:
             write_facts(spark, draft, {**asdict(self.rules), "options": asdict(self.options)})
 
     def embedding_weights(self) -> np.ndarray:
-        """The embeddings as a trainable matrix, if they are within the limit for a model."""
-        table = self.vocabulary.table.select("token_id", "embedding")
-        n_weights = table.agg(F.sum(F.size("embedding"))).first()[0]
-        if n_weights > MAX_WEIGHTS:
-            raise ValueError(f"{n_weights:,} embedding weights are too many; cap the vocabulary")
-        return to_matrix(table.toArrow().sort_by("token_id")["embedding"])
+        """The embeddings as a matrix with a row for each id."""
+        return to_matrix(collect_embeddings(self.vocabulary)["embedding"])
 
     def vocabulary_with(self, **trained: pa.Array) -> Vocabulary:
         """The vocabulary's ids and words with new columns, each given in the order of the ids."""

@@ -1,31 +1,17 @@
 """Train the embeddings of a linear model together with its softmax layer.
 
-The model sees a word only through its five scores, embedding times kernel. So tasks need just
-those, and return five error sums per word, from which the exact gradient of the whole table
-follows. That is a sixtieth of the traffic and the arithmetic of exchanging 300-wide vectors.
+The exact gradient of the whole table follows from five error sums per word (see ``word_scores``).
+That is a sixtieth of the traffic and the arithmetic of exchanging 300-wide vectors.
 """
 
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starsift.matrices import mean_rows
 from starsift.models.adam import LEARNING_RATE, Adam
-from starsift.models.epochs import (
-    EPOCHS,
-    EXAMPLE_COLUMNS,
-    NO_TOTALS,
-    EpochResult,
-    is_training_row,
-    split_totals,
-    unpack,
-)
-from starsift.models.linear import BIAS, EMBEDDING, KERNEL, score_gradient
-from starsift.models.tensors import Tensors, sum_over_partitions
-from starsift.storage import checkpoint
+from starsift.models.epochs import EPOCHS, EpochResult
+from starsift.models.linear import BIAS, EMBEDDING, KERNEL
+from starsift.models.tensors import Tensors
+from starsift.models.word_scores import measure
 
 PATIENCE = 3
 
@@ -37,7 +23,6 @@ def tune_embeddings(
 
     Rare words soon memorise their reviews, so training ends ``PATIENCE`` epochs after that one.
     """
-    examples = checkpoint(examples.select(*EXAMPLE_COLUMNS))
     adam, history = Adam({name: tensor.copy() for name, tensor in weights.items()}), []
     word_errors, _ = _measure(examples, adam.weights)
     for epoch in range(max_epochs):
@@ -52,14 +37,6 @@ def tune_embeddings(
     return weights, history
 
 
-def errors_by_word(rows: np.ndarray, errors: np.ndarray, n_words: int) -> np.ndarray:
-    """Share each sequence's score errors equally among its positions, and sum them by word."""
-    review, position = np.nonzero(rows)
-    shares = (errors / np.count_nonzero(rows, axis=1)[:, None])[review]
-    words = rows[review, position]
-    return np.column_stack([np.bincount(words, column, n_words) for column in shares.T])
-
-
 def gradients(weights: Tensors, word_errors: np.ndarray) -> Tensors:
     word_errors = word_errors.astype(weights[EMBEDDING].dtype)
     return {
@@ -72,18 +49,6 @@ def gradients(weights: Tensors, word_errors: np.ndarray) -> Tensors:
 def _measure(examples: DataFrame, weights: Tensors) -> tuple[np.ndarray, np.ndarray]:
     """The mean training errors by word and the totals of both splits, from one pass."""
     word_scores = weights[EMBEDDING] @ weights[KERNEL] + weights[BIAS]
-    summarize = partial(_partition_sums, word_scores=word_scores)
-    sums = sum_over_partitions(examples, summarize, like=summarize(iter(())))
-    n_train = sums["totals"][0, -1]
-    return sums["errors"] / n_train, sums["totals"]
-
-
-def _partition_sums(batches: Iterator[pa.RecordBatch], word_scores: np.ndarray) -> Tensors:
-    word_errors, totals = np.zeros(word_scores.shape), NO_TOTALS
-    for batch in batches:
-        rows, classes, row_weights = unpack(batch)
-        scores = mean_rows(word_scores, rows)
-        errors = score_gradient(scores, classes, row_weights * is_training_row(batch))
-        word_errors += errors_by_word(rows, errors, len(word_scores))
-        totals = totals + split_totals(batch, scores)
-    return {"errors": word_errors, "totals": totals}
+    sums = measure(examples, word_scores[None])
+    (errors,), (totals,) = sums["errors"], sums["totals"]
+    return errors / totals[0, -1], totals

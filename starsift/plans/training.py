@@ -1,32 +1,31 @@
-"""Jobs that train rating classifiers. Each saves its model as ``model`` in its output folder.
+"""Jobs that train new rating classifiers and save them in their output folders, as ``model``.
 
 ``options`` are the fields of ``models.options.TrainingOptions``.
 """
 
-from collections.abc import Mapping
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import padded
 from starsift.functions.ratings import MILD_MU, RATINGS, STANDARD_MU
 from starsift.matrices import to_lists
 from starsift.models.epochs import EPOCHS, history_table
 from starsift.models.linear import EMBEDDING
-from starsift.models.logistic import centred_features, fit_logistic
+from starsift.models.logistic import fit_logistic, linear_model
 from starsift.models.options import TrainingOptions
+from starsift.models.progress import Progress
 from starsift.models.rating_model import Architecture, RatingModel
-from starsift.models.refit import LinearObjective, fresh_state, load_last_state, save_state
-from starsift.models.scheduled import BATCHES_PER_EPOCH, PlateauSchedule, train_runs
+from starsift.models.scheduled import BATCHES_PER_EPOCH, PlateauSchedule, Run, train_runs
 from starsift.models.training_set import TrainingSet, collect_class_weights, label_examples
 from starsift.models.tuning import tune_embeddings
 from starsift.operators.holdout import VALID
 from starsift.operators.labels import unrated
 from starsift.plans import inputs
-from starsift.sources.tables import read_spread, read_table, spread
+from starsift.sources.tables import read_spread, spread
 from starsift.storage import exists, output_folder, store
 
 STANDARD_SCHEDULE = {"decay_multiple": 0.75}
@@ -149,9 +148,28 @@ def compare_class_weights(
     return held_out.agg(rows.alias("rows")).select(F.inline("rows"))
 
 
+def scheduled_runs(
+    schedules: Sequence[Mapping],
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    prepared_dir: str | None,
+    epochs: int,
+    batches: int,
+    **options,
+) -> tuple[TrainingSet, list[Run]]:
+    """Train once per schedule, going on from whatever the folder holds of the same training."""
+    plans = [PlateauSchedule(**schedule) for schedule in schedules]
+    method = {"schedules": list(map(asdict, plans)), "batches": batches}
+    training = inputs.lasting_training_set(spark, data_dir, folder, prepared_dir, method, **options)
+    progress = Progress(spark, f"{folder}/training")
+    return training, train_runs(training, plans, progress, epochs, batches)
+
+
 def training_history(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     prepared_dir: str | None = None,
     epochs: int = EPOCHS,
     batches: int = BATCHES_PER_EPOCH,
@@ -162,11 +180,17 @@ def training_history(
 
     The result has the rate, and the loss and accuracy on both splits, for every epoch. An epoch
     has ``batches`` steps on any cluster. ``schedule`` names columns of ``training_runs``.
+
+    Run again with the same ``output_dir``, it repeats no finished epoch, so it can also be asked
+    for more. The best epoch's model is saved as ``models/epoch=N``, and the last one's too.
     """
-    training = inputs.training_set(spark, data_dir, prepared_dir, **options)
-    examples, chosen = centred_features(training, training.examples), training.options
-    plans = [PlateauSchedule(**schedule)]
-    (run,) = train_runs(examples, chosen.width, plans, epochs, batches, chosen.seed)
+    folder = output_folder(spark, output_dir, "training_history")
+    training, (run,) = scheduled_runs(
+        [schedule], spark, data_dir, folder, prepared_dir, epochs, batches, **options
+    )
+    for result, weights in ((run.best, run.best_weights), (run.history[-1], run.last_weights)):
+        if not exists(spark, path := f"{folder}/models/epoch={result.epoch}"):
+            linear_model(training, weights).save(path)
     return history_table(spark, run.history)
 
 
@@ -186,8 +210,8 @@ def fine_tune_embeddings(
     training = inputs.training_set(spark, data_dir, prepared_dir, **options)
     untuned = fit_logistic(training)
     head = {name: tensor.astype(np.float32) for name, tensor in untuned.weights.items()}
-    ids = padded(F.col("sequence"), training.options.length)
-    examples, start = training.examples.withColumn("inputs", ids), training.embedding_weights()
+    examples = training.examples.withColumnRenamed("sequence", "inputs")
+    start = training.embedding_weights()
     weights, history = tune_embeddings(examples, {**head, EMBEDDING: start}, max_epochs)
     tuned = weights.pop(EMBEDDING)
     vocabulary = training.vocabulary_with(
@@ -200,69 +224,3 @@ def fine_tune_embeddings(
     store(history_table(spark, history), f"{folder}/history")
     vector = F.col("embedding").alias("vector")
     return vocabulary.table.select("token_id", "word", "pretrained", "shift", vector)
-
-
-def _objective(spark: SparkSession, data_dir: str, model: RatingModel) -> LinearObjective:
-    return LinearObjective(model, model.rules.tokenize(inputs.kept_reviews(spark, data_dir)))
-
-
-def refit_linear_model(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    model_dir: str | None = None,
-    epochs: int = EPOCHS,
-) -> DataFrame:
-    """Continue training a saved linear model on today's reviews, and report the loss curve.
-
-    The vocabulary and embeddings stay fixed. Each epoch is one Adam step on the class-weighted
-    loss of all validly rated reviews, and the curve starts with the loss before the first.
-    """
-    model = RatingModel.load(spark, model_dir or data_dir, Architecture.LINEAR)
-    objective, adam = _objective(spark, data_dir, model), fresh_state(model)
-    losses = [objective.step(adam) for _ in range(epochs)]
-    losses.append(objective.loss_and_gradient(adam.weights)[0])
-    folder = output_folder(spark, output_dir, "refit_linear_model")
-    replace(model, weights=adam.weights).save(f"{folder}/model")
-    curve = pa.table({"epochs_done": range(len(losses)), "loss": losses})
-    return spark.createDataFrame(curve, "epochs_done int, loss double")
-
-
-def _refit_until(
-    spark: SparkSession, data_dir: str, model_dir: str, states: str, epochs: int
-) -> RatingModel:
-    model = RatingModel.load(spark, model_dir, Architecture.LINEAR)
-    adam = load_last_state(spark, states) or fresh_state(model)
-    if adam.steps < epochs:
-        objective = _objective(spark, data_dir, model)
-        while adam.steps < epochs:
-            objective.step(adam)
-            save_state(spark, states, adam)
-    return replace(model, weights=adam.weights)
-
-
-def resume_training(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    model_dir: str | None = None,
-    stops: tuple[int, ...] = (8, EPOCHS),
-) -> DataFrame:
-    """Refit a saved linear model in sittings that end at the given epochs, and list its weights.
-
-    Each sitting starts from nothing but the inputs and the state stored after the last finished
-    epoch, and so does a restart with the same ``output_dir``. The weights equal those of an
-    unbroken run.
-    """
-    folder = output_folder(spark, output_dir, "resume_training")
-    for last_epoch in stops:
-        model = _refit_until(spark, data_dir, model_dir or data_dir, f"{folder}/states", last_epoch)
-    if not exists(spark, f"{folder}/model"):
-        model.save(f"{folder}/model")
-    weights = read_table(spark, f"{folder}/model", "model_weights")
-    return weights.select("*", F.posexplode("weights").alias("at", "weight")).select(
-        "tensor_name",
-        F.floor(F.col("at") / F.col("n_cols")).cast("int").alias("row_no"),
-        (F.col("at") % F.col("n_cols")).alias("col_no"),
-        "weight",
-    )

@@ -101,6 +101,34 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return np.exp(scores) / np.exp(scores).sum(axis=-1, keepdims=True)
 
 
+class SoftmaxLayer:
+    """Adam on dense features, with the bias as the last row of the ``weights``."""
+
+    def __init__(self, weights: np.ndarray, features, classes, row_weights):
+        self.weights, self.m, self.v, self.t = weights, 0, 0, 0
+        self.features = np.column_stack([features, np.ones(len(features))])
+        self.targets, self.row_weights = np.eye(5)[classes], np.array(row_weights)
+
+    def judge(self, rows, weighted: bool = True) -> tuple[float, float]:
+        """The mean loss and the accuracy of the chosen rows."""
+        probs, targets = softmax(self.features[rows] @ self.weights), self.targets[rows]
+        losses = -np.log((probs * targets).sum(axis=1)) * self.row_weights[rows] ** weighted
+        return losses.mean(), (probs.argmax(axis=1) == targets.argmax(axis=1)).mean()
+
+    def step(self, rows, rate: float) -> None:
+        features = self.features[rows]
+        errors = softmax(features @ self.weights) - self.targets[rows]
+        g = features.T @ (self.row_weights[rows, None] * errors) / len(features)
+        self.m, self.v, self.t = 0.9 * self.m + 0.1 * g, 0.999 * self.v + 0.001 * g**2, self.t + 1
+        rate *= np.sqrt(1 - 0.999**self.t) / (1 - 0.9**self.t)
+        self.weights = self.weights - rate * self.m / (np.sqrt(self.v) + 1e-8)
+
+
+def next_rate(rate: float, val_losses: list[float]) -> float:
+    stalled = len(val_losses) > 3 and val_losses[-3] - val_losses[-1] <= 0.006 * val_losses[-1]
+    return rate * 0.75 if stalled else rate
+
+
 def recurrent_probs(vectors: np.ndarray, weights: dict) -> np.ndarray:
     """The network's output for vectors laid out as (review, position, value)."""
 

@@ -5,16 +5,18 @@ import pytest
 
 from starsift.models import tensors, tuning
 from starsift.models.adam import Adam
+from starsift.models.backpropagation import TrainableNetwork
 from starsift.models.epochs import EpochResult, row_losses
 from starsift.models.linear import (
     EMBEDDING,
-    FixedFeatures,
+    FixedEmbeddings,
     linear_shapes,
     pooled_scores,
     score_gradient,
 )
 from starsift.models.recurrent import RecurrentNetwork, recurrent_shapes
 from starsift.models.scheduled import PlateauSchedule
+from starsift.models.word_scores import errors_by_word
 from tests import plain
 
 ROWS = np.array([[1, 1, 2, 5, 0], [5, 0, 0, 0, 0], [3, 4, 3, 2, 5]])
@@ -39,17 +41,34 @@ def assert_gradients_match_differences(gradients: dict, weights: dict, loss) ->
 
 
 def test_gradients_of_the_softmax_layer():
-    network, weights, inputs = FixedFeatures(), random_weights(linear_shapes(5)), ROWS / 5
-    gradients = network.gradients(weights, inputs, CLASSES, ROW_WEIGHTS)
+    weights, fixed = random_weights(linear_shapes(3)), random_weights({EMBEDDING: (7, 3)})
+    _, gradients = FixedEmbeddings().gradients(weights | fixed, ROWS, CLASSES, ROW_WEIGHTS)
+
+    def loss(layer: dict) -> float:
+        return ROW_WEIGHTS @ row_losses(pooled_scores(layer | fixed, ROWS), CLASSES)
+
+    assert_gradients_match_differences(gradients, weights, loss)
+
+
+@pytest.mark.parametrize("spread", [0.3, 2.0], ids=["open gates", "clipped gates"])
+def test_gradients_of_the_recurrent_network(spread):
+    weights = random_weights({**recurrent_shapes(3, 2), EMBEDDING: (7, 3)})
+    weights = {name: spread * tensor for name, tensor in weights.items()}
+    scores, gradients = TrainableNetwork(length=6).gradients(weights, ROWS, CLASSES, ROW_WEIGHTS)
+
+    def probs(tensors: dict) -> np.ndarray:
+        return plain.recurrent_probs(tensors[EMBEDDING][np.pad(ROWS, ((0, 0), (0, 1)))], tensors)
+
+    np.testing.assert_allclose(plain.softmax(scores), probs(weights), rtol=1e-12)
     assert_gradients_match_differences(
-        gradients, weights, lambda w: ROW_WEIGHTS @ row_losses(network.scores(w, inputs), CLASSES)
+        gradients, weights, lambda w: -ROW_WEIGHTS @ np.log(probs(w)[range(3), CLASSES])
     )
 
 
 def test_gradients_through_word_scores():
     weights = random_weights({**linear_shapes(3), EMBEDDING: (7, 3)})
     errors = score_gradient(pooled_scores(weights, ROWS), CLASSES, ROW_WEIGHTS)
-    gradients = tuning.gradients(weights, tuning.errors_by_word(ROWS, errors, 7))
+    gradients = tuning.gradients(weights, errors_by_word(ROWS, errors, 7))
     assert_gradients_match_differences(
         gradients, weights, lambda w: ROW_WEIGHTS @ row_losses(pooled_scores(w, ROWS), CLASSES)
     )

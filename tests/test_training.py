@@ -1,18 +1,19 @@
 import math
 import warnings
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from starsift.models.logistic import centred_features
-from starsift.models.refit import LinearObjective
+from starsift.models import scheduled
+from starsift.models.progress import Progress
 from starsift.models.scheduled import PlateauSchedule, train_runs
 from starsift.plans import inputs, scoring, training
 from starsift.plans.rows import train_valid_split
 from starsift.plans.sequences import build_training_set
 from tests import odd_tables, plain
-from tests.support import assert_same_rows, records, tuples
+from tests.support import assert_same_rows, records, setting, tuples
 
 
 def n_held_out(n_labelled: int) -> int:
@@ -187,18 +188,72 @@ def test_training_history(spark, medium_dir, held_out):
     assert_beats_commonest_rating(held_out.values(), history[-1][-1])
 
 
-def test_a_history_does_not_depend_on_the_partitions(spark, small_dir):
+def test_a_history_does_not_depend_on_the_partitions(spark, small_dir, tmp_path):
     prepared = inputs.training_set(spark, small_dir, width=20)
-    examples = centred_features(prepared, prepared.examples)
-    one, *others = (
-        train_runs(examples.repartition(count), 20, [PlateauSchedule(0.05)], 2, 2)[0].history
-        for count in (1, 4, 32)
-    )
+
+    def history(count: int) -> list:
+        divided = replace(prepared, examples=prepared.examples.repartition(count))
+        progress = Progress(spark, str(tmp_path / str(count)))
+        with setting(spark, "spark.sql.files.maxRecordsPerFile", str(400 // count)):
+            return train_runs(divided, [PlateauSchedule(0.05)], progress, 2, 2)[0].history
+
+    one, *others = map(history, (1, 4, 32))
     np.testing.assert_allclose(others, [one, one], atol=1e-9)
 
 
+def plain_history(spark, data_dir: str, epochs: int, batches: int) -> list[tuple]:
+    """The standard schedule on a dense matrix of standardised mean vectors."""
+    prepared = inputs.training_set(spark, data_dir)
+    batch = f"IF(split = 'train', pmod(xxhash64('batch', 37458, review_id), {batches}), -1)"
+    rows = tuples(prepared.examples.selectExpr("sequence", "rating - 1", "class_weight", batch))
+    classes, row_weights, batch_numbers = map(np.array, list(zip(*rows))[1:])
+    vectors, is_train = prepared.embedding_weights().astype(float), batch_numbers >= 0
+    means = np.array([vectors[row[0]].mean(axis=0) - vectors[row[0]].mean() for row in rows])
+    standardised = (means - means[is_train].mean(axis=0)) / means[is_train].std(axis=0)
+    layer = plain.SoftmaxLayer(np.zeros((301, 5)), standardised, classes, row_weights)
+    history, rate = [], 0.001
+    for epoch in range(epochs):
+        rate = plain.next_rate(rate, [row[4] for row in history])
+        for number in range(batches):
+            layer.step(batch_numbers == number, rate)
+        history.append((epoch, rate, *layer.judge(is_train), *layer.judge(~is_train, False)))
+    return history
+
+
 def test_training_history_on_odd_rows(spark, odd_dir):
-    assert_rate_follows_validation_loss(sorted(tuples(training.training_history(spark, odd_dir))))
+    history = sorted(tuples(training.training_history(spark, odd_dir)))
+    assert_rate_follows_validation_loss(history)
+    assert_same_rows(history, plain_history(spark, odd_dir, 20, 4), tolerance=1e-7)
+
+
+def test_a_history_goes_on_after_a_crash_and_can_be_extended(spark, odd_dir, tmp_path, monkeypatch):
+    passes, real_measure = [], scheduled.measure
+
+    def measure(examples, *arguments, **options):
+        passes.append(dict(examples.dtypes))
+        if len(passes) == 8:
+            raise InterruptedError
+        return real_measure(examples, *arguments, **options)
+
+    def history(epochs: int, batches: int = 2):
+        return training.training_history(spark, odd_dir, str(tmp_path), None, epochs, batches)
+
+    expected = plain_history(spark, odd_dir, 6, 2)
+    monkeypatch.setattr(scheduled, "measure", measure)
+    with pytest.raises(InterruptedError):
+        history(4)
+    monkeypatch.setattr(inputs, "training_set", lambda *_: pytest.fail("text was read again"))
+    for epochs in (4, 3, 6):
+        assert_same_rows(history(epochs), expected[:epochs], tolerance=1e-7)
+    assert len(passes) == 6 * 3 + 2
+    assert {kind for types in passes for kind in types.values() if "<" in kind} == {"array<int>"}
+    with pytest.raises(ValueError, match="other batches;"):
+        history(6, batches=3)
+
+    rated = scoring.predict_proba(spark, odd_dir, str(tmp_path / "models/epoch=5"))
+    valid = train_valid_split(spark, odd_dir).where("split = 'valid'").join(rated, "review_id")
+    saved_loss = valid.selectExpr("avg(-ln(probs[rating - 1]))").first()[0]
+    assert saved_loss == pytest.approx(expected[5][4])
 
 
 def test_fine_tuning_gives_vectors_to_words_without_one(
@@ -223,52 +278,3 @@ def test_fine_tuning_gives_vectors_to_words_without_one(
     untuned = [-math.log(row[3][row[2] - 1]) for row in classified[0] if row[1] == "valid"]
     assert min(row[4] for row in history) < np.mean(untuned)
     assert_beats_commonest_rating(held_out.values(), min(history, key=lambda row: row[4])[-1])
-
-
-def plain_refit(data_dir: str) -> tuple[list[tuple], list[tuple]]:
-    embeddings, saved = plain.saved_model(data_dir)
-    reviews = plain.labelled(data_dir)
-    means = [np.mean(plain.sequence(review["tokens"], embeddings), axis=0) for review in reviews]
-    features = np.column_stack([means, np.ones(len(reviews))])
-    targets = np.eye(5)[[int(review["rating"]) - 1 for review in reviews]]
-    by_rating = plain.class_weights(reviews)
-    shares = np.array([[by_rating[review["rating"]]] for review in reviews]) / len(reviews)
-    weights, m, v, curve = np.vstack([saved["linear_kernel"], saved["linear_bias"]]), 0, 0, []
-    for t in range(21):
-        if t:
-            g = features.T @ (shares * (plain.softmax(features @ weights) - targets))
-            m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g**2
-            rate = 0.001 / (1 + 0.001 * (t - 1)) * math.sqrt(1 - 0.999**t) / (1 - 0.9**t)
-            weights = weights - rate * m / (np.sqrt(v) + 1e-8)
-        curve.append((t, -(shares * targets * np.log(plain.softmax(features @ weights))).sum()))
-    return curve, entries_of({"linear_kernel": weights[:-1], "linear_bias": weights[-1:]})
-
-
-def entries_of(tensors: dict) -> list[tuple]:
-    return [(name, *at, value) for name in tensors for at, value in np.ndenumerate(tensors[name])]
-
-
-def test_refit_linear_model(spark, data_dir, tmp_path):
-    curve, entries = plain_refit(data_dir)
-    assert_same_rows(training.refit_linear_model(spark, data_dir, str(tmp_path)), curve)
-    _, saved = plain.saved_model(str(tmp_path / "model"))
-    assert_same_rows(entries_of(saved), entries)
-
-
-def test_resuming_repeats_no_epoch_even_after_a_crash(spark, odd_dir, tmp_path, monkeypatch):
-    done, crashes, real_step = [], [12], LinearObjective.step
-
-    def step(objective, adam):
-        if adam.steps in crashes:
-            crashes.clear()
-            raise InterruptedError
-        done.append(adam.steps)
-        return real_step(objective, adam)
-
-    monkeypatch.setattr(LinearObjective, "step", step)
-    with pytest.raises(InterruptedError):
-        training.resume_training(spark, odd_dir, str(tmp_path))
-    for _ in range(2):
-        weights = training.resume_training(spark, odd_dir, str(tmp_path))
-        assert_same_rows(weights, plain_refit(odd_dir)[1])
-    assert done == list(range(20))
