@@ -1,4 +1,7 @@
-"""Jobs that read uploaded workbooks."""
+"""Jobs that read uploaded workbooks.
+
+Those that take ``letters`` also read sheets without a header, as ``ingest_headerless_sheets`` does.
+"""
 
 from collections.abc import Sequence
 
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.ratings import rating_number
 from starsift.operators.arrivals import DELIVERIES, delivery_number
-from starsift.operators.review_store import FIRST_SHEET, ReviewStore
+from starsift.operators.review_store import FIRST_COLUMNS, FIRST_SHEET, ReviewStore
 from starsift.sources.tables import REVIEW_CELLS, read_spread, read_table
 from starsift.sources.workbooks import cell_named, named_columns, read_sheets
 from starsift.storage import output_folder
@@ -73,15 +76,43 @@ def ingest_workbooks(
     return reviews.reviews().drop("file_name")
 
 
+def ingest_headerless_sheets(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    letters: Sequence[str | None] = FIRST_COLUMNS,
+    sheets: Sequence[int] | None = None,
+) -> DataFrame:
+    """Load all sheets into one stored review table, also those that have no header row.
+
+    A sheet ``has_header`` if its first stored row names any of the five review columns exactly.
+    Any other is read from its first row on, with hotel, title, text, rating and date in the columns
+    that ``letters`` names. A row is ``usable`` if it has all five and a valid rating; the others
+    stay too. Damaged sheets and files are quarantined with their problem. Run again with the same
+    ``output_dir``, it reads only new uploads.
+    """
+    folder = output_folder(spark, output_dir, "ingest_headerless_sheets")
+    reviews = ReviewStore(spark, folder, sheets, letters)
+    reviews.append(read_spread(spark, data_dir, "workbooks"))
+    is_complete = F.forall(F.array(*REVIEW_CELLS), lambda cell: cell.isNotNull())
+    usable = is_complete & rating_number(F.col("rating")).isNotNull()
+    return reviews.reviews().drop("file_name").withColumn("usable", usable)
+
+
 def upsert_workbook_reviews(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = DELIVERIES,
+    letters: Sequence[str | None] | None = None,
 ) -> DataFrame:
     """Merge uploads batch by batch into a table that holds each file's latest readable version.
 
     A newer upload replaces all rows of its file name, even if it is empty; the greater id wins a
     tie. An unreadable upload, or an older one that arrives late, changes nothing.
     """
-    reviews = ReviewStore(spark, output_folder(spark, output_dir, "upsert_workbook_reviews"))
+    folder = output_folder(spark, output_dir, "upsert_workbook_reviews")
+    reviews = ReviewStore(spark, folder, letters=letters)
     workbooks = read_spread(spark, data_dir, "workbooks")
     batch = delivery_number(read_table(spark, data_dir, "workbooks"), "uploaded_at", batches)
     for number in range(batches):

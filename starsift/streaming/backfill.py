@@ -1,5 +1,7 @@
 """Bring a streaming job up to date from the rows that a stored table already holds."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.models.rating_model import Architecture, RatingModel
@@ -35,11 +37,14 @@ def backfill(job: jobs.StreamJob, data_dir: str, batch_bytes: int | None = None)
 
 
 def stream_ingest_workbooks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    letters: Sequence[str | None] | None = None,
 ) -> DataFrame:
     """Stream uploads into a review table, each exactly once; bad files go to quarantine."""
     folder = output_folder(spark, output_dir, "stream_ingest_workbooks")
-    return backfill(jobs.WorkbookStream(spark, folder), data_dir)
+    return backfill(jobs.WorkbookStream(spark, folder, letters), data_dir)
 
 
 def stream_preprocess_corpus(

@@ -6,7 +6,7 @@ recognised. Their state holds keys and counts, never text; on a cluster keep it
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from typing import ClassVar
 
@@ -69,14 +69,17 @@ class StreamJob(ABC):
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, locality)
 
 
+@dataclass
 class WorkbookStream(StreamJob):
     """Appends the rows of each uploaded workbook once, and quarantines unreadable ones."""
 
     source, arrival_column = "workbooks", "uploaded_at"
 
+    letters: Sequence[str | None] | None = None
+
     @property
     def store(self) -> ReviewStore:
-        return ReviewStore(self.spark, f"{self.folder}/uploads")
+        return ReviewStore(self.spark, f"{self.folder}/uploads", letters=self.letters)
 
     def result(self) -> DataFrame:
         return self.store.reviews().drop("file_name")
