@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from starsift.catalog import jobs, settings_of
 from starsift.plans import importing
-from starsift.session import LARGE_STATE_SETTINGS, build_session
+from starsift.session import build_session
 from starsift.storage import store
 
 
@@ -66,9 +66,7 @@ def _run(options: argparse.Namespace) -> None:
     unknown = set(settings) - set(settings_of(job))
     if unknown:
         raise SystemExit(f"{options.job} has no setting {', '.join(sorted(unknown))}")
-    is_stream = job.__module__.startswith("starsift.streaming")
-    spark = build_session(settings=LARGE_STATE_SETTINGS if is_stream else None)
-    result = job(spark, options.data_dir, **settings)
+    result = job(build_session(), options.data_dir, **settings)
     if options.save:
         store(result, options.save)
     else:

@@ -246,6 +246,56 @@ class KeyedTable:
         return folders
 
 
+@dataclass(frozen=True, eq=False)
+class ChangeLog:
+    """A Parquet table with one current row per key, for changes that fall all over the keys.
+
+    A batch writes only its changed rows, as ``batch=N``. Once those outweigh the last
+    ``snapshot=N`` several times, or are many, they are folded into a new one. So writing costs a
+    fixed multiple of the changes, and reading a fixed multiple of the table.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    key: list[str]
+    max_batches: int = 256
+    max_growth: float = 4.0
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> bool:
+        """Insert or replace rows. Returns False if that batch was stored before."""
+        if not BatchTable(self.spark, self.path, self.schema).append(changes, batch_id):
+            return False
+        folders = self.current_folders()
+        base, *later = (folder_bytes(self.spark, folder) for folder in folders)
+        if len(later) >= self.max_batches or sum(later) > self.max_growth * base:
+            store(self.read(), f"{self.path}/snapshot={batch_id}")
+        return True
+
+    def read(self) -> DataFrame:
+        folders = self.current_folders()
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        rows = self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+        if len(folders) == 1:
+            return rows
+        number = F.regexp_extract("_metadata.file_path", r"=(\d+)/[^/]+$", 1).cast("long")
+        latest = [F.max_by(name, number).alias(name) for name in rows.drop(*self.key).columns]
+        return rows.groupBy(*self.key).agg(*latest).select(rows.columns)
+
+    def current_folders(self) -> list[str]:
+        """The folders that make up the table. The others are history and may be removed."""
+        snapshot = numbered_folders(self.spark, self.path, "snapshot")[-1:]
+        batch_ids = numbered_folders(self.spark, self.path, "batch")
+        later = [f"batch={number}" for number in batch_ids if number > max(snapshot, default=-1)]
+        return [f"{self.path}/{name}" for name in [f"snapshot={n}" for n in snapshot] + later]
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def bucket(locality: Column) -> Column:
     return F.pmod(F.zeroifnull(locality), F.lit(BUCKETS)).cast("int")
 

@@ -8,21 +8,27 @@ from starsift.models.rating_model import Architecture, RatingModel
 from starsift.operators.arrivals import DELIVERIES, delivery_number
 from starsift.plans import inputs
 from starsift.sources.tables import SCHEMAS, read_table, spread, table_path
-from starsift.storage import BatchTable, claim, output_folder
+from starsift.storage import BatchTable, claim, exists, folder_bytes, output_folder, read_facts
 from starsift.streaming import jobs
-from starsift.streaming.files import follow, resume
+from starsift.streaming.files import batch_limit, follow, resume
 
 
 def backfill(job: jobs.StreamJob, data_dir: str, batch_bytes: int | None = None) -> DataFrame:
     """Feed the job every file of its source table that it has not had yet; safe to run again.
 
-    An intake stream keeps track of the files and takes ``batch_bytes`` of them at a time. A stream
-    cannot divide a file, so the intake hands their rows on in parts, in time order, through an
-    inbox. Files may be added to the table but not changed. To follow a table in place, whole files
-    at a time and without that copy, start the job on it directly, in a folder of its own.
+    A table of several files is followed in place, up to ``batch_bytes`` and about a third of it at
+    a time. A stream cannot divide a file, so if a job begins with fewer, an intake stream hands
+    their rows on in parts, in time order, through an inbox. Files may be added but not changed.
     """
     spark, source, schema = job.spark, table_path(data_dir, job.source), SCHEMAS[job.source]
     intake, inbox = f"{job.folder}/intake", BatchTable(spark, f"{job.folder}/inbox", schema)
+    if not exists(spark, intake):
+        n_files = len(read_table(spark, data_dir, job.source).inputFiles())
+        if n_files >= DELIVERIES or read_facts(spark, job.folder):
+            share = folder_bytes(spark, source) // DELIVERIES + 1
+            limit = min(batch_limit(spark, batch_bytes), share)
+            job.start(source, batch_bytes=limit).awaitTermination()
+            return job.result()
 
     def deliver(rows: DataFrame, batch_id: int) -> None:
         delivery, rows = delivery_number(rows, job.arrival_column), spread(rows)

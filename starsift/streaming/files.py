@@ -1,10 +1,19 @@
 """Follow the Parquet files of a table in batches of bounded size."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from starsift.session import LARGE_STATE_SETTINGS, configured
+
 BATCH_BYTES_PER_CORE = 256 << 20
 
+# A stream copies its session's settings as it starts, so two must not start at once.
+_STARTING = Lock()
+
 
 def follow(
     spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None
@@ -13,14 +22,27 @@ def follow(
 
     A batch takes whole files up to ``batch_bytes``, by default 256 MiB for each core.
     """
-    limit = batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    limit = batch_limit(spark, batch_bytes)
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", limit)
     # A stream accepts a single file only as the match of a pattern.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}", recursiveFileLookup=True)
 
 
+def batch_limit(spark: SparkSession, batch_bytes: int | None) -> int:
+    return batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def resume(writer: DataStreamWriter, folder: str, interval: str | None = None) -> StreamingQuery:
     """Go on from the folder's checkpoint: every ``interval``, or else until no file is left."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in the block keep their state in RocksDB, or where the session says."""
+    with _STARTING:
+        settings = {key: spark.conf.get(key, value) for key, value in LARGE_STATE_SETTINGS.items()}
+        with configured(spark, settings):
+            yield

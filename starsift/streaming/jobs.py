@@ -1,13 +1,13 @@
 """The streaming jobs. Each keeps its checkpoint and its tables in one folder.
 
 None of them sets a watermark: copies and corrections may come months late and must still be
-recognised. Their state holds keys and counts, never text; on a cluster keep it in RocksDB with
-``session.LARGE_STATE_SETTINGS``.
+recognised. Their state holds keys and counts, never text, and lies on disk in RocksDB.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import ClassVar
 
 import numpy as np
@@ -26,8 +26,16 @@ from starsift.operators.schedule import current_rates, latest_epochs
 from starsift.operators.text import TextRules, token_rows
 from starsift.operators.vocabulary import RARE_COUNT
 from starsift.sources.tables import REVIEW_CELLS, REVIEW_CELLS_SCHEMA, SCHEMAS
-from starsift.storage import BatchTable, KeyedTable, bucket, buckets_of, checkpoint, claim
-from starsift.streaming.files import follow, resume
+from starsift.storage import (
+    BatchTable,
+    ChangeLog,
+    KeyedTable,
+    bucket,
+    buckets_of,
+    checkpoint,
+    claim,
+)
+from starsift.streaming.files import follow, resume, state_on_disk
 
 _RUNS_PER_BUCKET = 1024
 _MAX_HOT_KEYS = 10_000
@@ -52,7 +60,9 @@ class StreamJob(ABC):
         """
         claim(self.spark, self.folder, inbox=inbox)
         rows = follow(self.spark, inbox, SCHEMAS[self.source], batch_bytes)
-        return resume(self._writer(rows), self.folder, interval)
+        writer = self._writer(rows)
+        with state_on_disk(self.spark):
+            return resume(writer, self.folder, interval)
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -112,12 +122,7 @@ class CorpusStream(StreamJob):
         corpus = self.rules.tokenize(_first_arrivals(rows)).select(
             *REVIEW_CELLS, "review_id", joined(F.col("tokens")).alias("processed_text")
         )
-        return corpus.writeStream.foreachBatch(self._append)
-
-    def _append(self, reviews: DataFrame, batch_id: int) -> None:
-        if not self.corpus.append(reviews, batch_id):
-            # A batch that is run again after a crash must still pass through the state stores.
-            reviews.write.format("noop").mode("append").save()
+        return corpus.writeStream.foreachBatch(partial(_store_batch, self.corpus.append))
 
 
 @dataclass
@@ -130,8 +135,9 @@ class WordCountStream(StreamJob):
     rare_count: int = RARE_COUNT
 
     @property
-    def counts(self) -> KeyedTable:
-        return self._keyed_table("word_counts", "word string, n bigint", ["word"], F.ascii("word"))
+    def counts(self) -> ChangeLog:
+        path = f"{self.folder}/word_counts"
+        return ChangeLog(self.spark, path, "word string, n bigint", ["word"])
 
     def result(self) -> DataFrame:
         return self.counts.read().where(F.col("n") > self.rare_count)
@@ -258,5 +264,11 @@ def _once_per_key(rows: DataFrame, key: str) -> DataFrame:
     return rows.where(is_new_to_task.asNondeterministic()(key)).dropDuplicates([key])
 
 
-def _changes_to(table: KeyedTable, totals: DataFrame) -> DataStreamWriter:
-    return totals.writeStream.outputMode("update").foreachBatch(table.upsert)
+def _changes_to(table: KeyedTable | ChangeLog, totals: DataFrame) -> DataStreamWriter:
+    return totals.writeStream.outputMode("update").foreachBatch(partial(_store_batch, table.upsert))
+
+
+def _store_batch(store: Callable[[DataFrame, int], bool], rows: DataFrame, batch_id: int) -> None:
+    if not store(rows, batch_id):
+        # A batch that is run again after a crash must still pass through the state stores.
+        rows.write.format("noop").mode("append").save()

@@ -9,8 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starsift.models.rating_model import Architecture, RatingModel
+from starsift.operators.text import TextRules
 from starsift.plans.inputs import text_rules
-from starsift.session import LARGE_STATE_SETTINGS, configured
 from starsift.sources.tables import read_table, table_path
 from starsift.storage import BatchTable
 from starsift.streaming import backfill, backfill_sql, jobs
@@ -73,10 +73,26 @@ def test_corpus_stream(spark, odd_dir, tmp_path, run_roughly):
     assert_is_the_corpus(run_roughly(job), odd_dir)
 
 
-def test_word_count_stream_with_state_on_disk(spark, odd_dir, tmp_path, run_roughly):
-    with configured(spark, LARGE_STATE_SETTINGS):
-        result = run_roughly(jobs.WordCountStream(spark, str(tmp_path), text_rules(spark, odd_dir)))
+def test_word_count_stream(spark, odd_dir, tmp_path, run_roughly):
+    result = run_roughly(jobs.WordCountStream(spark, str(tmp_path), text_rules(spark, odd_dir)))
     assert_matches_sql(result, backfill_sql.STREAM_FREQUENT_WORDS, odd_dir)
+    with pytest.raises(ValueError, match="other split_rules, stop_words;"):
+        jobs.WordCountStream(spark, str(tmp_path), TextRules()).start(str(tmp_path / "inbox"))
+
+
+def test_a_table_of_files_is_not_copied_and_a_batch_writes_only_its_words(spark, tmp_path):
+    data_dir = odd_tables.write(tmp_path / "data", reviews=None)
+    texts = ["pool pillow porter view", "pool", "spa pillow"]
+    for number, text in enumerate(texts):
+        review = (number, "H1", "Title", text, "5", "1", odd_tables.at(0))
+        odd_tables.add_file(data_dir, "reviews", [review])
+    job = jobs.WordCountStream(spark, str(tmp_path / "out"), TextRules(), rare_count=1)
+    assert_same_rows(backfill.backfill(job, data_dir), [("pool", 2), ("pillow", 2)])
+    written = (pq.read_table(path)["word"] for path in tmp_path.glob("out/word_counts/batch=*"))
+    assert sorted(sorted(words.to_pylist()) for words in written) == sorted(
+        sorted(text.split()) for text in texts
+    )
+    assert not (tmp_path / "out/inbox").exists()
 
 
 def test_scoring_stream(spark, odd_dir, tmp_path, run_roughly):
@@ -169,6 +185,7 @@ def growing_sources(spark, tmp_path_factory) -> dict[object, Future]:
             odd_tables.add_file(data_dir, name, rows[number::4])
             if number != 2:
                 check(job(spark, data_dir, str(folder / "out")), data_dir)
+        assert "RocksDBStateStoreProvider" in (folder / "out/checkpoint/offsets/0").read_text()
 
     with ThreadPoolExecutor(len(BACKFILLS)) as pool:
         folders = {job: tmp_path_factory.mktemp(job.__name__) for job in BACKFILLS}
@@ -176,8 +193,9 @@ def growing_sources(spark, tmp_path_factory) -> dict[object, Future]:
 
 
 @pytest.mark.parametrize("job", BACKFILLS)
-def test_a_backfill_gives_the_batch_result_while_its_source_grows(growing_sources, job):
+def test_a_backfill_gives_the_batch_result_while_its_source_grows(spark, growing_sources, job):
     growing_sources[job].result()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_backfill_of_the_corpus(spark, small_dir):
