@@ -1,10 +1,13 @@
 """Find benchmark passages in training documents with suffix arrays, and drop those documents.
 
 Each task cuts its documents into shards, builds a suffix array over the words of each shard and
-binary-searches every suffix of every benchmark item in it. The corpus is never shuffled. Where
-many items share a passage with many documents, as with a common instruction, a shard is halved
-until it has at most ``shard_matches`` matches or one document. The benchmark is sent to the tasks
-in blocks of at most ``block_bytes`` of text; a larger benchmark takes one pass per block.
+binary-searches the suffixes of every benchmark item in it. The corpus is never shuffled. The
+benchmark is sent to the tasks in blocks of at most ``block_bytes`` of text. One pass over the
+corpus, and one suffix array per shard, serves 16 blocks; only a larger benchmark takes more.
+
+A document keeps its merged hits and its longest match with each item, never every pair of an
+occurrence and an item. Where many items share a passage with many documents, as with a common
+instruction, a shard is halved until it has at most ``shard_matches`` matches or one document.
 
 Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z lower-cased.
 Null and empty texts have no words and match nothing. Item ids are reported as strings.
@@ -12,6 +15,7 @@ Null and empty texts have no words and match nothing. Item ids are reported as s
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -26,8 +30,10 @@ from starsift.llm.batches import (
     SliceTooLarge,
     list_array,
     map_texts,
+    offsets_of,
     owners,
     ranges,
+    runs,
     slices,
     split_words,
 )
@@ -41,6 +47,9 @@ SHARD_BYTES = 2 << 20
 BLOCK_BYTES = 8 << 20
 SHARD_MATCHES = 1 << 20
 
+_BLOCKS_PER_PASS = 16
+_RUN = ["text", "doc_word", "n_words"]
+_HITS = "array<struct<doc_word: bigint, n_words: bigint>>"
 _MATCHES = "array<struct<doc_word: bigint, n_words: bigint, item_id: string, item_word: bigint>>"
 _ITEM_OVERHEAD_BYTES = 32
 # Words are numbered from 1. A test word that a shard lacks sorts before everything in it.
@@ -58,32 +67,34 @@ def find_contamination(
 ) -> DataFrame:
     """Report, for every row of ``docs``, what it shares verbatim with ``benchmark`` items.
 
-    ``matches`` locates each shared run that cannot be extended and that has ``window`` words or
-    is a whole item. ``n_hit`` of the document's ``n_words`` lie in one, ``item_ids`` are their
-    sorted items, and a document with hits is ``contaminated`` from ``min_hit_percent`` on.
+    A match is a shared run that has ``window`` words or is a whole item. ``hits`` are the merged
+    runs of the document's words that lie in one, which are ``n_hit`` of its ``n_words``.
+    ``matches`` locates the longest with each item, and ``item_ids`` are those items, sorted. A
+    document with hits is ``contaminated`` from ``min_hit_percent`` on.
 
     Repeated documents each get their row; repeated items count once. An item without an id
     makes hits but is not listed. With an empty benchmark every document is clean.
     """
     keyed = docs.select(row_key().alias("row_key"), "text")
-    schema = f"n_words bigint, matches {_MATCHES}"
-    match = partial(_match_shard, window, shard_matches)
-    passes = (
-        map_texts(keyed, partial(match, block), schema, slice_bytes=shard_bytes)
-        for block in _blocks(benchmark, block_bytes)
-    )
+    schema = f"n_words bigint, hits {_HITS}, matches {_MATCHES}"
+
+    def scan(blocks: list[Broadcast]) -> DataFrame:
+        match = partial(_match_shard, window, shard_matches, blocks)
+        return map_texts(keyed, match, schema, slice_bytes=_shard_size(shard_bytes, blocks))
+
+    passes = map(scan, _passes(benchmark, block_bytes))
     found = next(passes)
     for later in passes:
-        more = later.where(F.size("matches") > 0).select("row_key", F.col("matches").alias("more"))
-        both = found.join(more.distinct(), "row_key", "left")
-        merged = F.coalesce(F.concat("matches", "more"), "matches")
-        found = checkpoint(both.select("row_key", "n_words", merged.alias("matches")))
+        added = F.struct("hits", "matches").alias("more")
+        more = later.where(F.size("hits") > 0).select("row_key", added).distinct()
+        merged = {n: F.coalesce(F.concat(n, f"more.{n}"), n) for n in ("hits", "matches")}
+        found = checkpoint(found.join(more, "row_key", "left").withColumns(merged).drop("more"))
 
     item_ids = F.array_sort(F.array_distinct(F.array_compact("matches.item_id")))
-    n_hit = F.col("n_hit")
+    n_hit, listed = F.col("n_hit"), [_in_order(name).alias(name) for name in ("hits", "matches")]
     return (
-        found.select("row_key", "row_key.doc_id", "n_words", _in_order("matches").alias("matches"))
-        .withColumns({"n_hit": _covered_words("matches"), "item_ids": item_ids})
+        found.select("row_key", "row_key.doc_id", "n_words", *listed)
+        .withColumns({"n_hit": _covered_words("hits"), "item_ids": item_ids})
         .withColumn(
             "contaminated", (n_hit > 0) & (100 * n_hit >= min_hit_percent * F.col("n_words"))
         )
@@ -110,8 +121,9 @@ def longest_matches(
     schema = "item_id string, item_word bigint, n_words bigint, doc_id bigint, doc_word bigint"
     longest = F.max(F.struct("n_words", "doc_id", "doc_word")).alias("longest")
     best = docs.sparkSession.createDataFrame([], schema).limit(0)
-    for block in _blocks(benchmark, block_bytes):
-        found = texts.mapInArrow(partial(_improvements, block, shard_bytes), schema)
+    for blocks in _passes(benchmark, block_bytes):
+        improve = partial(_improvements, blocks, _shard_size(shard_bytes, blocks))
+        found = texts.mapInArrow(improve, schema)
         merged = best.union(found).groupBy("item_id", "item_word").agg(longest)
         best = checkpoint(merged.select("item_id", "item_word", "longest.*"))
     return best
@@ -136,6 +148,16 @@ def _sequences(texts: pa.Array) -> _Sequences:
     return _Sequences(symbols, offsets + np.arange(len(offsets)), words.dictionary)
 
 
+def _passes(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Broadcast]]:
+    blocks = _blocks(benchmark, block_bytes)
+    return iter(lambda: list(islice(blocks, _BLOCKS_PER_PASS)), [])
+
+
+def _shard_size(shard_bytes: int, blocks: list[Broadcast]) -> int:
+    """Every shard pays for a search of the whole benchmark, so a large one gets larger shards."""
+    return shard_bytes * (4 if len(blocks) > 1 else 1)
+
+
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
     """At least one broadcast of item ids and their sequences. An item is never divided."""
 
@@ -160,33 +182,73 @@ def _unpack(block: Broadcast) -> tuple[pa.Array, _Sequences]:
     return item_ids, _Sequences(*sequences)
 
 
+class _Level(NamedTuple):
+    """Test suffixes that share ``length`` words with the suffix array from ``low`` to ``high``.
+
+    A test ``narrows`` if some of those entries share no more than that.
+    """
+
+    length: int
+    tests: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    narrows: np.ndarray
+
+    def only(self, wanted: np.ndarray) -> "_Level":
+        return _Level(self.length, *(field[wanted] for field in self[1:]))
+
+
 class _ShardSearch:
-    """The suffix array of a shard, and the benchmark's words in the numbers of that shard."""
+    """The suffix array of a shard."""
 
-    def __init__(self, texts: pa.Array, items: _Sequences):
+    def __init__(self, texts: pa.Array):
         self.shard = _sequences(texts)
         self.order = np.argsort(suffix_ranks(self.shard.symbols, self.shard.offsets))
-        numbers = pc.add(pc.index_in(items.vocabulary, self.shard.vocabulary), 1)
-        self.tests = np.append(_ABSENT, numbers.fill_null(_ABSENT).to_numpy())[items.symbols]
+        self._word_starts = offsets_of(np.bincount(self.shard.symbols))
 
-    def descend(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Narrow every test suffix's range of the suffix array, one word at a time.
+    def translated(self, items: _Sequences) -> np.ndarray:
+        """The benchmark's words in the numbers of this shard."""
+        numbers = pc.add(pc.index_in(items.vocabulary, self.shard.vocabulary), 1)
+        return np.append(_ABSENT, numbers.fill_null(_ABSENT).to_numpy())[items.symbols]
 
-        Yields ``(length, tests, first, count)``: the test suffixes at ``tests`` share exactly
-        ``length`` words with the ``count`` entries of the suffix array from ``first`` on.
-        """
-        tests = np.flatnonzero(self.tests != _ABSENT)
-        low, high, length = np.zeros_like(tests), np.full_like(tests, len(self.order)), 0
+    def descend(self, words: np.ndarray, tests: np.ndarray) -> Iterator[_Level]:
+        """Narrow the range of each suffix of ``words`` at ``tests``, one word at a time."""
+        low, high, length = self._word_starts[words[tests]], self._word_starts[words[tests] + 1], 1
         while len(tests):
-            words = self.tests[tests + length]
-            new_low = self._first_at_least(words, length, low, high)
-            new_high = self._first_at_least(words + 1, length, new_low, high)
-            for first, count in ((low, new_low - low), (new_high, high - new_high)):
-                ended = np.flatnonzero(count)
-                yield length, tests[ended], first[ended], count[ended]
+            following = words[tests + length]
+            new_low = self._first_at_least(following, length, low, high)
+            new_high = self._first_at_least(following + 1, length, new_low, high)
+            yield _Level(length, tests, low, high, new_high - new_low < high - low)
             alive = new_low < new_high
             tests, low, high, length = tests[alive], new_low[alive], new_high[alive], length + 1
 
+    def occurrences(self, level: _Level) -> tuple[np.ndarray, np.ndarray]:
+        """The places in the level's ranges, each once, and the ``low`` of each one's range."""
+        lows, firsts = np.unique(level.low, return_index=True)
+        counts = level.high[firsts] - lows
+        return self.order[ranges(lows, counts)], np.repeat(lows, counts)
+
+    def matches(self, level: _Level, words: np.ndarray, limit: float) -> np.ndarray:
+        """Place, length and test of one match per test and text, unless all go on to the left."""
+        places, lows = self.occurrences(level)
+        in_order = np.lexsort((places, lows))
+        places, lows = places[in_order], lows[in_order]
+        firsts, _ = runs(lows, owners(self.shard.offsets, places))
+        before = self.shard.symbols[places - 1]
+        least, most = np.minimum.reduceat(before, firsts), np.maximum.reduceat(before, firsts)
+        keys = lows[firsts] << 32 | np.where(least == most, least, _END)
+        by_key = np.argsort(keys)
+        places, keys = places[firsts][by_key], keys[by_key]
+
+        # Within a range, the texts where only the test's own previous word comes before are skipped.
+        start, own = level.low << 32, (level.low << 32) + words[level.tests - 1]
+        cuts = np.searchsorted(keys, [start, np.maximum(own, start), own + 1, start + (1 << 32)])
+        begins, counts = cuts[::2].ravel(), (cuts[1::2] - cuts[::2]).ravel()
+        if counts.sum() > limit:
+            raise SliceTooLarge
+        tests = np.repeat(np.tile(level.tests, 2), counts)
+        return np.stack([places[ranges(begins, counts)], np.full_like(tests, level.length), tests])
+
     def _first_at_least(
         self, words: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray
     ) -> np.ndarray:
@@ -202,56 +264,89 @@ class _ShardSearch:
 
 
 def _match_shard(
-    window: int, shard_matches: int, block: Broadcast, texts: pa.Array
-) -> tuple[pa.Array, pa.Array]:
-    """The number of words and the maximal matches of each text."""
-    item_ids, items = _unpack(block)
-    search, item_sizes = _ShardSearch(texts, items), np.diff(items.offsets)
-    shortest = np.repeat(np.minimum(item_sizes - 1, window), item_sizes)
-    found, n_found = [np.empty((3, 0), np.int64)], 0
-    for length, tests, first, count in search.descend():
-        count = count * (length >= shortest[tests])
-        if len(texts) > 1 and n_found + count.sum() > shard_matches:
-            raise SliceTooLarge
-        places, tests = search.order[ranges(first, count)], np.repeat(tests, count)
-        starts_here = search.shard.symbols[places - 1] != search.tests[tests - 1]
-        found.append(np.stack([places, np.full_like(places, length), tests])[:, starts_here])
-        n_found += starts_here.sum()
-
-    found = np.hstack(found)
-    places, lengths, tests = found[:, np.argsort(found[0])]
-    (docs, doc_words), (item_numbers, item_words) = search.shard.locate(places), items.locate(tests)
-    matches = pa.StructArray.from_arrays(
-        [doc_words, lengths, item_ids.take(item_numbers), item_words],
-        ["doc_word", "n_words", "item_id", "item_word"],
-    )
+    window: int, shard_matches: int, blocks: list[Broadcast], texts: pa.Array
+) -> list[pa.Array]:
+    """The number of words, the merged hits and the longest matches of each text."""
+    search, limit = _ShardSearch(texts), shard_matches if len(texts) > 1 else np.inf
+    hit_lengths, found = np.zeros(len(search.order), np.int64), []
+    for item_ids, items in map(_unpack, blocks):
+        places, lengths, tests = _match_block(search, items, window, hit_lengths, limit)
+        item_numbers, item_words = items.locate(tests)
+        columns = [*search.shard.locate(places), lengths, item_ids.take(item_numbers), item_words]
+        found.append(pa.record_batch(columns, [*_RUN, "item_id", "item_word"]))
+        limit -= len(places)
+
+    positions = np.arange(len(hit_lengths))
+    is_hit = np.maximum.accumulate(positions + hit_lengths) > positions
+    starts, lengths = runs(is_hit)
+    located = [*search.shard.locate(starts[is_hit[starts]]), lengths[is_hit[starts]]]
+    hits = pa.record_batch(located, _RUN)
+
+    def by_text(rows: pa.RecordBatch) -> pa.Array:
+        rows = rows.sort_by("text")
+        offsets = np.searchsorted(rows["text"].to_numpy(), np.arange(len(texts) + 1))
+        return list_array(rows.drop_columns("text").to_struct_array(), offsets)
+
     n_words = pa.array(np.diff(search.shard.offsets) - 1)
-    return n_words, list_array(matches, np.searchsorted(docs, np.arange(len(texts) + 1)))
+    return [n_words, by_text(hits), by_text(pa.concat_batches(found))]
+
+
+def _match_block(
+    search: _ShardSearch, items: _Sequences, window: int, hit_lengths: np.ndarray, limit: float
+) -> np.ndarray:
+    """Place, length and test of the longest match of each text with each item.
+
+    The length of every window that occurs is entered in ``hit_lengths``, at its places.
+    """
+
+    def longest(found: np.ndarray) -> np.ndarray:
+        places, lengths, tests = found
+        pairs = owners(search.shard.offsets, places) << 32 | owners(items.offsets, tests)
+        order = np.lexsort((tests, places, -lengths, pairs))
+        return found[:, order[runs(pairs[order])[0]]]
+
+    words, item_sizes = search.translated(items), np.diff(items.offsets)
+    shortest = np.repeat(np.clip(item_sizes - 1, 1, window), item_sizes)
+    # A suffix cannot match if the shard lacks a word of its first window.
+    n_absent = offsets_of(words == _ABSENT)
+    possible = n_absent.take(np.arange(len(words)) + shortest, mode="clip") == n_absent[:-1]
+    best = np.empty((3, 0), np.int64)
+    for level in search.descend(words, np.flatnonzero(possible)):
+        needed = shortest[level.tests]
+        if (is_window := needed == level.length).any():
+            places, _ = search.occurrences(level.only(is_window))
+            hit_lengths[places] = np.maximum(hit_lengths[places], level.length)
+        if (ends := level.narrows & (needed <= level.length)).any():
+            more = search.matches(level.only(ends), words, limit - best.shape[1])
+            best = longest(np.hstack([best, more])) if more.size else best
+    return best
 
 
 def _improvements(
-    block: Broadcast, shard_bytes: int, batches: Iterator[pa.RecordBatch]
+    blocks: list[Broadcast], shard_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Each shard's longest match of a test suffix, if no earlier shard of the task did as well."""
-    item_ids, items = _unpack(block)
-    longest = np.zeros(len(items.symbols), np.int64)
+    unpacked = list(map(_unpack, blocks))
+    records = [np.zeros(len(items.symbols), np.int32) for _, items in unpacked]
     for batch in slices(batches, "text", shard_bytes):
-        search, places = _ShardSearch(batch["text"], items), np.full_like(longest, -1)
-        for length, tests, first, _ in search.descend():
-            better = length > longest[tests]
-            longest[tests[better]], places[tests[better]] = length, search.order[first[better]]
-        tests = np.flatnonzero(places >= 0)
-        item_numbers, item_words = items.locate(tests)
-        docs, doc_words = search.shard.locate(places[tests])
-        yield pa.record_batch(
-            {
-                "item_id": item_ids.take(item_numbers),
-                "item_word": item_words,
-                "n_words": longest[tests],
-                "doc_id": batch["doc_id"].take(docs),
-                "doc_word": doc_words,
-            }
-        )
+        search = _ShardSearch(batch["text"])
+        for (item_ids, items), longest in zip(unpacked, records):
+            words, places = search.translated(items), np.full(len(longest), -1)
+            for level in search.descend(words, np.flatnonzero(words != _ABSENT)):
+                better = level.only(level.length > longest[level.tests])
+                longest[better.tests], places[better.tests] = level.length, search.order[better.low]
+            tests = np.flatnonzero(places >= 0)
+            item_numbers, item_words = items.locate(tests)
+            docs, doc_words = search.shard.locate(places[tests])
+            yield pa.record_batch(
+                {
+                    "item_id": item_ids.take(item_numbers),
+                    "item_word": item_words,
+                    "n_words": longest[tests].astype(np.int64),
+                    "doc_id": batch["doc_id"].take(docs),
+                    "doc_word": doc_words,
+                }
+            )
 
 
 def _in_order(matches: str) -> Column:

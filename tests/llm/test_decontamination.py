@@ -1,4 +1,6 @@
 import random
+from itertools import product
+from os.path import commonprefix
 
 import pytest
 
@@ -25,7 +27,8 @@ def random_texts(seed: int, count: int, max_words: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    "limits", [{}, {"shard_bytes": 300, "block_bytes": 300}, {"shard_matches": 20}]
+    "limits",
+    [{}, {"shard_bytes": 75, "block_bytes": 300}, {"block_bytes": 1}, {"shard_matches": 20}],
 )
 def test_agrees_with_brute_force_however_it_is_cut(spark, limits):
     docs = random_texts(0, 60, 40) + [(60, None), (None, "a b"), (3, "b b b b"), (61, "a " * 9000)]
@@ -52,7 +55,36 @@ def test_threshold_window_and_document_borders(spark):
 def test_matches_are_maximal_and_located(spark):
     docs = frame(spark, [(1, f"x y {PASSAGE} more z {PASSAGE}")], DOCS)
     found = find_contamination(docs, frame(spark, [(7, f"q {PASSAGE} more q")] * 2, ITEMS))
-    assert list(map(tuple, found.first().matches)) == [(2, 14, "7", 1), (17, 13, "7", 1)]
+    assert list(map(tuple, found.first().hits)) == [(2, 14), (17, 13)]
+    assert list(map(tuple, found.first().matches)) == [(2, 14, "7", 1)]
+
+
+def test_the_longest_match_with_each_item(spark):
+    docs, items = random_texts(4, 40, 60), random_texts(5, 10, 25)
+    found = find_contamination(frame(spark, docs, DOCS), frame(spark, items, ITEMS), 3)
+    for doc_id, matches in tuples(found.select("doc_id", "matches")):
+        doc, expected = brute_force.words(docs[doc_id][1]), []
+        for item_id, item in ((no, brute_force.words(text)) for no, text in items):
+            starts = product(range(len(doc)), range(len(item)))
+            shared = [(-len(commonprefix([doc[a:], item[b:]])), a, b) for a, b in starts]
+            length, doc_word, item_word = min(shared, default=(0, 0, 0))
+            if -length >= min(3, len(item) or 1):
+                expected.append((doc_word, -length, str(item_id), item_word))
+        assert [tuple(match.values()) for match in matches] == sorted(expected)
+
+
+def test_one_document_that_repeats_what_all_items_share(spark):
+    items = frame(spark, [(no, f"{PASSAGE} item{no}") for no in range(10_000)], ITEMS)
+    text = " ".join(f"{PASSAGE} item{no}" for no in range(1400))
+    found = find_contamination(frame(spark, [(1, text)], DOCS), items)
+    assert tuples(found.selectExpr("n_hit", "size(matches)")) == [(19_600, 10_000)]
+
+
+def test_a_benchmark_of_several_blocks_scans_the_corpus_once(spark, small_dir, capsys):
+    items = frame(spark, [(no, prose(no, 20)) for no in range(10)], ITEMS)
+    find_contamination(queries.read(spark, small_dir, "documents"), items, block_bytes=1).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == plan.count("MapInArrow") == 1 and "Exchange" not in plan
 
 
 def test_an_instruction_that_all_items_share_with_all_documents(spark):
