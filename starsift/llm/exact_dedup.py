@@ -3,15 +3,18 @@
 The state lies in RocksDB, is keyed by the digest of a text and never expires. An entry holds the
 id and the locator (file and row) of the first document with that digest, those of the document
 that stays, and a count. It holds no text. When a document hits an entry, both texts are fetched
-by their locators and compared in full, so not even equal digests can merge different texts.
+by their locators and compared in full, so not even equal digests can merge different texts. That
+is done for all hits since the last time in one pass, before any decision is given out.
 
 Texts are equal if they are identical after lower-casing A to Z; null equals empty. Of equal texts
 the one with the largest ``doc_id`` stays. A null id is the smallest, and of rows that tie, exactly
 one stays. Copies are counted in each task before they reach the state, however many there are.
 """
 
+import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +23,14 @@ from pyspark.sql.streaming import StreamingQuery
 from starsift.functions.expressions import in_list_sql
 from starsift.llm.documents import lower_ascii, text_or_empty
 from starsift.operators.lookup import broadcast_if_small, salted_join
-from starsift.session import LARGE_STATE_SETTINGS, configured
 from starsift.storage import BatchTable, checkpoint, scratch_folder, scratch_table, store
-from starsift.streaming.files import follow, resume
+from starsift.streaming.files import follow, resume, state_on_disk
 
 _SOURCE = "doc_id bigint, text string"
 _LOCATOR = "struct<file: string, row: bigint>"
 _DOCUMENT = f"struct<doc_id: bigint, locator: {_LOCATOR}>"
 _ENTRY = f"struct<original: {_DOCUMENT}, keeper: {_DOCUMENT}, group_size: bigint>"
+_MAX_NAMED_FILES = 1000
 
 
 def sha256(text: Column) -> Column:
@@ -59,7 +62,7 @@ class DedupStream:
         entries = timed.groupBy("digest").agg(entry.alias("entry"))
         changes = arrivals.unionByName(entries, allowMissingColumns=True)
         writer = changes.writeStream.outputMode("update").foreachBatch(self._record)
-        with configured(self.spark, LARGE_STATE_SETTINGS):
+        with state_on_disk(self.spark):
             return resume(writer, self.folder, interval)
 
     def catch_up(self, batch_bytes: int | None = None) -> DataFrame:
@@ -69,7 +72,8 @@ class DedupStream:
 
     def decisions(self) -> DataFrame:
         """For every row so far: ``keep_id``, ``group_size``, ``kept``, ``digest``, ``locator``."""
-        log, collisions = self._log.read(), self._collisions.read()
+        log = self._verified_log()
+        collisions = self._collisions.read()
         rows = log.where("document IS NOT NULL").select("digest", "document")
         if collisions.isEmpty():
             key, latest = "digest", F.max_by("entry", "batch")
@@ -106,11 +110,19 @@ class DedupStream:
         if not self._log.append(changes, batch_id):
             # A batch that is run again after a crash must still pass through the state stores.
             changes.write.format("noop").mode("append").save()
-        batch = self._log.read().where(F.col("batch") == batch_id)
-        arrivals = batch.where("document IS NOT NULL").select("digest", "document")
-        shared = batch.where("entry.group_size > 1").select("digest", "entry.original")
-        hits = salted_join(arrivals, shared, "digest").where("document != original")
-        self._collisions.append(self._differing(checkpoint(hits.drop("digest"))), batch_id)
+
+    def _verified_log(self) -> DataFrame:
+        """The log so far, after the hits of its new batches have been compared byte by byte."""
+        logged, verified = (max(t.batch_ids(), default=-1) for t in (self._log, self._collisions))
+        log = self._log.read().where(F.col("batch") <= logged)
+        if verified < logged:
+            keyed = log.withColumn("key", F.struct("digest", "batch"))
+            new = keyed.where(F.col("batch") > verified)
+            arrivals = new.where("document IS NOT NULL").select("key", "document")
+            shared = new.where("entry.group_size > 1").select("key", "entry.original")
+            hits = salted_join(arrivals, shared, "key").where("document != original")
+            self._collisions.append(self._differing(checkpoint(hits.drop("key"))), logged)
+        return log
 
     def _differing(self, hits: DataFrame) -> DataFrame:
         """Those hits whose ``document`` does not have the bytes of its ``original``."""
@@ -122,12 +134,15 @@ class DedupStream:
         return pairs.where("text != original_text").select("document", "text")
 
     def _fetch(self, locators: DataFrame) -> DataFrame:
-        """The documents at these locators, with normalised texts. Other files are not opened."""
-        files = [row.file for row in locators.select("locator.file").distinct().collect()]
+        """The documents at these locators, with normalised texts.
+
+        If they lie in few files, no other is opened.
+        """
+        files = locators.select("locator.file").distinct().take(_MAX_NAMED_FILES + 1)
         docs = self.spark.read.schema(_SOURCE).parquet(self.source, recursiveFileLookup=True)
-        located = docs.where(in_list_sql("_metadata.file_path", files)).select(
-            "doc_id", "text", _locator(docs).alias("locator")
-        )
+        if len(files) <= _MAX_NAMED_FILES:
+            docs = docs.where(in_list_sql("_metadata.file_path", [row.file for row in files]))
+        located = docs.select("doc_id", "text", _locator(docs).alias("locator"))
         return located.join(broadcast_if_small(locators), "locator", "left_semi").select(
             F.struct("doc_id", "locator").alias("document"), _normalised().alias("text")
         )
@@ -136,17 +151,31 @@ class DedupStream:
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """One row, with all columns, of each group of equal texts in any DataFrame.
 
-    A stream needs files, so the rows are first written to the shared folder.
+    A stream needs files. A stored table is followed in place, and anything else is written first.
     """
     spark = docs.sparkSession
-    folder = scratch_folder(spark, "exact-dedup")
-    store(docs, f"{folder}/inbox")
-    decisions = DedupStream(spark, f"{folder}/inbox", folder).catch_up()
+    folder, source = scratch_folder(spark, "exact-dedup"), _stored_path(docs)
+    if source is None:
+        source = f"{folder}/inbox"
+        store(docs, source)
+    decisions = DedupStream(spark, source, folder).catch_up()
     dropped = broadcast_if_small(checkpoint(decisions.where("NOT kept").select("locator")))
-    stored = spark.read.schema(docs.schema).parquet(f"{folder}/inbox")
+    stored = spark.read.schema(docs.schema).parquet(source)
     return stored.join(dropped, _locator(stored) == dropped["locator"], "left_anti")
 
 
+def _stored_path(docs: DataFrame) -> str | None:
+    """The Parquet file or folder of which the DataFrame is just a scan, if there is one."""
+    files = docs.inputFiles()
+    is_scan = docs._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+    folders = set(map(posixpath.dirname, files))
+    if not is_scan or len(folders) != 1 or not all(file.endswith(".parquet") for file in files):
+        return None
+    path = unquote(files[0] if len(files) == 1 else folders.pop())
+    table = docs.sparkSession.read.parquet(path, recursiveFileLookup=True)
+    return path if (set(table.inputFiles()), table.dtypes) == (set(files), docs.dtypes) else None
+
+
 def _normalised() -> Column:
     return lower_ascii(text_or_empty())
 

@@ -6,10 +6,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from starsift.llm import queries, queries_sql
+from starsift.llm import exact_dedup, queries, queries_sql
 from starsift.llm.exact_dedup import DedupStream, drop_exact_copies, sha256
 from starsift.session import LARGE_STATE_SETTINGS, configured
-from starsift.storage import BatchTable
+from starsift.storage import BatchTable, store
 from tests.llm.brute_force import folded
 from tests.llm.corpora import DOCS, prose, run_sql, with_clashing_columns
 from tests.support import assert_same_rows, frame, tuples
@@ -87,6 +87,33 @@ def test_the_original_of_many_copies_is_fetched_once(spark, tmp_path, monkeypatc
     assert asked == [(500, 500)]
 
 
+@pytest.mark.parametrize("max_named_files", [1000, 1])
+def test_a_catch_up_of_many_batches_fetches_once(spark, tmp_path, monkeypatch, max_named_files):
+    real_fetch, fetches = DedupStream._fetch, []
+
+    def counting_fetch(stream, locators):
+        fetches.append(locators)
+        return real_fetch(stream, locators)
+
+    monkeypatch.setattr(DedupStream, "_fetch", counting_fetch)
+    monkeypatch.setattr(exact_dedup, "_MAX_NAMED_FILES", max_named_files)
+    for number in range(len(DELIVERIES)):
+        deliver(tmp_path / "inbox", number)
+    stream = DedupStream(spark, str(tmp_path / "inbox"), str(tmp_path / "state"), length_as_digest)
+    stream.catch_up(batch_bytes=1)
+    found = stream.decisions().drop("digest", "locator")
+    assert_same_rows(found, expected_decisions(sum(DELIVERIES, [])))
+    assert len(list(tmp_path.glob("state/log/batch=*"))) == len(DELIVERIES) and len(fetches) == 1
+
+
+def test_a_stored_table_is_not_copied_but_a_changed_one_is(spark, tmp_path, monkeypatch):
+    rows = frame(spark, enumerate("abAB"), DOCS).repartition(2)
+    stored = store(rows, str(tmp_path / "a table"))
+    assert_same_rows(drop_exact_copies(stored.where("doc_id < 3")), [(1, "b"), (2, "A")])
+    monkeypatch.setattr(exact_dedup, "store", lambda *_: pytest.fail("the table was copied"))
+    assert_same_rows(drop_exact_copies(stored), [(2, "A"), (3, "B")])
+
+
 def test_one_row_of_each_text_stays_with_all_its_columns(spark):
     docs = [(1, "a"), (1, "a"), (None, "A"), (None, "b"), (None, "b"), (1, "c"), (2, None), (3, "")]
     table = with_clashing_columns(frame(spark, docs, DOCS), "kept")
