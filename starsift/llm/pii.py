@@ -1,22 +1,26 @@
 """Find personal data by bootstrapping from fixed rules (Brin, 1998; Agichtein and Gravano, 2000).
 
-Four rules find e-mail addresses, IP addresses, card numbers and phone numbers. These are the
-seeds. Every token that looks like an identifier is a candidate, and the words beside it are its
-patterns. On the graph of patterns and candidate values, a pattern is trusted as far as its values
-are, and a value as far as its patterns are. A few passes spread trust from the seeds to
-identifiers that no rule knows. Everything is a DataFrame expression, join or aggregate.
-
-A value counts once per pattern however often it occurs, so copies of a text prove nothing.
+Four rules find e-mail addresses, IP addresses, card numbers and phone numbers. These are the seeds,
+together with values that are assigned to a name such as ``password``. Every token that looks like
+an identifier is a candidate, and the words beside it are its patterns. On the graph of patterns and
+candidate values, a pattern is trusted as far as all that fills its slot is, and a value as far as
+its patterns are. Trust spreads from the seeds until it reaches no further value. Everything is a
+DataFrame expression, join or aggregate.
+
+A value speaks for a pattern once, so copies of a text prove nothing. Every ordinary word in the
+same slot, anywhere in the corpus, speaks against it, which rules out patterns such as ``the <>``.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import let
 from starsift.llm.documents import attach, row_key
+from starsift.operators.lookup import fits_broadcast
 from starsift.storage import checkpoint
 
 # The rules by kind. Look-behinds and possessive repeats keep the search linear in the text.
@@ -29,51 +33,79 @@ RULES = {
 DISCOVERED = "identifier"
 KINDS = (*RULES, DISCOVERED)
 
+# The endings of names whose assigned values are secrets.
+_SECRET_NAMES = "apikey|key|passwd|password|secret|token"
+_ASSIGNMENT = "[\"']? ?[=:]"
 # Seven or more digits in groups, or a token of six or more characters with a digit, @ or _.
 _CANDIDATE = (
     r"(?<![\w.%+@-])"
     r"(?:\+?\(?\d(?:[ ().-]{0,2}\d){6,}+(?![\w@])"
-    r"|(?=[A-Za-z.%+-]*+[\d@_])[\w@](?:[.%+@-]*+\w){5,}+)"
+    rf"|(?=[A-Za-z.%+-]*+[\d@_])(?![A-Za-z_]*(?i:{_SECRET_NAMES}){_ASSIGNMENT})"
+    r"[\w@](?:[.%+@-]*+\w){5,}+)"
 )
 _ANY_MENTION = r"[\d@_]"
-_CONTEXT_CHARS = 48
 _CONTEXT_TOKEN = r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+"
+_SECRET_PATTERN = rf"^(?:{_SECRET_NAMES}) {_ASSIGNMENT} ?[\"']? <>$"
+# The tokens before and after the slot that make up each kind of pattern.
+_PATTERN_WIDTHS = ((1, 0), (2, 0), (3, 0), (0, 2), (1, 1))
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """How trust spreads.
+    """How trust spreads: until it settles, or if ``iterations`` is given for that many passes.
 
     A pattern is accepted if ``min_support`` of its values are trusted and their summed trust,
-    divided by one more than the number of all its values, reaches ``min_confidence``.
+    divided by one more than the number of its values and ordinary words, reaches
+    ``min_confidence``. A value keeps the trust with which it was first reached, so none can
+    raise its own.
     """
 
-    iterations: int = 3
+    iterations: int | None = None
     min_support: int = 3
     min_confidence: float = 0.6
 
-    def score(self, edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    def score(self, edges: DataFrame, seeds: DataFrame, docs: DataFrame) -> DataFrame:
         """The ``trust`` of each value that is a seed or has an accepted pattern.
 
         Every join is between two stored tables, so that Spark can split a hot pattern or value.
         """
-        seeds = trusted = checkpoint(seeds.select("value", F.lit(1.0).alias("trust")).distinct())
-        for _ in range(self.iterations):
-            patterns = checkpoint(self.accepted_patterns(edges, trusted))
-            evidence = edges.join(patterns, "pattern").select("value", "confidence").union(seeds)
-            doubt = F.product(1 - F.col("confidence"))
-            trusted = checkpoint(evidence.groupBy("value").agg((1 - doubt).alias("trust")))
+        trusted = checkpoint(seeds.select("value", F.lit(1.0).alias("trust")).distinct())
+        slots = checkpoint(self.slot_sizes(edges, docs)) if self.iterations != 0 else None
+        for _ in islice(count(), self.iterations):
+            patterns = checkpoint(self.accepted_patterns(edges, trusted, slots))
+            evidence = edges.join(patterns, "pattern").where(~_is_refuted(F.col("value")))
+            trust = (1 - F.product(1 - F.col("confidence"))).alias("trust")
+            scored = evidence.groupBy("value").agg(trust)
+            reached = checkpoint(scored.join(trusted, "value", "left_anti"))
+            if reached.isEmpty():
+                break
+            trusted = checkpoint(trusted.union(reached))
         return trusted
 
-    def accepted_patterns(self, edges: DataFrame, trusted: DataFrame) -> DataFrame:
+    def slot_sizes(self, edges: DataFrame, docs: DataFrame) -> DataFrame:
+        """The ``fillers`` of each pattern that has enough values ever to be accepted."""
+        values = edges.groupBy("pattern").count()
+        viable = checkpoint(values.where(F.col("count") >= self.min_support))
+        ordinary = _ordinary_slots(docs)
+        if fits_broadcast(viable):
+            ordinary = ordinary.join(F.broadcast(viable), "pattern", "left_semi")
+        words = ordinary.groupBy("pattern").agg(F.count("*").alias("words"))
+        fillers = (F.col("count") + F.zeroifnull("words")).alias("fillers")
+        return viable.join(words, "pattern", "left").select("pattern", fillers)
+
+    def accepted_patterns(
+        self, edges: DataFrame, trusted: DataFrame, slots: DataFrame
+    ) -> DataFrame:
         # Rounding keeps the order of summation from deciding a tie with the threshold.
-        confidence = F.round(F.sum("trust") / (F.count("*") + 1), 9)
+        confidence = F.round(F.col("trust") / (F.col("fillers") + 1), 9).alias("confidence")
         return (
-            edges.join(trusted, "value", "left")
+            edges.join(trusted, "value")
             .groupBy("pattern")
-            .agg(F.count("trust").alias("support"), confidence.alias("confidence"))
+            .agg(F.count("*").alias("support"), F.sum("trust").alias("trust"))
             .where(F.col("support") >= self.min_support)
+            .join(slots, "pattern")
+            .select("pattern", confidence)
             .where(F.col("confidence") >= self.min_confidence)
         )
 
@@ -92,10 +124,11 @@ def find_personal_data(
     candidates = mentions.where(F.col("kind") == DISCOVERED)
     pattern = F.explode("patterns").alias("pattern")
     edges = checkpoint(candidates.select(pattern, "value").distinct())
-    known = candidates.where("is_ruled").select("value")
+    secrets = edges.where(F.col("pattern").rlike(_SECRET_PATTERN)).select("value")
+    known = candidates.where("is_ruled").select("value").union(secrets)
     if seeds is not None:
         known = known.union(seeds.select(F.lower("value")))
-    trusted = bootstrap.score(edges, known)
+    trusted = bootstrap.score(edges, known, docs)
 
     discovered = candidates.where("NOT is_ruled").join(trusted, "value", "left_semi")
     findings = mentions.where(F.col("kind") != DISCOVERED).unionByName(discovered)
@@ -135,13 +168,11 @@ def _mentions(docs: DataFrame) -> DataFrame:
     text, value, is_candidate = F.col("text"), F.col("value"), F.col("kind") == DISCOVERED
     searches = {**RULES, DISCOVERED: _CANDIDATE}
     matches = F.concat(*[_matches(text, kind, pattern) for kind, pattern in searches.items()])
-    patterns = F.when(is_candidate, _patterns(F.col("before"), F.col("after")))
     rows = (
         docs.where(text.rlike(_ANY_MENTION))
         .select(row_key().alias("row_key"), F.inline(matches))
         .where(_is_valid(F.col("kind"), value))
-        .withColumns({"value": F.lower(value), "patterns": patterns})
-        .drop("before", "after")
+        .withColumn("value", F.lower(value))
         .distinct()
     )
     document, start, end = Window.partitionBy("row_key"), F.col("start"), F.col("end")
@@ -154,6 +185,17 @@ def _mentions(docs: DataFrame) -> DataFrame:
 def _matches(text: Column, kind: str, pattern: str) -> Column:
     """The leftmost non-overlapping matches, placed by adding up their lengths and their gaps'."""
 
+    def patterns(before: Column, after: Column) -> Column:
+        if kind != DISCOVERED:
+            return F.lit(None).cast("array<string>")
+
+        def around(sides: Column) -> Column:
+            return _patterns(lambda step: F.try_element_at(sides[int(step > 0)], F.lit(step)))
+
+        # Punctuation alone says nothing about what it surrounds.
+        found = let(F.array(_tokens(before), _tokens(after)), around)
+        return F.filter(found, lambda one: one.rlike(r"\p{L}"))
+
     def place(found: Column) -> Column:
         values, gaps = found["values"], found["gaps"]
         steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
@@ -164,8 +206,7 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
                 (end - F.length(values[i])).alias("start"),
                 end.alias("end"),
                 values[i].alias("value"),
-                F.right(gaps[i], F.lit(_CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[i + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
+                patterns(gaps[i], gaps[i + 1]).alias("patterns"),
             ),
         )
 
@@ -199,6 +240,12 @@ def _is_valid(kind: Column, value: Column) -> Column:
     )
 
 
+def _is_refuted(value: Column) -> Column:
+    """Whether a value has the whole form of an IP address or a card number, and yet is none."""
+    is_ip, is_card = value.rlike(f"^{RULES['ip']}$"), value.rlike(r"^\d(?:[ -]?\d){15,18}$")
+    return ~_is_valid(F.when(is_ip, "ip").when(is_card, "card"), value)
+
+
 def _passes_luhn(digits: Column) -> Column:
     """Every second digit from the right counts as the digit sum of its double."""
     counted = F.transform(
@@ -208,22 +255,26 @@ def _passes_luhn(digits: Column) -> Column:
     return F.aggregate(counted, F.lit(0), lambda total, d: total + d.cast("int")) % 10 == 0
 
 
-def _patterns(before: Column, after: Column) -> Column:
-    """The one to three tokens before a value, the two after it, and the two around it."""
+def _ordinary_slots(docs: DataFrame) -> DataFrame:
+    """Each ``pattern`` of each word or number that is no part of a candidate."""
+    gaps = docs.select(F.explode(F.split("text", _CANDIDATE)).alias("gap"))
+    tokens = gaps.select(_tokens(F.col("gap")).alias("tokens"))
+    slots = tokens.select("tokens", F.posexplode_outer("tokens").alias("at", "token"))
+    patterns = _patterns(lambda step: F.get("tokens", F.col("at") + step))
+    words = slots.where(F.col("token").rlike(r"^[\p{L}0]"))
+    return words.select(F.explode(patterns).alias("pattern")).dropna()
 
-    def tokens(context: Column) -> Column:
-        plain = F.regexp_replace(F.lower(context), r"\p{N}+", "0")
-        return F.regexp_extract_all(plain, F.lit(_CONTEXT_TOKEN), 0)
 
-    def around(sides: Column, n_left: int, n_right: int) -> Column:
-        left = F.reverse(F.slice(F.reverse(sides[0]), 1, n_left))
-        words = F.concat(left, F.array(F.lit("<>")), F.slice(sides[1], 1, n_right))
-        # Punctuation alone says nothing about what it surrounds.
-        is_lexical = F.exists(words, lambda word: word.rlike(r"\p{L}"))
-        return F.when(is_lexical & (F.size(words) > n_left + n_right), F.array_join(words, " "))
+def _tokens(context: Column) -> Column:
+    plain = F.regexp_replace(F.lower(context), r"\p{N}+", "0")
+    return F.regexp_extract_all(plain, F.lit(_CONTEXT_TOKEN), 0)
 
-    widths = ((1, 0), (2, 0), (3, 0), (0, 2), (1, 1))
-    return let(
-        F.array(tokens(before), tokens(after)),
-        lambda sides: F.array_compact(F.array(*[around(sides, *width) for width in widths])),
-    )
+
+def _patterns(token_at: Callable[[int], Column]) -> Column:
+    """The patterns of a slot, given the tokens so many steps from it; null where one is missing."""
+
+    def spelled(n_left: int, n_right: int) -> Column:
+        tokens = [token_at(step) if step else F.lit("<>") for step in range(-n_left, n_right + 1)]
+        return F.concat(*[part for token in tokens for part in (F.lit(" "), token)][1:])
+
+    return F.array(*[spelled(*width) for width in _PATTERN_WIDTHS])

@@ -10,6 +10,7 @@ from functools import cache
 from pathlib import Path
 
 import numpy as np
+import regex
 import tiktoken
 import xxhash
 
@@ -78,6 +79,50 @@ def ruled_spans(text: str | None) -> list[tuple[str, int, int]]:
     ]
 
 
+def discovered_spans(texts: list[str], candidate: str, secret: str) -> list[list[tuple[int, int]]]:
+    """The identifiers to which trust spreads from the ruled spans and the assigned secrets."""
+
+    def tokens(gap: str) -> list[str]:
+        plain = regex.sub(r"\p{N}+", "0", gap.lower())
+        return regex.findall(r"\p{L}+|0|[^ \t-\r\p{L}0]+", plain)
+
+    def patterns(left: list[str], right: list[str]) -> list[str]:
+        fitting = [(a, b) for a, b in widths if a <= len(left) and b <= len(right)]
+        return [" ".join([*left[len(left) - a :], "<>", *right[:b]]) for a, b in fitting]
+
+    widths = [(1, 0), (2, 0), (3, 0), (0, 2), (1, 1)]
+    values, ordinary, trust, unruled = defaultdict(set), Counter(), {}, []
+    for text in texts:
+        gaps, ruled = list(map(tokens, re.split(candidate, text, flags=re.A))), ruled_spans(text)
+        for gap, at in ((gap, at) for gap in gaps for at in range(len(gap)) if gap[at].isalnum()):
+            ordinary.update(patterns(gap[max(at - 3, 0) : at], gap[at + 1 : at + 3]))
+        unruled.append([])
+        for match, left, right in zip(re.finditer(candidate, text, re.A), gaps, gaps[1:]):
+            own = [one for one in patterns(left, right) if regex.search(r"\p{L}", one)]
+            is_ruled = any(start < match.end() and match.start() < end for _, start, end in ruled)
+            if is_ruled or any(re.search(secret, one) for one in own):
+                trust[match[0].lower()] = 1.0
+            unruled[-1] += [] if is_ruled else [match]
+            for one in own:
+                values[one].add(match[0].lower())
+
+    def is_refuted(value: str) -> bool:
+        has_form = re.fullmatch(r"\d+(\.\d+){3}|\d([ -]?\d){15,18}", value)
+        return bool(has_form) and not ruled_spans(value)
+
+    while True:
+        doubts = defaultdict(lambda: 1.0)
+        for pattern, own in values.items():
+            known = [trust[value] for value in own if value in trust]
+            confidence = round(sum(known) / (len(own) + ordinary[pattern] + 1), 9)
+            for value in own - set(trust) if len(known) >= 3 and confidence >= 0.6 else ():
+                if not is_refuted(value):
+                    doubts[value] *= 1 - confidence
+        if not doubts:
+            return [[m.span() for m in own if m[0].lower() in trust] for own in unruled]
+        trust |= {value: 1 - doubt for value, doubt in doubts.items()}
+
+
 def simhash(text: str | None) -> int:
     tokens = re.findall(r"[^\x20\x09-\x0D]+", folded(text))
     shingles = [" ".join(tokens[at : at + 3]) for at in range(max(len(tokens) - 2, bool(tokens)))]
