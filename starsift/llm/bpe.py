@@ -29,6 +29,10 @@ _MAX_REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
 
 
+def default_rank_file() -> Path:
+    return Path(os.environ["TOKENIZER_DIR"], RANK_FILE)
+
+
 def byte_characters() -> str:
     """The character for each byte: itself if printable, else the next free one from U+0100."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -49,7 +53,7 @@ class BytePairCodec:
 
         Only the submitting machine needs the file.
         """
-        tokenizer = _from_ranks(Path(rank_file or Path(os.environ["TOKENIZER_DIR"], RANK_FILE)))
+        tokenizer = _from_ranks(Path(rank_file or default_rank_file()))
         share = spark.sparkContext.broadcast
         return cls(share(tokenizer), share(_bytes_of_tokens(tokenizer)))
 
@@ -82,19 +86,23 @@ class BytePairCodec:
             "decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string"))
         )
 
-    def round_trip(self, docs: DataFrame) -> DataFrame:
+    def round_trip(self, docs: DataFrame, offsets: bool = False) -> DataFrame:
         """Encode and decode in one pass: ``token_ids``, ``packed_ids`` and ``decoded_bytes``.
 
         Packed ids are little-endian unsigned 32-bit integers, the form that training loaders map.
+        With ``offsets``, ``packed_starts`` and ``packed_ends`` hold those of ``encode`` likewise.
         """
         encoder = _Encoder(self)
 
+        def packed(lists: pa.ListArray) -> pa.Array:
+            return binary_array(lists.values.to_numpy().astype("<u4"), 4 * lists.offsets.to_numpy())
+
         def there_and_back(texts: pa.Array) -> list[pa.Array]:
-            ids = encoder.ids(texts)
-            packed = binary_array(ids.values.to_numpy().astype("<u4"), 4 * ids.offsets.to_numpy())
-            return [ids, packed, self._join_tokens(ids)]
+            ids, *edges = encoder.ids_and_offsets(texts) if offsets else [encoder.ids(texts)]
+            return [ids, packed(ids), self._join_tokens(ids), *map(packed, edges)]
 
         schema = "token_ids array<int>, packed_ids binary, decoded_bytes binary"
+        schema += ", packed_starts binary, packed_ends binary" if offsets else ""
         return map_texts(docs, there_and_back, schema)
 
     def _join_tokens(self, id_lists: pa.Array) -> pa.Array:

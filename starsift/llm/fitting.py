@@ -1,5 +1,6 @@
 """What the classifiers share: a bounded sample of labelled documents, and a lasso fit."""
 
+import warnings
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -116,6 +117,8 @@ def fit_lasso(features: Features, labels: np.ndarray, counts: np.ndarray, penalt
         # Momentum starts afresh whenever it points uphill.
         run = 0 if (ahead - moved) / steps @ (moved - weights) > 0 else run + 1
         weights, ahead = moved, moved + run / (run + 3) * (moved - weights)
+    else:
+        warnings.warn("the lasso reached its bound before its weights settled", stacklevel=2)
     return Linear(float(moved[-1]), moved[:-1].tolist())
 
 

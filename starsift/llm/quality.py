@@ -159,8 +159,11 @@ def _grow_rules(examples: DataFrame, trees: int, depth: int, seed: int) -> list[
     names = examples.select("statistics.*").columns
     features = array_to_vector(F.array("statistics.*")).alias("features")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=256, seed=seed)
-    description = forest.fit(examples.select(features, "label")).toDebugString
-    return sorted(set(tree_paths(description, names)))
+    grown = forest.fit(examples.select(features, "label"))
+    paths = list(tree_paths(grown.toDebugString, names))
+    if len(paths) != grown.totalNumNodes - trees:
+        raise RuntimeError("MLlib describes its trees in a form from which rules cannot be read")
+    return sorted(set(paths))
 
 
 def tree_paths(description: str, names: list[str]) -> Iterator[Rule]:

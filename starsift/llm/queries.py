@@ -7,6 +7,7 @@ two runs can be compared without moving them.
 """
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,9 +55,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
-    """Each document's number of BPE tokens, with digests of the ids and of what they decode to."""
-    codec = BytePairCodec.load(spark, rank_file)
-    return codec.round_trip(_texts(spark, data_dir)).select("doc_id", *token_digests())
+    """Each document's number of BPE tokens, with digests of their ids, text and offsets."""
+    encoded = BytePairCodec.load(spark, rank_file).round_trip(_texts(spark, data_dir), offsets=True)
+    offsets = F.sha2(F.concat("packed_starts", "packed_ends"), 256).alias("offsets_sha256")
+    return encoded.select("doc_id", *token_digests(), offsets)
 
 
 def token_digests() -> list[Column]:
@@ -127,13 +129,22 @@ def shard_plan(spark: SparkSession, data_dir: str, n_shards: int = sharding.SHAR
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of being toxic, and of each category, from a classifier chain."""
+def toxicity_scores(
+    spark: SparkSession, data_dir: str, categories: Sequence[str] = ()
+) -> DataFrame:
+    """Each document's probability of being toxic, and of each category, from a classifier chain.
+
+    ``categories`` names columns of ``labels``; by default they are derived from the toxic texts.
+    """
     docs = _texts(spark, data_dir)
-    chain = toxicity.fit_from_overall_label(docs, training_labels(spark, data_dir))
+    chain = toxicity.fit_from_labels(docs, training_labels(spark, data_dir), categories)
     found = F.col("probabilities")
-    categories = [found[name].alias(f"p_{name}") for name in toxicity.CATEGORY_CUES]
-    return chain.score(docs).select(*_decision(found["toxic"], toxicity.THRESHOLD), *categories)
+    names = list(chain.links)[:-1]
+    listed = F.array(*[F.struct(F.lit(name), found[name].alias("probability")) for name in names])
+    return chain.score(docs).select(
+        *_decision(found[toxicity.OVERALL], toxicity.THRESHOLD),
+        listed.cast("array<struct<name: string, probability: double>>").alias("categories"),
+    )
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,9 @@
 
 Each link is a lasso logistic regression on the terms of a text, which are its words and their
 beginnings, on the evidence of its most telling words, and on the probabilities of the categories
-before it. In training, evidence is counted without the text itself, and those probabilities are
-out of fold: they come from weights that were fitted without the row. So a link learns how far
-either can be trusted on new text. All links and folds share one vocabulary. The fitted chain is a
-column expression.
+before it. In training those probabilities are out of fold: they come from a vocabulary, evidence
+and weights that were all fitted without the row's fold, and no text is evidence for itself. So a
+link learns how far either can be trusted on new text. The fitted chain is a column expression.
 
 Only the text enters a score. Null and empty texts score as short texts without a telling word.
 """
@@ -15,6 +14,8 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,13 +32,8 @@ from starsift.storage import scratch_table
 
 MAX_TRAINING_ROWS = 20_000
 THRESHOLD = 0.5
-
-# Words that suggest the category of a text which is already known to be toxic.
-CATEGORY_CUES = {
-    "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid"),
-    "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "worthless"),
-    "threat": ("hurt", "kill", "murder", "punch", "shoot", "stab", "strangle"),
-}
+DERIVED_CATEGORIES = 4
+OVERALL = "toxic"
 
 _WORDS_SQL = r"array_distinct(regexp_extract_all(lower(coalesce(text, '')), r'\p{L}+', 0))"
 # A word and its first five, six and seven letters, which carry over to its relatives.
@@ -46,21 +42,23 @@ _PRIOR_CLEAN_TEXTS = 5
 _STRONGEST_WORDS = 5
 _TEXT_SIGNALS = _STRONGEST_WORDS + 1
 _SHORT_TEXT_WORDS = 100
+_LEAST_PER_FOLD = 2
+_OWN_TERM_SHARE = 0.25
 
 
 class Tally(NamedTuple):
-    """How many of the training texts with a term are in some category, and how many in none."""
+    """How many of the training texts with each term are in some category, and how many in none."""
 
-    flagged: int
-    clean: int
+    flagged: np.ndarray | int
+    clean: np.ndarray | int
 
-    def without(self, is_flagged: bool) -> "Tally":
-        return Tally(self.flagged - is_flagged, max(self.clean - (not is_flagged), 0))
+    def without(self, is_flagged: np.ndarray | bool) -> "Tally":
+        return Tally(self.flagged - is_flagged, np.maximum(self.clean - 1 + is_flagged, 0))
 
     @property
-    def evidence(self) -> float:
+    def evidence(self) -> np.ndarray | float:
         """The smoothed share of flagged texts, or 0 unless they are several and the majority."""
-        is_telling = self.flagged > max(self.clean, 1)
+        is_telling = self.flagged > np.maximum(self.clean, 1)
         return is_telling * self.flagged / (self.flagged + self.clean + _PRIOR_CLEAN_TEXTS)
 
 
@@ -100,40 +98,37 @@ class ClassifierChain:
         examples: DataFrame,
         categories: Sequence[str],
         max_rows: int = MAX_TRAINING_ROWS,
-        max_terms: int = 2000,
+        derived: int = 0,
         folds: int = 5,
         penalty: float = 1e-4,
     ) -> "ClassifierChain":
-        """Learn the 0/1 columns ``categories``, in that order, from at most ``max_rows`` texts.
+        """Learn the 0/1 columns ``categories``, in that order, from a sample of ``max_rows`` texts.
 
-        The vocabulary is the ``max_terms`` terms most clearly tied to any category. Copies of a
-        text count once, and always lie in one fold. A null label counts as 0, and a category
-        without examples of both kinds gets a constant probability.
+        Up to ``derived`` more categories come before them. Those are groups of flagged texts that
+        use like terms, each named ``like <term>``; a group with too few texts is left out. The
+        vocabulary is every term that occurs mostly in flagged texts. Copies of a text count once,
+        and always lie in one fold. A null label counts as 0, and a given category without examples
+        of both kinds gets a constant probability.
         """
         labels = F.array(*[F.zeroifnull(F.col(name).cast("int")) for name in categories])
         distinct = examples.select("text", labels.alias("labels")).distinct()
         fold = F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold")
         words = F.expr(_WORDS_SQL).alias("words")
         texts = scratch_table(distinct.select(words, "labels", fold), "toxicity-examples")
-        tallies = _telling_terms(texts, max_terms)
-        cases = distinct_cases(_training_cases(texts, tallies), max_rows)
+        sample = _Sample(texts, len(categories), folds, max_rows)
+        targets = sample.groups(derived, _LEAST_PER_FOLD * folds)
+        targets |= dict(zip(categories, sample.labels.T))
 
-        # Scaling a term by its evidence makes the lasso prefer well-attested ones (Zou, 2006).
-        evidence = {term: tally.evidence for term, tally in tallies.items()}
+        evidence = dict(zip(sample.terms, sample.tally().evidence.tolist()))
         scales, links = {term: strength**2 for term, strength in evidence.items()}, {}
-        features = Features.indicators(cases["terms"], len(scales))
-        features = features._replace(values=np.array(list(scales.values()))[features.columns])
-        for signal in np.reshape(cases["signals"].to_pylist(), (-1, _TEXT_SIGNALS)).T:
-            features = features.with_column(signal)
-
-        counts, fold_numbers = cases["count"].to_numpy(), cases["fold"].to_numpy()
-        targets = np.reshape(cases["labels"].to_pylist(), (-1, len(categories))).T
-        for category, target in zip(categories, targets):
-            links[category] = Link.of(fit_lasso(features, target, counts, penalty), scales)
-            if len(links) < len(categories):
-                unseen = out_of_fold(features, target, counts, fold_numbers, penalty)
+        features, by_fold = sample.features(), {no: sample.features(no) for no in range(folds)}
+        for category, target in targets.items():
+            links[category] = Link.of(fit_lasso(features, target, sample.counts, penalty), scales)
+            if len(links) < len(targets):
+                unseen = out_of_fold(by_fold, target, sample.counts, sample.folds, penalty)
                 features = features.with_column(unseen)
-        return cls(evidence, links)
+                by_fold = {no: own.with_column(unseen) for no, own in by_fold.items()}
+        return cls({term: strength for term, strength in evidence.items() if strength}, links)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``probabilities``, a struct with a field for each category."""
@@ -152,38 +147,109 @@ class ClassifierChain:
         return docs.withColumn("probabilities", let(chain, named))
 
 
-def fit_from_overall_label(
+def fit_from_labels(
     docs: DataFrame,
     labels: DataFrame,
-    cues: Mapping[str, Sequence[str]] = CATEGORY_CUES,
+    categories: Sequence[str] = (),
     max_rows: int = MAX_TRAINING_ROWS,
     **settings,
 ) -> ClassifierChain:
-    """Fit a chain on at most ``max_rows`` documents, where ``labels`` only say what is ``toxic``.
+    """Fit a chain on at most ``max_rows`` documents. Its last link is the label ``toxic``.
 
-    A toxic example belongs to each category of which it has a cue word. The last link is ``toxic``
-    itself, which also learns the abuse that no cue covers, such as that in other languages.
+    ``categories`` names further columns of ``labels``. Without any, the texts suggest them.
     """
-    sample = labelled_sample(docs, labels, ["toxic"], max_rows)
-    categories = {
-        name: F.expr(f"toxic = 1 AND exists({_WORDS_SQL}, word -> {in_list_sql('word', words)})")
-        for name, words in cues.items()
-    }
-    examples = sample.withColumns(categories)
-    return ClassifierChain.fit(examples, [*cues, "toxic"], max_rows, **settings)
+    columns, derived = [*categories, OVERALL], 0 if categories else DERIVED_CATEGORIES
+    sample = labelled_sample(docs, labels, columns, max_rows)
+    return ClassifierChain.fit(sample, columns, max_rows, derived, **settings)
 
 
 def out_of_fold(
-    features: Features, labels: np.ndarray, counts: np.ndarray, folds: np.ndarray, penalty: float
+    by_fold: Mapping[int, Features],
+    labels: np.ndarray,
+    counts: np.ndarray,
+    folds: np.ndarray,
+    penalty: float,
 ) -> np.ndarray:
-    """Each row's probability under weights that were fitted on the other folds."""
+    """Each row's probability under features and weights that were fitted on the other folds."""
     predicted = np.empty(len(labels))
-    for fold in np.unique(folds):
+    for fold, features in by_fold.items():
         model = fit_lasso(features, labels, counts * (folds != fold), penalty)
         predicted[folds == fold] = features.probabilities(model)[folds == fold]
     return predicted
 
 
+class _Sample:
+    """The bounded training sample, with each text reduced to its length and its telling words."""
+
+    def __init__(self, texts: DataFrame, n_categories: int, folds: int, max_rows: int):
+        tallies = _tallies_by_fold(texts, folds)
+        self.terms = tallies["term"].to_pylist()
+        self._tallies = [np.reshape(tallies[n].to_pylist(), (-1, folds)) for n in Tally._fields]
+        reading = F.col("reading")
+        reduced = texts.withColumn("reading", _reading("words", self.terms)).select(
+            F.sort_array(reading["telling"]), _length(reading), "labels", "fold"
+        )
+        cases = distinct_cases(reduced.toDF("words", "length", "labels", "fold"), max_rows)
+        self.labels = np.reshape(cases["labels"].to_pylist(), (-1, n_categories))
+        self.counts, self.folds = cases["count"].to_numpy(), cases["fold"].to_numpy()
+        self._lengths, self._is_flagged = cases["length"].to_numpy(), self.labels.any(axis=1)
+
+        # A mention is one term of one word of one row.
+        words = cases["words"].combine_chunks()
+        self._word_rows = pc.list_parent_indices(words).to_numpy()
+        self._mention_words = pc.list_parent_indices(words.flatten()).to_numpy()
+        self._mention_rows = self._word_rows[self._mention_words]
+        self._mention_terms = pc.index_in(words.flatten().flatten(), tallies["term"]).to_numpy()
+
+    def tally(self, left_out: int | None = None) -> Tally:
+        used = np.arange(self._tallies[0].shape[1]) != left_out
+        return Tally(*(by_fold[:, used].sum(axis=1) for by_fold in self._tallies))
+
+    def features(self, left_out: int | None = None) -> Features:
+        """The terms and signals of all rows, as they look without any label of one fold."""
+        tally, rows, terms = self.tally(left_out), self._mention_rows, self._mention_terms
+        known = Tally(tally.flagged[terms], tally.clean[terms])
+        from_others = known.without(self._is_flagged[rows]).evidence * (known.evidence > 0)
+        by_word = np.zeros(len(self._word_rows))
+        by_mention = np.where(self.folds[rows] == left_out, known.evidence, from_others)
+        np.maximum.at(by_word, self._mention_words, by_mention)
+        by_word = by_word[np.lexsort((-by_word, self._word_rows))]
+        places = np.arange(len(by_word)) - np.searchsorted(self._word_rows, self._word_rows)
+
+        features = self._scaled_terms(tally)
+        for place in range(_STRONGEST_WORDS):
+            signal = np.bincount(self._word_rows, by_word * (places == place), features.height)
+            features = features.with_column(signal)
+        return features.with_column(self._lengths)
+
+    def groups(self, count: int, least_texts: int) -> dict[str, np.ndarray]:
+        """Labels for up to ``count`` groups of flagged texts, each grown from a common term.
+
+        A group takes the terms of which it holds a good share, and then the texts that get most of
+        their evidence from those, until it stays as it is. The next begins among the texts left.
+        """
+        terms, free, found = self._scaled_terms(self.tally()), self._is_flagged.copy(), {}
+        totals = terms.column_sums(self.counts * free)
+        strengths = terms.row_sums(np.ones(terms.width))
+        while len(found) < count and (left := terms.column_sums(self.counts * free)).any():
+            seed, size = left.argmax(), 0
+            members = free & (terms.row_sums(np.arange(terms.width) == seed) > 0)
+            while size < (size := self.counts @ members):
+                own = terms.column_sums(self.counts * members) > _OWN_TERM_SHARE * totals
+                members |= free & (terms.row_sums(own) > strengths / 2)
+            if size < least_texts:
+                break
+            found[f"like {self.terms[seed]}"], free = members.astype(int), free & ~members
+        return found
+
+    def _scaled_terms(self, tally: Tally) -> Features:
+        """Scaling a term by its evidence makes the lasso prefer well-attested ones (Zou, 2006)."""
+        scales, width = tally.evidence**2, len(self.terms)
+        cells = (self._mention_rows * width + self._mention_terms)[scales[self._mention_terms] > 0]
+        rows, columns = np.divmod(np.unique(cells), max(width, 1))
+        return Features(rows, columns, scales[columns], len(self.counts), width)
+
+
 def _reading(words_sql: str, vocabulary: Collection[str]) -> Column:
     """A text's ``n_words``, and the terms in the vocabulary of each of its ``telling`` words."""
     listed = f"filter({_TERMS_SQL}, term -> {in_list_sql('term', vocabulary)})"
@@ -200,24 +266,12 @@ def _signals(reading: Column, evidence: dict[str, float]) -> Column:
     by_word = F.transform(reading["telling"], lambda terms: F.array_max(_values(terms, evidence)))
     padded = F.concat(by_word, F.array_repeat(F.lit(0.0), _STRONGEST_WORDS))
     strongest = F.slice(F.sort_array(padded, asc=False), 1, _STRONGEST_WORDS)
-    # Rounding lets the many texts without a telling word collapse into a few training cases.
-    length = F.round(F.log1p(reading["n_words"] / _SHORT_TEXT_WORDS), 1)
-    return F.array_append(strongest, length)
-
-
-def _training_cases(texts: DataFrame, tallies: dict[str, Tally]) -> DataFrame:
-    """Each text's numbered ``terms``, and its ``signals`` from the tallies of the other texts."""
-    reading, listed = F.col("reading"), constant(list(tallies), "array<string>")
+    return F.array_append(strongest, _length(reading))
 
-    def signals(is_flagged: bool) -> Column:
-        others = {term: tally.without(is_flagged).evidence for term, tally in tallies.items()}
-        return _signals(reading, others)
 
-    numbers = F.transform(_distinct_terms(reading), lambda term: F.array_position(listed, term) - 1)
-    unseen = F.when(F.array_max("labels") == 1, signals(True)).otherwise(signals(False))
-    return texts.withColumn("reading", _reading("words", tallies)).select(
-        F.sort_array(numbers).alias("terms"), unseen.alias("signals"), "labels", "fold"
-    )
+def _length(reading: Column) -> Column:
+    # Rounding lets the many texts without a telling word collapse into a few training cases.
+    return F.round(F.log1p(reading["n_words"] / _SHORT_TEXT_WORDS), 1)
 
 
 def _values(terms: Column, by_term: dict[str, float]) -> Column:
@@ -225,15 +279,22 @@ def _values(terms: Column, by_term: dict[str, float]) -> Column:
     return F.transform(terms, lambda term: F.zeroifnull(F.try_element_at(table, term)))
 
 
-def _telling_terms(texts: DataFrame, max_terms: int) -> dict[str, Tally]:
-    """The terms with the most evidence, of those that occur mostly in flagged texts."""
+def _tallies_by_fold(texts: DataFrame, folds: int) -> pa.Table:
+    """The counts in each fold of the terms that are telling in all folds, or in all but one."""
     term = F.expr(f"explode(array_distinct(flatten(transform(words, word -> {_TERMS_SQL}))))")
-    is_flagged, flagged, clean = F.col("is_flagged"), F.col("flagged"), F.col("clean")
-    telling = (
-        texts.select(term.alias("term"), (F.array_max("labels") == 1).alias("is_flagged"))
+    is_flagged, fold = F.col("is_flagged"), F.col("fold")
+    flagged, clean = (
+        [F.count_if(kind & (fold == number)) for number in range(folds)]
+        for kind in (is_flagged, ~is_flagged)
+    )
+    is_telling = [
+        sum(flagged) - own_flagged > F.greatest(sum(clean) - own_clean, F.lit(1))
+        for own_flagged, own_clean in zip([*flagged, 0], [*clean, 0])
+    ]
+    tallies = (
+        texts.select(term.alias("term"), fold, (F.array_max("labels") == 1).alias("is_flagged"))
         .groupBy("term")
-        .agg(F.count_if(is_flagged).alias("flagged"), F.count_if(~is_flagged).alias("clean"))
-        .where(flagged > F.greatest(clean, F.lit(1)))
-        .orderBy(F.desc(flagged / (flagged + clean + _PRIOR_CLEAN_TEXTS)), "term")
+        .agg(F.array(*flagged), F.array(*clean), F.greatest(*is_telling))
+        .toDF("term", *Tally._fields, "is_telling")
     )
-    return {row.term: Tally(row.flagged, row.clean) for row in telling.limit(max_terms).collect()}
+    return tallies.where("is_telling").toArrow().sort_by("term")

@@ -1,6 +1,7 @@
 import os
 import random
 import struct
+from itertools import accumulate
 
 import pytest
 from pyspark.errors import PythonException
@@ -80,7 +81,11 @@ def test_every_byte_has_its_own_character():
 def test_job(spark, medium_dir, medium_docs):
     def report(doc_id: int, text: str) -> tuple:
         ids = encoding().encode_ordinary(text)
-        return doc_id, len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)), sha256(text)
+        characters = [at for at, character in enumerate(text) for _ in character.encode()]
+        cuts = list(accumulate(map(len, encoding().decode_tokens_bytes(ids)), initial=0))
+        edges = [characters[at] for at in cuts[:-1]] + [characters[at - 1] + 1 for at in cuts[1:]]
+        of_ids, of_edges = (sha256(struct.pack(f"<{len(one)}I", *one)) for one in (ids, edges))
+        return doc_id, len(ids), of_ids, sha256(text), of_edges
 
     expected = [report(*doc) for doc in medium_docs]
     assert_same_rows(queries.token_round_trip(spark, medium_dir), expected)

@@ -1,13 +1,15 @@
+import struct
 import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from xxhash import xxh64_intdigest
 
 from starsift.llm import queries
 from starsift.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import with_clashing_columns
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, records, tuples
 
 SCHEMA = "doc_id bigint, source string"
 SOURCES = {"hot": 1203, "mid": 400, None: 81, "rare": 5, "": 1}
@@ -54,6 +56,23 @@ def test_files_hold_their_rows_in_slot_order(spark, tmp_path, many_tasks):
         assert slots == list(range(len(ROWS) // 2))
 
 
+def test_places_equal_those_of_a_plain_sort(spark, medium_dir):
+    def lot(doc_id: int) -> int:
+        """Spark's signed hash of the seed and the id, moved into the unsigned range."""
+        return xxh64_intdigest(struct.pack("<q", doc_id), xxh64_intdigest(bytes(4), 42)) ^ 2**63
+
+    rows = records(medium_dir, "documents")
+    docs = sorted((lot(row["doc_id"]), row["doc_id"], row["source"]) for row in rows)
+    sizes, seen, fractions = Counter(source for *_, source in docs), Counter(), {}
+    for _, doc_id, source in docs:
+        fractions[doc_id] = (seen[source] + 0.5) / sizes[source]
+        seen[source] += 1
+    order = sorted(fractions, key=fractions.get)
+    expected = [(doc_id, *divmod(place, len(docs) // 8)) for place, doc_id in enumerate(order)]
+    plan = queries.shard_plan(spark, medium_dir)
+    assert_same_rows(plan.select("doc_id", "shard", "slot"), expected)
+
+
 def test_job(spark, medium_dir, medium_docs):
     plan = queries.shard_plan(spark, medium_dir)
     assert_even_and_gapless(tuples(plan.select("shard", "slot")))
