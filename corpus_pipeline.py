@@ -6,11 +6,12 @@ given. Null texts count as empty, repeated rows are gone after the second stage,
 table passes through as an empty table.
 """
 
+import hashlib
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.llm.bpe import BytePairCodec
+from starsift.llm.bpe import BytePairCodec, default_rank_file
 from starsift.llm.decontamination import decontaminate
 from starsift.llm.exact_dedup import drop_exact_copies
 from starsift.llm.quality import RuleEnsemble
@@ -62,12 +63,13 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to ``documents``, and store each under its name in ``output_dir``.
 
     Run again with the same folder, it goes on after the last finished stage. If an input table
-    has changed since, the folder is refused.
+    or the rank file has changed since, the folder is refused.
     """
     folder = output_folder(spark, output_dir, "corpus_pipeline")
     if output_dir:
         inputs = {name: files_digest(spark, table_path(sf_dir, name)) for name in INPUT_TABLES}
-        claim(spark, folder, **inputs)
+        ranks = hashlib.sha256(default_rank_file().read_bytes()).hexdigest()
+        claim(spark, folder, ranks=ranks, **inputs)
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = store_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
