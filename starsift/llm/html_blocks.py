@@ -3,11 +3,13 @@
 import math
 import re
 import zlib
-from bisect import bisect
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 from html.parser import HTMLParser
-from itertools import accumulate
+from itertools import groupby
+from operator import or_
 from typing import NamedTuple
 
 # What a tag says about the part of the page that it opens.
@@ -34,6 +36,7 @@ ROLE_WORDS = {
     "comment": "comment comments discussion replies reply respond",
 }
 ROLE_BITS = {role: 1 << bit for bit, role in enumerate({**ROLE_TAGS, **ROLE_WORDS})}
+BOILERPLATE = sum(ROLE_BITS[role] for role in ROLE_WORDS)
 PATH_BITS = 128
 
 # The tags that begin a block, have no content, and have content that is never page text.
@@ -58,9 +61,12 @@ _ENDED_BY = {
 }
 _TAG_BITS = {tag: ROLE_BITS[role] for role, tags in ROLE_TAGS.items() for tag in tags.split()}
 _WORD_BITS = {word: ROLE_BITS[role] for role, words in ROLE_WORDS.items() for word in words.split()}
-# The roles that a frame around a whole page often has, and those that give such a frame away.
-_FRAME_ROLES = ROLE_BITS["form"] | ROLE_BITS["sidebar"]
-_LANDMARKS = ROLE_BITS["article"] | ROLE_BITS["footer"]
+# The endings with which such a word may be run together, as in "commentlist".
+_NAME_ENDING = re.compile("(?<=..)(?:area|bar|block|box|container|links|list|section|slot|wrap)$")
+# The roles for which an element inside a paragraph becomes a leaf of its own.
+_INLINE_ROLES = sum(ROLE_BITS[role] for role in ("advert", "comment", "menu", "notice"))
+# The tags that gather paragraphs into one part of a page.
+_BOX_TAGS = frozenset("article aside body div footer form main section".split())
 # Names such as "has-sidebar" or "tag-social" describe an element's surroundings or subject.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -68,23 +74,44 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, numbered in page order; ``last`` is the number of its last descendant."""
+    """An element that can hold a leaf, numbered in page order; ``last`` is its last descendant.
+
+    Its ``roles`` are the boilerplate roles that it claims itself. Its ``mark`` is the innermost
+    element with any, from itself upwards, and its ``box`` the part of the page in which it stands.
+    """
 
     tag: str
-    path: int
-    is_unseen: bool
-    container: "Element | None"
-    number: int
+    container: "Element | None" = None
+    number: int = 0
+    path: int = 0
+    roles: int = 0
+    first_block: int = 0
+    mark: "Element | None" = None
+    box: "Element | None" = None
     last: float = math.inf
+    n_blocks: int = 0
 
     def holds(self, other: "Element") -> bool:
         return self.number <= other.number <= self.last
 
+    @property
+    def outer_mark(self) -> "Element | None":
+        return self.container.mark
+
+    @property
+    def has_role_tag(self) -> bool:
+        return bool(_TAG_BITS.get(self.tag, 0) & BOILERPLATE)
+
 
 class Block(NamedTuple):
+    """A leaf. An inline element with a boilerplate name cuts its ``paragraph`` into several."""
+
     text: str
     element: Element
     link_share: float
+    n_links: int
+    paragraph: int
+    raw: str
 
 
 def leaf_blocks(html: str) -> list[Block]:
@@ -92,29 +119,14 @@ def leaf_blocks(html: str) -> list[Block]:
 
     Character references are decoded, and white space and line breaks become single spaces.
     """
-    blocks = _BlockReader().read(html)
-    framed = _framed_content(blocks)
-    return _BlockReader(framed.number).read(html) if framed else blocks
+    return _BlockReader().read(html)
 
 
-def _framed_content(blocks: list[Block]) -> Element | None:
-    """The element with a headline and most of the text, if a frame has lent it a false role.
-
-    Some sites put the whole page into one form, or name the box around it after its sidebar.
-    """
-    headlines = [block.element for block in blocks if block.element.tag == "h1"]
-    if not headlines or not headlines[-1].path & _FRAME_ROLES:
-        return None
-    paths = [block.element.path for block in blocks]
-    if any(path & ROLE_BITS["article"] and not path & _FRAME_ROLES for path in paths):
-        return None
-    totals = list(accumulate(len(block.text) for block in blocks))
-    content, middle = headlines[-1], blocks[bisect(totals, totals[-1] / 2)].element
-    while not content.holds(middle):
-        content = content.container
-    held = sum(len(block.text) for block in blocks if content.holds(block.element))
-    is_framed = any(path & content.path & _FRAME_ROLES and path & _LANDMARKS for path in paths)
-    return content if is_framed and 2 * held > totals[-1] else None
+def joined_text(blocks: Iterable[Block]) -> str:
+    """These leaves as paragraphs with blank lines between them."""
+    paragraphs = groupby(blocks, key=lambda block: block.paragraph)
+    texts = ("".join(block.raw for block in leaves) for _, leaves in paragraphs)
+    return "\n\n".join(" ".join(text.split()) for text in texts)
 
 
 def _hashed_bit(name: str) -> int:
@@ -123,12 +135,15 @@ def _hashed_bit(name: str) -> int:
 
 def _path_bits(tag: str, attributes: dict[str, str | None]) -> int:
     """An element's part of a path: a bit for each role, and hashed bits for its tag and names."""
-    bits = _TAG_BITS.get(tag, 0) | _hashed_bit(tag)
-    if attributes and tag not in ("html", "body", "main"):
-        names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
-        for word in map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))):
-            bits |= _WORD_BITS.get(word, 0) | _hashed_bit(f".{word}")
-    return bits
+    names = [attributes.get(key) for key in ("class", "id", "role")] + [tag * ("-" in tag)]
+    spelled = "" if tag in ("html", "body", "main") else " ".join(filter(None, names))
+    words = map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", spelled)))
+    return reduce(or_, map(_word_bits, words), _TAG_BITS.get(tag, 0) | _hashed_bit(tag))
+
+
+def _word_bits(word: str) -> int:
+    role = _WORD_BITS.get(word) or _WORD_BITS.get(_NAME_ENDING.sub("", word), 0)
+    return role | _hashed_bit(f".{word}")
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
@@ -136,71 +151,107 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
     return "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
 
 
+class _OpenTag(NamedTuple):
+    """A tag that is not closed yet, with the innermost ``element`` and ``block`` at that point."""
+
+    tag: str
+    is_unseen: bool
+    element: Element
+    block: "_OpenTag | None" = None
+
+
 class _BlockReader(HTMLParser):
-    """Reads one page. The element with the number ``framed`` inherits no role from a frame."""
+    """Reads one page."""
 
-    def __init__(self, framed: int | None = None) -> None:
+    def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self._framed = framed
-        self._block = Element("", 0, False, None, 0)
-        self._open, self._open_tags = [self._block], Counter()
-        self._pieces, self._link_chars, self._n_elements = [], 0, 0
+        root = Element("")
+        root.box = root
+        self._open, self._open_tags = [_OpenTag("", False, root)], Counter()
+        self._pieces: list[str] = []
+        self._link_chars = self._n_links = self._n_elements = self._paragraph = 0
 
     def read(self, html: str) -> list[Block]:
         self.feed(html.removeprefix("\ufeff"))
         self.close()
-        self._end_block()
+        self._end_paragraph()
+        while len(self._open) > 1:
+            self.handle_endtag(self._open[-1].tag)
         return self.blocks
 
+    @property
+    def _block(self) -> _OpenTag:
+        return self._open[-1].block or self._open[-1]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in _BLOCK_TAGS
         # A block tag inside an unseen inline element, such as a drawing, ends nothing around it.
         if is_block and self._open[-1].is_unseen == self._block.is_unseen:
-            self._end_block()
+            self._end_paragraph()
             while self._block.tag == "p" or self._block.tag in _ENDED_BY.get(tag, ()):
                 self.handle_endtag(self._block.tag)
         if tag == "br":
             self.handle_data(" ")
         if tag in _VOID_TAGS:
             return
-        attributes, path = dict(attrs), self._block.path
-        if tag == "main" or attributes.get("role") == "main":
-            path = _path_bits("main", {})
-        elif is_block:
-            path |= _path_bits(tag, attributes)
-        is_unseen = self._open[-1].is_unseen or tag in _UNSEEN_TAGS or _is_hidden(attributes)
-        self._n_elements += 1
-        if self._n_elements == self._framed:
-            path &= ~_FRAME_ROLES
-        self._open.append(Element(tag, path, is_unseen, self._block, self._n_elements))
+        attributes, (_, is_unseen, element, _) = dict(attrs), self._open[-1]
+        bits = _path_bits(tag, attributes)
+        is_named = bits & (BOILERPLATE if "-" in tag else _INLINE_ROLES)
+        # In source code, names such as "comment" only choose colours.
+        if is_block or is_named and not (self._open_tags["pre"] or self._open_tags["code"]):
+            self._end_leaf()
+            is_main = attributes.get("role") == "main"
+            element = self._child(element, "main" if is_main else tag, bits)
+        is_unseen = is_unseen or tag in _UNSEEN_TAGS or _is_hidden(attributes)
+        self._open.append(_OpenTag(tag, is_unseen, element, None if is_block else self._block))
         self._open_tags[tag] += 1
-        if is_block:
-            self._block = self._open[-1]
+        self._n_links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCK_TAGS and not self._block.is_unseen:
-            self._end_block()
+            self._end_paragraph()
         while self._open_tags[tag]:
-            element = self._open.pop()
-            self._open_tags[element.tag] -= 1
-            element.last, self._block = self._n_elements, element.container
-            if element.tag == tag:
+            name, _, element, _ = self._open[-1]
+            if element is not self._open[-2].element:
+                self._end_leaf()
+                element.last = self._n_elements
+                element.n_blocks = len(self.blocks) - element.first_block
+            self._open.pop()
+            self._open_tags[name] -= 1
+            if name == tag:
                 break
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].is_unseen:
             self._pieces.append(data)
             if self._open_tags["a"]:
-                self._link_chars += len(data)
+                self._link_chars += len(data.strip())
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read ``<![...>`` as a comment, where the base class may raise an error."""
         return self.parse_bogus_comment(i, report)
 
-    def _end_block(self) -> None:
-        if self._pieces:
-            raw = "".join(self._pieces)
-            if text := " ".join(raw.split()):
-                self.blocks.append(Block(text, self._block, self._link_chars / len(raw)))
-            self._pieces, self._link_chars = [], 0
+    def _child(self, parent: Element, tag: str, bits: int) -> Element:
+        self._n_elements += 1
+        element = Element(tag, parent, self._n_elements, first_block=len(self.blocks))
+        element.box = parent if parent.tag in _BOX_TAGS else parent.box
+        if tag == "main":
+            element.path = _path_bits("main", {})
+        else:
+            element.path, element.roles = parent.path | bits, bits & BOILERPLATE
+            element.mark = element if element.roles else parent.mark
+        return element
+
+    def _end_leaf(self) -> None:
+        """Close the running leaf, unless it is only white space, which the next one then keeps."""
+        raw = "".join(self._pieces)
+        if text := " ".join(raw.split()):
+            links = min(1.0, self._link_chars / len(text)), self._n_links
+            self.blocks.append(Block(text, self._open[-1].element, *links, self._paragraph, raw))
+            self._pieces, self._link_chars, self._n_links = [], 0, 0
+
+    def _end_paragraph(self) -> None:
+        self._end_leaf()
+        self._pieces, self._link_chars, self._n_links = [], 0, 0
+        self._paragraph += 1

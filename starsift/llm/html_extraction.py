@@ -2,9 +2,11 @@
 
 A page is a sequence of leaf blocks. Each is a vector of its tag path, its hashed words and its
 layout, and a bidirectional LSTM labels every block in the light of the whole page. The network
-is trained on a bounded sample of pages whose markup supplies the labels, so none are made by hand.
+is trained on a bounded sample of pages, so no label is made by hand: on those whose markup clearly
+shows their article, and on their texts set into varied frames (see ``html_frames``).
 """
 
+import random
 import zlib
 from collections import Counter
 from collections.abc import Sequence
@@ -14,28 +16,38 @@ from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.llm import lstm
-from starsift.llm.batches import list_array, map_texts, offsets_of, ranges, split_words
+from starsift.llm.batches import flat_bytes, map_texts, offsets_of, ranges, split_words
 from starsift.llm.fitting import lowest_draws
-from starsift.llm.html_blocks import PATH_BITS, ROLE_BITS, ROLE_WORDS, Block, leaf_blocks
+from starsift.llm.html_blocks import (
+    BOILERPLATE,
+    PATH_BITS,
+    ROLE_BITS,
+    Block,
+    joined_text,
+    leaf_blocks,
+)
+from starsift.llm.html_frames import framed_example
+from starsift.llm.html_layout import MEASURES, in_densest_box, layout_measures
 from starsift.models.adam import Adam
 from starsift.models.tensors import Tensors
 
 MAX_TRAINING_PAGES = 512
-MAX_TRAINING_BLOCKS = 200
+MAX_LABELLED_BLOCKS = 200_000
+FRAMED_PAGES = 1500
 
 _WORD_BUCKETS = 64
-_LAYOUT_MEASURES = 3
-_WIDTH = PATH_BITS + _WORD_BUCKETS + _LAYOUT_MEASURES
-_HASHED = slice(len(ROLE_BITS), PATH_BITS + _WORD_BUCKETS)
-_BOILERPLATE = sum(ROLE_BITS[role] for role in ROLE_WORDS)
-_NEVER_CONTENT = [list(ROLE_BITS).index(role) for role in ROLE_WORDS if role != "header"]
-_PAGES_PER_STEP = 16
-_LEARNING_RATE, _DECAY = 0.02, 1e-4
-_DROPOUT, _RECAST_SHARE = 0.5, 0.05
+_WIDTH = PATH_BITS + _WORD_BUCKETS + MEASURES
+# The boilerplate roles, the hashed names and the hashed words.
+_NAMES = slice(list(ROLE_BITS).index("header"), PATH_BITS + _WORD_BUCKETS)
+# Training vectors travel as bytes.
+_LEVELS = 255
+_SAMPLE_TASKS = 8
+_PAGES_PER_STEP, _LONG_PAGE = 32, 50
+_LEARNING_RATE, _DECAY, _DROPOUT = 0.04, 1e-3, 0.5
 
 
 @dataclass(frozen=True)
@@ -47,28 +59,38 @@ class BlockLabeller:
         cls,
         pages: DataFrame,
         max_pages: int = MAX_TRAINING_PAGES,
-        max_blocks: int = MAX_TRAINING_BLOCKS,
-        units: int = 16,
-        steps: int = 300,
+        max_blocks: int = MAX_LABELLED_BLOCKS,
+        units: int = 24,
+        steps: int = 400,
         seed: int = 0,
     ) -> "BlockLabeller":
-        """Train on at most ``max_pages`` pages, chosen by a hash of ``page_id``.
+        """Train on at most ``max_pages`` whole pages, chosen by a hash of ``page_id``.
 
-        Of a page with more than ``max_blocks`` blocks, training sees both ends. If no page has
-        any text, the weights stay untrained.
+        No further page is taken once ``max_blocks`` blocks are labelled. If no page has any text,
+        the weights stay untrained.
         """
-        inputs, labels, lengths = _training_sample(pages, max_pages, max_blocks, seed)
-        random, offsets = np.random.default_rng(seed), offsets_of(lengths)
-        optimiser = Adam(lstm.initial_weights(_WIDTH, units, random))
-        for _ in range(steps if len(lengths) else 0):
-            chosen = random.permutation(len(lengths))[:_PAGES_PER_STEP]
-            rows = ranges(offsets[chosen], lengths[chosen])
-            varied, targets = _varied(inputs[rows], labels[rows], random)
-            found = lstm.gradients(optimiser.weights, varied, lengths[chosen], targets)
-            for direction in lstm.DIRECTIONS:
-                name = f"{direction}_input"
-                found[name][_HASHED] += _DECAY * optimiser.weights[name][_HASHED]
-            optimiser.step(found, _LEARNING_RATE)
+        examples, lengths = _training_sample(pages, max_pages, max_blocks, seed)
+        return cls.trained(examples, lengths, units, steps, seed)
+
+    @classmethod
+    def trained(
+        cls, examples: np.ndarray, lengths: np.ndarray, units: int, steps: int, seed: int
+    ) -> "BlockLabeller":
+        """Train on rows of a block's vector and its label, in pages of the given lengths."""
+        rng, offsets = np.random.default_rng(seed), offsets_of(lengths)
+        optimiser = Adam(lstm.initial_weights(_WIDTH, units, rng))
+        # A step costs as much as its longest page, so long pages are drawn less often.
+        chances = 1 / np.maximum(lengths, _LONG_PAGE) ** 2
+        for step in range(steps if len(lengths) else 0):
+            chosen = rng.choice(len(lengths), _PAGES_PER_STEP, p=chances / chances.sum())
+            rows = examples[ranges(offsets[chosen], lengths[chosen])] / np.float32(_LEVELS)
+            # Hiding half the names and words keeps the network from leaning on a template.
+            kept = rng.random((len(chosen), rows[:, _NAMES].shape[1])) >= _DROPOUT
+            rows[:, _NAMES] *= np.repeat(kept / np.float32(1 - _DROPOUT), lengths[chosen], axis=0)
+            found = lstm.gradients(optimiser.weights, rows[:, :-1], lengths[chosen], rows[:, -1])
+            for name in (f"{reader}_input" for reader in ("direct", *lstm.DIRECTIONS)):
+                found[name][_NAMES] += _DECAY * optimiser.weights[name][_NAMES]
+            optimiser.step(found, _LEARNING_RATE * (1 - step / steps))
         return cls(optimiser.weights)
 
     def extract(self, pages: DataFrame) -> DataFrame:
@@ -83,7 +105,7 @@ class BlockLabeller:
         lengths = np.array([len(blocks) for blocks in pages])
         is_content = lstm.probabilities(self.weights, block_vectors(pages), lengths) >= 0.5
         texts = [
-            "\n\n".join(block.text for block in compress(blocks, labels))
+            joined_text(compress(blocks, labels))
             for blocks, labels in zip(pages, np.split(is_content, np.cumsum(lengths)))
         ]
         return [pa.array(texts, pa.string())]
@@ -104,83 +126,77 @@ def block_vectors(pages: Sequence[list[Block]]) -> np.ndarray:
 
     vectors = np.empty((len(blocks), _WIDTH), np.float32)
     vectors[:, :PATH_BITS] = path_bits.reshape(-1, PATH_BITS)
-    vectors[:, PATH_BITS:-_LAYOUT_MEASURES] = counts / np.maximum(n_words, 1)[:, None]
-    vectors[:, -3] = n_words / (n_words + 20)
-    vectors[:, -2] = [block.link_share for block in blocks]
-    vectors[:, -1] = list(chain.from_iterable(map(_in_densest_container, pages)))
+    vectors[:, PATH_BITS:-MEASURES] = counts / np.maximum(n_words, 1)[:, None]
+    measures = list(chain.from_iterable(map(layout_measures, pages)))
+    vectors[:, -MEASURES:] = np.array(measures, np.float32).reshape(-1, MEASURES)
     return vectors
 
 
 def markup_labels(blocks: list[Block]) -> list[bool]:
-    """Which blocks the markup presents as content.
+    """Which blocks the markup presents as content, if its names are taken at their word.
 
     Those are the blocks of the articles, else of the main part, else of the element with the most
-    prose, apart from any under a boilerplate role. Outside articles, rows of links are menus.
+    prose, apart from rows and lists of links and from any block under a boilerplate role.
     """
-    eligible = [not _is_boilerplate(block) for block in blocks]
+    links = Counter()
+    for block in blocks:
+        links[block.element.container] += block.n_links * (block.link_share > 0.5)
+
+    def is_eligible(block: Block) -> bool:
+        path, headline = block.element.path, ROLE_BITS["article"] | ROLE_BITS["heading"]
+        # An article's headline counts even where it stands in the article's own header.
+        if path & headline == headline:
+            return not path & BOILERPLATE & ~ROLE_BITS["header"]
+        is_menu = block.link_share > 0.5 and links[block.element.container] > 1
+        return not (path & BOILERPLATE or is_menu)
+
+    eligible = list(map(is_eligible, blocks))
     for role in ("article", "main"):
         inside = [ok and bool(b.element.path & ROLE_BITS[role]) for b, ok in zip(blocks, eligible)]
         if any(inside):
             return inside
-    return [ok and inside for ok, inside in zip(eligible, _in_densest_container(blocks))]
-
+    return [ok and inside for ok, inside in zip(eligible, in_densest_box(blocks))]
 
-def _is_boilerplate(block: Block) -> bool:
-    path = block.element.path
-    if not path & ROLE_BITS["article"]:
-        return bool(path & _BOILERPLATE) or block.link_share > 0.5
-    # An article's headline counts even where it stands in the article's own header.
-    excused = ROLE_BITS["header"] if path & ROLE_BITS["heading"] else 0
-    return bool(path & _BOILERPLATE & ~excused)
 
+def labelled_examples(html: str, n_frames: int) -> tuple[np.ndarray, list[int]]:
+    """Rows for ``BlockLabeller.trained``, from a page itself and from its texts in new frames.
 
-def _in_densest_container(blocks: list[Block]) -> list[bool]:
-    prose = Counter()
-    for block in blocks:
-        if not block.element.path & _BOILERPLATE:
-            container = block.element.container or block.element
-            prose[container] += len(block.text) * (1 - block.link_share)
-    densest = max(prose, key=prose.get, default=None)
-    return [densest is not None and densest.holds(block.element) for block in blocks]
-
-
-def _varied(
-    inputs: np.ndarray, labels: np.ndarray, random: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
-    """Change copies of examples so that the network does not lean on the sample's templates.
-
-    Half the hashed names and words are hidden, and a few blocks are recast in a boilerplate role,
-    which teaches even the roles that no sampled page has.
+    The page's own markup is believed only if what it presents as content is a fair part of it.
     """
-    inputs[:, _HASHED] *= (random.random(inputs[:, _HASHED].shape) >= _DROPOUT) / (1 - _DROPOUT)
-    recast = np.flatnonzero(random.random(len(inputs)) < _RECAST_SHARE)
-    inputs[recast, random.choice(_NEVER_CONTENT, len(recast))], labels[recast] = 1, 0
-    return inputs, labels
+    blocks, rng = leaf_blocks(html), random.Random(html)
+    texts, labels = [block.text for block in blocks], markup_labels(blocks)
+    article = list(compress(texts, labels))
+    is_clear = 4 * sum(map(len, article)) > sum(map(len, texts))
+    pages = [(blocks, labels)] * is_clear
+    for _ in range(n_frames if texts else 0):
+        pages.append(framed_example(article if is_clear else texts, rng))
+    pages = [page for page in pages if page[0]]
+    vectors = block_vectors([blocks for blocks, _ in pages])
+    rows = np.column_stack([vectors, [label for _, labels in pages for label in labels]])
+    return np.rint(_LEVELS * rows).astype(np.uint8), [len(blocks) for blocks, _ in pages]
 
 
 def _training_sample(
     pages: DataFrame, max_pages: int, max_blocks: int, seed: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The vectors and labels of the sampled pages' blocks, and the number of blocks per page."""
+) -> tuple[np.ndarray, np.ndarray]:
     drawn = pages.select(F.xxhash64(F.lit(seed), "page_id").alias("lot"), "html")
-    last_lot = lowest_draws(drawn, F.col("lot"), max_pages).agg(F.max("lot")).first()[0]
+    lots = lowest_draws(drawn, F.col("lot"), max_pages)
+    last_lot, n_pages = lots.agg(F.max("lot"), F.count("*")).first()
     examples = map_texts(
-        drawn.where(F.col("lot") <= F.lit(last_lot)),
-        partial(_examples, max_blocks),
-        "inputs array<float>, labels array<float>",
+        drawn.where(F.col("lot") <= F.lit(last_lot)).repartition(_SAMPLE_TASKS),
+        partial(_examples, -(-FRAMED_PAGES // max(n_pages, 1))),
+        "rows binary, lengths array<int>",
         column="html",
     )
-    with_text = examples.where(F.size("labels") > 0)
-    sample = with_text.orderBy("lot", "inputs").limit(max_pages).toArrow()
-    inputs, labels = (sample[name].combine_chunks() for name in ("inputs", "labels"))
-    lengths = labels.value_lengths().to_numpy()
-    return inputs.flatten().to_numpy().reshape(-1, _WIDTH), labels.flatten().to_numpy(), lengths
-
-
-def _examples(max_blocks: int, htmls: pa.Array) -> list[pa.Array]:
-    pages = [leaf_blocks(html) for html in htmls.to_pylist()]
-    for blocks in pages:
-        del blocks[max_blocks // 2 : -max_blocks // 2]
-    labels = np.array(list(chain.from_iterable(map(markup_labels, pages))), np.float32)
-    offsets = offsets_of([len(blocks) for blocks in pages])
-    return [list_array(block_vectors(pages).ravel(), offsets * _WIDTH), list_array(labels, offsets)]
+    order = ["lot", F.xxhash64("rows")]
+    earlier = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    labelled = F.zeroifnull(F.sum(F.length("rows")).over(earlier)) / (_WIDTH + 1)
+    bounded = examples.orderBy(*order).limit(max_pages).withColumn("labelled", labelled)
+    sample = bounded.where(F.col("labelled") < max_blocks).toArrow()
+    rows, lengths = (sample[name].combine_chunks() for name in ("rows", "lengths"))
+    return flat_bytes(rows)[0].reshape(-1, _WIDTH + 1), lengths.flatten().to_numpy().astype(int)
+
+
+def _examples(n_frames: int, htmls: pa.Array) -> list[pa.Array]:
+    rows, lengths = zip(*(labelled_examples(html, n_frames) for html in htmls.to_pylist()))
+    return [pa.array([own.tobytes() for own in rows]), pa.array(lengths, pa.list_(pa.int32()))]

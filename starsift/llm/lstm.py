@@ -1,7 +1,8 @@
 """A small bidirectional LSTM that gives every step of a sequence a yes-or-no label.
 
 Sequences are passed as the consecutive rows of one matrix, with their lengths, so nothing is
-padded and a long sequence costs only its own rows.
+padded and a long sequence costs only its own rows. A label is read from both directions' states and
+from the step's own inputs.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ DIRECTIONS = ("forward", "backward")
 
 
 def initial_weights(width: int, units: int, random: np.random.Generator) -> Tensors:
-    shapes = {"bias": (1,)}
+    shapes = {"bias": (1,), "direct_input": (width,)}
     for direction in DIRECTIONS:
         shapes[f"{direction}_input"] = (width, 4 * units)
         shapes[f"{direction}_recurrent"] = (units, 4 * units)
@@ -28,7 +29,7 @@ def initial_weights(width: int, units: int, random: np.random.Generator) -> Tens
 def probabilities(weights: Tensors, inputs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """For each row, the probability of a yes in the light of its whole sequence."""
     states = {direction: _sweep(weights, direction, inputs, lengths) for direction in DIRECTIONS}
-    return _read_out(weights, states)
+    return _read_out(weights, inputs, states)
 
 
 def gradients(
@@ -37,8 +38,8 @@ def gradients(
     """The gradient of the mean cross-entropy of the rows."""
     tapes = {direction: [] for direction in DIRECTIONS}
     states = {name: _sweep(weights, name, inputs, lengths, tape) for name, tape in tapes.items()}
-    errors = (_read_out(weights, states) - labels) / len(labels)
-    found = {"bias": errors.sum(keepdims=True)}
+    errors = (_read_out(weights, inputs, states) - labels) / len(labels)
+    found = {"bias": errors.sum(keepdims=True), "direct_input": errors @ inputs}
     for direction, tape in tapes.items():
         from_output = np.outer(errors, weights[f"{direction}_output"])
         at_gates, earlier = _sweep_back(tape, from_output, weights[f"{direction}_recurrent"])
@@ -49,9 +50,9 @@ def gradients(
     return found
 
 
-def _read_out(weights: Tensors, states: Tensors) -> np.ndarray:
+def _read_out(weights: Tensors, inputs: np.ndarray, states: Tensors) -> np.ndarray:
     margins = sum(states[direction] @ weights[f"{direction}_output"] for direction in DIRECTIONS)
-    return sigmoid(margins + weights["bias"])
+    return sigmoid(margins + inputs @ weights["direct_input"] + weights["bias"])
 
 
 def _steps(lengths: np.ndarray, direction: str) -> Iterator[np.ndarray]:
