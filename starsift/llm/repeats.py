@@ -10,10 +10,11 @@ Triggers lie so close that every string of ``min_bytes`` holds a whole one. Suff
 only to that depth, and can be that alike only if their phrases end in the same trigger, so the
 corpus order falls apart into small pieces that tasks build independently:
 
-1. Each phrase is hashed with its *context*: the bytes that the strings which start in it cover.
-2. Spark sorts these hashes, without any text. A context that occurs twice is repeated as a whole,
-   and one with a trigger of its own not at all. Copies of the others go on as one entry.
-3. Tasks sort the dictionary and the parse of those entries, and combine the two orders.
+1. Spark ranks the dictionary, writes the corpus as those ranks and sorts the suffixes of that parse
+   (see ``phrase_ranks``). Where two agree over a phrase's whole *context*, which is the bytes that
+   the strings starting in it cover, all those strings are repeated.
+2. Contexts that share a trigger but differ somewhere go on as *entries*, one for all copies.
+3. Tasks sort the suffixes of those entries' phrases and of their parse, and combine the two orders.
 
 A passage that very many texts share gives one trigger more contexts than a task can hold. So the
 entries are cut into ranges, first by what follows the trigger and then by what precedes it. Only
@@ -43,22 +44,17 @@ from starsift.llm.batches import (
     slices,
 )
 from starsift.llm.documents import row_key, text_or_empty
+from starsift.llm.phrase_ranks import KEY, PHRASES, STARTS, triage
 from starsift.llm.suffixes import suffix_ranks
-from starsift.session import configured
-from starsift.storage import scratch_table
 
 MIN_BYTES = 200
 MAX_CONTEXTS = 10_000
 
+_SAMPLED_ONE_IN = 127
 _HASHED_BYTES = 8
 _SCRAMBLER = np.uint64(0x9E3779B97F4A7C15)
-# Frees the disk of a finished sort at once, instead of at some later garbage collection.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_KEY = ["doc_id", "text_hash"]
-# The strings of a phrase start at the bytes ``first`` to ``last``, where its trigger starts.
-_STARTS = "doc_id bigint, text_hash bigint, first int, last int"
 # A row without a context is a run of starts whose strings are known to be repeated.
-_ENTRIES = f"{_STARTS}, trigger bigint, context binary, side binary"
+_ENTRIES = f"{STARTS}, trigger bigint, context binary, side binary"
 
 
 def remove_repeats(
@@ -69,27 +65,28 @@ def remove_repeats(
     Every row gets ``n_bytes``, the maximal ``removed`` ranges of its UTF-8 bytes, and the ``kept``
     bytes, which may begin or end inside a character. All occurrences go, also overlapping ones
     and those in a repeated row. Strings never cross texts, so null, empty and short texts lose
-    nothing. Whole contexts are told apart by two 64-bit hashes. A task sorts ``max_contexts`` of
-    them at a time, which bounds its memory and does not affect the result.
+    nothing. A task sorts ``max_contexts`` entries at a time, which bounds its memory and does not
+    affect the result.
     """
     parser = PrefixFreeParser(min_bytes)
     data = text_or_empty().cast("binary").alias("data")
     texts = docs.withColumn("doc_id", F.col("doc_id").cast("long")).select(
         row_key().alias("row_key"), data
     )
-    with configured(docs.sparkSession, _RELEASE_SHUFFLES):
-        phrases = scratch_table(_triage(texts, parser), "phrases")
+    long_texts = texts.where(F.length("data") >= min_bytes).select("row_key.*", "data")
+    sample = long_texts.where(F.pmod(F.xxhash64(*KEY), F.lit(_SAMPLED_ONE_IN)) == 0)
+    phrases = triage(*(rows.mapInArrow(parser.parse, PHRASES) for rows in (long_texts, sample)))
 
     # Both joins with the texts read this one exchange.
     texts = texts.repartition("row_key")
     entries = _with_bytes(phrases.where("trigger IS NOT NULL"), texts, parser)
     # An order without ties lets a repeated task cut the same ranges as the one that was lost.
-    order = ["trigger", "side", *_KEY, "first"]
+    order = ["trigger", "side", *KEY, "first"]
     for by_tail in (True, False):
         entries = entries.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
             partial(parser.sort_ranges, max_contexts, by_tail), _ENTRIES
         )
-    whole = phrases.where("is_repeated").select(*_KEY, "first", "last")
+    whole = phrases.where("is_repeated").select(*KEY, "first", "last")
     starts = whole.union(_settle_strings(entries, min_bytes))
 
     marked = texts.join(_by_document(starts, "first", "last"), "row_key", "left")
@@ -128,19 +125,26 @@ class PrefixFreeParser:
         return np.flatnonzero(at_an_end == smallest)
 
     def parse(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each phrase in which a string starts, with hashes of trigger and context."""
+        """The ``PHRASES`` of each text, each from after one trigger's start to the next one's.
+
+        The last phrase of a text has no trigger, and is routed by a hash of itself.
+        """
         for batch in slices(batches, "data"):
             data, offsets = flat_bytes(batch["data"])
-            lasts = self.triggers(data)
-            rows = owners(offsets, lasts)
-            firsts = np.maximum(np.append(0, lasts + 1)[:-1], offsets[rows])
-            fits = firsts + self.min_bytes <= offsets[rows + 1]
-            firsts, lasts, rows = firsts[fits], lasts[fits], rows[fits]
-            ends = np.minimum(lasts + self.min_bytes, offsets[rows + 1])
+            triggers = self.triggers(data)
+            inside = triggers + self.trigger_bytes <= offsets[owners(offsets, triggers) + 1]
+            cuts = np.sort(np.append(offsets, triggers[inside] + 1))
+            firsts, lasts, rows = cuts[:-1], cuts[1:] - 1, owners(offsets, cuts[:-1])
+            text_ends = offsets[rows + 1]
+            reach = np.searchsorted(cuts, np.minimum(lasts + self.min_bytes, text_ends))
+            depths = (reach - np.arange(len(rows))) * (firsts + self.min_bytes <= text_ends)
+            hashed = np.where(cuts[1:] == text_ends, firsts, lasts)
+            hashes = _hashes(data, hashed, np.minimum(lasts + self.trigger_bytes, text_ends))
             yield (
                 _starts(batch, rows, firsts - offsets[rows], lasts - offsets[rows])
-                .append_column("trigger", _hashes(data, lasts, lasts + self.trigger_bytes))
-                .append_column("context", _hashes(data, firsts, ends))
+                .append_column("trigger", hashes)
+                .append_column("depth", pa.array(depths, pa.int32()))
+                .append_column("bytes", binary_array(data, cuts))
             )
 
     def ranked_phrases(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -299,41 +303,6 @@ def _shared_with_next(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.argmin((table[:-1] == table[1:]) & filled[:-1] & filled[1:], axis=1)
 
 
-def _triage(texts: DataFrame, parser: PrefixFreeParser) -> DataFrame:
-    """The phrases whose context ``is_repeated``, and with their ``trigger`` those to be sorted.
-
-    Ranges divide a frequent trigger or context among tasks, down to single documents.
-    """
-    order = ["trigger", "context", *_KEY]
-    parse = texts.select("row_key.*", "data").mapInArrow(
-        parser.parse, f"{_STARTS}, trigger bigint, context bigint"
-    )
-    return (
-        parse.repartitionByRange(*order)
-        .sortWithinPartitions("trigger", "context")
-        .mapInArrow(_compare_neighbours, f"{_STARTS}, trigger bigint, is_repeated boolean")
-    )
-
-
-def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        triggers = batch["trigger"].to_numpy()
-        contexts, copies = runs(triggers, batch["context"].to_numpy())
-        groups, n_contexts = runs(triggers[contexts])
-        needs_sorting = (n_contexts > 1) & (np.minimum.reduceat(copies, groups) == 1)
-        # The first and the last trigger may go on in another batch or task.
-        needs_sorting[[0, -1]] = True
-        is_entry = np.zeros(len(batch), bool)
-        is_entry[contexts] = np.repeat(needs_sorting, n_contexts)
-        is_repeated = np.repeat(copies > 1, copies)
-        yield (
-            batch.drop_columns(["trigger", "context"])
-            .append_column("trigger", pa.array(triggers, mask=~is_entry))
-            .append_column("is_repeated", pa.array(is_repeated))
-            .filter(is_entry | is_repeated)
-        )
-
-
 def _with_bytes(phrases: DataFrame, texts: DataFrame, parser: PrefixFreeParser) -> DataFrame:
     """Each phrase as an entry with its ``context``, whose ``side`` is what follows the trigger."""
     wanted = texts.join(_by_document(phrases, "first", "last", "trigger"), "row_key")
@@ -344,11 +313,11 @@ def _with_bytes(phrases: DataFrame, texts: DataFrame, parser: PrefixFreeParser)
     context = bytes_from(F.col("first")).alias("context")
     tail = bytes_from(F.col("last") + parser.trigger_bytes).alias("side")
     each = wanted.select("row_key.*", "data", F.inline("phrases"))
-    return each.select(*_KEY, "first", "last", "trigger", context, tail)
+    return each.select(*KEY, "first", "last", "trigger", context, tail)
 
 
 def _by_document(phrases: DataFrame, *fields: str) -> DataFrame:
-    keyed = phrases.select(F.struct(*_KEY).alias("row_key"), *fields).repartition("row_key")
+    keyed = phrases.select(F.struct(*KEY).alias("row_key"), *fields).repartition("row_key")
     in_order = F.sort_array(F.collect_list(F.struct(*fields)))
     return keyed.distinct().groupBy("row_key").agg(in_order.alias("phrases"))
 
@@ -357,18 +326,19 @@ def _settle_strings(entries: DataFrame, min_bytes: int) -> DataFrame:
     """The known runs, and as runs of one the starts of strings that occur in several entries."""
     is_run, start = F.col("context").isNull(), F.col("first") + F.zeroifnull("step")
     steps = F.explode_outer(F.sequence(F.lit(0), F.length("context") - min_bytes)).alias("step")
-    string = F.xxhash64(F.substring("context", F.col("step") + 1, min_bytes))
+    string = F.substring("context", F.col("step") + 1, min_bytes)
+    lot = F.xxhash64(*KEY, "first").cast("string").cast("binary")
     strings = entries.select("*", steps).select(
-        *_KEY,
+        *KEY,
         start.alias("first"),
         F.when(is_run, F.col("last")).otherwise(start).alias("last"),
         is_run.alias("is_run"),
         "trigger",
-        F.when(is_run, F.xxhash64(*_KEY, "first")).otherwise(string).alias("string"),
+        F.when(is_run, lot).otherwise(string).alias("string"),
     )
     copies = F.count("*").over(Window.partitionBy("trigger", "string"))
     repeated = strings.withColumn("copies", copies).where("is_run OR copies > 1")
-    return repeated.select(*_KEY, "first", "last")
+    return repeated.select(*KEY, "first", "last")
 
 
 def _entries(
@@ -390,7 +360,7 @@ def _entries(
 def _starts(
     batch: pa.RecordBatch, rows: np.ndarray, firsts: np.ndarray, lasts: np.ndarray
 ) -> pa.RecordBatch:
-    keys = batch.select(_KEY).take(rows)
+    keys = batch.select(KEY).take(rows)
     return keys.append_column("first", pa.array(firsts, pa.int32())).append_column(
         "last", pa.array(lasts, pa.int32())
     )

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starsift.llm import queries
+from starsift.llm import queries, repeats
 from starsift.llm.repeats import PrefixFreeParser, remove_repeats
 from tests.llm.brute_force import sha256, without_repeats
 from tests.llm.corpora import DOCS, prose, with_clashing_columns
@@ -79,6 +79,19 @@ def test_a_passage_in_more_contexts_than_a_task_may_hold(spark, many_tasks):
     assert_same_rows(remove_repeats(frame(spark, docs, DOCS), max_contexts=50), expected)
 
 
+def test_the_phrases_of_crowded_triggers_are_divided_and_none_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_SAMPLED_ONE_IN", 1)
+    passage = prose(0, 70)
+    docs = [(no, prose(no, no % 3) + passage[: 150 + no] + prose(-no, no % 2)) for no in range(400)]
+    assert_same_rows(remove_repeats(frame(spark, docs, DOCS)), without_repeats(docs))
+
+
+def test_no_byte_is_removed_because_hashes_agree(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "xxh3_64_intdigest", len)
+    docs = patchwork(5, 60, 200)
+    assert_same_rows(remove_repeats(frame(spark, docs, DOCS)), without_repeats(docs))
+
+
 def test_awkward_rows(spark):
     long, twice = prose(3, 60_000), prose(4, 80)
     texts = [None, "", "a" * 200, "b" * 201, "c" * 100_000, long + twice + "|" + twice, long[-500:]]
