@@ -240,7 +240,7 @@ class _ShardSearch:
         by_key = np.argsort(keys)
         places, keys = places[firsts][by_key], keys[by_key]
 
-        # Within a range, the texts where only the test's own previous word comes before are skipped.
+        # Skip the texts in which every occurrence follows the test's own previous word.
         start, own = level.low << 32, (level.low << 32) + words[level.tests - 1]
         cuts = np.searchsorted(keys, [start, np.maximum(own, start), own + 1, start + (1 << 32)])
         begins, counts = cuts[::2].ravel(), (cuts[1::2] - cuts[::2]).ravel()
