@@ -17,7 +17,7 @@ from starsift.operators.vocabulary import (
 )
 from starsift.plans import inputs
 from starsift.sources.tables import read_table
-from starsift.storage import BatchTable, checkpoint, output_folder, store
+from starsift.storage import BatchTable, checkpoint, output_folder
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
