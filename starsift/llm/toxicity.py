@@ -9,14 +9,16 @@ link learns how far either can be trusted on new text. The fitted chain is a col
 Only the text enters a score. Null and empty texts score as short texts without a telling word.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+import zlib
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.expressions import constant, in_list_sql, let
@@ -44,6 +46,7 @@ _TEXT_SIGNALS = _STRONGEST_WORDS + 1
 _SHORT_TEXT_WORDS = 100
 _LEAST_PER_FOLD = 2
 _OWN_TERM_SHARE = 0.25
+_TERMS_PER_BUCKET = 8
 
 
 class Tally(NamedTuple):
@@ -120,14 +123,16 @@ class ClassifierChain:
         targets |= dict(zip(categories, sample.labels.T))
 
         evidence = dict(zip(sample.terms, sample.tally().evidence.tolist()))
-        scales, links = {term: strength**2 for term, strength in evidence.items()}, {}
-        features, by_fold = sample.features(), {no: sample.features(no) for no in range(folds)}
-        for category, target in targets.items():
-            links[category] = Link.of(fit_lasso(features, target, sample.counts, penalty), scales)
-            if len(links) < len(targets):
-                unseen = out_of_fold(by_fold, target, sample.counts, sample.folds, penalty)
-                features = features.with_column(unseen)
-                by_fold = {no: own.with_column(unseen) for no, own in by_fold.items()}
+        scales, fits = {term: strength**2 for term, strength in evidence.items()}, {}
+        features, *by_fold = map(sample.features, [None, *range(folds)])
+        spark, counts = examples.sparkSession, sample.counts
+        with ThreadPoolExecutor(1) as pool:
+            for category, target in targets.items():
+                fits[category] = pool.submit(fit_lasso, features, target, counts, penalty)
+                if len(fits) < len(targets):
+                    unseen = out_of_fold(spark, by_fold, target, counts, sample.folds, penalty)
+                    features, *by_fold = (one.with_column(unseen) for one in (features, *by_fold))
+        links = {category: Link.of(fit.result(), scales) for category, fit in fits.items()}
         return cls({term: strength for term, strength in evidence.items() if strength}, links)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -164,18 +169,23 @@ def fit_from_labels(
 
 
 def out_of_fold(
-    by_fold: Mapping[int, Features],
+    spark: SparkSession,
+    by_fold: Sequence[Features],
     labels: np.ndarray,
     counts: np.ndarray,
     folds: np.ndarray,
     penalty: float,
 ) -> np.ndarray:
-    """Each row's probability under features and weights that were fitted on the other folds."""
-    predicted = np.empty(len(labels))
-    for fold, features in by_fold.items():
-        model = fit_lasso(features, labels, counts * (folds != fold), penalty)
-        predicted[folds == fold] = features.probabilities(model)[folds == fold]
-    return predicted
+    """Each row's probability under features and weights that a task fitted on the other folds."""
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for fold in (number for batch in batches for number in batch["id"].to_pylist()):
+            model = fit_lasso(by_fold[fold], labels, counts * (folds != fold), penalty)
+            rows = np.flatnonzero(folds == fold)
+            yield pa.record_batch({"row": rows, "p": by_fold[fold].probabilities(model)[rows]})
+
+    tasks = spark.range(len(by_fold), numPartitions=len(by_fold))
+    return tasks.mapInArrow(predict, "row long, p double").toArrow().sort_by("row")["p"].to_numpy()
 
 
 class _Sample:
@@ -275,8 +285,17 @@ def _length(reading: Column) -> Column:
 
 
 def _values(terms: Column, by_term: dict[str, float]) -> Column:
-    table = constant(by_term, "map<string, double>")
-    return F.transform(terms, lambda term: F.zeroifnull(F.try_element_at(table, term)))
+    """Spark searches a map entry by entry, so the terms are hashed into many small ones."""
+    buckets = [{} for _ in range(len(by_term) // _TERMS_PER_BUCKET + 1)]
+    for term, value in by_term.items():
+        buckets[zlib.crc32(term.encode()) % len(buckets)][term] = value
+    table = constant(buckets, "array<map<string, double>>")
+
+    def look_up(term: Column) -> Column:
+        bucket = F.get(table, (F.crc32(term) % len(buckets)).cast("int"))
+        return F.zeroifnull(F.try_element_at(bucket, term))
+
+    return F.transform(terms, look_up)
 
 
 def _tallies_by_fold(texts: DataFrame, folds: int) -> pa.Table:
