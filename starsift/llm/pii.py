@@ -13,7 +13,7 @@ same slot, anywhere in the corpus, speaks against it, which rules out patterns s
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import count, islice
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,6 +48,7 @@ _CONTEXT_TOKEN = r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+"
 _SECRET_PATTERN = rf"^(?:{_SECRET_NAMES}) {_ASSIGNMENT} ?[\"']? <>$"
 # The tokens before and after the slot that make up each kind of pattern.
 _PATTERN_WIDTHS = ((1, 0), (2, 0), (3, 0), (0, 2), (1, 1))
+_SAMPLED_ONE_IN = 32
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
@@ -71,18 +72,28 @@ class Bootstrap:
         Every join is between two stored tables, so that Spark can split a hot pattern or value.
         """
         trusted = checkpoint(seeds.select("value", F.lit(1.0).alias("trust")).distinct())
-        slots = checkpoint(self.slot_sizes(edges, docs)) if self.iterations != 0 else None
-        for _ in islice(count(), self.iterations):
-            patterns = checkpoint(self.accepted_patterns(edges, trusted, slots))
-            evidence = edges.join(patterns, "pattern").where(~_is_refuted(F.col("value")))
-            trust = (1 - F.product(1 - F.col("confidence"))).alias("trust")
-            scored = evidence.groupBy("value").agg(trust)
-            reached = checkpoint(scored.join(trusted, "value", "left_anti"))
+        if self.iterations == 0:
+            return trusted
+        # More text only adds ordinary words, so what fails on a sample fails on the whole corpus.
+        for part in (docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLED_ONE_IN)) == 0), docs):
+            slots = checkpoint(self.slot_sizes(edges, part))
+            reached = self._newly_trusted(edges, trusted, slots)
             if reached.isEmpty():
-                break
+                return trusted
+        for done in count(1):
             trusted = checkpoint(trusted.union(reached))
+            if done == self.iterations:
+                break
+            if (reached := self._newly_trusted(edges, trusted, slots)).isEmpty():
+                break
         return trusted
 
+    def _newly_trusted(self, edges: DataFrame, trusted: DataFrame, slots: DataFrame) -> DataFrame:
+        patterns = checkpoint(self.accepted_patterns(edges, trusted, slots))
+        evidence = edges.join(patterns, "pattern").where(~_is_refuted(F.col("value")))
+        trust = (1 - F.product(1 - F.col("confidence"))).alias("trust")
+        return checkpoint(evidence.groupBy("value").agg(trust).join(trusted, "value", "left_anti"))
+
     def slot_sizes(self, edges: DataFrame, docs: DataFrame) -> DataFrame:
         """The ``fillers`` of each pattern that has enough values ever to be accepted."""
         values = edges.groupBy("pattern").count()
