@@ -10,6 +10,7 @@ from starsift.models.options import TrainingOptions
 from starsift.plans import (
     end_to_end,
     lists,
+    networks,
     profiles,
     refitting,
     rows,
@@ -35,6 +36,7 @@ JOB_MODULES = (
     sequences,
     vectors,
     training,
+    networks,
     refitting,
     trials,
     scoring,
@@ -61,4 +63,4 @@ def settings_of(job: Callable[..., DataFrame]) -> dict[str, object]:
     """A job's named settings with their defaults; ``**options`` stands for the training options."""
     parameters = list(inspect.signature(job).parameters.values())[2:]
     named = {one.name: one.default for one in parameters if one.kind is not one.VAR_KEYWORD}
-    return named if len(named) == len(parameters) else named | asdict(TrainingOptions())
+    return named if len(named) == len(parameters) else named | asdict(TrainingOptions()) | named

@@ -68,6 +68,11 @@ class Moments(NamedTuple):
         return np.where(variance > _LEAST_VARIANCE, variance, np.inf) ** -0.5
 
 
+def best_epoch(history: Sequence[EpochResult]) -> EpochResult:
+    """The first epoch with the least validation loss."""
+    return min(history, key=lambda result: (math.isnan(result.val_loss), result.val_loss))
+
+
 def history_table(spark: SparkSession, history: Sequence[EpochResult]) -> DataFrame:
     schema = ", ".join(["epoch int", *(f"{name} double" for name in EpochResult._fields[1:])])
     return small_table(spark, [result._asdict() for result in history], schema)

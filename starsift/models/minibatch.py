@@ -21,28 +21,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.models.adam import Adam
-from starsift.models.epochs import EPOCHS, EpochResult, unpack
-from starsift.models.progress import Progress, Snapshot
-from starsift.models.rating_model import RatingModel
-from starsift.models.scheduled import PlateauSchedule
+from starsift.models.epoch_training import EpochTraining
+from starsift.models.epochs import unpack
 from starsift.models.tensors import Tensors, shared_with_tasks, sum_over_partitions
-from starsift.models.trainable import (
-    TOTALS,
-    Loss,
-    Trainable,
-    descend,
-    mean_loss_and_accuracy,
-    zero_sums,
-)
-from starsift.operators.holdout import SEED, TRAIN, VALID
+from starsift.models.trainable import TOTALS, Loss, descend, mean_loss_and_accuracy, zero_sums
+from starsift.operators.holdout import TRAIN
 from starsift.operators.ordering import number_rows
 from starsift.storage import store, temporary_folder
 
-BATCH_ROWS = 32
 LEG_ROWS = 20_000
 
 _LEGS_PER_CORE = 4
@@ -93,46 +83,10 @@ class _Baton:
 
 
 @dataclass(frozen=True)
-class BatchTraining:
-    """``examples`` is a stored table of ``review_id`` and the columns described in ``epochs``.
-
-    A restart goes on after the last epoch in ``progress``. ``leg_rows`` does not affect the result.
-    """
-
-    trainable: Trainable
-    examples: DataFrame
-    progress: Progress
-    schedule: PlateauSchedule
-    batch_rows: int = BATCH_ROWS
-    epochs: int = EPOCHS
-    seed: int = SEED
-    leg_rows: int = LEG_ROWS
+class BatchTraining(EpochTraining):
+    """One model makes every step. ``leg_rows`` does not affect the result."""
 
-    def __post_init__(self) -> None:
-        if min(self.batch_rows, self.epochs) < 1:
-            raise ValueError("training needs at least one epoch, and a batch at least one row")
-
-    def run(self) -> tuple[RatingModel, list[EpochResult]]:
-        """The trained model, and each epoch's result. Its training figures are its batches'."""
-        n_rows = self._rows(TRAIN).count()
-        if not n_rows:
-            raise ValueError("there are no validly rated reviews to train on")
-        adam, history = self.trainable.optimiser(), []
-        if stored := self.progress.latest(self.epochs):
-            adam = Adam(**stored.groups, steps=stored.notes["steps"])
-            history = list(map(EpochResult._make, stored.notes["history"]))
-        held_out = self._rows(VALID).withColumn("class_weight", F.lit(1.0))
-        for epoch in range(len(history), self.epochs):
-            rate = self.schedule.next_rate(history)
-            baton = _Baton(adam, zero_sums(adam.weights), np.zeros(3))
-            with self.progress.saving(epoch + 1) as draft:
-                self._store_losses(self._epoch(baton, epoch, rate, n_rows), epoch, draft)
-                validation = self.trainable.measure(held_out, adam.weights, with_gradients=False)
-                totals = np.stack([baton.totals, validation[TOTALS]])
-                history.append(EpochResult.from_totals(epoch, rate, totals))
-                notes = {"steps": adam.steps, "history": history}
-                Snapshot(adam.state, notes).write(self.trainable.spark, draft)
-        return self.trainable.trained(adam.weights), history
+    leg_rows: int = LEG_ROWS
 
     def batch_log(self) -> DataFrame:
         """The ``review_ids`` and ``loss`` of each ``epoch`` and ``batch_no`` of a finished run."""
@@ -144,11 +98,12 @@ class BatchTraining:
         losses = self.progress.table("losses", _LOSSES, self.epochs)
         return placed.groupBy(epoch, batch_no).agg(members).join(losses, ["epoch", "batch_no"])
 
-    def _rows(self, split: str) -> DataFrame:
-        return self.examples.where(F.col("split") == split)
-
-    def _draw(self, epoch: Column) -> Column:
-        return F.xxhash64(F.lit("order"), F.lit(self.seed), epoch, "review_id")
+    def _train_epoch(
+        self, adam: Adam, epoch: int, rate: float, n_rows: int, folder: str
+    ) -> np.ndarray:
+        baton = _Baton(adam, zero_sums(adam.weights), np.zeros(3))
+        self._store_losses(self._epoch(baton, epoch, rate, n_rows), epoch, folder)
+        return baton.totals
 
     def _epoch(self, baton: _Baton, epoch: int, rate: float, n_rows: int) -> Iterator[np.ndarray]:
         """Train on every row once, and yield the batches' losses leg by leg."""

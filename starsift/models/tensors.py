@@ -68,13 +68,17 @@ def shared_with_tasks(spark: SparkSession, value: object) -> Iterator[Broadcast]
 
 
 def sum_over_partitions(
-    df: DataFrame, summarize: Callable[[Iterator[pa.RecordBatch]], Tensors], like: Tensors
+    df: DataFrame,
+    summarize: Callable[[Iterator[pa.RecordBatch]], Tensors],
+    like: Tensors,
+    n_partitions: int | None = None,
 ) -> Tensors:
     """Add up ``summarize(batches)`` over the partitions of a stored or checkpointed table.
 
     ``like`` gives the names, shapes and types of the result. Summaries are cut into pieces and
     added by a tree of shuffles, 64 pieces to a group, until what is left is small or single.
     So neither a task nor the caller ever receives one summary per partition of a large table.
+    For a table that has yet to be shuffled, give ``n_partitions``, or it is shuffled twice.
     """
     types = {name: tensor.dtype for name, tensor in like.items()}
 
@@ -91,7 +95,8 @@ def sum_over_partitions(
         total = sum(np.frombuffer(part.as_buffer(), types[name]) for part in parts)
         return pa.Table.from_batches([_piece(name, start, source, total)])
 
-    pieces, n_sources = df.mapInArrow(emit, _PIECE_SCHEMA), df.rdd.getNumPartitions()
+    pieces = df.mapInArrow(emit, _PIECE_SCHEMA)
+    n_sources = n_partitions or df.rdd.getNumPartitions()
     summary_bytes = sum(tensor.nbytes for tensor in like.values())
     while n_sources > 1 and n_sources * summary_bytes > _MAX_COLLECTED_BYTES:
         grouped = pieces.withColumn("parent", F.floor(F.col("source") / _FAN_IN))

@@ -129,14 +129,19 @@ def next_rate(rate: float, val_losses: list[float]) -> float:
     return rate * 0.75 if stalled else rate
 
 
-def recurrent_probs(vectors: np.ndarray, weights: dict) -> np.ndarray:
-    """The network's output for vectors laid out as (review, position, value)."""
+def recurrent_probs(vectors: np.ndarray, weights: dict, masks: dict | None = None) -> np.ndarray:
+    """The network's output for vectors laid out as (review, position, value).
+
+    ``masks`` gives each layer and direction factors for its inputs and for its fed-back outputs.
+    """
 
     def lstm(name: str, steps: list[np.ndarray]) -> list[np.ndarray]:
         kernel, recurrent, bias = (weights[f"{name}_{p}"] for p in ("kernel", "recurrent", "bias"))
         cell, outputs = 0, [np.zeros((len(vectors), len(recurrent)))]
+        seen, fed_back = masks[name] if masks else (1, 1)
         for step in steps:
-            i, f, c, o = np.split(step @ kernel + outputs[-1] @ recurrent + bias, 4, axis=1)
+            gates = (step * seen) @ kernel + (outputs[-1] * fed_back) @ recurrent + bias
+            i, f, c, o = np.split(gates, 4, axis=1)
             i, f, o = (np.clip(0.2 * gate + 0.5, 0, 1) for gate in (i, f, o))
             cell = f * cell + i * np.tanh(c)
             outputs.append(o * np.tanh(cell))

@@ -5,7 +5,12 @@ import numpy as np
 import pytest
 
 from starsift.plans import inputs
-from starsift.plans.end_to_end import rate_workbook_reviews, workbooks_to_corpus, workbooks_to_model
+from starsift.plans.end_to_end import (
+    rate_workbook_reviews,
+    workbooks_to_corpus,
+    workbooks_to_model,
+    workbooks_to_network,
+)
 from starsift.plans.text import apply_list_edits
 from tests import files, odd_tables, plain
 from tests.support import assert_same_rows, records, tuples
@@ -61,6 +66,23 @@ def test_a_restart_skips_finished_stages(spark, odd_dir, tmp_path, monkeypatch):
         assert_same_rows(spark.read.parquet(str(tmp_path / name)).select(columns), expected)
 
 
+def test_workbooks_to_network_reports_on_the_network_that_it_saves(spark, odd_dir, tmp_path):
+    settings = {"network": {"units": 3, "epochs": 2}, "width": 4, "length": 9}
+    matrix = confusion(workbooks_to_network(spark, odd_dir, str(tmp_path), **settings), odd_dir)
+    assert spark.read.parquet(str(tmp_path / "history")).count() == 2
+
+    examples = spark.read.parquet(str(tmp_path / "examples")).where("split = 'valid'")
+    held_out = set(tuples(examples.select("workbook_id", "row_no")))
+    (embeddings, weights), expected = plain.saved_model(str(tmp_path / "model")), np.zeros((5, 5))
+    for row in plain.workbook_corpus(odd_dir):
+        if (row["workbook_id"], row["row_no"]) in held_out:
+            vectors = np.array([plain.sequence(row["tokens"][:8], embeddings, 9)])
+            expected[int(row["rating"]) - 1, plain.recurrent_probs(vectors, weights).argmax()] += 1
+    assert (matrix == expected).all()
+    with pytest.raises(ValueError, match="other .*units"):
+        workbooks_to_model(spark, odd_dir, str(tmp_path), width=4, length=9)
+
+
 def test_the_model_beats_the_commonest_rating(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     matrix = confusion(workbooks_to_model(spark, data_dir), data_dir)

@@ -5,7 +5,7 @@ import pytest
 
 from starsift.models import tensors, tuning
 from starsift.models.adam import Adam
-from starsift.models.backpropagation import TrainableNetwork
+from starsift.models.backpropagation import Dropout, TrainableNetwork
 from starsift.models.epochs import EpochResult, row_losses
 from starsift.models.linear import (
     EMBEDDING,
@@ -65,6 +65,35 @@ def test_gradients_of_the_recurrent_network(spread):
     )
 
 
+def test_gradients_under_dropout():
+    weights = random_weights({**recurrent_shapes(3, 2), EMBEDDING: (7, 3)})
+    weights = {name: 0.5 * tensor for name, tensor in weights.items()}
+    network = TrainableNetwork(6, Dropout(0.4, np.random.default_rng(1)))
+    scores, gradients = network.gradients(weights, ROWS, CLASSES, ROW_WEIGHTS)
+
+    same_draws, masks = Dropout(0.4, np.random.default_rng(1)), {}
+    for layer, n_inputs in (("lstm1", 3), ("lstm2", 4)):
+        pairs = zip(*(same_draws.mask((2, size, len(ROWS))).mT for size in (n_inputs, 2)))
+        masks |= dict(zip((f"{layer}_forward", f"{layer}_backward"), pairs))
+
+    def probs(tensors: dict, factors: dict | None = masks) -> np.ndarray:
+        vectors = tensors[EMBEDDING][np.pad(ROWS, ((0, 0), (0, 1)))]
+        return plain.recurrent_probs(vectors, tensors, factors)
+
+    np.testing.assert_allclose(plain.softmax(scores), probs(weights), rtol=1e-12)
+    np.testing.assert_allclose(plain.softmax(network.scores(weights, ROWS)), probs(weights, None))
+    assert not np.allclose(probs(weights), probs(weights, None))
+    assert_gradients_match_differences(
+        gradients, weights, lambda w: -ROW_WEIGHTS @ np.log(probs(w)[range(3), CLASSES])
+    )
+
+
+def test_dropout_hides_its_share_and_keeps_the_mean():
+    mask = Dropout(0.4, np.random.default_rng(0)).mask((300, 300))
+    assert (mask == 0).mean() == pytest.approx(0.4, abs=0.01)
+    assert mask.mean() == pytest.approx(1, abs=0.01)
+
+
 def test_gradients_through_word_scores():
     weights = random_weights({**linear_shapes(3), EMBEDDING: (7, 3)})
     errors = score_gradient(pooled_scores(weights, ROWS), CLASSES, ROW_WEIGHTS)
