@@ -105,7 +105,9 @@ def read_records(
     """Every record of the ``.gz`` files at ``path``, with its ``path``, ``offset`` and ``length``.
 
     ``header`` is the whole WARC header, of which ``record_type``, ``record_id``, ``refers_to_id``,
-    ``url`` and ``page_id`` are fields, or null. ``payload`` is the block without any HTTP header.
+    ``stated_digest``, ``url`` and ``page_id`` are fields, or null. The block is divided into any
+    ``http_header`` and the ``payload``.
+
     Bytes that belong to no valid record fail the job; with ``keep_damage`` each such stretch is a
     row that has only its place. By default ranges have up to 64 MiB and keep all cores busy.
     """
@@ -120,6 +122,7 @@ def read_records(
     ranges = files.withColumn("start", F.explode(starts)).repartition(max(1, total // task_bytes))
     members = decode_rows(ranges, partial(_read_range, range_bytes, keep_damage), _MEMBERS)
     is_http = F.lower(header_field("Content-Type")).startswith("application/http")
+    http_header = F.decode(F.substring("block", 1, F.col("body_start")), "ISO-8859-1")
     return members.select(
         "path",
         "offset",
@@ -127,9 +130,11 @@ def read_records(
         header_field("WARC-Type").alias("record_type"),
         header_field("WARC-Record-ID").alias("record_id"),
         header_field("WARC-Refers-To").alias("refers_to_id"),
+        header_field("WARC-Payload-Digest").alias("stated_digest"),
         header_field("WARC-Target-URI").alias("url"),
         header_field(_PAGE_ID).try_cast("long").alias("page_id"),
         "header",
+        F.when(is_http, http_header).alias("http_header"),
         F.substr("block", F.when(is_http, F.col("body_start")).otherwise(0) + 1).alias("payload"),
     )
 
@@ -137,10 +142,13 @@ def read_records(
 def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)) -> DataFrame:
     """Give each revisit the ``inherited`` columns of its response, and its id as ``refers_to``.
 
-    They are null if that response is not among the records. The records are stored first, so
-    select only what is needed. The revisits of a much-copied page are spread over all tasks.
+    They are null if that response is not among the records. A revisit that names none is matched
+    by ``stated_digest``, if the records have that column. The records are stored first, so select
+    only what is needed. The revisits of a much-copied page are spread over all tasks.
     """
     records = scratch_table(records, "warc-records")
+    if "stated_digest" in records.columns:
+        records = _named_by_digest(records)
     wanted = records.select(F.col("refers_to_id").alias("record_id")).dropna().distinct()
     originals = records.join(wanted, "record_id", "left_semi").dropDuplicates(["record_id"])
     keyed = originals.select(
@@ -153,9 +161,9 @@ def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)
     return matched.withColumns(taken).select(*records.columns, refers_to)
 
 
-def header_field(name: str) -> Column:
-    """The value of a field of the column ``header``, or null."""
-    values = F.regexp_extract_all("header", F.lit(rf"(?i)\n{name}:[ \t]*([^\r]*)"))
+def header_field(name: str, header: str = "header") -> Column:
+    """The value of a field of a column of WARC or HTTP headers, or null."""
+    values = F.regexp_extract_all(header, F.lit(rf"(?i)\n{name}:[ \t]*([^\r]*)"))
     return F.get(values, 0)
 
 
@@ -169,6 +177,21 @@ def payload_digest(payload: Column) -> Column:
     return F.translate(let(F.sha1(payload), base32), _CONV_DIGITS, _BASE32_DIGITS)
 
 
+def _named_by_digest(records: DataFrame) -> DataFrame:
+    """Fill in a revisit's missing ``refers_to_id`` from a response that states the same digest."""
+    kind, digest = F.col("record_type"), "stated_digest"
+    is_unnamed = (kind == "revisit") & F.col("refers_to_id").isNull()
+    wanted = records.where(is_unnamed).select(digest)
+    if wanted.isEmpty():
+        return records
+    responses = records.where(kind == "response")
+    firsts = responses.groupBy(digest).agg(F.min("record_id").alias("first_record_id"))
+    names = scratch_table(firsts.join(wanted.distinct(), digest, "left_semi"), "warc-digests")
+    named = F.when(is_unnamed, F.col("first_record_id")).otherwise(F.col("refers_to_id"))
+    matched = lookup_join(records, names, digest, "left")
+    return matched.withColumn("refers_to_id", named).select(records.columns)
+
+
 def _page_record(date: str) -> Column:
     page, original, payload = F.col("page"), F.col("original"), F.col("payload")
     is_revisit = original.isNotNull() & ~page["id"].eqNullSafe(original["id"])
