@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from itertools import groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.llm.documents import text_or_empty
@@ -80,6 +80,23 @@ class PrefixTrie:
             renamed(endings, "seam", "conv_id").select(*NODE, "ending_ids"),
         )
 
+    def distinct_turns(self, turns: DataFrame) -> DataFrame:
+        """The ``turns`` that the trie was built from, with every shared beginning kept only once.
+
+        Each node but the root gives a row with its name, its ``parent_conv_id``, and the ``role``
+        and ``text`` of its last turn. With ``endings`` that is all it takes to spell out every
+        conversation. The nodes named after a conversation are its last turns, from where it
+        branches off, so the texts are shuffled once and by ``conv_id`` alone.
+        """
+        fork = F.min(F.struct("depth", "parent_conv_id")).alias("fork")
+        forks = self.nodes.where("depth > 0").groupBy("conv_id").agg(fork)
+        rows = _plain_turns(turns).where("conv_id IS NOT NULL")
+        placed = rows.withColumn("depth", _place().cast("long"))
+        own = placed.join(forks.hint("merge"), "conv_id").where("depth >= fork.depth")
+        parent = F.when(F.col("depth") == F.col("fork.depth"), F.col("fork.parent_conv_id"))
+        parent = F.coalesce(parent, "conv_id").alias("parent_conv_id")
+        return own.select(*NODE, parent, "role", "text")
+
     def ending_digests(self) -> DataFrame:
         """For the nodes where conversations end, the SHA-256 of their ids, joined by commas.
 
@@ -91,22 +108,29 @@ class PrefixTrie:
         return runs.select(*NODE, listed.alias("ids")).mapInArrow(_hash_runs, schema)
 
 
+def _plain_turns(turns: DataFrame) -> DataFrame:
+    texts = [text_or_empty(name).alias(name) for name in ("role", "text")]
+    return turns.select(F.col("conv_id").cast("long"), "turn", *texts)
+
+
+def _place() -> Column:
+    return F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
+
+
 def _stored_paths(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
     """Each conversation's ``path`` and the ``sizes`` of its texts.
 
     Only the texts of conversations with tied turn numbers are read again, to be sorted.
     """
     conv_id = F.col("conv_id").cast("long").alias("conv_id")
-    texts = [text_or_empty(name).alias(name) for name in ("role", "text")]
-    rows = turns = turns.select(conv_id, "turn", *texts)
+    rows = turns = _plain_turns(turns)
     if conv_ids is not None:
         rows = turns.unionByName(conv_ids.select(conv_id), allowMissingColumns=True)
     paths = scratch_table(_paths(rows.where("conv_id IS NOT NULL")), "paths")
     tied = paths.where("has_ties").select("conv_id")
     if not tied.isEmpty():
-        place = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
         again = turns.join(broadcast_if_small(tied), "conv_id", "left_semi")
-        settled = scratch_table(_paths(again.withColumn("turn", place)), "tied-paths")
+        settled = scratch_table(_paths(again.withColumn("turn", _place())), "tied-paths")
         paths = paths.where("NOT has_ties").union(settled)
     return paths.drop("has_ties")
 

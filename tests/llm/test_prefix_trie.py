@@ -105,6 +105,22 @@ def test_awkward_turns(spark, tmp_path, rows):
     assert_same_rows(run_sql(CONVERSATION_TRIE, data_dir), expected)
 
 
+@pytest.mark.parametrize("rows", [branching(2, 300), ODD_TURNS, []], ids=["many", "odd", "none"])
+def test_the_distinct_turns_spell_out_every_conversation(spark, rows):
+    turns = frame(spark, rows, TURNS).selectExpr("*", "1 AS depth", "2 AS fork")
+    trie = PrefixTrie.build(turns, shard_turns=40)
+    kept = tuples(trie.distinct_turns(turns))
+    by_node, spelled = {row[:2]: row[2:] for row in kept}, []
+    for node, length, ending_ids in tuples(trie.endings):
+        for depth in range(length, 0, -1):
+            node, role, text = by_node[node, depth]
+            spelled += [(conv_id, depth, role, text) for conv_id in ending_ids]
+    assert chats(spelled) == chats(rows)
+    assert len(kept) == trie.nodes.where("depth > 0").count()
+    before, after = (sum(len(row[-1].encode()) for row in table) for table in (spelled, kept))
+    assert before - after == sum(r.saved_tokens for r in trie.nodes.where("depth = 0").collect())
+
+
 def test_job(spark, medium_dir):
     found = queries.conversation_trie(spark, medium_dir).toArrow()
     expected = run_sql(CONVERSATION_TRIE, medium_dir)
