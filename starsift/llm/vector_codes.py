@@ -15,7 +15,7 @@ from math import isqrt
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,7 +23,7 @@ from starsift.llm.batches import binary_array, flat_bytes
 from starsift.llm.distance_bounds import BOUND_TYPE, INDEX_BITS, Neighbours, revise, search
 from starsift.matrices import to_lists, to_matrix
 from starsift.models.tensors import Tensors, sum_over_partitions
-from starsift.storage import scratch_table
+from starsift.storage import publishing, read_facts, scratch_table, write_facts
 
 SCALE = 256
 PARTS = 16
@@ -90,32 +90,70 @@ class VectorCodes:
             earlier, books = books, np.where(sizes > 0, totals["sums"] // sizes.clip(1), books)
             counts.append(_needed_neighbours(totals["measured"]))
         coded = _assign(state, books, earlier, counts[-1], _CODES)
-        kept = [f"carried.`{name}`" for name in carried if name.lower() not in ("code", "error")]
-        codes = scratch_table(coded.select(*kept, "code", "error"), "codes")
-        return cls(books, codes, scale, counts)
+        return cls(books, scratch_table(_flattened(coded, carried), "codes"), scale, counts)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "VectorCodes":
+        facts, codes = read_facts(spark, folder), spark.read.parquet(f"{folder}/codes")
+        books = np.array(facts["codebooks"], np.int64).reshape(facts["shape"])
+        return cls(books, codes, facts["scale"], facts["neighbours"])
+
+    def save(self, folder: str) -> None:
+        """Write the codes and codebooks to a new folder, which appears only once it is complete."""
+        spark, books = self.codes.sparkSession, self.codebooks
+        facts = {"shape": books.shape, "scale": self.scale, "neighbours": self.neighbours}
+        with publishing(spark, folder) as draft:
+            self.codes.write.parquet(f"{draft}/codes")
+            write_facts(spark, draft, {**facts, "codebooks": books.ravel().tolist()})
+
+    def encode(self, vectors: DataFrame, carried: Sequence[str] = ("vec_id",)) -> DataFrame:
+        """Like ``codes``, for further vectors. The codebooks stay, so old codes remain valid.
+
+        Rows are dropped and filled as by ``fit``. It is an error if a vector is longer than those
+        were, or if the codebooks were learned from no vector.
+        """
+        books = self.codebooks
+        parts, entries, part_width = books.shape
+        if not entries:
+            raise ValueError("these codebooks have no entries")
+        rows, width = _integer_vectors(vectors, carried, parts, self.scale, part_width)
+        if width > parts * part_width:
+            raise ValueError(f"these codebooks take at most {parts * part_width} components")
+        coded = _assign(rows.select("carried", "values"), books, books, 1, _CODES)
+        return _flattened(coded, carried)
 
     def decode(self, codes: DataFrame) -> DataFrame:
-        """Add the ``embedding`` that each ``code`` stands for: the middle of its entries' steps."""
+        """Add the ``embedding`` that each ``code`` stands for: the middle of its entries' steps.
+
+        A null code gives null.
+        """
         shared = codes.sparkSession.sparkContext.broadcast((self.codebooks + 0.5) / self.scale)
 
         @F.arrow_udf("array<float>")
         def reconstruct(code: pa.Array) -> pa.Array:
-            books = shared.value
-            chosen = books[np.arange(len(books)), _unpacked(code, len(books))[..., 0]]
-            return to_lists(chosen.reshape(len(code), -1).astype(np.float32))
+            books, is_null = shared.value, np.asarray(code.is_null())
+            n_parts, _, part_width = books.shape
+            chosen = books[np.arange(n_parts), flat_bytes(code.drop_null())[0].reshape(-1, n_parts)]
+            vectors = to_lists(chosen.reshape(-1, n_parts * part_width).astype(np.float32))
+            return vectors.take(pa.array(np.cumsum(~is_null) - 1, mask=is_null))
 
         return codes.withColumn("embedding", reconstruct("code"))
 
 
+def _flattened(coded: DataFrame, carried: Sequence[str]) -> DataFrame:
+    kept = [f"carried.`{name}`" for name in carried if name.lower() not in ("code", "error")]
+    return coded.select(*kept, "code", "error")
+
+
 def _integer_vectors(
-    vectors: DataFrame, carried: Sequence[str], parts: int, scale: int
+    vectors: DataFrame, carried: Sequence[str], parts: int, scale: int, least_part_width: int = 1
 ) -> tuple[DataFrame, int]:
     """The usable rows with their equally many integer ``values``, and that number."""
     vector = F.col("embedding")
     usable = vectors.where(F.forall(vector, lambda x: F.abs(x) < float("inf")))
     reach = F.greatest(F.array_max(vector), -F.array_min(vector))
     longest, largest = usable.agg(F.max(F.size(vector)), F.zeroifnull(F.max(reach))).first()
-    part_width = -(-(longest or 1) // parts)
+    part_width = max(least_part_width, -(-(longest or 0) // parts))
     limit = isqrt(np.iinfo(np.int64).max // (part_width * max(parts, 1 << INDEX_BITS))) // 2 - 1
     if largest * scale > limit:
         raise ValueError(f"components may reach {limit / scale:.6g}, but one is {largest:.6g}")

@@ -80,6 +80,33 @@ def test_decoded_vectors_are_as_far_off_as_reported(spark):
     assert (differences**2).sum(axis=1).tolist() == list(errors)
 
 
+def test_saved_codebooks_encode_later_vectors(spark, tmp_path):
+    vectors = clustered(4, 300, 32)
+    first = frame(spark, enumerate(vectors[:200]), VECTORS)
+    VectorCodes.fit(first, parts=4, entries=9).save(str(tmp_path / "codes"))
+    loaded = VectorCodes.load(spark, str(tmp_path / "codes"))
+    assert loaded.codebooks.tolist() == product_codes(vectors[:200], 4, 9)[2].tolist()
+    assert_same_rows(loaded.encode(first), loaded.codes)
+
+    for later in (vectors[200:], [[0.5], []], []):
+        filled = np.array([vector + [0] * (32 - len(vector)) for vector in later])
+        squares = ((np.floor(256 * filled).reshape(-1, 4, 1, 8) - loaded.codebooks) ** 2).sum(3)
+        codes, errors = map(bytes, squares.argmin(2).tolist()), squares.min(2).sum(1).astype(int)
+        table = frame(spark, enumerate([*later, None, [math.nan]]), VECTORS)
+        assert_same_rows(loaded.encode(table), zip(range(len(later)), codes, errors.tolist()))
+    with pytest.raises(ValueError, match="at most 32 components"):
+        loaded.encode(frame(spark, [(1, [0.0] * 33)], VECTORS))
+
+
+@pytest.mark.parametrize("codes", [[None, b"\1", None, b"\0"], [None]])
+def test_a_null_code_decodes_to_null(spark, codes):
+    table = frame(spark, enumerate(codes), "vec_id bigint, code binary").coalesce(1)
+    fitted = VectorCodes(np.array([[[0, 1], [2, 3]]]), table, scale=1, neighbours=[1])
+    vectors = {None: None, b"\0": [0.5, 1.5], b"\1": [2.5, 3.5]}
+    expected = [(no, code, vectors[code]) for no, code in enumerate(codes)]
+    assert_same_rows(fitted.decode(table), expected)
+
+
 def test_awkward_rows(spark, tmp_path, many_tasks):
     plain = clustered(2, 70, 32)
     usable = [(-(2**63), [-1e-30] * 32, None), (-1, [0.5] * 32, 1), (-1, [30_000.0] * 32, None)]
