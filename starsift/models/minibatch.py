@@ -10,9 +10,12 @@ batch ends, so
 The sums of an unfinished batch are carried from leg to leg. So large batches use the whole cluster,
 small ones, whose steps must follow each other, need no job per step, and the result is the same
 wherever the legs are cut. No example reaches the driver.
+
+A linear model's features do not depend on its weights. For small batches all executors therefore
+sort and pool the legs beforehand, and the task that makes the steps takes a *lap* of several legs.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from copy import deepcopy
 from dataclasses import dataclass
 from functools import partial
@@ -21,12 +24,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.models.adam import Adam
 from starsift.models.epoch_training import EpochTraining
 from starsift.models.epochs import unpack
+from starsift.models.linear import EMBEDDING, KERNEL
+from starsift.models.pooled_steps import EXTRA_VALUES, add_pooled, pool, step_through
 from starsift.models.tensors import Tensors, shared_with_tasks, sum_over_partitions
 from starsift.models.trainable import TOTALS, Loss, descend, mean_loss_and_accuracy, zero_sums
 from starsift.operators.holdout import TRAIN
@@ -36,6 +41,8 @@ from starsift.storage import store, temporary_folder
 LEG_ROWS = 20_000
 
 _LEGS_PER_CORE = 4
+_LAP_BYTES = 32 << 20
+_POOLED_LEG = "leg long, n_rows long, pooled binary"
 _LOSSES = "epoch int, batch_no int, loss double"
 
 
@@ -107,9 +114,16 @@ class BatchTraining(EpochTraining):
 
     def _epoch(self, baton: _Baton, epoch: int, rate: float, n_rows: int) -> Iterator[np.ndarray]:
         """Train on every row once, and yield the batches' losses leg by leg."""
+        if KERNEL in baton.adam.weights and self.batch_rows <= self.leg_rows < n_rows:
+            for lap, n_steps in self._deal_laps(epoch, n_rows, len(baton.adam.weights[KERNEL])):
+                in_order = lap.coalesce(1).sortWithinPartitions("leg")
+                yield self._relay(baton, in_order, _run_lap, rate, n_steps)
+            return
+        run_leg = partial(_run_leg, self.trainable.loss)
         for rows, n_steps in self._deal(epoch, n_rows):
             if n_steps:
-                yield self._relay(baton, rows, rate, n_steps)
+                in_order = rows.coalesce(1).sortWithinPartitions("draw", "review_id")
+                yield self._relay(baton, in_order, run_leg, rate, n_steps)
             else:
                 for name, addend in self.trainable.measure(rows, baton.adam.weights).items():
                     baton.open_batch[name] += addend
@@ -123,21 +137,43 @@ class BatchTraining(EpochTraining):
         if n_legs == 1:
             yield drawn, -(-n_rows // self.batch_rows)
             return
-        leg = F.shiftright((F.shiftright("draw", 32) + (1 << 31)) * n_legs, 32)
         with temporary_folder(spark, "legs") as folder:
-            by_leg = drawn.withColumn("leg", leg).hint("rebalance", "leg")
+            by_leg = drawn.withColumn("leg", _leg_of_draw(n_legs)).hint("rebalance", "leg")
             dealt = store(by_leg, f"{folder}/rows", partition_by=["leg"])
             sizes = dealt.groupBy("leg").count().collect()
             for first, last, n_steps in stretches(sizes, self.batch_rows):
                 yield dealt.where(F.col("leg").between(first, last)), n_steps
 
-    def _relay(self, baton: _Baton, leg: DataFrame, rate: float, n_steps: int) -> np.ndarray:
-        in_order = leg.coalesce(1).sortWithinPartitions("draw", "review_id")
+    def _deal_laps(self, epoch: int, n_rows: int, width: int) -> Iterator[tuple[DataFrame, int]]:
+        """The pooled legs of each lap in turn, with its number of steps."""
+        spark, n_legs = self.trainable.spark, -(-n_rows // self.leg_rows)
+        lap_legs = max(1, _LAP_BYTES // (8 * (width + EXTRA_VALUES) * self.leg_rows))
+        drawn = self._rows(TRAIN).withColumn("draw", self._draw(F.lit(epoch))).drop("split")
+        legs = drawn.withColumn("leg", _leg_of_draw(n_legs)).groupBy("leg")
+        fixed = self.trainable.loss.fixed
+
+        def pool_leg(leg: pa.Table) -> pa.Table:
+            in_order = leg.sort_by([("draw", "ascending"), ("review_id", "ascending")])
+            examples = map(unpack, filter(len, in_order.to_batches()))
+            pooled = b"".join(pool(fixed.value[EMBEDDING], *part).tobytes() for part in examples)
+            return pa.table({"leg": leg["leg"][:1], "n_rows": [len(leg)], "pooled": [pooled]})
+
+        lap = F.floor(F.col("leg") / lap_legs)
+        by_lap = legs.applyInArrow(pool_leg, _POOLED_LEG).withColumn("lap", lap)
+        with temporary_folder(spark, "laps") as folder:
+            dealt = store(by_lap, f"{folder}/legs", partition_by=["lap"])
+            sizes = dealt.groupBy("lap").sum("n_rows").collect()
+            for first, last, n_steps in stretches(sizes, self.batch_rows):
+                yield dealt.where(F.col("lap").between(first, last)), n_steps
+
+    def _relay(
+        self, baton: _Baton, in_order: DataFrame, runner: Callable, rate: float, n_steps: int
+    ) -> np.ndarray:
         like = {**baton.tensors(), "losses": np.zeros(n_steps)}
         handed_on = baton.adam.state, baton.adam.steps, baton.open_batch, baton.totals
         with shared_with_tasks(self.trainable.spark, handed_on) as shared:
-            run = partial(_run_leg, self.trainable.loss, shared, self.batch_rows, rate, n_steps)
-            returned = sum_over_partitions(in_order, run, like)
+            run = partial(runner, shared, self.batch_rows, rate, n_steps)
+            returned = sum_over_partitions(in_order, run, like, n_partitions=1)
         for name, tensor in baton.tensors().items():
             tensor[...] = returned[name]
         baton.adam.steps += n_steps
@@ -152,6 +188,33 @@ class BatchTraining(EpochTraining):
             table.coalesce(1).write.mode("append").parquet(f"{folder}/losses")
 
 
+def _leg_of_draw(n_legs: int) -> Column:
+    return F.shiftright((F.shiftright("draw", 32) + (1 << 31)) * n_legs, 32)
+
+
+def _run_lap(
+    shared: Broadcast, batch_rows: int, rate: float, n_steps: int, batches: Iterator[pa.RecordBatch]
+) -> Tensors:
+    state, steps, *sums = deepcopy(shared.value)
+    baton, losses = _Baton(Adam(**state, steps=steps), *sums), []
+    n_values = len(baton.adam.weights[KERNEL]) + EXTRA_VALUES
+    for leg in (leg for batch in batches for leg in batch["pooled"]):
+        rows = np.frombuffer(leg.as_py()).reshape(-1, n_values)
+        if room := -int(baton.open_batch[TOTALS][-1]) % batch_rows:
+            add_pooled(baton.open_batch, baton.adam.weights, rows[:room])
+            if len(rows) >= room:
+                losses.append(baton.close_batch(rate))
+            rows = rows[room:]
+        whole, rest = np.split(rows, [len(rows) - len(rows) % batch_rows])
+        totals = step_through(baton.adam, whole, batch_rows, rate)
+        baton.totals += totals.sum(axis=0)
+        losses.extend(totals[:, 0] / batch_rows)
+        add_pooled(baton.open_batch, baton.adam.weights, rest)
+    if len(losses) < n_steps:
+        losses.append(baton.close_batch(rate))
+    return {**baton.tensors(), "losses": np.array(losses)}
+
+
 def _run_leg(
     loss: Loss,
     shared: Broadcast,

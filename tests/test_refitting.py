@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starsift.models import refit
+from starsift.models import minibatch, refit
 from starsift.models.minibatch import stretches
 from starsift.models.progress import Snapshot
 from starsift.plans import refitting, scoring
@@ -192,3 +192,19 @@ def test_batches_survive_a_crash_and_another_row_order(spark, odd_dir, tmp_path,
 def test_refitting_needs_rated_reviews(spark, tmp_path, job):
     with pytest.raises(ValueError, match="no validly rated reviews"):
         job(spark, odd_tables.write(tmp_path, reviews=[]))
+
+
+def test_one_task_steps_through_several_pooled_legs(spark, odd_dir, tmp_path, monkeypatch):
+    jobs, real_sum = [], minibatch.sum_over_partitions
+
+    def counting(rows, *arguments, **options):
+        jobs.append(rows.count())
+        return real_sum(rows, *arguments, **options)
+
+    width = len(records(odd_dir, "model_vocab")[0]["embedding"])
+    monkeypatch.setattr(minibatch, "sum_over_partitions", counting)
+    monkeypatch.setattr(minibatch, "_LAP_BYTES", 3 * 8 * 8 * (width + 3))
+    settings = {"batch_rows": 7, "leg_rows": 8, "epochs": 2}
+    log = refitting.train_in_batches(spark, odd_dir, str(tmp_path), **settings)
+    assert_replays(spark, log, odd_dir, 7, tmp_path / "model")
+    assert max(jobs) == 3 and len(jobs) > 2
