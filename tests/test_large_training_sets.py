@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
-from starsift.models import scheduled
+from starsift.models import scheduled, word_scores
 from starsift.models.options import TrainingOptions
+from starsift.models.progress import Progress
 from starsift.models.training_set import TrainingSet
 from starsift.operators.text import TextRules
 from starsift.operators.vocabulary import Vocabulary
@@ -36,3 +37,17 @@ def test_several_tasks_share_each_batch(spark, training, tmp_path):
         dealt = scheduled.deal_batches(examples, 2, 0, str(tmp_path / "rows"))
     assert dealt.count() == 400
     assert all(len(list(tmp_path.glob(f"rows/batch={no}/*.parquet"))) > 2 for no in range(2))
+
+
+def test_scheduled_steps_return_no_sums_per_word(spark, training, tmp_path, monkeypatch):
+    sizes, real_sum = [], word_scores.sum_over_partitions
+
+    def recording(*arguments):
+        sums = real_sum(*arguments)
+        sizes.extend(tensor.size for tensor in sums.values())
+        return sums
+
+    monkeypatch.setattr(word_scores, "sum_over_partitions", recording)
+    progress = Progress(spark, str(tmp_path))
+    scheduled.train_runs(training, [scheduled.PlateauSchedule()], progress, epochs=1, batches=1)
+    assert max(sizes) == (WIDTH + 1) * 5
