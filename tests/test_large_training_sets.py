@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from starsift.models import scheduled, word_scores
+from starsift.models import logistic, scheduled, word_scores
 from starsift.models.options import TrainingOptions
 from starsift.models.progress import Progress
 from starsift.models.training_set import TrainingSet
@@ -51,3 +51,12 @@ def test_scheduled_steps_return_no_sums_per_word(spark, training, tmp_path, monk
     progress = Progress(spark, str(tmp_path))
     scheduled.train_runs(training, [scheduled.PlateauSchedule()], progress, epochs=1, batches=1)
     assert max(sizes) == (WIDTH + 1) * 5
+
+
+def test_a_large_fit_ends_at_the_same_weights_without_feature_vectors(training, monkeypatch):
+    expected = logistic.fit_logistic(training).weights
+    monkeypatch.setattr(logistic, "_MAX_FEATURE_BYTES", 0)
+    embeddings = type(training.vocabulary.embeddings)
+    monkeypatch.setattr(embeddings, "apply", lambda *_: pytest.fail("features were built"))
+    for name, tensor in logistic.fit_logistic(training).weights.items():
+        np.testing.assert_allclose(tensor, expected[name], atol=1e-8)
