@@ -3,7 +3,7 @@
 import numpy as np
 
 from starsift.functions.ratings import RATINGS
-from starsift.matrices import mean_rows
+from starsift.matrices import mean_rows, row_blocks
 from starsift.models.tensors import Tensors
 
 KERNEL, BIAS, EMBEDDING = "linear_kernel", "linear_bias", "embedding"
@@ -63,4 +63,7 @@ def pooled_scores(weights: Tensors, rows: np.ndarray) -> np.ndarray:
 
     The layer is linear, so five scores per word can be averaged instead of whole vectors.
     """
-    return mean_rows(weights[EMBEDDING] @ weights[KERNEL], rows) + weights[BIAS]
+    vectors = weights[EMBEDDING]
+    # One product would first copy the whole table into double precision.
+    by_word = [vectors[block] @ weights[KERNEL] for block in row_blocks(*vectors.shape)]
+    return mean_rows(np.vstack(by_word), rows) + weights[BIAS]

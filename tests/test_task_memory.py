@@ -1,5 +1,10 @@
 """What a task holds in Python at one time."""
 
+import tracemalloc
+
+import numpy as np
+
+from starsift.models.linear import BIAS, EMBEDDING, KERNEL, pooled_scores
 from starsift.sources.batches import small_inputs
 from tests.support import tuples
 
@@ -12,3 +17,14 @@ def test_files_reach_python_a_few_at_a_time(spark):
     with small_inputs(spark):
         counts = [n for (n,) in tuples(files.mapInArrow(sizes, "n long"))]
     assert sum(counts) == 10 and max(counts) <= 3
+
+
+def test_linear_scoring_makes_no_copy_of_the_embeddings():
+    vectors = np.ones((20_000, 300), np.float32)
+    weights = {EMBEDDING: vectors, KERNEL: np.ones((300, 5)), BIAS: np.ones((1, 5))}
+    tracemalloc.start()
+    scores = pooled_scores(weights, np.array([[1, 19_999], [7, 0]]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert scores.tolist() == [[301] * 5] * 2
+    assert peak < vectors.nbytes / 2
