@@ -18,7 +18,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import let
+from starsift.functions.expressions import in_list_sql, let
 from starsift.llm.documents import attach, row_key
 from starsift.operators.lookup import fits_broadcast
 from starsift.storage import checkpoint
@@ -49,6 +49,7 @@ _SECRET_PATTERN = rf"^(?:{_SECRET_NAMES}) {_ASSIGNMENT} ?[\"']? <>$"
 # The tokens before and after the slot that make up each kind of pattern.
 _PATTERN_WIDTHS = ((1, 0), (2, 0), (3, 0), (0, 2), (1, 1))
 _SAMPLED_ONE_IN = 32
+_MAX_LISTED_PATTERNS = 20_000
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
@@ -74,49 +75,55 @@ class Bootstrap:
         trusted = checkpoint(seeds.select("value", F.lit(1.0).alias("trust")).distinct())
         if self.iterations == 0:
             return trusted
-        # More text only adds ordinary words, so what fails on a sample fails on the whole corpus.
-        for part in (docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLED_ONE_IN)) == 0), docs):
-            slots = checkpoint(self.slot_sizes(edges, part))
-            reached = self._newly_trusted(edges, trusted, slots)
-            if reached.isEmpty():
-                return trusted
+        values = edges.groupBy("pattern").count().where(F.col("count") >= self.min_support)
+        slots = checkpoint(values.withColumns({"words": F.lit(0), "searches": F.lit(0)}))
+        sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLED_ONE_IN)) == 0)
         for done in count(1):
+            supported = checkpoint(self.supported_patterns(edges, trusted))
+            patterns = checkpoint(self.accepted_patterns(supported, slots))
+            # More text only adds ordinary words, so what fails on a sample fails on the whole
+            # corpus. A pattern is searched for in each at most once, and only while it passes.
+            for searches, part in enumerate((sample, docs)):
+                unproven = patterns.where(F.col("searches") == searches).select("pattern")
+                if not unproven.isEmpty():
+                    slots = checkpoint(_recounted(slots, unproven, part))
+                    patterns = checkpoint(self.accepted_patterns(supported, slots))
+            if patterns.isEmpty():
+                break
+            if (reached := self._newly_trusted(edges, trusted, patterns)).isEmpty():
+                break
             trusted = checkpoint(trusted.union(reached))
             if done == self.iterations:
                 break
-            if (reached := self._newly_trusted(edges, trusted, slots)).isEmpty():
-                break
         return trusted
 
-    def _newly_trusted(self, edges: DataFrame, trusted: DataFrame, slots: DataFrame) -> DataFrame:
-        patterns = checkpoint(self.accepted_patterns(edges, trusted, slots))
+    def _newly_trusted(
+        self, edges: DataFrame, trusted: DataFrame, patterns: DataFrame
+    ) -> DataFrame:
         evidence = edges.join(patterns, "pattern").where(~_is_refuted(F.col("value")))
         trust = (1 - F.product(1 - F.col("confidence"))).alias("trust")
         return checkpoint(evidence.groupBy("value").agg(trust).join(trusted, "value", "left_anti"))
 
-    def slot_sizes(self, edges: DataFrame, docs: DataFrame) -> DataFrame:
-        """The ``fillers`` of each pattern that has enough values ever to be accepted."""
-        values = edges.groupBy("pattern").count()
-        viable = checkpoint(values.where(F.col("count") >= self.min_support))
-        ordinary = _ordinary_slots(docs)
-        if fits_broadcast(viable):
-            ordinary = ordinary.join(F.broadcast(viable), "pattern", "left_semi")
-        words = ordinary.groupBy("pattern").agg(F.count("*").alias("words"))
-        fillers = (F.col("count") + F.zeroifnull("words")).alias("fillers")
-        return viable.join(words, "pattern", "left").select("pattern", fillers)
-
-    def accepted_patterns(
-        self, edges: DataFrame, trusted: DataFrame, slots: DataFrame
-    ) -> DataFrame:
-        # Rounding keeps the order of summation from deciding a tie with the threshold.
-        confidence = F.round(F.col("trust") / (F.col("fillers") + 1), 9).alias("confidence")
+    def supported_patterns(self, edges: DataFrame, trusted: DataFrame) -> DataFrame:
+        """The summed ``trust`` of each pattern with enough trusted values and one more to reach."""
+        is_open = F.col("trust").isNull() & ~_is_refuted(F.col("value"))
+        can_spread = (F.count("trust") >= max(self.min_support, 1)) & F.bool_or(is_open)
         return (
-            edges.join(trusted, "value")
+            edges.join(trusted, "value", "left")
             .groupBy("pattern")
-            .agg(F.count("*").alias("support"), F.sum("trust").alias("trust"))
-            .where(F.col("support") >= self.min_support)
-            .join(slots, "pattern")
-            .select("pattern", confidence)
+            .agg(can_spread.alias("can_spread"), F.sum("trust").alias("trust"))
+            .where("can_spread")
+            .select("pattern", "trust")
+        )
+
+    def accepted_patterns(self, supported: DataFrame, slots: DataFrame) -> DataFrame:
+        """The patterns that pass, given the ordinary ``words`` found so far in their slots."""
+        fillers = F.col("count") + F.col("words")
+        # Rounding keeps the order of summation from deciding a tie with the threshold.
+        confidence = F.round(F.col("trust") / (fillers + 1), 9).alias("confidence")
+        return (
+            supported.join(slots, "pattern")
+            .select("pattern", "searches", confidence)
             .where(F.col("confidence") >= self.min_confidence)
         )
 
@@ -266,13 +273,40 @@ def _passes_luhn(digits: Column) -> Column:
     return F.aggregate(counted, F.lit(0), lambda total, d: total + d.cast("int")) % 10 == 0
 
 
-def _ordinary_slots(docs: DataFrame) -> DataFrame:
-    """Each ``pattern`` of each word or number that is no part of a candidate."""
-    gaps = docs.select(F.explode(F.split("text", _CANDIDATE)).alias("gap"))
-    tokens = gaps.select(_tokens(F.col("gap")).alias("tokens"))
-    slots = tokens.select("tokens", F.posexplode_outer("tokens").alias("at", "token"))
-    patterns = _patterns(lambda step: F.get("tokens", F.col("at") + step))
-    words = slots.where(F.col("token").rlike(r"^[\p{L}0]"))
+def _recounted(slots: DataFrame, wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """The slots after one more search for the ordinary ``words`` of the wanted patterns."""
+    ordinary = _ordinary_slots(docs, wanted).groupBy("pattern").agg(F.count("*").alias("found"))
+    counted = wanted.join(ordinary, "pattern", "left").withColumn("found", F.zeroifnull("found"))
+    searches = F.col("searches") + F.col("found").isNotNull().cast("int")
+    updates = {"words": F.coalesce("found", "words"), "searches": searches}
+    return slots.join(counted, "pattern", "left").withColumns(updates).drop("found")
+
+
+def _ordinary_slots(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each wanted ``pattern`` of each word or number that is no part of a candidate.
+
+    While the wanted patterns are few, only their own tokens are put together. If they are too many
+    to share, other patterns are listed too.
+    """
+    listed = [row.pattern for row in wanted.limit(_MAX_LISTED_PATTERNS + 1).collect()]
+    if len(listed) <= _MAX_LISTED_PATTERNS:
+        is_cue = in_list_sql("token", (token for one in listed for token in one.split(" ")))
+        cues = F.expr(f"transform(tokens, token -> IF({is_cue}, token, NULL))")
+        return _slots_between(docs, cues).where(in_list_sql("pattern", listed))
+    found = _slots_between(docs, F.col("tokens"))
+    if not fits_broadcast(wanted):
+        return found
+    return found.join(F.broadcast(wanted), "pattern", "left_semi")
+
+
+def _slots_between(docs: DataFrame, cues: Column) -> DataFrame:
+    """The ordinary words' patterns that consist of ``cues``: the ``tokens``, some of them null."""
+    gaps, at = docs.select(F.explode(F.split("text", _CANDIDATE)).alias("gap")), F.col("at")
+    tokens = gaps.select(_tokens(F.col("gap")).alias("tokens")).withColumn("cues", cues)
+    slots = tokens.select("cues", F.posexplode_outer("tokens").alias("at", "token"))
+    has_cue = F.coalesce(F.get("cues", at - 1), F.get("cues", at + 1)).isNotNull()
+    patterns = _patterns(lambda step: F.get("cues", at + step))
+    words = slots.where(has_cue & F.col("token").rlike(r"^[\p{L}0]"))
     return words.select(F.explode(patterns).alias("pattern")).dropna()
 
 
