@@ -11,11 +11,6 @@ def padded(ids: Column, length: int = SEQUENCE_LENGTH, pad_id: int = 0) -> Colum
     return F.slice(F.concat(ids, F.array_repeat(F.lit(pad_id), length)), 1, length)
 
 
-def end_marked(ids: Column, eos_id: int, length: int = SEQUENCE_LENGTH) -> Column:
-    """At most ``length`` ids, of which the last is the end mark."""
-    return F.concat(F.slice(ids, 1, length - 1), F.array(F.lit(eos_id)))
-
-
 def one_hot(index: Column, size: int) -> Column:
     """``size`` doubles: 1 at the 0-based ``index`` and 0 elsewhere."""
     zero = F.lit(0.0)

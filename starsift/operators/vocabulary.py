@@ -6,10 +6,12 @@ A corpus is any table with a unique whole-number ``review_id`` and an array of `
 from dataclasses import dataclass
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import SEQUENCE_LENGTH, end_marked
+from starsift.functions.arrays import SEQUENCE_LENGTH
+from starsift.matrices import end_marked, filter_lists
 from starsift.operators.embeddings import Embeddings
 from starsift.operators.lookup import ArrayLookup
 from starsift.operators.ordering import number_rows
@@ -163,17 +165,28 @@ class Vocabulary:
         """The vectors of a table that has an ``embedding`` for every word."""
         return Embeddings(self.table, "embedding", self.special_ids[PAD])
 
-    def encode(self, corpus: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
+    def encode(
+        self, corpus: DataFrame, length: int = SEQUENCE_LENGTH, count_unknown: bool = False
+    ) -> DataFrame:
         """Add ``word_ids`` for all known tokens, and the ``sequence`` that a model reads.
 
-        The sequence holds at most ``length`` ids, ends in EOS and is not yet padded.
+        The sequence holds at most ``length`` ids, ends in EOS and is not yet padded. With
+        ``count_unknown``, ``n_unknown`` is the number of tokens that were dropped.
         """
+        found = self._lookup.translate(corpus, "tokens", "word_ids", key="word", value="token_id")
+        eos_id = self.special_ids[EOS]
+
+        # Spark runs adjacent Arrow functions in one Python worker. An expression between the
+        # lookup and a model would cost every task a second worker, and the ids a round trip.
+        @F.arrow_udf(found.schema["word_ids"].dataType)
+        def sequences(ids: pa.Array) -> pa.Array:
+            return end_marked(filter_lists(ids, ids.flatten().is_valid()), eos_id, length)
+
         ids = F.col("word_ids")
-        return (
-            self._lookup.translate(corpus, "tokens", "word_ids", key="word", value="token_id")
-            .withColumn("word_ids", F.array_compact(ids))
-            .withColumn("sequence", end_marked(ids, self.special_ids[EOS], length))
-        )
+        added = {"word_ids": F.array_compact(ids), "sequence": sequences(ids)}
+        if count_unknown:
+            added["n_unknown"] = F.size(ids) - F.size(added["word_ids"])
+        return found.withColumns(added)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add ``shown_words`` for the ids in ``sequence``; needs a fitted vocabulary."""

@@ -77,17 +77,14 @@ def _encoded_for_saved_model(
     vocabulary = Vocabulary(read_table(spark, model_dir or data_dir, "model_vocab"))
     texts = read_spread(spark, data_dir, "reviews").where(F.col("review_text").isNotNull())
     tokenized = inputs.text_rules(spark, model_dir or data_dir).tokenize(texts)
-    return vocabulary, vocabulary.encode(tokenized.select("review_id", "tokens"), length)
+    corpus = tokenized.select("review_id", "tokens")
+    return vocabulary, vocabulary.encode(corpus, length, count_unknown=True)
 
 
 def encode_tokens(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Encode every text with a saved vocabulary, uncut, and count the words that it lacks."""
     _, encoded = _encoded_for_saved_model(spark, data_dir, model_dir)
-    return encoded.select(
-        "review_id",
-        F.col("word_ids").alias("token_ids"),
-        (F.size("tokens") - F.size("word_ids")).alias("n_unknown"),
-    )
+    return encoded.select("review_id", F.col("word_ids").alias("token_ids"), "n_unknown")
 
 
 def pad_sequences(
