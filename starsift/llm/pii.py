@@ -18,7 +18,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import in_list_sql, let
+from starsift.functions.expressions import constant, in_list_sql, let
 from starsift.llm.documents import attach, row_key
 from starsift.operators.lookup import fits_broadcast
 from starsift.storage import checkpoint
@@ -45,11 +45,14 @@ _CANDIDATE = (
 )
 _ANY_MENTION = r"[\d@_]"
 _CONTEXT_TOKEN = r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+"
+_ORDINARY = r"^[\p{L}0]"
 _SECRET_PATTERN = rf"^(?:{_SECRET_NAMES}) {_ASSIGNMENT} ?[\"']? <>$"
 # The tokens before and after the slot that make up each kind of pattern.
 _PATTERN_WIDTHS = ((1, 0), (2, 0), (3, 0), (0, 2), (1, 1))
 _SAMPLED_ONE_IN = 32
 _MAX_LISTED_PATTERNS = 20_000
+# Scanning a text for the tokens of so many patterns costs less than cutting it into tokens.
+_MAX_SCANNED_PATTERNS = 64
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
@@ -285,31 +288,70 @@ def _recounted(slots: DataFrame, wanted: DataFrame, docs: DataFrame) -> DataFram
 def _ordinary_slots(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Each wanted ``pattern`` of each word or number that is no part of a candidate.
 
-    While the wanted patterns are few, only their own tokens are put together. If they are too many
-    to share, other patterns are listed too.
+    While the wanted patterns are few, they are picked out within each text's row. Otherwise all
+    patterns are listed and joined to them, and if they are too many to share, left unfiltered.
     """
     listed = [row.pattern for row in wanted.limit(_MAX_LISTED_PATTERNS + 1).collect()]
     if len(listed) <= _MAX_LISTED_PATTERNS:
-        is_cue = in_list_sql("token", (token for one in listed for token in one.split(" ")))
-        cues = F.expr(f"transform(tokens, token -> IF({is_cue}, token, NULL))")
-        return _slots_between(docs, cues).where(in_list_sql("pattern", listed))
-    found = _slots_between(docs, F.col("tokens"))
+        return _listed_slots(docs, listed)
+    found = _all_slots(docs)
     if not fits_broadcast(wanted):
         return found
     return found.join(F.broadcast(wanted), "pattern", "left_semi")
 
 
-def _slots_between(docs: DataFrame, cues: Column) -> DataFrame:
-    """The ordinary words' patterns that consist of ``cues``: the ``tokens``, some of them null."""
-    gaps, at = docs.select(F.explode(F.split("text", _CANDIDATE)).alias("gap")), F.col("at")
-    tokens = gaps.select(_tokens(F.col("gap")).alias("tokens")).withColumn("cues", cues)
-    slots = tokens.select("cues", F.posexplode_outer("tokens").alias("at", "token"))
-    has_cue = F.coalesce(F.get("cues", at - 1), F.get("cues", at + 1)).isNotNull()
-    patterns = _patterns(lambda step: F.get("cues", at + step))
-    words = slots.where(has_cue & F.col("token").rlike(r"^[\p{L}0]"))
+def _listed_slots(docs: DataFrame, listed: list[str]) -> DataFrame:
+    """Only an occurrence of a listed pattern becomes a row.
+
+    Patterns are put together from ``cues``: the tokens, with null for those that none of them has.
+    """
+    gaps = _gaps(F.col("text"))
+    if len(listed) <= _MAX_SCANNED_PATTERNS:
+        gaps = F.filter(gaps, lambda gap: _has_tokens_of_any(gap, listed))
+    is_cue = in_list_sql("token", (token for one in listed for token in one.split(" ")))
+    cues = F.expr(f"transform(gaps, gap -> transform(gap, token -> IF({is_cue}, token, NULL)))")
+    tokenized = docs.select(F.transform(gaps, _tokens).alias("gaps")).withColumn("gap_cues", cues)
+
+    def spelled(n_left: int, n_right: int) -> str:
+        steps = range(-n_left, n_right + 1)
+        tokens = (f"get(cues, place + {step})" if step else "'<>'" for step in steps)
+        return "concat({})".format(", ' ', ".join(tokens))
+
+    patterns = ", ".join(spelled(*width) for width in _PATTERN_WIDTHS)
+    has_cue = "coalesce(get(cues, place - 1), get(cues, place + 1)) IS NOT NULL"
+    hits = f"filter(array({patterns}), pattern -> {in_list_sql('pattern', listed)})"
+    of_token = f"IF({has_cue} AND token RLIKE r'{_ORDINARY}', {hits}, array())"
+    of_gap = f"flatten(transform(tokens, (token, place) -> {of_token}))"
+    of_text = f"flatten(zip_with(gaps, gap_cues, (tokens, cues) -> {of_gap}))"
+    return tokenized.select(F.explode(F.expr(of_text)).alias("pattern"))
+
+
+def _has_tokens_of_any(gap: Column, patterns: list[str]) -> Column:
+    """A cheap test that a gap passes if one of the patterns occurs in it."""
+    needed = [sorted(set(one.split(" ")) - {"<>", "0"}) for one in patterns]
+    token_sets = constant(needed, "array<array<string>>")
+
+    def has_any(lower: Column) -> Column:
+        return F.exists(token_sets, lambda own: F.forall(own, lambda token: lower.contains(token)))
+
+    return let(F.lower(gap), has_any)
+
+
+def _all_slots(docs: DataFrame) -> DataFrame:
+    """Every pattern of every ordinary word."""
+    gaps = docs.select(F.explode(_gaps(F.col("text"))).alias("gap"))
+    tokens = gaps.select(_tokens(F.col("gap")).alias("tokens"))
+    slots = tokens.select("tokens", F.posexplode_outer("tokens").alias("at", "token"))
+    patterns = _patterns(lambda step: F.get("tokens", F.col("at") + step))
+    words = slots.where(F.col("token").rlike(_ORDINARY))
     return words.select(F.explode(patterns).alias("pattern")).dropna()
 
 
+def _gaps(text: Column) -> Column:
+    """The pieces of a text between its candidates."""
+    return F.when(text.rlike(_ANY_MENTION), F.split(text, _CANDIDATE)).otherwise(F.array(text))
+
+
 def _tokens(context: Column) -> Column:
     plain = F.regexp_replace(F.lower(context), r"\p{N}+", "0")
     return F.regexp_extract_all(plain, F.lit(_CONTEXT_TOKEN), 0)
