@@ -210,8 +210,7 @@ def fine_tune_embeddings(
     training = inputs.training_set(spark, data_dir, prepared_dir, **options)
     untuned = fit_logistic(training)
     head = {name: tensor.astype(np.float32) for name, tensor in untuned.weights.items()}
-    examples = training.examples.withColumnRenamed("sequence", "inputs")
-    start = training.embedding_weights()
+    examples, start = training.packed_examples, training.embedding_weights()
     weights, history = tune_embeddings(examples, {**head, EMBEDDING: start}, max_epochs)
     tuned = weights.pop(EMBEDDING)
     vocabulary = training.vocabulary_with(

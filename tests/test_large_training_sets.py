@@ -1,8 +1,12 @@
 """What keeps training affordable on many reviews, shown on a few made-up id sequences."""
 
+from dataclasses import replace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from starsift.matrices import id_runs, pack_ids
 from starsift.models import logistic, scheduled, word_scores
 from starsift.models.options import TrainingOptions
 from starsift.models.progress import Progress
@@ -60,3 +64,31 @@ def test_a_large_fit_ends_at_the_same_weights_without_feature_vectors(training,
     monkeypatch.setattr(embeddings, "apply", lambda *_: pytest.fail("features were built"))
     for name, tensor in logistic.fit_logistic(training).weights.items():
         np.testing.assert_allclose(tensor, expected[name], atol=1e-8)
+
+
+def test_the_passes_of_large_fits_share_one_table_of_packed_ids(training, monkeypatch):
+    passes, real_sum = set(), word_scores.sum_over_partitions
+
+    def recording(rows, *arguments):
+        passes.add((dict(rows.dtypes)["inputs"], frozenset(rows.inputFiles())))
+        return real_sum(rows, *arguments)
+
+    monkeypatch.setattr(word_scores, "sum_over_partitions", recording)
+    monkeypatch.setattr(logistic, "_MAX_FEATURE_BYTES", 0)
+    brief = replace(training, options=TrainingOptions(width=WIDTH, max_iterations=1))
+    for class_weights in (None, dict.fromkeys(range(1, 6), 1.0)):
+        with pytest.warns(match="max_iterations"):
+            logistic.fit_logistic(brief, class_weights)
+    assert [kind for kind, _ in passes] == ["binary"]
+
+
+def test_packed_ids_are_read_back_from_any_slice():
+    lists = pa.array([[9], [1, 65_535], [], [256, 2, 3], [7]], pa.list_(pa.int32()))
+    for packed in (pack_ids(lists)[1:4], pack_ids(lists[1:4]).cast(pa.binary())):
+        assert [part.tolist() for part in id_runs(packed)] == [[1, 65_535, 256, 2, 3], [2, 0, 3]]
+
+
+def test_ids_too_large_to_pack_stay_lists(training):
+    words = Vocabulary(training.vocabulary.table.selectExpr("token_id + 65400 AS token_id"))
+    examples = replace(training, vocabulary=words).packed_examples
+    assert dict(examples.dtypes)["inputs"] == "array<int>"
