@@ -92,3 +92,19 @@ def test_ids_too_large_to_pack_stay_lists(training):
     words = Vocabulary(training.vocabulary.table.selectExpr("token_id + 65400 AS token_id"))
     examples = replace(training, vocabulary=words).packed_examples
     assert dict(examples.dtypes)["inputs"] == "array<int>"
+
+
+def test_the_sums_returned_by_a_pass_do_not_grow_with_the_partitions(spark, monkeypatch):
+    n_tasks, real_sum = [], word_scores.sum_over_partitions
+
+    def recording(rows, *arguments):
+        n_tasks.append(rows.rdd.getNumPartitions())
+        return real_sum(rows, *arguments)
+
+    monkeypatch.setattr(word_scores, "sum_over_partitions", recording)
+    cores = spark.sparkContext.defaultParallelism
+    columns = "array(1, 2) AS inputs", "1 AS rating", "1D AS class_weight", "'train' AS split"
+    examples = spark.range(0, 500, 1, 10 * cores).selectExpr(*columns)
+    totals = word_scores.measure(examples, np.zeros((1, 3, 5)))["totals"]
+    assert totals[0, 0] == pytest.approx([500 * np.log(5), 500, 500])
+    assert n_tasks == [2 * cores]
