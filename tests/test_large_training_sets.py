@@ -7,13 +7,13 @@ import pyarrow as pa
 import pytest
 
 from starsift.matrices import id_runs, pack_ids
-from starsift.models import logistic, scheduled, word_scores
+from starsift.models import bundles, epochs, logistic, scheduled, word_scores
 from starsift.models.options import TrainingOptions
 from starsift.models.progress import Progress
 from starsift.models.training_set import TrainingSet
 from starsift.operators.text import TextRules
 from starsift.operators.vocabulary import Vocabulary
-from tests.support import frame, setting
+from tests.support import assert_same_rows, frame, setting
 
 N_WORDS, WIDTH = 200, 6
 
@@ -108,3 +108,30 @@ def test_the_sums_returned_by_a_pass_do_not_grow_with_the_partitions(spark, monk
     totals = word_scores.measure(examples, np.zeros((1, 3, 5)))["totals"]
     assert totals[0, 0] == pytest.approx([500 * np.log(5), 500, 500])
     assert n_tasks == [2 * cores]
+
+
+def test_packed_examples_lie_several_to_a_row_and_all_come_back(training, monkeypatch):
+    monkeypatch.setattr(bundles, "_BUNDLES_PER_BATCH", 3)
+    packed = training.packed_examples.toArrow()
+    assert len(packed) < 40
+    examples = pa.Table.from_batches(bundles.unbundled(packed.to_batches()))
+    expected = training.examples.select("rating", "class_weight", "split", "sequence")
+    assert_same_rows(examples, expected, tolerance=0)
+
+
+def test_large_fits_under_several_class_weights_share_their_moments(training, monkeypatch):
+    weightings = [dict(zip(range(1, 6), one)) for one in ([1.0] * 5, [3.0, 1.0, 0.5, 2.0, 1.0])]
+    expected = [logistic.fit_logistic(training, one).weights for one in weightings]
+    passes, real_sum = [], epochs.sum_over_partitions
+
+    def recording(*arguments):
+        passes.append(arguments)
+        return real_sum(*arguments)
+
+    monkeypatch.setattr(epochs, "sum_over_partitions", recording)
+    monkeypatch.setattr(logistic, "_MAX_FEATURE_BYTES", 0)
+    unused = replace(training)
+    for class_weights, tensors in zip(weightings, expected):
+        for name, tensor in logistic.fit_logistic(unused, class_weights).weights.items():
+            np.testing.assert_allclose(tensor, tensors[name], atol=1e-8)
+    assert len(passes) == 1
