@@ -8,6 +8,7 @@ import pytest
 
 from starsift.matrices import id_runs, pack_ids
 from starsift.models import bundles, epochs, logistic, scheduled, word_scores
+from starsift.models.linear import score_gradient
 from starsift.models.options import TrainingOptions
 from starsift.models.progress import Progress
 from starsift.models.training_set import TrainingSet
@@ -135,3 +136,20 @@ def test_large_fits_under_several_class_weights_share_their_moments(training, mo
         for name, tensor in logistic.fit_logistic(unused, class_weights).weights.items():
             np.testing.assert_allclose(tensor, tensors[name], atol=1e-8)
     assert len(passes) == 1
+
+
+def test_the_errors_of_five_ratings_reach_their_words_in_two_sweeps(monkeypatch):
+    rng, lengths = np.random.default_rng(0), np.array([3, 1, 6])
+    words, sequences = rng.integers(1, 5, 10), np.repeat(range(3), lengths)
+    errors = score_gradient(rng.normal(size=(3, 5)), np.array([0, 4, 2]), rng.random(3))
+    expected = np.eye(6)[words].T @ (errors / lengths[:, None])[sequences]
+    sweeps, repeat = [], np.repeat
+
+    def recording(*arguments):
+        sweeps.append(arguments)
+        return repeat(*arguments)
+
+    monkeypatch.setattr(np, "repeat", recording)
+    found = word_scores.errors_by_word(words, errors, 6, lengths)
+    assert len(sweeps) == 2
+    np.testing.assert_allclose(found, expected, rtol=0, atol=1e-15)
