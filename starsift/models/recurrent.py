@@ -5,8 +5,7 @@ laid out as (step, feature, direction, review), so both directions advance in on
 and each gate is a contiguous block. Steps work in place, on arrays that fit the processor's cache.
 """
 
-from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -80,18 +79,23 @@ class Layer(NamedTuple):
         cell += output
         np.multiply(state[2], np.tanh(cell, out=state[5]), out=output)
 
-    def outputs(
-        self, inputs_at: Callable[[int], np.ndarray], length: int, n_rows: int
-    ) -> Iterator[np.ndarray]:
-        """Each step's output, which the next step overwrites."""
-        read = np.zeros((self.matrix.shape[2], 2, n_rows))
-        state = np.zeros((STATE_BLOCKS, self.units, 2, n_rows))
-        inputs, output, one = np.split(read, [self.n_inputs, -1])
-        one.fill(1)
-        for step in range(length):
-            inputs[:, 0], inputs[:, 1] = inputs_at(step), inputs_at(-1 - step)
-            self.advance(read, state, state[CELL], output)
-            yield output
+
+class _Sweep:
+    """A layer on its way through a block of reviews. Each step overwrites the one before."""
+
+    def __init__(self, layer: Layer, n_rows: int):
+        self._layer, lanes = layer, (len(layer.matrix), n_rows)
+        self._read = np.zeros((layer.matrix.shape[2], *lanes))
+        self._state = np.zeros((STATE_BLOCKS, layer.units, *lanes))
+        self._read[-1] = 1
+        self.output, self.cell = self._read[layer.n_inputs : -1], self._state[CELL]
+
+    def step(self, *by_direction: np.ndarray) -> np.ndarray:
+        """Read any inputs, and return the output of each direction."""
+        for direction, inputs in enumerate(by_direction):
+            self._read[: len(inputs), direction] = inputs
+        self._layer.advance(self._read, self._state, self.cell, self.output)
+        return self.output.swapaxes(0, 1)
 
 
 def blocks_by_length(rows: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -107,31 +111,47 @@ def blocks_by_length(rows: np.ndarray, size: int) -> Iterator[tuple[np.ndarray,
 
 @dataclass(frozen=True)
 class RecurrentNetwork:
-    """Reads ``length`` positions, padding included, of zero-padded lines of embedding rows."""
+    """Reads ``length`` positions, padding included, of zero-padded lines of embedding rows.
+
+    The lower layer crosses the padding backwards in the same states for every review, so those
+    steps are made once. Forwards they differ by review, but need no inputs.
+    """
 
     length: int = SEQUENCE_LENGTH
 
     def scores(self, weights: Tensors, rows: np.ndarray) -> np.ndarray:
         first, second = Layer.named(weights, "lstm1"), Layer.named(weights, "lstm2")
-        row_bytes = self.length * 2 * first.units * first.matrix.itemsize
-        size = max(1, min(_SCORING_ROWS, _SCORING_BYTES // row_bytes))
-        blocks = np.split(rows, range(size, len(rows), size))
-        features = [self._features(first, second, weights[EMBEDDING], block) for block in blocks]
-        return np.vstack(features) @ weights["dense_kernel"] + weights["dense_bias"]
-
-    def _features(
-        self, first: Layer, second: Layer, vectors: np.ndarray, rows: np.ndarray
-    ) -> np.ndarray:
-        positions = self._positions(rows)
-        both_ways = np.empty((self.length, 2 * first.units, len(rows)))
-        forward, backward = np.hsplit(both_ways, 2)
-        lower = first.outputs(lambda at: vectors.take(positions[at], axis=0).T, *positions.shape)
-        for step, output in enumerate(lower):
-            forward[step], backward[-1 - step] = output[:, 0], output[:, 1]
-        (last,) = deque(second.outputs(lambda at: both_ways[at], *positions.shape), maxlen=1)
-        return np.concatenate(last.swapaxes(0, 1)).T
-
-    def _positions(self, rows: np.ndarray) -> np.ndarray:
-        """The embedding row of each position and review."""
-        padded = np.pad(rows, ((0, 0), (0, self.length - rows.shape[1])))
-        return np.ascontiguousarray(padded.T, np.intp)
+        features = np.empty((len(rows), 2 * second.units))
+        for lines, both_ways in self._lower_outputs(first, weights[EMBEDDING], rows):
+            upper = _Sweep(second, len(lines))
+            for inputs in zip(both_ways, both_ways[::-1]):
+                last = upper.step(*inputs)
+            features[lines] = np.concatenate(last).T
+        return features @ weights["dense_kernel"] + weights["dense_bias"]
+
+    def _lower_outputs(
+        self, layer: Layer, vectors: np.ndarray, rows: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each block's lines and both directions' outputs, which the next block overwrites."""
+        row_values = self.length * 2 * layer.units
+        size = max(1, min(len(rows), _SCORING_ROWS, _SCORING_BYTES // (8 * row_values)))
+        onward, back = layer.on_padding(vectors[0])
+        lead_in, shared = _Sweep(back, 1), np.zeros((self.length, 2, layer.units, 1, 1))
+        for reached in shared[1:]:
+            lead_in.step()
+            reached[0], reached[1] = lead_in.output, lead_in.cell
+        room = np.empty(row_values * size)
+        for lines, positions in blocks_by_length(rows, size):
+            (end, n_rows), n_padded = positions.shape, self.length - len(positions)
+            both_ways = room[: row_values * n_rows].reshape(self.length, -1, n_rows)
+            forward, backward = np.hsplit(both_ways, 2)
+            words, tail = _Sweep(layer, n_rows), _Sweep(onward, n_rows)
+            backward[end:] = shared[n_padded:0:-1, 0, :, 0]
+            words.output[:, 1:], words.cell[:, 1:] = shared[n_padded]
+            for step, ids in enumerate(zip(positions, positions[::-1])):
+                inputs = (vectors.take(one, axis=0).T for one in ids)
+                forward[step], backward[end - 1 - step] = words.step(*inputs)
+            tail.output[...], tail.cell[...] = words.output[:, :1], words.cell[:, :1]
+            for step in range(end, self.length):
+                (forward[step],) = tail.step()
+            yield lines, both_ways
