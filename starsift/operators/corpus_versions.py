@@ -5,7 +5,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.tokens import joined, unjoined
+from starsift.functions.tokens import unjoined
 from starsift.operators.text import TextRules
 from starsift.storage import differing_facts, numbered_folders, publishing, write_facts
 
@@ -31,33 +31,42 @@ class VersionedCorpus:
         return self.folder(self.versions()[-1])
 
     def create(self, reviews: DataFrame, rules: TextRules) -> None:
-        self._publish(0, rules.tokenize(reviews).withColumn("before", F.col("tokens")), rules)
+        processed = _processed(reviews, rules)
+        self._publish(0, processed.withColumn("before", F.col("processed_text")), rules)
 
     def update(self, rules: TextRules) -> bool:
         """Process the raw texts again if these rules are not the stored ones, and say whether."""
         latest = self.versions()[-1]
         if not differing_facts(self.spark, self.folder(latest), asdict(rules)):
             return False
-        stored = self.read().withColumn("before", unjoined(F.col("processed_text")))
-        self._publish(latest + 1, rules.tokenize(stored), rules)
+        stored = self.read().withColumnRenamed("processed_text", "before")
+        self._publish(latest + 1, _processed(stored, rules), rules)
         return True
 
     def folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
-    def _publish(self, version: int, tokenized: DataFrame, rules: TextRules) -> None:
-        def only_in(these: str, not_those: str) -> Column:
-            return F.sort_array(F.array_except(these, not_those))
+    def _publish(self, version: int, processed: DataFrame, rules: TextRules) -> None:
+        """``before`` is each review's earlier text, which is cut into words only if it differs."""
+        text, before = F.col("processed_text"), F.col("before")
 
-        table = tokenized.select(
+        def only_in(these: Column, not_those: Column) -> Column:
+            differing = F.sort_array(F.array_except(unjoined(these), unjoined(not_those)))
+            return F.when(these == not_those, F.array()).otherwise(differing)
+
+        table = processed.select(
             "review_id",
             "rating",
-            joined(F.col("tokens")).alias("processed_text"),
-            (F.col("tokens") != F.col("before")).alias("changed"),
-            only_in("tokens", "before").alias("words_gained"),
-            only_in("before", "tokens").alias("words_lost"),
+            text,
+            (text != before).alias("changed"),
+            only_in(text, before).alias("words_gained"),
+            only_in(before, text).alias("words_lost"),
             "review_text",
         )
         with publishing(self.spark, self.folder(version)) as draft:
             table.write.parquet(draft)
             write_facts(self.spark, draft, asdict(rules))
+
+
+def _processed(reviews: DataFrame, rules: TextRules) -> DataFrame:
+    return rules.tokenize(reviews, target="processed_text", as_text=True)
