@@ -105,3 +105,10 @@ def test_the_vector_decoder_emits_only_wanted_words(spark, odd_dir, request, cap
     assert_same_rows(found, read_vector_files(files).where("word = 'pool' OR problem IS NOT NULL"))
     found.explain()
     assert ("Join" not in capsys.readouterr().out) == shared
+
+
+def test_tokens_are_stored_as_one_text_and_read_back_whole(spark, odd_dir, capsys):
+    stored = inputs.stored_corpus(spark, odd_dir).reviews.select("review_id", "tokens")
+    stored.explain("formatted")
+    assert "ReadSchema: struct<review_id:bigint,tokens:string>" in capsys.readouterr().out
+    assert_same_rows(stored, inputs.corpus(spark, odd_dir).select("review_id", "tokens"))
