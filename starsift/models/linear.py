@@ -3,7 +3,7 @@
 import numpy as np
 
 from starsift.functions.ratings import RATINGS
-from starsift.matrices import mean_rows, row_blocks
+from starsift.matrices import row_blocks
 from starsift.models.tensors import Tensors
 
 KERNEL, BIAS, EMBEDDING = "linear_kernel", "linear_bias", "embedding"
@@ -52,10 +52,15 @@ class FixedEmbeddings:
         return scores, {KERNEL: features.T @ errors, BIAS: errors.sum(axis=0, keepdims=True)}
 
     def _features(self, weights: Tensors, rows: np.ndarray) -> np.ndarray:
-        is_word = rows != 0
-        lengths, vectors = is_word.sum(axis=1), weights[EMBEDDING][rows[is_word]]
-        sums = np.add.reduceat(vectors, np.cumsum(lengths) - lengths, dtype=np.float64)
-        return sums / lengths[:, None]
+        return _means(weights[EMBEDDING], rows)
+
+
+def _means(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """``mean_rows`` in one sweep, for so few lines or columns that all their values fit at once."""
+    is_word = rows != 0
+    lengths, values = is_word.sum(axis=1), table.take(rows[is_word], axis=0)
+    sums = np.add.reduceat(values, np.cumsum(lengths) - lengths, dtype=np.float64)
+    return sums / lengths[:, None]
 
 
 def pooled_scores(weights: Tensors, rows: np.ndarray) -> np.ndarray:
@@ -66,4 +71,4 @@ def pooled_scores(weights: Tensors, rows: np.ndarray) -> np.ndarray:
     vectors = weights[EMBEDDING]
     # One product would first copy the whole table into double precision.
     by_word = [vectors[block] @ weights[KERNEL] for block in row_blocks(*vectors.shape)]
-    return mean_rows(np.vstack(by_word), rows) + weights[BIAS]
+    return _means(np.vstack(by_word), rows) + weights[BIAS]

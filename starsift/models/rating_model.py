@@ -103,14 +103,17 @@ class RatingModel:
 
     @cached_property
     def _probabilities(self) -> SequenceFunction:
-        scores = pooled_scores
-        if self.architecture is Architecture.RECURRENT:
-            scores = RecurrentNetwork(self.options.length).scores
+        is_linear = self.architecture is Architecture.LINEAR
+        network = RecurrentNetwork(self.options.length)
         doubles = {name: tensor.astype(np.float64) for name, tensor in self.weights.items()}
         shared = self.vocabulary.table.sparkSession.sparkContext.broadcast(doubles)
 
         def probabilities(vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+            weights = {**shared.value, EMBEDDING: vectors}
+            # Looking for equal sequences costs about as much as the linear model itself.
+            if is_linear:
+                return softmax(pooled_scores(weights, rows))
             distinct, numbers = distinct_rows(rows)
-            return softmax(scores({**shared.value, EMBEDDING: vectors}, distinct))[numbers]
+            return softmax(network.scores(weights, distinct))[numbers]
 
         return probabilities
