@@ -170,7 +170,11 @@ class ScoringStream(StreamJob):
         )
 
     def _score(self, reviews: DataFrame, batch_id: int) -> None:
-        scored = self.model.rate_text(reviews).select(
+        # A batch has a task for each row group that happened to arrive, which can idle most cores.
+        # Shuffling a review costs far less than rating it.
+        cores = self.spark.sparkContext.defaultParallelism
+        waves = max(1, -(-reviews.rdd.getNumPartitions() // cores))
+        scored = self.model.rate_text(reviews.repartition(waves * cores)).select(
             "review_id", "hotel_code", "predicted_rating", F.array_max("probs").alias("confidence")
         )
         self.predictions.append(scored, batch_id)
