@@ -121,9 +121,15 @@ class TrainingSet:
 
     @cached_property
     def packed_examples(self) -> DataFrame:
-        """The examples as stored for many passes, to be read through ``unbundled``."""
+        """The examples as stored for many passes, to be read through ``unbundled``.
+
+        Each core gets an equal share, since every pass waits for the task that reads most.
+        """
         examples = self.examples.withColumnRenamed("sequence", "inputs").select(*EXAMPLE_COLUMNS)
-        return scratch_table(bundled(examples), "packed") if self.fits_bundles else examples
+        if not self.fits_bundles:
+            return examples
+        cores = examples.sparkSession.sparkContext.defaultParallelism
+        return scratch_table(bundled(examples).repartition(cores), "packed")
 
     @cached_property
     def fits_bundles(self) -> bool:

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from starsift.matrices import id_runs, pack_ids
@@ -153,3 +154,12 @@ def test_the_errors_of_five_ratings_reach_their_words_in_two_sweeps(monkeypatch)
     found = word_scores.errors_by_word(words, errors, 6, lengths)
     assert len(sweeps) == 2
     np.testing.assert_allclose(found, expected, rtol=0, atol=1e-15)
+
+
+def test_no_task_of_a_fit_reads_more_than_its_share(spark, training):
+    cores = spark.sparkContext.defaultParallelism
+    columns = "array(1, 2) AS sequence", "1 AS rating", "1D AS class_weight", "'train' AS split"
+    in_one_partition = spark.range(0, 128 * cores, 1, 1).selectExpr(*columns)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "128"):
+        files = replace(training, examples=in_one_partition).packed_examples.inputFiles()
+    assert [pq.read_metadata(file).num_rows for file in files] == [4] * cores
