@@ -13,6 +13,8 @@ def test_files_reach_python_a_few_at_a_time(spark):
     def sizes(batches):
         return (type(batch).from_pydict({"n": [len(batch)]}) for batch in batches)
 
+    # Earlier jobs may have left the shared session a limit of its own, which would be kept.
+    spark = spark.newSession()
     files = spark.range(0, 10, 1, 1).selectExpr("binary(repeat(string(id), 1000000)) AS content")
     with small_inputs(spark):
         counts = [n for (n,) in tuples(files.mapInArrow(sizes, "n long"))]
