@@ -9,6 +9,8 @@ from starsift.functions.tokens import unjoined
 from starsift.operators.text import TextRules
 from starsift.storage import differing_facts, numbered_folders, publishing, write_facts
 
+_ALL_PARTITIONS = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class VersionedCorpus:
@@ -31,7 +33,12 @@ class VersionedCorpus:
         return self.folder(self.versions()[-1])
 
     def create(self, reviews: DataFrame, rules: TextRules) -> None:
-        processed = _processed(reviews, rules)
+        """Store version 0, in which nothing has changed yet.
+
+        Catalyst would merge the text rules into the aggregate that dropped copies, which then emits
+        each raw text once per use by the rules. A coalesce that joins no partitions prevents that.
+        """
+        processed = _processed(reviews.coalesce(_ALL_PARTITIONS), rules)
         self._publish(0, processed.withColumn("before", F.col("processed_text")), rules)
 
     def update(self, rules: TextRules) -> bool:
