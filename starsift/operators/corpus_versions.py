@@ -9,6 +9,10 @@ from starsift.functions.tokens import unjoined
 from starsift.operators.text import TextRules
 from starsift.storage import differing_facts, numbered_folders, publishing, write_facts
 
+_SCHEMA = (
+    "review_id bigint, rating string, processed_text string, changed boolean, "
+    "words_gained array<string>, words_lost array<string>, review_text string"
+)
 _ALL_PARTITIONS = 2**31 - 1
 
 
@@ -27,7 +31,7 @@ class VersionedCorpus:
 
     def read(self) -> DataFrame:
         """The latest version, with what its rules did to each review."""
-        return self.spark.read.parquet(self.latest_folder())
+        return self.spark.read.schema(_SCHEMA).parquet(self.latest_folder())
 
     def latest_folder(self) -> str:
         return self.folder(self.versions()[-1])

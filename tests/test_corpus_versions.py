@@ -39,6 +39,15 @@ def test_every_partition_is_stored_by_a_task_of_its_own(spark, tmp_path):
     assert len(list(tmp_path.glob("version=0/part-*"))) == 20
 
 
+def test_opening_a_version_runs_no_job_and_gives_its_stored_columns(spark, odd_dir, tmp_path):
+    corpus = inputs.edited_corpus(spark, odd_dir, str(tmp_path))
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    n_jobs = scheduler.numTotalJobs()
+    opened = corpus.read()
+    assert scheduler.numTotalJobs() == n_jobs
+    assert opened.schema == spark.read.parquet(corpus.latest_folder()).schema
+
+
 def test_edits_keep_repeated_ids_and_empty_texts_but_no_incomplete_review(spark, tmp_path):
     rows = [
         *[(1, "H1", "The bed, pool, cityview", "5")] * 2,
